@@ -138,9 +138,9 @@ def advance_groups(speeds: DataFrame, groups: DataFrame, tz: str = "UTC") -> Dat
         .withColumn("last_upd", F.col("slot"))
         .groupBy("group_id", "month_start")
         .agg(*(F.max_by(name, "slot").alias(name) for name in GROUP_STATE))
+        .drop("month_start")
     )
-    states = groups.select("group_id", *GROUP_STATE).unionByName(month_ends.drop("month_start"))
-    return period_end_states(states, "group_id", "last_upd", lambda ts: month_of(ts, tz))
+    return period_end_states(groups, month_ends, "group_id", "last_upd", lambda ts: month_of(ts, tz))
 
 
 def member_shares(volumes: DataFrame, members: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def monthly_statement(samples: DataFrame, ports: DataFrame, tz: str = "UTC") ->
 
 
 def day_end_states(ledger: DataFrame, ports: DataFrame, tz: str = "UTC") -> DataFrame:
-    """The stored state of every port, followed by its state after each day in the ledger."""
+    """The state of each port after the last sample of each of its days in the ledger."""
     days = ledger.groupBy("port_name", "month_start", day_of("slot", tz).alias("slot_date")).agg(
         *(F.max_by(name, "slot").alias(name) for name in _FROM_LATEST_SAMPLE.values()),
         *(octet_total(name).alias(name) for name in _VOLUMES.values()),
@@ -101,15 +101,14 @@ def day_end_states(ledger: DataFrame, ports: DataFrame, tz: str = "UTC") -> Data
         state[day] = or_zero(F.when(continues_day, F.col(day))) + F.col(volume)
         state[period] = or_zero(F.when(continues_month, F.col(period))) + F.sum(volume).over(month)
 
-    stored = ports.select("port_name", *PORT_STATE)
-    later = days.join(stored, "port_name").select("port_name", *(state[name].alias(name) for name in PORT_STATE))
-    return stored.unionByName(later)
+    resumed = days.join(ports.select("port_name", *PORT_STATE), "port_name")
+    return resumed.select("port_name", *(state[name].alias(name) for name in PORT_STATE))
 
 
 def advance_ports(ledger: DataFrame, ports: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every port's state after the ledger and, marked ``closed``, the end of each month it left."""
     states = day_end_states(ledger, ports, tz)
-    return period_end_states(states, "port_name", "changed_mod", lambda ts: month_of(ts, tz))
+    return period_end_states(ports, states, "port_name", "changed_mod", lambda ts: month_of(ts, tz))
 
 
 def source_state_latest(samples: DataFrame, ports: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -44,12 +44,16 @@ def month_so_far(key: str, time: str) -> WindowSpec:
     return month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def period_end_states(states: DataFrame, key: str, time: str, period_of: Callable[[Column], Column]) -> DataFrame:
-    """Each account's last state of every period; ``closed`` is false only for its newest.
+def period_end_states(
+    accounts: DataFrame, later: DataFrame, key: str, time: str, period_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Of each account's stored state and its ``later`` ones, the last of every period.
 
-    A state without a time is the oldest, and is kept only if nothing follows it.
+    ``closed`` is false only for the newest. A stored state without a time belongs to no period,
+    and is kept only if nothing follows it.
     """
-    followed = states.withColumn("_next", F.lead(time).over(Window.partitionBy(key).orderBy(time)))
+    states = accounts.select(*later.columns, F.lit(0).alias("_step")).union(later.withColumn("_step", F.lit(1)))
+    followed = states.withColumn("_next", F.lead(time).over(Window.partitionBy(key).orderBy("_step", time)))
     following = F.col("_next")
     period_ends = followed.where(following.isNull() | (period_of(following) != period_of(F.col(time))))
-    return period_ends.select(key, following.isNotNull().alias("closed"), *states.drop(key).columns)
+    return period_ends.select(key, following.isNotNull().alias("closed"), *later.drop(key).columns)

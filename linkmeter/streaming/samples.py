@@ -60,7 +60,7 @@ def stream_port_accounting(
     def settle(settled: DataFrame) -> None:
         accounts = _current_ports(run, books)
         states = ports.day_end_states(ports.port_ledger(settled, accounts), accounts)
-        day_ends = materialize(period_end_states(states, "port_name", "changed_mod", day_of))
+        day_ends = materialize(period_end_states(accounts, states, "port_name", "changed_mod", day_of))
         finished = day_ends.where("closed").withColumn("slot_date", day_of("changed_mod"))
         days.insert_new(finished, ["port_name", "slot_date"])
         books.state.publish(port_sources=day_ends.where("not closed").drop("closed"))
