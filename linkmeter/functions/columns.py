@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import functools
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,23 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def reusable[**P, T](build: Callable[P, T]) -> Callable[P, T]:
+    """Remember what a function builds from column names and plain values.
+
+    Every step of an expression is a call into the JVM, and a stream asks for the same
+    expressions in each micro-batch. They are immutable and belong to no session or table.
+    """
+    remembered = functools.cache(build)
+
+    @functools.wraps(build)
+    def expression(*args: P.args, **kwargs: P.kwargs) -> T:
+        plain = all(isinstance(value, str | int) for value in (*args, *kwargs.values()))
+        return (remembered if plain else build)(*args, **kwargs)
+
+    return expression
+
+
+@reusable
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
@@ -19,10 +37,12 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+@reusable
 def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+@reusable
 def present(value: ColumnOrName) -> Column:
     """Whether a text or byte string is neither null nor empty."""
     return holds(F.length(value) > 0)
@@ -40,5 +60,5 @@ def percentile_position(count: ColumnOrName, percent: int) -> Column:
 
 def name_of(code: ColumnOrName, names: Mapping[int, str]) -> Column:
     """The name of a numeric code, or null if it has none."""
-    table = F.create_map(*(F.lit(item) for pair in names.items() for item in pair))
+    table = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     return F.try_element_at(table, as_column(code))

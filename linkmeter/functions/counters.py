@@ -9,43 +9,50 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkmeter.functions.columns import ColumnOrName, as_column, holds
+from linkmeter.functions.columns import ColumnOrName, as_column, holds, reusable
 from linkmeter.functions.slots import SLOT_SECONDS
 
 DIRECTIONS = ("in", "out")
 TOTAL_TYPE = "decimal(38,0)"
 
 
+@reusable
 def bit_rate(octets: ColumnOrName, seconds: int | Column = SLOT_SECONDS) -> Column:
     return F.try_divide(as_column(octets).cast("double") * 8, F.lit(seconds))
 
 
+@reusable
 def peak(inbound: ColumnOrName, outbound: ColumnOrName) -> Column:
     """The busier direction. Inbound wins only if it is known to be greater."""
     inbound, outbound = as_column(inbound), as_column(outbound)
     return F.when(inbound > outbound, inbound).otherwise(outbound)
 
 
+@reusable
 def _allowed_bits(speed: ColumnOrName, seconds: int | Column) -> Column:
     return as_column(speed).cast("decimal(19,0)") * F.lit(seconds).cast("decimal(12,0)")
 
 
+@reusable
 def exceeds(octets: ColumnOrName, speed: ColumnOrName, seconds: int | Column = SLOT_SECONDS) -> Column:
     """Whether the traffic is known to be strictly faster than ``speed`` bit/s."""
     return holds(as_column(octets) * 8 > _allowed_bits(speed, seconds))
 
 
+@reusable
 def stays_below(octets: ColumnOrName, speed: ColumnOrName) -> Column:
     """Whether a slot's traffic is known to be strictly slower than ``speed`` bit/s."""
     return holds(as_column(octets) * 8 < _allowed_bits(speed, SLOT_SECONDS))
 
 
+@reusable
 def counted_volume(current: ColumnOrName, previous: ColumnOrName) -> Column:
     """Octets to bill between two readings: none after a reset, a wrap or a zero reading."""
     current, previous = as_column(current), as_column(previous)
     return F.when((current > previous) & (previous > 0), current - previous).otherwise(0)
 
 
+@reusable
 def octet_total(octets: ColumnOrName) -> Column:
     """Aggregate: the exact sum, in the type of the stored totals."""
     return F.sum(octets).cast(TOTAL_TYPE)

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkmeter.functions.columns import ColumnOrName, as_column
+from linkmeter.functions.columns import ColumnOrName, as_column, reusable
 
 # Standard objects of IF-MIB (RFC 2863), SNMPv2-MIB (RFC 3418) and the USM MIB (RFC 3414).
 MIB_2 = ".1.3.6.1.2.1"
@@ -47,6 +47,7 @@ def oid_text(arcs: ColumnOrName) -> Column:
     return F.concat(F.lit("."), F.array_join(as_column(arcs).cast("array<string>"), "."))
 
 
+@reusable
 def oid_sort_key(oid: ColumnOrName) -> Column:
     """Text that sorts as canonical OIDs do: numerically, arc by arc, a prefix first.
 
@@ -61,17 +62,20 @@ def subtree_end_key(oid: ColumnOrName) -> Column:
     return F.concat(oid_sort_key(oid), F.lit("\uffff"))
 
 
+@reusable
 def is_under(oid: ColumnOrName, root: str | Column) -> Column:
     """Whether an OID is a strict descendant of ``root``, by whole arcs."""
     return as_column(oid).startswith(F.concat(F.lit(root), F.lit(".")))
 
 
+@reusable
 def is_cell_of(oid: ColumnOrName, *columns: str) -> Column:
     """Whether an OID is one of the given table columns followed by exactly one arc."""
     choices = "|".join(map(re.escape, columns))
     return as_column(oid).rlike(rf"\A({choices})\.(0|[1-9][0-9]*)\z")
 
 
+@reusable
 def last_arc(oid: ColumnOrName) -> Column:
     """The final arc, which in an interface table is the interface index."""
     return F.substring_index(oid, ".", -1).try_cast("bigint")

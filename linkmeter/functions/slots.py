@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkmeter.functions.columns import ColumnOrName, whole_quotient
+from linkmeter.functions.columns import ColumnOrName, reusable, whole_quotient
 
 SLOT_SECONDS = 300
 HOUR_SECONDS = 3600
@@ -32,6 +32,7 @@ def from_epoch(seconds: int) -> datetime:
     return datetime.fromtimestamp(seconds, timezone.utc)
 
 
+@reusable
 def floor_time(ts: ColumnOrName, seconds: int | Column) -> Column:
     epoch = F.unix_seconds(ts)
     return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
@@ -46,26 +47,31 @@ def hour_of(ts: ColumnOrName) -> Column:
     return floor_time(ts, HOUR_SECONDS)
 
 
+@reusable
 def hour_of_day(ts: ColumnOrName) -> Column:
     """The UTC hour, 0 to 23."""
     return whole_quotient(F.pmod(F.unix_seconds(ts), F.lit(DAY_SECONDS)), HOUR_SECONDS).cast("int")
 
 
+@reusable
 def add_seconds(ts: ColumnOrName, seconds: int | Column) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds).cast("bigint") * 1_000_000)
 
 
+@reusable
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Whole seconds from one time to another."""
     return whole_quotient(F.unix_micros(later) - F.unix_micros(earlier), 1_000_000)
 
 
+@reusable
 def day_of(ts: ColumnOrName, tz: str = "UTC") -> Column:
     """Calendar date in a zone such as ``Europe/Paris`` or ``+05:30``."""
     local = ts if tz == "UTC" else F.from_utc_timestamp(ts, tz)
     return F.date_from_unix_date(F.floor(F.unix_seconds(local) / DAY_SECONDS).cast("int"))
 
 
+@reusable
 def month_of(ts: ColumnOrName, tz: str = "UTC") -> Column:
     return F.trunc(day_of(ts, tz), "month")
 
@@ -77,6 +83,7 @@ def billing_period(ts: ColumnOrName, start_day: int = 1, tz: str = "UTC") -> Col
     return F.date_add(F.trunc(F.date_sub(day_of(ts, tz), start_day - 1), "month"), start_day - 1)
 
 
+@reusable
 def month_allowance(day: ColumnOrName) -> Column:
     """Seconds of bursting granted for the month of a date."""
     return F.dayofmonth(F.last_day(day)).cast("bigint") * BURST_SECONDS_PER_DAY

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkmeter.functions.columns import or_zero
+from linkmeter.functions.columns import or_zero, reusable
 from linkmeter.functions.counters import DIRECTIONS, bit_rate, octet_total, peak, stays_below
 from linkmeter.functions.slots import SLOT_SECONDS, Moment, day_of, instant, month_of
 from linkmeter.operators.samples import by_port
-from linkmeter.operators.skew import join_summary, over_earlier_rows
+from linkmeter.operators.skew import join_summary, number_rows
 from linkmeter.operators.state import blank_state, month_so_far, opening_balance, period_end_states, same_month
+from linkmeter.scratch import materialize
 from linkmeter.sources.schemas import GROUP_STATE
 
 
@@ -32,6 +33,7 @@ def group_members(ports: DataFrame, groups: DataFrame) -> DataFrame:
     return ports.join(billed_groups(groups), "group_id", "left_semi")
 
 
+@reusable
 def _stored_delta(way: str) -> Column:
     return F.col(f"{way}put_last") - F.col(f"{way}put_p")
 
@@ -146,13 +148,12 @@ def advance_groups(speeds: DataFrame, groups: DataFrame, tz: str = "UTC") -> Dat
 def member_shares(volumes: DataFrame, members: DataFrame) -> DataFrame:
     """Each member's part in its group's monthly traffic; equal volumes share a ``place``."""
     group_month = ["group_id", "month_start"]
-    monthly = (
+    monthly = materialize(
         volumes.groupBy("port_name", month_of("slot").alias("month_start"))
         .agg(octet_total(F.col("in_volume") + F.col("out_volume")).alias("octets"))
         .join(members.select("port_name", "group_id"), "port_name")
-        .hint("rebalance")
     )
-    ordered = over_earlier_rows(monthly, group_month, [F.desc("octets"), "port_name"], ahead=(F.sum, F.lit(1)))
+    ordered = number_rows(monthly, group_month, [F.desc("octets"), "port_name"], "ahead")
     places = ordered.groupBy(*group_month, "octets").agg((F.min("ahead") + 1).alias("place"))
     totals = ordered.groupBy(*group_month).agg(octet_total("octets").alias("group_octets"))
     share = F.try_divide(F.col("octets").cast("double"), F.col("group_octets").cast("double"))

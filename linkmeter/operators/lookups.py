@@ -47,12 +47,8 @@ def _locate(values: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
     probed = join_summary(values, marks.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_semi")
     objects = snapshot_objects(probed).withColumns({"key": oid_sort_key("oid"), "side": F.lit(_OBJECT)})
     is_object = F.col("side") == _OBJECT
-    located = over_earlier_rows(
-        objects.unionByName(marks, allowMissingColumns=True),
-        SNAPSHOT,
-        ["key", "side", "probe_id"],
-        before=(F.sum, is_object.cast("int")),
-    )
+    merged = objects.unionByName(marks, allowMissingColumns=True)
+    located = over_earlier_rows(merged, SNAPSHOT, ["key", "side", "probe_id"], F.sum, is_object.cast("int"), "before")
     return (
         located.where(is_object).select(*SNAPSHOT, "before", "oid", *snmp.VALUE_FIELDS),
         located.where(~is_object).select(*marks.drop("key", "side").columns, "before"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmeter.functions import snmp
-from linkmeter.functions.columns import or_zero
+from linkmeter.functions.columns import or_zero, reusable
 from linkmeter.functions.oids import USM_STATS
 from linkmeter.operators.replies import varbind_explode
 
@@ -91,6 +91,7 @@ def set_request_audit(messages: DataFrame) -> DataFrame:
     return writes.select("*", "value.*").drop("value")
 
 
+@reusable
 def report_code() -> Column:
     """1 to 6 for a v3 Report that holds nothing but that security counter; otherwise null."""
     is_report = (F.col("version") == snmp.V3) & (F.col("pdu_type") == snmp.REPORT) & (F.size("varbinds") == 1)

@@ -28,6 +28,17 @@ _FROM_LATEST_SAMPLE = {
     "changed_mod": "slot",
     "changed_mod_p": "prev_slot",
 }
+# What every ledger row is told about its port.
+_LEDGER_CONTEXT = (
+    "group_id",
+    "contract_speed",
+    "contract_remain",
+    "changed_mod",
+    "input_last",
+    "output_last",
+    "input_p",
+    "output_p",
+)
 _VOLUMES = {"input": "in_volume", "output": "out_volume"}
 
 
@@ -40,11 +51,10 @@ def port_ledger(samples: DataFrame, ports: DataFrame, tz: str = "UTC") -> DataFr
 
     Samples of unknown ports and of slots up to the stored one are left out, so applying the
     same samples again changes nothing. A sample is ``charged`` one slot of the allowance if it
-    is faster than the contract, unless it opens a month. The port's columns come along; the
-    optimizer drops those that the caller does not use.
+    is faster than the contract, unless it opens a month.
     """
     stored_slot = F.col("changed_mod")
-    fresh = samples.join(ports.drop("routerip"), "port_name").where(
+    fresh = samples.join(ports.select("port_name", *_LEDGER_CONTEXT), "port_name").where(
         stored_slot.isNull() | (F.col("slot") > stored_slot)
     )
     shifted = counter_shift(fresh, {"prev_slot": "changed_mod", "prev_in": "input_last", "prev_out": "output_last"})

@@ -11,12 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from linkmeter.functions.columns import reusable
 from linkmeter.functions.counters import DIRECTIONS, bit_rate, counted_volume, exceeds, peak
 from linkmeter.functions.slots import SLOT_SECONDS, seconds_between, slot_of
 
 COUNTERS = ["in_octets", "out_octets"]
 
 
+@reusable
 def by_port() -> WindowSpec:
     return Window.partitionBy("port_name").orderBy("slot")
 

@@ -31,43 +31,39 @@ def over_earlier_rows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    **results: tuple[Callable[[ColumnOrName], Column], ColumnOrName],
+    aggregate: Callable[[ColumnOrName], Column],
+    value: ColumnOrName,
+    name: str,
 ) -> DataFrame:
-    """Add the ``F.sum``, ``F.max`` or ``F.min`` of a value over the earlier rows of each key.
+    """Add, as ``name``, the ``F.sum``, ``F.max`` or ``F.min`` of a value over each key's earlier rows.
 
     Over no rows a sum is 0 and the others are null. ``order`` should tell all of a key's rows
     apart, since rows that tie cannot be split.
 
     The rows are cut into even, ordered chunks without regard to where keys end. Each chunk is
-    scanned on its own, and a key that spans a cut is handed the result of its earlier chunks.
-    The cuts come from sampling, so the chunks are pinned before they are read twice.
+    scanned on its own, and a key that spans a cut is then handed the result of its earlier
+    chunks. The cuts come from sampling, so the chunks are pinned before they are read twice.
     """
-    chunked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id()))
-    per_chunk = chunked.groupBy(F.struct(*keys).alias("_key"), "_chunk").agg(
-        *(aggregate(value).alias(name) for name, (aggregate, value) in results.items())
+    chunks = materialize(
+        rows.repartitionByRange(*keys, *order)
+        .withColumn("_chunk", F.spark_partition_id())
+        .withColumn(name, aggregate(value).over(_earlier(["_chunk", *keys], order)))
+    )
+    handed_on = (
+        chunks.groupBy(F.struct(*keys).alias("_key"), F.col("_chunk").alias("_into"))
+        .agg(aggregate(value).alias("_total"))
+        .withColumn("_total", aggregate("_total").over(_earlier(["_key"], ["_into"])))
+        .where("_total is not null")
     )
-    before = _earlier(["_key"], ["_chunk"])
-    handed_on = per_chunk.select(
-        "_key",
-        F.col("_chunk").alias("_into"),
-        F.count("*").over(before).alias("_cuts"),
-        *(aggregate(name).over(before).alias(name) for name, (aggregate, _) in results.items()),
-    ).where(F.col("_cuts") > 0)
-
-    # Only one key can span each cut, so this side has fewer rows than there are partitions.
     continues = (F.struct(*keys) == F.col("_key")) & (F.col("_chunk") == F.col("_into"))
-    seeded = chunked.join(F.broadcast(handed_on), continues, "left")
-    within = _earlier(["_chunk", *keys], order)
-    merged = {
-        name: _MERGE[aggregate](F.col(name), aggregate(value).over(within))
-        for name, (aggregate, value) in results.items()
-    }
-    return seeded.withColumns(merged).select(*rows.columns, *results)
+    # Only one key can span each cut, so there are fewer rows to broadcast than partitions.
+    seeded = chunks.join(F.broadcast(handed_on), continues, "left")
+    return seeded.select(*rows.columns, _MERGE[aggregate]("_total", name).alias(name))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Add each row's position within its key, counting from 0."""
-    return over_earlier_rows(rows, keys, order, **{name: (F.sum, F.lit(1))})
+    return over_earlier_rows(rows, keys, order, F.sum, F.lit(1), name)
 
 
 def join_nearest(
@@ -85,7 +81,7 @@ def join_nearest(
     )
     # Events have no "_row", so at equal times they sort first and count as earlier.
     order = [F.desc("_at") if forward else F.asc("_at"), F.asc_nulls_first("_row")]
-    scanned = over_earlier_rows(merged, keys, order, _nearest=(F.min if forward else F.max, "_event"))
+    scanned = over_earlier_rows(merged, keys, order, F.min if forward else F.max, "_event", "_nearest")
     return scanned.where(F.col("_row").isNotNull()).select(*rows.columns, "_nearest.*")
 
 

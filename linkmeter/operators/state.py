@@ -2,39 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linkmeter.functions.columns import ColumnOrName, holds
+from linkmeter.functions.columns import ColumnOrName, holds, reusable
 from linkmeter.functions.slots import month_allowance, month_of
 
 
-def blank_state(accounts: DataFrame, state_types: Mapping[str, str]) -> DataFrame:
+def blank_state(accounts: DataFrame, state_columns: Iterable[str]) -> DataFrame:
     """The accounts as if they had never been polled."""
-    return accounts.withColumns({name: F.lit(None).cast(kind) for name, kind in state_types.items()})
+    return accounts.drop(*state_columns).to(accounts.schema.toNullable())
 
 
 def state_update(accounts: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Overwrite the columns of ``changes`` in the matching accounts, with nulls too. Adds no rows."""
     changed = [name for name in changes.columns if name != key]
-    joined = accounts.join(changes.select(key, F.struct(*changed).alias("_new")), key, "left")
-    new = F.col("_new")
-    merged = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in changed}
-    return joined.withColumns(merged).select(*accounts.columns)
+    kept = [name for name in accounts.columns if name not in changed]
+    return (
+        accounts.join(changes.select(key, F.struct(*changed).alias("_state")), key, "left")
+        .withColumn("_state", F.coalesce("_state", F.struct(*changed)))
+        .select(*kept, "_state.*")
+        .select(*accounts.columns)
+    )
 
 
+@reusable
 def same_month(earlier: ColumnOrName, later: ColumnOrName, tz: str = "UTC") -> Column:
     return holds(month_of(earlier, tz) == month_of(later, tz))
 
 
+@reusable
 def opening_balance(stored_at: str, tz: str = "UTC") -> Column:
     """The balance that a slot's month starts from: the stored one if it is of that month."""
     allowance = month_allowance(month_of("slot", tz))
     return F.when(same_month(stored_at, "slot", tz), F.col("contract_remain")).otherwise(allowance)
 
 
+@reusable
 def month_so_far(key: str, time: str) -> WindowSpec:
     """An account's rows of the month up to the current one.
 

@@ -9,24 +9,18 @@ from __future__ import annotations
 import functools
 import itertools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmeter.operators.groups import group_members
 from linkmeter.operators.inventory import ports_per_router
 from linkmeter.operators.skew import join_summary
-from linkmeter.scratch import spool
+from linkmeter.scratch import materialize, materialize_counted
 
 # A /30 has four addresses. More routers than that in one means a default or a copied address.
 _SUBNET_ADDRESSES = 4
 
 
-def _spool_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    written = Observation()
-    table = spool(rows.observe(written, F.count("*").alias("rows")))
-    return table, written.get["rows"]
-
-
 def _components(edges: DataFrame) -> DataFrame:
     """A common ``label`` for all nodes that the edges ``(node, other)`` connect.
 
@@ -37,19 +31,19 @@ def _components(edges: DataFrame) -> DataFrame:
     renamings = []
     for seed in itertools.count():
         ends = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
-        edges, remaining = _spool_counted(
+        edges, remaining = materialize_counted(
             edges.where(F.col("node") != F.col("other")).select(F.inline(ends)).distinct()
         )
         if not remaining:
             break
         node, other = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in ("node", "other"))
-        names = spool(edges.groupBy("node").agg(F.min(F.least(node, other))["name"].alias("label")))
+        names = materialize(edges.groupBy("node").agg(F.min(F.least(node, other))["name"].alias("label")))
         renamings.append(names)
         renamed = edges.join(names, "node").join(names.toDF("other", "other_label"), "other")
         edges = renamed.select("label", "other_label").toDF("node", "other")
 
     labels = edges.toDF("node", "label")
-    for depth, names in reversed(list(enumerate(renamings))):
+    for names in reversed(renamings):
         later = names.join(labels.toDF("label", "final"), "label", "left")
         labels = later.select("node", F.coalesce("final", "label").alias("label"))
     return labels
@@ -60,7 +54,7 @@ def poll_shards(ports: DataFrame, groups: DataFrame) -> DataFrame:
     memberships = group_members(ports, groups).select("group_id", "routerip").dropna().distinct()
     anchors = memberships.groupBy("group_id").agg(F.min("routerip").alias("other"))
     ties = join_summary(memberships, anchors, "group_id").select(F.col("routerip").alias("node"), "other")
-    routers = spool(
+    routers = materialize(
         ports_per_router(ports)
         .join(_components(ties).toDF("routerip", "label"), "routerip", "left")
         .withColumn("label", F.coalesce("label", "routerip"))
@@ -118,7 +112,7 @@ def neighbour_counts(links: DataFrame) -> DataFrame:
 
 def _levels(links: DataFrame, core: DataFrame) -> list[DataFrame]:
     """Breadth-first search from the core: one table of routers and next hops for each distance."""
-    frontier, _ = _spool_counted(core.select("routerip", F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("next_hop")))
+    frontier = materialize(core.selectExpr("routerip", "0 as hops", "bigint(null) as next_hop"))
     levels = [frontier]
     while True:
         entered = links.join(frontier, "routerip").groupBy("subnet").agg(F.min("routerip").alias("next_hop"))
@@ -126,7 +120,7 @@ def _levels(links: DataFrame, core: DataFrame) -> list[DataFrame]:
         # A neighbour of the frontier that is not new lies in one of the last two levels.
         nearest = functools.reduce(DataFrame.unionByName, levels[-2:], offers).groupBy("routerip")
         reached = nearest.agg(F.min("hops").alias("hops"), F.min("next_hop").alias("next_hop"))
-        frontier, found = _spool_counted(reached.where(F.col("hops") == len(levels)))
+        frontier, found = materialize_counted(reached.where(F.col("hops") == len(levels)))
         if not found:
             return levels
         levels.append(frontier)
@@ -134,8 +128,8 @@ def _levels(links: DataFrame, core: DataFrame) -> list[DataFrame]:
 
 def router_hop_distance(interfaces: DataFrame) -> DataFrame:
     """Each router's distance and next hop to the core, which is the router with most neighbours."""
-    links = spool(shared_subnets(interfaces))
-    routers = spool(
+    links = materialize(shared_subnets(interfaces))
+    routers = materialize(
         interfaces.select("routerip")
         .distinct()
         .join(neighbour_counts(links), "routerip", "left")

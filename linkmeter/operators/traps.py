@@ -79,10 +79,8 @@ def link_outages(events: DataFrame) -> DataFrame:
     The traps with the same number of ups before them are some downs and at most one closing up.
     """
     is_up, link = F.col("is_up"), ["device", "snmpid"]
-    counted = over_earlier_rows(
-        events.distinct(), link, ["recv_ts", "packet_id"], ups_before=(F.sum, is_up.cast("int"))
-    )
-    stretches = counted.groupBy(*link, "ups_before").agg(
+    counted = over_earlier_rows(events.distinct(), link, ["recv_ts", "packet_id"], F.sum, is_up.cast("int"), "ups")
+    stretches = counted.groupBy(*link, "ups").agg(
         F.min(F.struct("recv_ts", "packet_id")).alias("opening"),
         F.max(F.when(is_up, F.col("recv_ts"))).alias("up_ts"),
         F.count_if(~is_up).alias("down_traps"),

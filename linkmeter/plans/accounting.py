@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmeter.concurrency import together
 from linkmeter.functions.slots import Moment, day_of, instant
 from linkmeter.operators.groups import advance_groups, group_speed, stored_group_speed
 from linkmeter.operators.inventory import port_index
@@ -19,6 +20,8 @@ from linkmeter.sources.tables import Source, read_tables
 
 __all__ = ["poll_cycle_run", "group_state_update", "accounting_catch_up", "group_catch_up"]
 
+_INCIDENT_KEY = ["routerip", "slot", "incident", "oid"]
+
 
 def _log_by_day(rows: DataFrame, path: str, time: str, key: list[str]) -> None:
     dated = rows.withColumn("slot_date", day_of(time))
@@ -39,11 +42,13 @@ def poll_cycle_run(
         spark, source, "port_sources", "router_interfaces", "group_contracts", "poll_replies", verify=True
     )
     replies = slot_align(replies)
-    incidents = poll_incidents(replies)
-    _log_by_day(incidents, f"{output}/incidents", "slot", incidents.columns)
     books = Books(spark, output, tz)
     samples = reply_samples(replies, port_index(ports, interfaces), drop_missing)
-    books.post_cycles(ports, groups, samples, poll_cycles(replies))
+    together(
+        spark,
+        lambda: books.post_cycles(ports, groups, samples, poll_cycles(replies)),
+        lambda: _log_by_day(poll_incidents(replies), f"{output}/incidents", "slot", _INCIDENT_KEY),
+    )
     return books.statement(PORTS).drop("changed")
 
 
@@ -76,9 +81,11 @@ def accounting_catch_up(spark: SparkSession, source: Source, output: str | None
     output = output or new_folder(spark)
     books = Books(spark, output, tz)
     inventory, readings = read_tables(spark, source, "port_sources", "counter_samples", verify=True)
-    _log_by_day(unknown_port_samples(readings, inventory), f"{output}/unknown_ports", "poll_ts", ["sample_id"])
-    ports = books.current(PORTS, inventory)
-    books.post(Posting(PORTS, ports, advance_ports(port_ledger(slot_samples(readings), ports, tz), ports, tz)))
+    ports, unknown = books.current(PORTS, inventory), unknown_port_samples(readings, inventory)
+    books.post(
+        Posting(PORTS, ports, advance_ports(port_ledger(slot_samples(readings), ports, tz), ports, tz)),
+        alongside=[lambda: _log_by_day(unknown, f"{output}/unknown_ports", "poll_ts", ["sample_id"])],
+    )
     return books.statement(PORTS)
 
 

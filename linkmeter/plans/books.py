@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmeter.concurrency import together
 from linkmeter.functions.slots import month_of
 from linkmeter.operators.groups import advance_groups, group_speed
 from linkmeter.operators.history import HISTORY_SCHEMA, history_rows
@@ -75,22 +78,25 @@ class Books:
             self._archive(kind).read().select(kind.key, F.lit(True), *state)
         )
 
-    def post(self, *postings: Posting) -> None:
-        tables = {}
-        for posting in postings:
-            kind, states = posting.kind, materialize(posting.states)
-            closed = states.where("closed").withColumn("month_start", month_of(kind.dated_by, self._tz))
-            self._archive(kind).insert_new(closed, [kind.key, "month_start"])
-            tables[kind.table] = state_update(posting.accounts, states.where("not closed").drop("closed"), kind.key)
-        self.state.publish(**tables)
+    def _close_months(self, posting: Posting) -> DataFrame:
+        """Archive the months that a posting ends, and return its new table of accounts."""
+        kind, states = posting.kind, materialize(posting.states)
+        closed = states.where("closed").withColumn("month_start", month_of(kind.dated_by, self._tz))
+        self._archive(kind).insert_new(closed, [kind.key, "month_start"])
+        return state_update(posting.accounts, states.where("not closed").drop("closed"), kind.key)
+
+    def post(self, *postings: Posting, alongside: Sequence[Callable[[], None]] = ()) -> None:
+        """Publish the new state once its closed months, and the writes ``alongside``, are stored."""
+        tables = together(self._spark, *(partial(self._close_months, posting) for posting in postings), *alongside)
+        self.state.publish(**{posting.kind.table: table for posting, table in zip(postings, tables)})
 
     def post_cycles(self, ports: DataFrame, groups: DataFrame, samples: DataFrame, cycles: DataFrame) -> None:
-        """Apply any number of poll cycles to the history, the ports and the groups, as one posting."""
+        """Apply any number of poll cycles to the ports, the groups and the history, as one posting."""
         ports, groups = self.current(PORTS, ports), self.current(GROUPS, groups)
         ledger = materialize(port_ledger(samples, ports, self._tz))
-        self.history.insert_new(history_rows(measured_rates(ledger)), ["port_name", "slot"])
         speeds = group_speed(ledger, ports, groups, cycles)
         self.post(
             Posting(PORTS, ports, advance_ports(ledger, ports, self._tz)),
             Posting(GROUPS, groups, advance_groups(speeds, groups, self._tz)),
+            alongside=[lambda: self.history.insert_new(history_rows(measured_rates(ledger)), ["port_name", "slot"])],
         )

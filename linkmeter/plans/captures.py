@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmeter.concurrency import together
 from linkmeter.functions.columns import or_zero
 from linkmeter.functions.slots import day_of, slot_of
 from linkmeter.operators import calls, messages
@@ -17,7 +18,7 @@ from linkmeter.scratch import materialize, new_folder
 from linkmeter.sources import files
 from linkmeter.sources.capture import MESSAGE_FIELDS, decode_packets
 from linkmeter.sources.exports import export_json_lines
-from linkmeter.sources.partitioned import PartitionedTable
+from linkmeter.sources.partitioned import PartitionedTable, folder_values
 from linkmeter.sources.tables import Source, read_table, read_tables
 
 __all__ = [
@@ -54,6 +55,17 @@ def quarantine(rejects: DataFrame, output: str) -> PartitionedTable:
     return table
 
 
+def _quarantine_malformed(packets: DataFrame, output: str) -> PartitionedTable:
+    return quarantine(materialize(messages.packet_quarantine(decode_packets(packets, "payload"))), output)
+
+
+def _store_messages(packets: DataFrame, output: str) -> PartitionedTable:
+    table = _message_table(packets.sparkSession, output)
+    new = table.missing(packets.withColumn("recv_date", day_of("recv_ts")), ["packet_id"]).distinct()
+    table.append(decode_packets(new, *MESSAGE_FIELDS).where("fault is null"))
+    return table
+
+
 def capture_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Decode a capture into ``messages`` by day, and set malformed packets aside in ``quarantine``.
 
@@ -61,23 +73,18 @@ def capture_ingest(spark: SparkSession, source: Source, output: str | None = Non
     stay in the message table.
     """
     output = output or new_folder(spark)
-    packets = read_table(spark, source, "packets", verify=True).distinct()
-    malformed = F.col("fault").isNotNull()
-    decoded = materialize(
-        decode_packets(packets, "payload", *MESSAGE_FIELDS).withColumn("payload", F.when(malformed, F.col("payload")))
+    packets = read_table(spark, source, "packets", verify=True)
+    stored, rejects = together(
+        spark, lambda: _store_messages(packets, output), lambda: _quarantine_malformed(packets, output)
     )
-    table = _message_table(spark, output)
-    table.insert_new(decoded.where(~malformed).withColumn("recv_date", day_of("recv_ts")), ["packet_id"])
-    rejects = quarantine(messages.packet_quarantine(decoded), output).read()
-    return messages.message_overview(table.read()).unionByName(
-        rejects.select("packet_id", F.lit(False).alias("well_formed")), allowMissingColumns=True
+    return messages.message_overview(stored.read()).unionByName(
+        rejects.read().select("packet_id", F.lit(False).alias("well_formed")), allowMissingColumns=True
     )
 
 
 def packet_quarantine(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Set the packets that cannot be decoded aside in ``quarantine``, and list them with the reason."""
-    rejects = messages.packet_quarantine(read_messages(spark, source, "payload"))
-    stored = quarantine(rejects, output or new_folder(spark)).read()
+    stored = _quarantine_malformed(read_table(spark, source, "packets"), output or new_folder(spark)).read()
     return stored.select(*messages.ENVELOPE, or_zero(F.length("payload")).alias("payload_size"), "reason")
 
 
@@ -103,15 +110,17 @@ def set_request_audit(spark: SparkSession, source: Source) -> DataFrame:
     return messages.set_request_audit(read_messages(spark, source, "pdu_type", "varbinds"))
 
 
-def _store_samples(spark: SparkSession, source: Source, decoded: DataFrame, output: str) -> None:
-    candidates = calls.reply_candidates(decoded)
+def _store_samples(spark: SparkSession, source: Source, candidates: DataFrame, output: str) -> None:
     matched = materialize(calls.response_match(read_table(spark, source, "poll_attempts", verify=True), candidates))
+    days = [[day] for day in folder_values(matched, day_of("slot"))]
     dated = {"slot_date": day_of("slot")}
-    days = matched.select(*dated.values()).distinct().collect()
-    unanswered = matched.where(F.col("packet_id").isNull()).withColumns(dated)
-    PartitionedTable(spark, f"{output}/unanswered", _UNANSWERED, ["slot_date"]).replace(unanswered, covering=days)
+    unanswered = PartitionedTable(spark, f"{output}/unanswered", _UNANSWERED, ["slot_date"])
     samples = reply_samples(calls.call_replies(matched, candidates), read_port_index(spark, source))
-    _sample_table(spark, output).replace(samples.withColumns(dated), covering=days)
+    together(
+        spark,
+        lambda: unanswered.replace(matched.where("packet_id is null").withColumns(dated), covering=days),
+        lambda: _sample_table(spark, output).replace(samples.withColumns(dated), covering=days),
+    )
 
 
 def capture_to_samples(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -121,10 +130,13 @@ def capture_to_samples(spark: SparkSession, source: Source, output: str | None =
     of the request log are replaced as a whole, so give the job whole days.
     """
     output = output or new_folder(spark)
-    decoded = decode_packets(read_table(spark, source, "packets", verify=True), "payload", *calls.REPLY_FIELDS)
-    needed = materialize(decoded.where(F.col("fault").isNotNull() | calls.is_for_poller()))
-    quarantine(messages.packet_quarantine(needed), output)
-    _store_samples(spark, source, needed, output)
+    packets = read_table(spark, source, "packets", verify=True)
+    decoded = decode_packets(packets.where(calls.is_for_poller()), *calls.REPLY_FIELDS)
+    together(
+        spark,
+        lambda: _store_samples(spark, source, materialize(calls.reply_candidates(decoded)), output),
+        lambda: _quarantine_malformed(packets, output),
+    )
     return _sample_table(spark, output).read().drop("poll_ts", "slot_date")
 
 
@@ -139,24 +151,26 @@ def capture_to_accounts(
     """
     output = output or new_folder(spark)
     books = Books(spark, output, tz)
+    ports, groups, attempts = read_tables(spark, source, "port_sources", "group_contracts", "poll_attempts", verify=True)
+    cycles = attempts.groupBy("call_id").agg(F.min(slot_of("sent_ts")).alias("slot")).select("slot").distinct()
+    days = folder_values(cycles, day_of("slot"))
+
+    def decode() -> None:
+        capture_ingest(spark, source, output)
+
+    def match() -> None:
+        # A call just before midnight is answered the next day.
+        captured = _message_table(spark, output).read([*days, *(day + timedelta(days=1) for day in days)])
+        _store_samples(spark, source, calls.reply_candidates(captured), output)
 
     def post() -> None:
-        ports, groups, attempts = read_tables(
-            spark, source, "port_sources", "group_contracts", "poll_attempts", verify=True
-        )
-        cycles = attempts.select(slot_of("sent_ts").alias("slot")).distinct()
-        days = [day for (day,) in cycles.select(day_of("slot")).distinct().collect()]
         books.post_cycles(ports, groups, _sample_table(spark, output).read(days).drop("slot_date"), cycles)
 
-    stages: dict[str, Callable[[], object]] = {
-        "decode": lambda: capture_ingest(spark, source, output),
-        "match": lambda: _store_samples(spark, source, _message_table(spark, output).read(), output),
-        "post": post,
-    }
-    for name, run_stage in stages.items():
-        marker = f"{output}/_finished/{run_id}/{name}"
-        if run_id is None or not files.exists(spark, marker):
-            run_stage()
-            if run_id is not None:
-                files.make_marker(spark, marker)
+    for stage in (decode, match, post):
+        marker = f"{output}/_finished/{run_id}/{stage.__name__}"
+        if run_id is None:
+            stage()
+        elif not files.exists(spark, marker):
+            stage()
+            files.make_marker(spark, marker)
     return books.statement(PORTS)

@@ -55,7 +55,7 @@ def rate_history_reload(
     readings = read_table(spark, source, "counter_samples", verify=True)
     start = instant(str(day or _newest_poll(readings).date()))
     table = history_table(spark, output or new_folder(spark))
-    table.replace(materialize(_history_between(readings, start, start + _DAY)), covering=[[start.date()]])
+    table.replace(_history_between(readings, start, start + _DAY), covering=[[start.date()]])
     return table.read()
 
 
@@ -87,7 +87,7 @@ def last_hour_report(
     first = last - (lookback // SLOT_SECONDS - 1) * _SLOT
     polled = samples.complete_samples(readings).select("port_name").distinct()
     recent = history.recent_history(_history_between(readings, first, last + _SLOT), polled, first, last)
-    report = materialize(history.rate_report_csv(recent).repartition("port_name"))
-    lines = report.sortWithinPartitions("port_name", "slot").select("port_name", "line")
+    report = materialize(history.rate_report_csv(recent))
+    lines = report.repartition("port_name").sortWithinPartitions("port_name", "slot").select("port_name", "line")
     export_tab_separated(lines, f"{output or new_folder(spark)}/report")
     return report

@@ -7,6 +7,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmeter.concurrency import together
 from linkmeter.functions.columns import or_zero
 from linkmeter.operators import inventory, mib, topology
 from linkmeter.scratch import materialize, new_folder
@@ -44,10 +45,11 @@ def inventory_load(spark: SparkSession, source: Source, output: str | None = Non
     Each rejected row is kept with its reason in ``rejected_<table>`` of the same version, which
     other jobs can use as their inventory. Returns the row counts of each table.
     """
-    screened = {
-        name: materialize(inventory.screen_rows(read_table(spark, source, name, verify=True)))
-        for name in INVENTORY_TABLES
-    }
+
+    def screen(name: str) -> tuple[str, DataFrame]:
+        return name, materialize(inventory.screen_rows(read_table(spark, source, name, verify=True)))
+
+    screened = dict(together(spark, *(functools.partial(screen, name) for name in INVENTORY_TABLES)))
     sound = F.col("reason").isNull()
     published = SnapshotStore(spark, f"{output or new_folder(spark)}/inventory")
     published.publish(

@@ -5,8 +5,16 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from linkmeter.sources import files
+
+_scope_tables: ContextVar[list[str]] = ContextVar("scope_tables")
 
 
 @functools.cache
@@ -14,39 +22,48 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="linkmeter-", ignore_cleanup_errors=True)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+def new_folder(spark: SparkSession) -> str:
+    """An unused location under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out. It then gets a temporary
-    folder that lasts as long as the process.
+    Only a session on a single machine may have no such folder. It then gets a temporary one
+    that lasts as long as the process.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or _local_folder().name)
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession) -> str:
-    """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+        shared = _local_folder().name
+    return f"{shared.rstrip('/')}/linkmeter-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for several readers or to pin a result that a retry could change."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, for several readers or to pin a result that a retry could change.
 
-
-def spool(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, for use in loops.
-
-    A checkpoint inherits the optimizer's size estimate, which compounds with every join of a
-    loop. A table starts again from its real size.
+    They are written as a table rather than checkpointed. A checkpoint inherits the optimizer's
+    size estimate, which compounds in a loop and is near zero for rows released from a stream's
+    state. A table has its real size, so it is broadcast only if it really is small.
     """
     spark = rows.sparkSession
     path = new_folder(spark)
+    _scope_tables.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows counted on the way."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return table, written.get["rows"]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the tables that are materialized inside the block when it ends."""
+    token = _scope_tables.set(made := [])
+    try:
+        yield
+    finally:
+        _scope_tables.reset(token)
+        for path in made:
+            files.remove_own(spark, path)

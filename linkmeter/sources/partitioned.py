@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linkmeter.scratch import materialize
 from linkmeter.sources import files
 
 
@@ -17,8 +17,12 @@ def _struct(schema: StructType | str) -> StructType:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in _struct(schema))
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select().to(_struct(schema).toNullable()).limit(0)
+
+
+def folder_values(rows: DataFrame, column: Column | str) -> list:
+    """The distinct days or months of some rows. The calendar keeps this list short."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
 
 
 class PartitionedTable:
@@ -60,6 +64,7 @@ class PartitionedTable:
         """
         emptied = set(self._existing(map(self._folder, covering)))
         if emptied:
+            rows = materialize(rows)
             emptied -= {self._folder(values) for values in rows.select(*self._by).distinct().collect()}
         writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self._by)
@@ -67,16 +72,17 @@ class PartitionedTable:
             no_rows(self._spark, self.schema).drop(*self._by).write.parquet(folder, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows in few, evenly sized files."""
-        gathered = rows.select(*self.schema.names).hint("rebalance", *map(F.col, self._by))
-        gathered.write.parquet(self.path, mode="append", partitionBy=self._by)
+        rows.select(*self.schema.names).write.parquet(self.path, mode="append", partitionBy=self._by)
+
+    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored yet. A key must always fall into the same outer folder."""
+        if not files.exists(self._spark, self.path):
+            return rows
+        return rows.join(self.read(folder_values(rows, self._by[0])), list(key), "left_anti")
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. A key always falls into the same folder."""
-        if files.exists(self._spark, self.path):
-            outer_values = [value for (value,) in rows.select(self._by[0]).distinct().collect()]
-            rows = rows.join(self.read(outer_values), list(key), "left_anti")
-        self.append(rows)
+        """Add the rows that are missing, in few and evenly sized files."""
+        self.append(self.missing(rows, key).hint("rebalance", *self._by))
 
 
 def store(rows: DataFrame, path: str, *by: str) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections import deque
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linkmeter.concurrency import together
 from linkmeter.sources import files
 from linkmeter.sources.partitioned import no_rows
 
@@ -48,8 +50,8 @@ class SnapshotStore:
         for entry in files.names_in(self._spark, previous) if previous else ():
             if entry not in contents:
                 contents[entry] = self._spark.read.parquet(f"{previous}/{entry}")
-        for entry, rows in contents.items():
-            rows.write.parquet(f"{self._path}/{version}/{entry}")
+        writes = (partial(rows.write.parquet, f"{self._path}/{version}/{entry}") for entry, rows in contents.items())
+        together(self._spark, *writes)
         files.make_marker(self._spark, f"{self._path}/_published/{version}")
         self._own_versions.append(version)
         if len(self._own_versions) > _VERSIONS_KEPT:

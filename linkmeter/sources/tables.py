@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StructType
 
 from linkmeter.sources.schemas import INVENTORY_TABLES, SCHEMAS
@@ -85,7 +84,7 @@ def _conform(table: DataFrame, name: str) -> DataFrame:
     ]
     if faults:
         raise SchemaMismatch(f"table {name}: {'; '.join(faults)}")
-    return table.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in declared))
+    return table.to(declared)
 
 
 def read_table(spark: SparkSession, source: Source, name: str, verify: bool = False) -> DataFrame:

@@ -42,7 +42,8 @@ class EventLog:
         self._time = time
 
     def append(self, rows: DataFrame) -> None:
-        self._table.append(rows.withColumns({"epoch_hour": _hour_number(self._time), "day": day_of(self._time)}))
+        dated = rows.withColumns({"epoch_hour": _hour_number(self._time), "day": day_of(self._time)})
+        self._table.append(dated.hint("rebalance", "day"))
 
     def read(self, hours: Hours) -> DataFrame:
         """The rows of some hours. Other days are not listed, and other hours' files are skipped."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from linkmeter.scratch import materialize, new_folder
+from linkmeter.scratch import materialize_counted, new_folder, scratch_scope
 from linkmeter.sources.tables import Source, stream_table
 
 
@@ -69,8 +69,9 @@ def each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> Da
     """A writer that computes each micro-batch once and hands it, unless empty, to ``process``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        if not batch.isEmpty():
-            process(batch, batch_id)
+        with scratch_scope(batch.sparkSession):
+            batch, count = materialize_counted(batch)
+            if count:
+                process(batch, batch_id)
 
     return rows.writeStream.foreachBatch(on_batch)

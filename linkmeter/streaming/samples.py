@@ -24,6 +24,7 @@ from linkmeter.streaming.settlement import Settle, Settlement
 __all__ = ["stream_port_accounting", "stream_group_accounting", "stream_budget_alerts", "stream_rate_history"]
 
 _ALERTS = "port_name string, month_start date, used_percent int, slot timestamp, contract_remain bigint"
+_ALERT_KEY = ["port_name", "month_start", "used_percent"]
 _HOURS = """
     port_name string, hour_start timestamp, samples bigint, in_avg double, out_avg double, in_max double,
     out_max double"""
@@ -129,8 +130,10 @@ def stream_budget_alerts(
     def settle(settled: DataFrame) -> None:
         accounts = _current_ports(run, books)
         ledger = ports.port_ledger(settled, accounts)
-        alerts.insert_new(ports.budget_alerts(ledger, percents), ["port_name", "month_start", "used_percent"])
-        books.post(Posting(PORTS, accounts, ports.advance_ports(ledger, accounts)))
+        books.post(
+            Posting(PORTS, accounts, ports.advance_ports(ledger, accounts)),
+            alongside=[lambda: alerts.insert_new(ports.budget_alerts(ledger, percents), _ALERT_KEY)],
+        )
 
     _settle_samples(run, lateness, settle)
     return alerts.read()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkmeter.functions.slots import SLOT_SECONDS
-from linkmeter.scratch import materialize
+from linkmeter.scratch import materialize, scratch_scope
 from linkmeter.sources import files
 from linkmeter.streaming.runner import StreamRun, each_batch
 
@@ -52,7 +52,8 @@ class Settlement:
         spark, checkpoint = self.run.spark, self.run.checkpoint(_QUERY)
         if self.run.final and files.names_in(spark, f"{checkpoint}/commits"):
             held = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
-            self.settle(materialize(self._flatten(held)))
+            with scratch_scope(spark):
+                self.settle(materialize(self._flatten(held)))
 
     def _flatten(self, slots: DataFrame) -> DataFrame:
         return slots.select(*self.keys, F.col("window.start").alias("slot"), "max.*")

@@ -13,7 +13,7 @@ from linkmeter.operators import messages, traps, usm
 from linkmeter.plans.captures import quarantine
 from linkmeter.scratch import materialize
 from linkmeter.sources.capture import decode_packets
-from linkmeter.sources.partitioned import PartitionedTable
+from linkmeter.sources.partitioned import PartitionedTable, folder_values
 from linkmeter.sources.schemas import VARBIND
 from linkmeter.sources.tables import Source, read_table
 from linkmeter.streaming.hourly import EventLog, HourlyTable, touched_hours, with_neighbours
@@ -38,8 +38,8 @@ def _deliver(received: DataFrame, batch_id: int, table: PartitionedTable, handle
     dated = received.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "recv_date": day_of("recv_ts")})
     table.insert_new(dated, ["packet_id"])
     if handler:
-        days = [day for (day,) in dated.select("recv_date").distinct().collect()]
-        handler(table.read(days).where(F.col("batch_id") == batch_id).drop("batch_id", "recv_date"), batch_id)
+        added = table.read(folder_values(dated, "recv_date")).where(F.col("batch_id") == batch_id)
+        handler(added.drop("batch_id", "recv_date"), batch_id)
 
 
 def _listen(run: StreamRun, *fields: str) -> DataFrame:
