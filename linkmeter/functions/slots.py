@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmeter.functions.columns import ColumnOrName, reusable, whole_quotient
@@ -32,6 +32,12 @@ def from_epoch(seconds: int) -> datetime:
     return datetime.fromtimestamp(seconds, timezone.utc)
 
 
+def fetch_time(rows: DataFrame, aggregate: Column) -> datetime | None:
+    """One aggregated time, to the second, for use in filters that should reach the scan."""
+    (seconds,) = rows.agg(F.unix_seconds(aggregate)).first()
+    return None if seconds is None else from_epoch(seconds)
+
+
 @reusable
 def floor_time(ts: ColumnOrName, seconds: int | Column) -> Column:
     epoch = F.unix_seconds(ts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkmeter.functions.counters import bit_rate, exceeds, peak
 from linkmeter.functions.slots import SLOT_SECONDS, month_allowance, month_of, seconds_between
-from linkmeter.operators.groups import billed_groups
+from linkmeter.operators.groups import in_a_group
 from linkmeter.operators.samples import by_port
 
 
@@ -69,7 +69,7 @@ def budget_watchlist(ports: DataFrame, groups: DataFrame, percent_left: int) ->
     balance = F.col("contract_remain")
     return (
         accounts(ports, "port", "port_name", "changed_mod")
-        .unionByName(accounts(billed_groups(groups), "group", "group_id", "last_upd"))
+        .unionByName(accounts(in_a_group(groups), "group", "group_id", "last_upd"))
         .where(balance.cast("decimal(19,0)") * 100 <= F.col("allowance_s") * percent_left)
         .withColumn("overdraft_s", F.greatest(-balance, F.lit(0)))
     )

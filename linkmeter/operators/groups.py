@@ -13,7 +13,7 @@ from linkmeter.functions.columns import or_zero, reusable
 from linkmeter.functions.counters import DIRECTIONS, bit_rate, octet_total, peak, stays_below
 from linkmeter.functions.slots import SLOT_SECONDS, Moment, day_of, instant, month_of
 from linkmeter.operators.samples import by_port
-from linkmeter.operators.skew import join_summary, number_rows
+from linkmeter.operators.skew import over_all_rows, over_earlier_rows
 from linkmeter.operators.state import blank_state, month_so_far, opening_balance, period_end_states, same_month
 from linkmeter.scratch import materialize
 from linkmeter.sources.schemas import GROUP_STATE
@@ -23,14 +23,9 @@ def without_state(groups: DataFrame) -> DataFrame:
     return blank_state(groups, GROUP_STATE)
 
 
-def billed_groups(groups: DataFrame) -> DataFrame:
-    """Id 0 stands for "no group", even if the table has a row for it."""
-    return groups.where(F.col("group_id") > 0)
-
-
-def group_members(ports: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ports that belong to a billed group."""
-    return ports.join(billed_groups(groups), "group_id", "left_semi")
+def in_a_group(rows: DataFrame) -> DataFrame:
+    """The rows with a real ``group_id``. Id 0 stands for "no group", even if it has a contract."""
+    return rows.where("group_id > 0")
 
 
 @reusable
@@ -80,7 +75,7 @@ def group_speed(
     change in its port's deltas to a running sum. With ``await_first_sample``, a group that has
     never been updated starts only when one of its members is sampled.
     """
-    members = group_members(ports, groups)
+    members = in_a_group(ports)
     is_first = F.lag("slot").over(by_port()).isNull()
     opening, changes = [], []
     for way in DIRECTIONS:
@@ -92,7 +87,7 @@ def group_speed(
 
     # The stored deltas have no slot, so they sort before every cycle.
     steps = (
-        ledger.where(F.col("group_id") > 0)
+        in_a_group(ledger)
         .select("group_id", "slot", *changes, *sampled)
         .unionByName(members.select("group_id", *opening), allowMissingColumns=True)
         .unionByName(
@@ -116,7 +111,7 @@ def group_speed(
 def stored_group_speed(ports: DataFrame, groups: DataFrame, run_time: Moment) -> DataFrame:
     """One cycle at ``run_time`` from the members' stored counters, however old they are."""
     sums = ports.groupBy("group_id").agg(*(F.sum(_stored_delta(way)).alias(f"{way}_sum") for way in DIRECTIONS))
-    cycle = sums.join(billed_groups(groups).drop("last_speed"), "group_id")
+    cycle = sums.join(in_a_group(groups).drop("last_speed"), "group_id")
     return _with_speeds(cycle.withColumn("slot", F.lit(instant(run_time))))
 
 
@@ -145,18 +140,22 @@ def advance_groups(speeds: DataFrame, groups: DataFrame, tz: str = "UTC") -> Dat
     return period_end_states(groups, month_ends, "group_id", "last_upd", lambda ts: month_of(ts, tz))
 
 
-def member_shares(volumes: DataFrame, members: DataFrame) -> DataFrame:
+def member_shares(volumes: DataFrame, ports: DataFrame, groups: DataFrame) -> DataFrame:
     """Each member's part in its group's monthly traffic; equal volumes share a ``place``."""
     group_month = ["group_id", "month_start"]
     monthly = materialize(
         volumes.groupBy("port_name", month_of("slot").alias("month_start"))
         .agg(octet_total(F.col("in_volume") + F.col("out_volume")).alias("octets"))
-        .join(members.select("port_name", "group_id"), "port_name")
+        .join(in_a_group(ports).select("port_name", "group_id"), "port_name")
     )
-    ordered = number_rows(monthly, group_month, [F.desc("octets"), "port_name"], "ahead")
-    places = ordered.groupBy(*group_month, "octets").agg((F.min("ahead") + 1).alias("place"))
-    totals = ordered.groupBy(*group_month).agg(octet_total("octets").alias("group_octets"))
+    ties = monthly.groupBy(*group_month, "octets").agg(F.count("*").alias("ports"), F.sum("octets").alias("total"))
+    placed = over_earlier_rows(ties, group_month, [F.desc("octets")], F.sum, "ports", "ahead")
+    standings = over_all_rows(placed, group_month, "octets", group_octets=(F.sum, "total"))
     share = F.try_divide(F.col("octets").cast("double"), F.col("group_octets").cast("double"))
-    return join_summary(join_summary(ordered, places, [*group_month, "octets"]), totals, group_month).select(
-        "port_name", "month_start", "group_id", "octets", "group_octets", share.alias("share"), "place"
+    return (
+        monthly.join(standings, [*group_month, "octets"])
+        .join(groups, "group_id", "left_semi")
+        .select("port_name", "month_start", "group_id", "octets", "group_octets", "ahead")
+        .withColumns({"share": share, "place": F.col("ahead") + 1})
+        .drop("ahead")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linkmeter.functions.columns import percentile_position, whole_quotient
 from linkmeter.functions.counters import bit_rate, exceeds
 from linkmeter.functions.slots import day_of, month_of
+from linkmeter.operators.groups import in_a_group
 
 
 def _percentile(octets: str, percent: int) -> Column:
@@ -35,18 +36,19 @@ def port_percentiles(loads: DataFrame, ports: DataFrame, percent: int = 95) -> D
     return billed.withColumns(verdict).drop("peak_octets", "contract_speed")
 
 
-def group_percentiles(loads: DataFrame, members: DataFrame, percent: int = 95) -> DataFrame:
+def group_percentiles(loads: DataFrame, ports: DataFrame, groups: DataFrame, percent: int = 95) -> DataFrame:
     """Each group's monthly percentile of its measured members' combined speed."""
     speeds = (
-        loads.join(members.select("port_name", "group_id"), "port_name")
+        loads.join(in_a_group(ports).select("port_name", "group_id"), "port_name")
         .groupBy("group_id", "slot")
         .agg(F.greatest(F.sum("in_measured"), F.sum("out_measured")).alias("octets"))
     )
-    return speeds.groupBy("group_id", month_of("slot").alias("month_start")).agg(
+    months = speeds.groupBy("group_id", month_of("slot").alias("month_start")).agg(
         F.count("*").alias("slots"),
         bit_rate(_percentile("octets", percent)).alias(f"p{percent}_bps"),
         bit_rate(F.max("octets")).alias("max_bps"),
     )
+    return months.join(groups.select("group_id"), "group_id")
 
 
 def daily_load_summaries(loads: DataFrame) -> DataFrame:

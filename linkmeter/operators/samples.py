@@ -7,6 +7,7 @@ a port at most 288 rows a day, which is what makes the later windows by port saf
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,11 +29,21 @@ def complete_samples(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("in_octets").isNotNull() & F.col("out_octets").isNotNull())
 
 
+def _last_reading(*carry: str) -> Column:
+    return F.max(F.struct("poll_ts", "sample_id", *COUNTERS, *carry)).alias("last")
+
+
 def slot_samples(readings: DataFrame, *carry: str) -> DataFrame:
     """The last complete reading of each port and slot, with its ``poll_ts`` and ``carry`` columns."""
-    last = F.max(F.struct("poll_ts", "sample_id", *COUNTERS, *carry)).alias("last")
-    per_slot = complete_samples(readings).groupBy("port_name", slot_of("poll_ts").alias("slot")).agg(last)
-    return per_slot.select("port_name", "slot", "last.*").drop("sample_id")
+    per_slot = complete_samples(readings).groupBy("port_name", slot_of("poll_ts").alias("slot"))
+    return per_slot.agg(_last_reading(*carry)).select("port_name", "slot", "last.*").drop("sample_id")
+
+
+def slot_samples_since(readings: DataFrame, first_slot: datetime) -> DataFrame:
+    """The samples from ``first_slot`` on, and of all earlier ones only each port's last."""
+    recent_slot = F.when(F.col("poll_ts") >= first_slot, slot_of("poll_ts"))
+    merged = complete_samples(readings).groupBy("port_name", recent_slot).agg(_last_reading())
+    return merged.select("port_name", slot_of("last.poll_ts").alias("slot"), "last.*").drop("sample_id")
 
 
 def newest_slot(samples: DataFrame) -> Column:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from linkmeter.functions.columns import ColumnOrName, or_zero
 from linkmeter.scratch import materialize
 
+Aggregate = Callable[[ColumnOrName], Column]
+
+_SALTS = 512
 # How to merge two partial results of each supported aggregate.
 _MERGE = {
     F.sum: lambda first, second: or_zero(first) + or_zero(second),
@@ -31,7 +34,7 @@ def over_earlier_rows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    aggregate: Callable[[ColumnOrName], Column],
+    aggregate: Aggregate,
     value: ColumnOrName,
     name: str,
 ) -> DataFrame:
@@ -85,6 +88,23 @@ def join_nearest(
     return scanned.where(F.col("_row").isNotNull()).select(*rows.columns, "_nearest.*")
 
 
+def over_all_rows(
+    rows: DataFrame, keys: Sequence[str], salt_by: str, **totals: tuple[Aggregate, ColumnOrName]
+) -> DataFrame:
+    """Add the ``F.sum``, ``F.max`` or ``F.min`` of values over all rows of each non-null key.
+
+    A key's rows are dealt into salted parts by a column that varies among them. The parts are
+    aggregated, their few results merged, and each part is joined to its own copy of the totals.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS)))
+    parts = salted.groupBy(*keys, "_salt").agg(
+        *(aggregate(value).alias(name) for name, (aggregate, value) in totals.items())
+    )
+    whole_key = Window.partitionBy(*keys)
+    merged = parts.withColumns({name: aggregate(name).over(whole_key) for name, (aggregate, _) in totals.items()})
+    return salted.join(merged, [*keys, "_salt"]).select(*rows.columns, *totals)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that was just aggregated or windowed by the same keys.
 

@@ -12,9 +12,9 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmeter.operators.groups import group_members
+from linkmeter.operators.groups import in_a_group
 from linkmeter.operators.inventory import ports_per_router
-from linkmeter.operators.skew import join_summary
+from linkmeter.operators.skew import join_summary, over_all_rows
 from linkmeter.scratch import materialize, materialize_counted
 
 # A /30 has four addresses. More routers than that in one means a default or a copied address.
@@ -51,26 +51,22 @@ def _components(edges: DataFrame) -> DataFrame:
 
 def poll_shards(ports: DataFrame, groups: DataFrame) -> DataFrame:
     """The smallest sets of routers that share no contract group with any other set."""
-    memberships = group_members(ports, groups).select("group_id", "routerip").dropna().distinct()
-    anchors = memberships.groupBy("group_id").agg(F.min("routerip").alias("other"))
-    ties = join_summary(memberships, anchors, "group_id").select(F.col("routerip").alias("node"), "other")
+    memberships = in_a_group(ports).select("group_id", F.col("routerip").alias("node")).dropna().distinct()
+    ties = over_all_rows(memberships, ["group_id"], "node", other=(F.min, "node")).join(groups, "group_id")
     routers = materialize(
         ports_per_router(ports)
-        .join(_components(ties).toDF("routerip", "label"), "routerip", "left")
+        .join(_components(ties.select("node", "other")).toDF("routerip", "label"), "routerip", "left")
         .withColumn("label", F.coalesce("label", "routerip"))
     )
-    shards = routers.groupBy("label").agg(
-        F.min("routerip").alias("shard"), F.count("*").alias("shard_routers"), F.sum("ports").alias("shard_ports")
-    )
-    return join_summary(routers, shards, "label").drop("label", "ports")
+    sizes = {"shard": (F.min, "routerip"), "shard_routers": (F.sum, F.lit(1)), "shard_ports": (F.sum, "ports")}
+    return over_all_rows(routers, ["label"], "routerip", **sizes).drop("label", "ports")
 
 
 def shared_subnets(interfaces: DataFrame) -> DataFrame:
     """Each router's /30 subnets that hold another router too, with the number of ``routers`` in them."""
     subnet = F.shiftright("ifip", 2).alias("subnet")
     memberships = interfaces.select("routerip", subnet).dropna().distinct()
-    sizes = memberships.groupBy("subnet").agg(F.count("*").alias("routers")).where(F.col("routers") > 1)
-    return join_summary(memberships, sizes, "subnet")
+    return over_all_rows(memberships, ["subnet"], "routerip", routers=(F.sum, F.lit(1))).where("routers > 1")
 
 
 def neighbour_counts(links: DataFrame) -> DataFrame:

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from linkmeter.functions import snmp
 from linkmeter.functions.columns import holds
 from linkmeter.functions.oids import MIB_2, is_under
-from linkmeter.operators.skew import join_summary
+from linkmeter.operators.skew import over_all_rows
+from linkmeter.scratch import materialize
 
 # A first answer outside the subtree may only mean that the root is a leaf, so the walk goes on.
 _SKIP_PAGE = "skip_page"
 
 
-def _roots(pages: DataFrame) -> DataFrame:
-    typed = F.coalesce(F.min_by("root_oid", "request_no"), F.lit(""))
-    root = F.when(typed.isin("", "."), MIB_2).otherwise(F.regexp_replace(typed, r"\A\.?", "."))
-    return pages.groupBy("walk_id").agg(root.alias("root"))
+def _with_root(pages: DataFrame) -> DataFrame:
+    """Each page once, with the root that the first page of its walk names."""
+    distinct = pages.dropDuplicates(["walk_id", "request_no", "root_oid"])
+    walks = over_all_rows(distinct, ["walk_id"], "request_no", first=(F.min, F.struct("request_no", "root_oid")))
+    typed = F.coalesce("first.root_oid", F.lit(""))
+    return walks.withColumn("root", F.when(typed.isin("", "."), MIB_2).otherwise(F.regexp_replace(typed, r"\A\.?", ".")))
 
 
 def _judge_pages(pages: DataFrame, check_increasing: bool) -> DataFrame:
@@ -45,7 +48,7 @@ def _judge_pages(pages: DataFrame, check_increasing: bool) -> DataFrame:
     cut = F.when(unusable.isNotNull(), F.struct(F.lit(0).alias("pos"), unusable.alias("reason"))).otherwise(first_cut)
     taken = F.coalesce(F.col("cut.pos") + (F.col("cut.reason") == "leaf").cast("int"), F.size("varbinds"))
     return (
-        join_summary(pages.dropDuplicates(["walk_id", "request_no"]), _roots(pages), "walk_id")
+        _with_root(pages)
         .withColumn("cut", cut)
         .select(
             "walk_id",
@@ -62,11 +65,10 @@ def walk_validate(pages: DataFrame, check_increasing: bool = True) -> DataFrame:
     An agent that returns the very OID it was asked about would loop forever, which stops the
     walk unless ``check_increasing`` is off.
     """
-    judged = _judge_pages(pages, check_increasing)
-    ends = judged.dropna(subset="stop").groupBy("walk_id").agg(F.min("request_no").alias("last_request"))
-    last = F.col("last_request")
-    read = join_summary(judged, ends, "walk_id", "left").where(last.isNull() | (F.col("request_no") <= last))
-    return read.drop("last_request")
+    judged = materialize(_judge_pages(pages, check_increasing))
+    stopping_request = F.when(F.col("stop").isNotNull(), F.col("request_no"))
+    ended = over_all_rows(judged, ["walk_id"], "request_no", last_request=(F.min, stopping_request))
+    return ended.where("last_request is null or request_no <= last_request").drop("last_request")
 
 
 def walk_summary(validated: DataFrame) -> DataFrame:

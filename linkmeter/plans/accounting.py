@@ -9,7 +9,7 @@ from linkmeter.concurrency import together
 from linkmeter.functions.slots import Moment, day_of, instant
 from linkmeter.operators.groups import advance_groups, group_speed, stored_group_speed
 from linkmeter.operators.inventory import port_index
-from linkmeter.operators.ports import advance_ports, port_ledger, unknown_port_samples
+from linkmeter.operators.ports import advance_ports, port_ledger, possibly_new_readings, unknown_port_samples
 from linkmeter.operators.replies import poll_incidents, reply_samples, slot_align
 from linkmeter.operators.samples import poll_cycles, slot_samples
 from linkmeter.plans.books import GROUPS, PORTS, Books, Posting
@@ -28,6 +28,10 @@ def _log_by_day(rows: DataFrame, path: str, time: str, key: list[str]) -> None:
     PartitionedTable(rows.sparkSession, path, dated.schema, ["slot_date"]).insert_new(dated, key)
 
 
+def _missed_ledger(readings: DataFrame, ports: DataFrame, tz: str) -> DataFrame:
+    return port_ledger(slot_samples(possibly_new_readings(readings, ports)), ports, tz)
+
+
 def poll_cycle_run(
     spark: SparkSession, source: Source, output: str | None = None, tz: str = "UTC", drop_missing: bool = False
 ) -> DataFrame:
@@ -81,10 +85,11 @@ def accounting_catch_up(spark: SparkSession, source: Source, output: str | None
     output = output or new_folder(spark)
     books = Books(spark, output, tz)
     inventory, readings = read_tables(spark, source, "port_sources", "counter_samples", verify=True)
-    ports, unknown = books.current(PORTS, inventory), unknown_port_samples(readings, inventory)
-    books.post(
-        Posting(PORTS, ports, advance_ports(port_ledger(slot_samples(readings), ports, tz), ports, tz)),
-        alongside=[lambda: _log_by_day(unknown, f"{output}/unknown_ports", "poll_ts", ["sample_id"])],
+    ports = books.current(PORTS, inventory)
+    together(
+        spark,
+        lambda: books.post(Posting(PORTS, ports, advance_ports(_missed_ledger(readings, ports, tz), ports, tz))),
+        lambda: _log_by_day(unknown_port_samples(readings, ports), f"{output}/unknown_ports", "poll_ts", ["sample_id"]),
     )
     return books.statement(PORTS)
 
@@ -100,7 +105,7 @@ def group_catch_up(spark: SparkSession, source: Source, output: str | None = Non
     ports, groups, readings = read_tables(
         spark, source, "port_sources", "group_contracts", "counter_samples", verify=True
     )
-    ports, groups, samples = books.current(PORTS, ports), books.current(GROUPS, groups), slot_samples(readings)
-    speeds = group_speed(port_ledger(samples, ports, tz), ports, groups, poll_cycles(samples))
+    ports, groups = books.current(PORTS, ports), books.current(GROUPS, groups)
+    speeds = group_speed(_missed_ledger(readings, ports, tz), ports, groups, poll_cycles(slot_samples(readings)))
     books.post(Posting(GROUPS, groups, advance_groups(speeds, groups, tz)))
     return books.statement(GROUPS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmeter.functions.slots import Moment, instant
+from linkmeter.functions.slots import DAY_SECONDS, Moment, fetch_time, floor_time, instant
 from linkmeter.operators import bursts, groups, percentiles, ports, samples, volumes
 from linkmeter.plans.inputs import read_loads, read_samples, read_volumes
 from linkmeter.scratch import materialize, new_folder
@@ -41,10 +41,6 @@ def _ledger(spark: SparkSession, source: Source, tz: str) -> DataFrame:
     return ports.port_ledger(read_samples(spark, source), _blank_ports(spark, source), tz)
 
 
-def _members(spark: SparkSession, source: Source) -> DataFrame:
-    return groups.group_members(*read_tables(spark, source, "port_sources", "group_contracts"))
-
-
 def _group_speeds(spark: SparkSession, source: Source) -> DataFrame:
     contracts = groups.without_state(read_table(spark, source, "group_contracts"))
     kept, blank = read_samples(spark, source), _blank_ports(spark, source)
@@ -104,26 +100,26 @@ def period_volume(
 def late_sample_restatement(
     spark: SparkSession, source: Source, output: str | None = None, booked_at: Moment = "2024-03-01 00:05:00"
 ) -> DataFrame:
-    """Correct the booked daily totals for the samples that landed from ``booked_at`` on.
+    """Correct the booked totals under ``daily`` for the samples that landed from ``booked_at`` on.
 
-    The first run books what had landed before. Only ports with a later sample are worked out
-    again, but over all their days, since a late sample also changes the volume of the next one.
-    Returns each day before and after.
+    The first run books what had landed before. A late sample also changes the volume of the next
+    one, on whatever day that is, so all days from the earliest late sample on are worked out
+    again. Returns each day before and after.
     """
 
-    def daily_totals(readings: DataFrame) -> DataFrame:
-        counted = samples.guarded_delta(samples.counter_shift(samples.slot_samples(readings)))
-        return volumes.daily_volume(counted).drop("samples")
+    def daily_totals(kept: DataFrame) -> DataFrame:
+        return volumes.daily_volume(samples.guarded_delta(samples.counter_shift(kept))).drop("samples")
 
     readings = read_table(spark, source, "counter_samples", verify=True)
     is_late = F.col("landed_ts") >= instant(booked_at)
-    in_time = daily_totals(readings.where(~is_late))
+    in_time = daily_totals(samples.slot_samples(readings.where(~is_late)))
     table = SnapshotStore(spark, f"{output or new_folder(spark)}/daily")
     if table.current() is None:
         table.publish(totals=in_time)
 
-    affected = readings.where(is_late).select("port_name").distinct()
-    recomputed = daily_totals(readings.join(affected.hint("rebalance"), "port_name", "left_semi"))
+    recomputed = in_time.limit(0)
+    if since := fetch_time(readings.where(is_late), floor_time(F.min("poll_ts"), DAY_SECONDS)):
+        recomputed = daily_totals(samples.slot_samples_since(readings, since)).where(F.col("slot_date") >= since.date())
     restated = materialize(volumes.restate_days(table.read("totals", in_time.schema), recomputed))
     table.publish(totals=restated.select(*in_time.columns), corrections=restated.where("action != 'unchanged'"))
     return restated
@@ -143,7 +139,8 @@ def group_burst_budget(spark: SparkSession, source: Source, tz: str = "UTC") ->
 
 def group_member_shares(spark: SparkSession, source: Source) -> DataFrame:
     """Each contract group's monthly traffic, split among its ports."""
-    return groups.member_shares(read_volumes(spark, source), _members(spark, source))
+    inventory = read_tables(spark, source, "port_sources", "group_contracts")
+    return groups.member_shares(read_volumes(spark, source), *inventory)
 
 
 def false_burst_audit(spark: SparkSession, source: Source, tz: str = "UTC") -> DataFrame:
@@ -168,7 +165,8 @@ def percentile_billing(spark: SparkSession, source: Source, percent: int = 95) -
 
 def group_percentile_billing(spark: SparkSession, source: Source, percent: int = 95) -> DataFrame:
     """The monthly 95th percentile of each contract group's combined traffic."""
-    return percentiles.group_percentiles(read_loads(spark, source), _members(spark, source), percent)
+    inventory = read_tables(spark, source, "port_sources", "group_contracts")
+    return percentiles.group_percentiles(read_loads(spark, source), *inventory, percent)
 
 
 def approx_percentile_billing(

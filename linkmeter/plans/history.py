@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmeter.functions.slots import HOUR_SECONDS, SLOT_SECONDS, Moment, from_epoch, instant
+from linkmeter.functions.slots import HOUR_SECONDS, SLOT_SECONDS, Moment, fetch_time, from_epoch, instant
 from linkmeter.operators import history, samples
 from linkmeter.plans.books import history_table
 from linkmeter.plans.inputs import read_rates
@@ -34,8 +34,7 @@ def _history_between(readings: DataFrame, start: datetime, stop: datetime) -> Da
 
 def _newest_poll(readings: DataFrame) -> datetime:
     """The time of the newest complete reading, or the epoch if there is none."""
-    (seconds,) = samples.complete_samples(readings).agg(F.unix_seconds(F.max("poll_ts"))).first()
-    return from_epoch(seconds or 0)
+    return fetch_time(samples.complete_samples(readings), F.max("poll_ts")) or from_epoch(0)
 
 
 def rate_history_store(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
