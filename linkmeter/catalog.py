@@ -10,6 +10,7 @@ from linkmeter.plans import (
     mib,
     polling,
     security,
+    steps,
     traffic,
     traps,
 )
@@ -29,6 +30,7 @@ _MODULES = (
     traps,
     security,
     mib,
+    steps,
     sample_streams,
     poll_streams,
     trap_streams,

@@ -22,10 +22,10 @@ Moment = datetime | str
 
 
 def instant(moment: Moment) -> datetime:
-    """A time parameter as an aware datetime. ISO text is accepted, and no zone means UTC."""
+    """A time parameter as a datetime in UTC. ISO text is accepted, and no zone means UTC."""
     if isinstance(moment, str):
         moment = datetime.fromisoformat(moment)
-    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
 def from_epoch(seconds: int) -> datetime:

@@ -26,6 +26,11 @@ def once_per_packet(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["packet_id"])
 
 
+def without_sound_payloads(messages: DataFrame) -> DataFrame:
+    """Keep the payload only where the quarantine will want it."""
+    return messages.withColumn("payload", F.when(F.col("fault").isNotNull(), F.col("payload")))
+
+
 def packet_quarantine(messages: DataFrame) -> DataFrame:
     """The malformed packets, with their ``reason`` and unaltered payload."""
     malformed = messages.where(F.col("fault").isNotNull())

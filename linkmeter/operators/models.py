@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkmeter.concurrency import together
 from linkmeter.functions.counters import bit_rate, exceeds
 from linkmeter.functions.slots import HOUR_SECONDS, SLOT_SECONDS, Moment, hour_of, hour_of_day, instant
-from linkmeter.scratch import materialize
+from linkmeter.scratch import materialize, materialize_counted
 
 _HOURS = range(24)
 _MIN_FORECAST_HOURS = 48
@@ -127,12 +130,18 @@ def daily_profiles(loads: DataFrame) -> DataFrame:
 
 def profile_clusters(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
     """Group the profiles by k-means, keeping the best of several starts."""
-    points = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
-        return points.select("port_name", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-    fits = (KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(points) for seed in range(starts))
+    profiles, count = materialize_counted(profiles)
+    if count < 2:
+        return profiles.select("port_name", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    learners = [
+        KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster") for seed in range(starts)
+    ]
+    fits = together(points.sparkSession, *(partial(learner.fit, points) for learner in learners))
     assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
-    centres = assigned.groupBy("cluster").agg(F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("centre"))
+
+    centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
+    centres = assigned.groupBy("cluster").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, common: (own - common) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     # There is one centre per cluster.

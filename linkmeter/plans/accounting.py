@@ -18,7 +18,7 @@ from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.schemas import SCHEMAS
 from linkmeter.sources.tables import Source, read_tables
 
-__all__ = ["poll_cycle_run", "group_state_update", "accounting_catch_up", "group_catch_up"]
+__all__ = ["poll_cycle_run", "group_state_update", "accounting_catch_up", "group_catch_up", "fleet_catch_up"]
 
 _INCIDENT_KEY = ["routerip", "slot", "incident", "oid"]
 
@@ -98,8 +98,8 @@ def group_catch_up(spark: SparkSession, source: Source, output: str | None = Non
     """After a stop, replay the missed cycles on the group accounts.
 
     The replay starts from the counters that the ports had at the stop, so on the same ``output``
-    run this before ``accounting_catch_up``. Returns the state of every group, and the months
-    that were closed.
+    run this before ``accounting_catch_up``, or use ``fleet_catch_up``. Returns the state of
+    every group, and the months that were closed.
     """
     books = Books(spark, output or new_folder(spark), tz)
     ports, groups, readings = read_tables(
@@ -109,3 +109,17 @@ def group_catch_up(spark: SparkSession, source: Source, output: str | None = Non
     speeds = group_speed(_missed_ledger(readings, ports, tz), ports, groups, poll_cycles(slot_samples(readings)))
     books.post(Posting(GROUPS, groups, advance_groups(speeds, groups, tz)))
     return books.statement(GROUPS)
+
+
+def fleet_catch_up(spark: SparkSession, source: Source, output: str | None = None, tz: str = "UTC") -> DataFrame:
+    """After a stop, replay the archive on ports, groups and history in one pass and one posting.
+
+    Returns the balance of every port and group, and those that closed months ended with.
+    """
+    books = Books(spark, output or new_folder(spark), tz)
+    ports, groups, readings = read_tables(
+        spark, source, "port_sources", "group_contracts", "counter_samples", verify=True
+    )
+    missed = slot_samples(possibly_new_readings(readings, books.current(PORTS, ports)))
+    books.post_cycles(ports, groups, missed, poll_cycles(slot_samples(readings)))
+    return books.balances(PORTS).union(books.balances(GROUPS))

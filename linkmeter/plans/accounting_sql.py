@@ -23,7 +23,7 @@ def _group_balance(now: str, state: str) -> str:
         ELSE {state}.contract_remain - 300 END"""
 
 
-_PORT_STATES = f"""
+PORT_STATES = f"""
 numbered AS MATERIALIZED (
     SELECT k.*, contract_speed, row_number() OVER (PARTITION BY port_name ORDER BY slot) AS step
     FROM kept k JOIN port_sources USING (port_name) WHERE changed_mod IS NULL OR slot > changed_mod),
@@ -47,9 +47,9 @@ month_ends AS (
     WINDOW w AS (PARTITION BY port_name ORDER BY step)
     QUALIFY NOT closed OR {month("lead(changed_mod) OVER w")} <> {month("changed_mod")})"""
 
-PORT_STATE_AFTER_REPLIES = f"WITH RECURSIVE {REPLY_SAMPLES}, {_PORT_STATES} SELECT * EXCLUDE (changed) FROM month_ends"
+PORT_STATE_AFTER_REPLIES = f"WITH RECURSIVE {REPLY_SAMPLES}, {PORT_STATES} SELECT * EXCLUDE (changed) FROM month_ends"
 
-PORT_STATE_AFTER_ARCHIVE = f"WITH RECURSIVE {SAMPLE_STEPS}, {_PORT_STATES} SELECT * FROM month_ends"
+PORT_STATE_AFTER_ARCHIVE = f"WITH RECURSIVE {SAMPLE_STEPS}, {PORT_STATES} SELECT * FROM month_ends"
 
 _RUN_TIME = "TIMESTAMPTZ '2024-02-29 23:32:00+00'"
 
@@ -90,3 +90,9 @@ states AS (
 SELECT group_id, lead(step) OVER w IS NOT NULL AS closed, last_speed, contract_remain, last_upd FROM states
 WINDOW w AS (PARTITION BY group_id ORDER BY step)
 QUALIFY NOT closed OR {month("lead(last_upd) OVER w")} <> {month("last_upd")}"""
+
+BALANCES_AFTER_ARCHIVE = f"""
+SELECT 'port' AS kind, port_name AS account, changed_mod AS as_of, closed, contract_remain
+FROM ({PORT_STATE_AFTER_ARCHIVE})
+UNION ALL
+SELECT 'group', group_id::VARCHAR, last_upd, closed, contract_remain FROM ({GROUP_STATE_AFTER_ARCHIVE})"""

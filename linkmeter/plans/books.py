@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,14 +25,15 @@ from linkmeter.sources.snapshots import SnapshotStore
 
 @dataclass(frozen=True)
 class AccountKind:
+    name: str
     table: str
     key: str
     dated_by: str
     state_schema: str
 
 
-PORTS = AccountKind("port_sources", "port_name", "changed_mod", f"port_name string, {PORT_STATE_COLUMNS}")
-GROUPS = AccountKind("group_contracts", "group_id", "last_upd", f"group_id bigint, {GROUP_STATE_COLUMNS}")
+PORTS = AccountKind("port", "port_sources", "port_name", "changed_mod", f"port_name string, {PORT_STATE_COLUMNS}")
+GROUPS = AccountKind("group", "group_contracts", "group_id", "last_upd", f"group_id bigint, {GROUP_STATE_COLUMNS}")
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,9 @@ def history_table(spark: SparkSession, output: str) -> PartitionedTable:
 class Books:
     """``state`` holds the port and group tables, ``closed`` their past months, ``history`` the rates.
 
-    Publishing the state is the last step of a posting, and the steps before it add only rows that
-    are missing. So a posting that stops half way can simply be made again.
+    A posting takes effect at the moment that its state is published, so one that stops half way
+    can simply be made again. The months that it closes are published with the state and then
+    copied to ``closed``. The next posting first repeats that copy, in case it was cut short.
     """
 
     def __init__(self, spark: SparkSession, output: str, tz: str = "UTC"):
@@ -68,7 +71,7 @@ class Books:
 
     def current(self, kind: AccountKind, inventory: DataFrame) -> DataFrame:
         """Today's inventory with the state that was posted last, where there is any."""
-        return state_update(inventory, self.posted(kind), kind.key) if self.state.current() else inventory
+        return state_update(inventory, self.posted(kind), kind.key) if self.state.has(kind.table) else inventory
 
     def statement(self, kind: AccountKind) -> DataFrame:
         """The current state of every account and, marked ``closed``, its archived months."""
@@ -78,17 +81,36 @@ class Books:
             self._archive(kind).read().select(kind.key, F.lit(True), *state)
         )
 
-    def _close_months(self, posting: Posting) -> DataFrame:
-        """Archive the months that a posting ends, and return its new table of accounts."""
+    def balances(self, kind: AccountKind) -> DataFrame:
+        """The part of the statement that ports and groups have in common."""
+        return self.statement(kind).select(
+            F.lit(kind.name).alias("kind"),
+            F.col(kind.key).cast("string").alias("account"),
+            F.col(kind.dated_by).alias("as_of"),
+            "closed",
+            "contract_remain",
+        )
+
+    def _archive_closed_months(self, kind: AccountKind) -> None:
+        if self.state.has(f"closed_{kind.table}"):
+            closed = self.state.read(f"closed_{kind.table}", kind.state_schema)
+            dated = closed.withColumn("month_start", month_of(kind.dated_by, self._tz))
+            self._archive(kind).insert_new(dated, [kind.key, "month_start"])
+
+    def _prepare(self, posting: Posting) -> dict[str, DataFrame]:
         kind, states = posting.kind, materialize(posting.states)
-        closed = states.where("closed").withColumn("month_start", month_of(kind.dated_by, self._tz))
-        self._archive(kind).insert_new(closed, [kind.key, "month_start"])
-        return state_update(posting.accounts, states.where("not closed").drop("closed"), kind.key)
+        return {
+            kind.table: state_update(posting.accounts, states.where("not closed").drop("closed"), kind.key),
+            f"closed_{kind.table}": states.where("closed").drop("closed"),
+        }
 
     def post(self, *postings: Posting, alongside: Sequence[Callable[[], None]] = ()) -> None:
-        """Publish the new state once its closed months, and the writes ``alongside``, are stored."""
-        tables = together(self._spark, *(partial(self._close_months, posting) for posting in postings), *alongside)
-        self.state.publish(**{posting.kind.table: table for posting, table in zip(postings, tables)})
+        """Publish the new state, once the writes ``alongside`` have succeeded."""
+        archiving = [partial(self._archive_closed_months, posting.kind) for posting in postings]
+        preparing = [partial(self._prepare, posting) for posting in postings]
+        prepared = together(self._spark, *preparing, *archiving, *alongside)[: len(postings)]
+        self.state.publish(**ChainMap(*prepared))
+        together(self._spark, *archiving)
 
     def post_cycles(self, ports: DataFrame, groups: DataFrame, samples: DataFrame, cycles: DataFrame) -> None:
         """Apply any number of poll cycles to the ports, the groups and the history, as one posting."""

@@ -24,6 +24,7 @@ from linkmeter.sources.tables import Source, read_table, read_tables
 __all__ = [
     "capture_ingest",
     "packet_quarantine",
+    "packet_decode",
     "packet_varbinds",
     "varbind_render",
     "set_request_audit",
@@ -88,6 +89,12 @@ def packet_quarantine(spark: SparkSession, source: Source, output: str | None =
     return stored.select(*messages.ENVELOPE, or_zero(F.length("payload")).alias("payload_size"), "reason")
 
 
+def packet_decode(spark: SparkSession, source: Source) -> DataFrame:
+    """Every packet of a capture with its ``fault``, or with its headers and varbinds; no communities."""
+    fields = (name for name in MESSAGE_FIELDS if name != "community")
+    return decode_packets(read_table(spark, source, "packets").distinct(), *fields)
+
+
 def _varbinds(spark: SparkSession, source: Source, *fields: str) -> DataFrame:
     """Copies are merged before decoding here, since a payload is smaller than its varbinds as rows."""
     payloads = read_table(spark, source, "packets").select("packet_id", "payload").distinct()

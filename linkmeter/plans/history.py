@@ -16,7 +16,15 @@ from linkmeter.sources.exports import export_tab_separated
 from linkmeter.sources.partitioned import store
 from linkmeter.sources.tables import Source, read_table
 
-__all__ = ["rate_history_store", "rate_history_reload", "rate_resample", "last_hour_report"]
+__all__ = [
+    "rate_history_write",
+    "rate_history_reload",
+    "rate_history_store",
+    "rate_resample",
+    "recent_history",
+    "rate_report_csv",
+    "last_hour_report",
+]
 
 _SLOT = timedelta(seconds=SLOT_SECONDS)
 _DAY = timedelta(days=1)
@@ -37,14 +45,26 @@ def _newest_poll(readings: DataFrame) -> datetime:
     return fetch_time(samples.complete_samples(readings), F.max("poll_ts")) or from_epoch(0)
 
 
-def rate_history_store(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Load the whole archive into ``history``, by day, and return the store.
+def _slot_range(end: datetime, lookback: int) -> tuple[datetime, datetime]:
+    """The first and the last slot of the ``lookback`` seconds that end with the slot of ``end``."""
+    if lookback < SLOT_SECONDS:
+        raise ValueError(f"lookback must be at least one slot of {SLOT_SECONDS} seconds")
+    last = end - (end - from_epoch(0)) % _SLOT
+    return last - (lookback // SLOT_SECONDS - 1) * _SLOT, last
 
-    Samples keep landing during a long load, so it ends by reloading the newest day.
-    """
-    output = output or new_folder(spark)
-    history_table(spark, output).replace(_history(read_table(spark, source, "counter_samples", verify=True)))
-    return rate_history_reload(spark, source, output)
+
+def _export_report(rates: DataFrame, path: str) -> DataFrame:
+    report = materialize(history.rate_report_csv(rates))
+    lines = report.repartition("port_name").sortWithinPartitions("port_name", "slot")
+    export_tab_separated(lines.select("port_name", "line"), path)
+    return report
+
+
+def rate_history_write(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write the rates of all days in the archive over those days of ``history``, and return the store."""
+    table = history_table(spark, output or new_folder(spark))
+    table.replace(_history(read_table(spark, source, "counter_samples", verify=True)))
+    return table.read()
 
 
 def rate_history_reload(
@@ -58,6 +78,16 @@ def rate_history_reload(
     return table.read()
 
 
+def rate_history_store(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Load the whole archive into ``history``, by day, and return the store.
+
+    Samples keep landing during a long load, so it ends by reloading the newest day.
+    """
+    output = output or new_folder(spark)
+    rate_history_write(spark, source, output)
+    return rate_history_reload(spark, source, output)
+
+
 def rate_resample(
     spark: SparkSession, source: Source, output: str | None = None, resolutions: tuple[int, ...] = (1800, 7200, 86400)
 ) -> DataFrame:
@@ -66,6 +96,35 @@ def rate_resample(
     return store(averages, f"{output or new_folder(spark)}/archives", "resolution_s")
 
 
+def recent_history(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    end: Moment | None = None,
+    lookback: int = HOUR_SECONDS,
+) -> DataFrame:
+    """The last slots of the ``history`` store in order, with null rates where a port missed one.
+
+    Only the days in range are read, so ports without a sample on those days do not appear. If
+    there is no store yet, it is written first.
+    """
+    output = output or new_folder(spark)
+    table = history_table(spark, output)
+    if not table.exists():
+        rate_history_write(spark, source, output)
+    end = instant(end) if end else _newest_poll(read_table(spark, source, "counter_samples"))
+    first, last = _slot_range(end, lookback)
+    stored = table.read((first + offset * _DAY).date() for offset in range((last.date() - first.date()).days + 1))
+    recent = history.recent_history(stored, stored.select("port_name").distinct(), first, last)
+    return recent.orderBy("port_name", "slot")
+
+
+def rate_report_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Every sampled slot of the archive as a text line, under ``full_report``, laid out like the last hour's."""
+    rates = _history(read_table(spark, source, "counter_samples")).drop("slot_date")
+    return _export_report(rates, f"{output or new_folder(spark)}/full_report")
+
+
 def last_hour_report(
     spark: SparkSession,
     source: Source,
@@ -78,15 +137,8 @@ def last_hour_report(
     ``end`` defaults to the newest sample. In the files under ``report`` each line follows its
     port's name and a tab, and a port's lines are together and in time order.
     """
-    if lookback < SLOT_SECONDS:
-        raise ValueError(f"lookback must be at least one slot of {SLOT_SECONDS} seconds")
     readings = read_table(spark, source, "counter_samples")
-    end = instant(end) if end else _newest_poll(readings)
-    last = end - (end - from_epoch(0)) % _SLOT
-    first = last - (lookback // SLOT_SECONDS - 1) * _SLOT
+    first, last = _slot_range(instant(end) if end else _newest_poll(readings), lookback)
     polled = samples.complete_samples(readings).select("port_name").distinct()
     recent = history.recent_history(_history_between(readings, first, last + _SLOT), polled, first, last)
-    report = materialize(history.rate_report_csv(recent))
-    lines = report.repartition("port_name").sortWithinPartitions("port_name", "slot").select("port_name", "line")
-    export_tab_separated(lines, f"{output or new_folder(spark)}/report")
-    return report
+    return _export_report(recent, f"{output or new_folder(spark)}/report")

@@ -1,6 +1,24 @@
 """The results of the history jobs in DuckDB SQL."""
 
-from linkmeter.plans.inputs_sql import SAMPLE_STEPS, bps, floor_to
+from linkmeter.plans.inputs_sql import SAMPLE_STEPS, bps, day, floor_to
+
+
+def _last_hour(port_condition: str) -> str:
+    return f"""
+WITH history AS MATERIALIZED (SELECT *, max(slot) OVER () AS newest FROM ({RATE_HISTORY})),
+grid AS (
+    SELECT port_name, newest - to_minutes(5 * unnest(range(12))) AS slot
+    FROM (SELECT DISTINCT port_name, newest FROM history WHERE {port_condition}))
+SELECT port_name, slot, in_bps, out_bps FROM grid LEFT JOIN history USING (port_name, slot)"""
+
+
+def _with_lines(rates: str) -> str:
+    return f"""
+SELECT port_name, slot, in_bps, out_bps,
+    printf('%s %2d %s,%8s,%8s ', strftime(clock, '%a %b'), day(clock), strftime(clock, '%H:%M:%S %Y'),
+        coalesce(printf('%.2f', in_bps), 'nan'), coalesce(printf('%.2f', out_bps), 'nan')) AS line
+FROM (SELECT *, make_timestamp(epoch_us(slot)) AS clock FROM ({rates}))"""
+
 
 RATE_HISTORY = f"""
 WITH {SAMPLE_STEPS}
@@ -13,12 +31,8 @@ SELECT port_name, resolution_s, {floor_to("slot", "resolution_s")} AS bucket,
     avg(in_bps) AS in_avg, avg(out_bps) AS out_avg, count(in_bps) AS in_known, count(out_bps) AS out_known
 FROM (SELECT *, unnest([1800, 7200, 86400]) AS resolution_s FROM ({RATE_HISTORY})) GROUP BY ALL"""
 
-LAST_HOUR_LINES = f"""
-WITH history AS MATERIALIZED ({RATE_HISTORY}),
-grid AS (
-    SELECT port_name, (SELECT max(slot) FROM history) - to_minutes(5 * unnest(range(12))) AS slot
-    FROM (SELECT DISTINCT port_name FROM history))
-SELECT port_name, slot, in_bps, out_bps,
-    printf('%s %2d %s,%8s,%8s ', strftime(clock, '%a %b'), day(clock), strftime(clock, '%H:%M:%S %Y'),
-        coalesce(printf('%.2f', in_bps), 'nan'), coalesce(printf('%.2f', out_bps), 'nan')) AS line
-FROM (SELECT *, make_timestamp(epoch_us(slot)) AS clock FROM grid) LEFT JOIN history USING (port_name, slot)"""
+RECENT_RATES = _last_hour(f"slot_date >= {day('newest - INTERVAL 55 MINUTE')}")
+
+ALL_REPORT_LINES = _with_lines(RATE_HISTORY)
+
+LAST_HOUR_LINES = _with_lines(_last_hour("true"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkmeter.operators import samples
 from linkmeter.operators.inventory import port_index
+from linkmeter.operators.replies import slot_align
 from linkmeter.operators.traps import TRAP_FIELDS, community_traps
 from linkmeter.sources.capture import decode_packets
 from linkmeter.sources.tables import Source, read_table, read_tables
@@ -32,6 +33,10 @@ def read_port_index(spark: SparkSession, source: Source) -> DataFrame:
     return port_index(*read_tables(spark, source, "port_sources", "router_interfaces"))
 
 
+def read_replies(spark: SparkSession, source: Source) -> DataFrame:
+    return slot_align(read_table(spark, source, "poll_replies"))
+
+
 def read_messages(spark: SparkSession, source: Source, *fields: str) -> DataFrame:
     """The capture with the named message fields. Stored copies of a packet are still in it."""
     return decode_packets(read_table(spark, source, "packets"), *fields)

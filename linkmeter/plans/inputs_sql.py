@@ -101,10 +101,13 @@ matches AS (
     WHERE i.snmpid IS NOT NULL),
 port_index AS (SELECT port_name, routerip, min(snmpid) AS snmpid FROM matches GROUP BY ALL)"""
 
-REPLY_SAMPLES = f"""{PORT_MATCHES},
+
+def reply_samples(void_failures: bool = True) -> str:
+    """``answered`` replies, and the samples in them as ``kept``."""
+    return f"""{PORT_MATCHES},
 answered AS (
     SELECT *, {floor_to("poll_ts")} AS slot FROM poll_replies
-    QUALIFY count(failure) OVER (PARTITION BY routerip, slot) = 0),
+    QUALIFY count(failure) OVER (PARTITION BY routerip, slot) = 0 OR NOT {void_failures}),
 winners AS (
     SELECT routerip, slot, poll_ts, v.oid, v.num
     FROM (SELECT *, unnest(varbinds) AS v, generate_subscripts(varbinds, 1) AS pos FROM answered)
@@ -120,6 +123,9 @@ kept AS (
     JOIN winners o ON o.routerip = p.routerip AND o.oid = '.1.3.6.1.2.1.31.1.1.1.10.' || snmpid
         AND o.slot = i.slot)"""
 
+
+REPLY_SAMPLES = reply_samples()
+
 SNAPSHOT_OBJECTS = """
 objects AS MATERIALIZED (
     SELECT *, string_split(oid[2:], '.')::HUGEINT[] AS arcs FROM mib_values

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkmeter.operators import calls, replies
-from linkmeter.plans.inputs import read_port_index
+from linkmeter.plans.inputs import read_port_index, read_replies
 from linkmeter.sources.capture import decode_packets
 from linkmeter.sources.tables import Source, read_table, read_tables
 
@@ -18,10 +18,6 @@ __all__ = [
 ]
 
 
-def _replies(spark: SparkSession, source: Source) -> DataFrame:
-    return replies.slot_align(read_table(spark, source, "poll_replies"))
-
-
 def _calls(spark: SparkSession, source: Source, max_wait: int) -> DataFrame:
     attempts, packets = read_tables(spark, source, "poll_attempts", "packets")
     messages = decode_packets(packets.where(calls.is_for_poller()), *calls.REPLY_FIELDS)
@@ -30,17 +26,18 @@ def _calls(spark: SparkSession, source: Source, max_wait: int) -> DataFrame:
 
 def reply_counter_pairs(spark: SparkSession, source: Source, drop_missing: bool = False) -> DataFrame:
     """One sample per port and cycle from the poller's replies, marking values stored as zero."""
-    return replies.reply_samples(_replies(spark, source), read_port_index(spark, source), drop_missing).drop("poll_ts")
+    samples = replies.reply_samples(read_replies(spark, source), read_port_index(spark, source), drop_missing)
+    return samples.drop("poll_ts")
 
 
 def poll_outcome_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Calls, failures and wrongly typed values per router and cycle."""
-    return replies.poll_outcome_summary(_replies(spark, source))
+    return replies.poll_outcome_summary(read_replies(spark, source))
 
 
 def poll_cycle_health(spark: SparkSession, source: Source) -> DataFrame:
     """How long each poll cycle took, and how much of the fleet it reached."""
-    return replies.poll_cycle_health(_replies(spark, source), read_table(spark, source, "port_sources"))
+    return replies.poll_cycle_health(read_replies(spark, source), read_table(spark, source, "port_sources"))
 
 
 def response_match(spark: SparkSession, source: Source, max_wait: int = calls.MAX_WAIT_SECONDS) -> DataFrame:

@@ -40,6 +40,9 @@ class PartitionedTable:
     def _existing(self, folders: Iterable[str]) -> list[str]:
         return [folder for folder in folders if files.exists(self._spark, folder)]
 
+    def exists(self) -> bool:
+        return files.exists(self._spark, self.path)
+
     def read(self, only: Iterable | None = None) -> DataFrame:
         """All rows, or those under the given values of the outer folder level.
 
@@ -76,7 +79,7 @@ class PartitionedTable:
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet. A key must always fall into the same outer folder."""
-        if not files.exists(self._spark, self.path):
+        if not self.exists():
             return rows
         return rows.join(self.read(folder_values(rows, self._by[0])), list(key), "left_anti")
 

@@ -34,12 +34,15 @@ class SnapshotStore:
         versions = files.names_in(self._spark, f"{self._path}/_published")
         return f"{self._path}/{versions[-1]}" if versions else None
 
+    def has(self, name: str) -> bool:
+        folder = self.current()
+        return folder is not None and files.exists(self._spark, f"{folder}/{name}.parquet")
+
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """A table of the newest version; empty if that has no such table."""
-        folder = self.current()
-        if folder is None or not files.exists(self._spark, f"{folder}/{name}.parquet"):
+        if not self.has(name):
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+        return self._spark.read.schema(schema).parquet(f"{self.current()}/{name}.parquet")
 
     def publish(self, **tables: DataFrame) -> None:
         """Make the given tables current. Tables that are not named keep their rows."""

@@ -44,6 +44,11 @@ class Database:
             numPartitions=self.connections,
         )
 
+    def write(self, rows: DataFrame, table: str) -> None:
+        """Create a staging table, from which the database can update its own in one transaction."""
+        writer = rows.write.format("jdbc").options(url=self.url, numPartitions=self.connections)
+        writer.options(**self.properties).save(dbtable=table)
+
 
 @dataclass(frozen=True)
 class Locations:

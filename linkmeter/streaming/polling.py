@@ -46,7 +46,7 @@ def _ingest_readings(run: StreamRun, samples: HourlyTable | None = None) -> dict
 
     decoded = decode_packets(run.follow("packets"), "payload", "version", "pdu_type", "varbinds")
     needed = decoded.where(F.col("fault").isNotNull() | (F.col("pdu_type") == snmp.RESPONSE))
-    return {"readings": each_batch(needed, ingest)}
+    return {"readings": each_batch(messages.without_sound_payloads(needed), ingest)}
 
 
 def stream_counter_ingest(

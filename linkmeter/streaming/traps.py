@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmeter.concurrency import together
 from linkmeter.functions import snmp
 from linkmeter.functions.slots import HOUR_SECONDS, day_of
 from linkmeter.operators import messages, traps, usm
@@ -19,13 +20,16 @@ from linkmeter.sources.tables import Source, read_table
 from linkmeter.streaming.hourly import EventLog, HourlyTable, touched_hours, with_neighbours
 from linkmeter.streaming.runner import Pace, StreamRun, each_batch
 
-__all__ = ["stream_trap_listener", "stream_secure_traps", "stream_trap_counts"]
+__all__ = ["stream_traps", "stream_trap_listener", "stream_secure_traps", "stream_trap_counts"]
 
 # Receives the new traps of a micro-batch and its number. After a failure it is called again with
 # the same number and the same traps, by which it can recognize the repeat.
 TrapHandler = Callable[[DataFrame, int], None]
 
 _EVENT = "packet_id bigint, device string, recv_ts timestamp, trap_oid string"
+_NORMALIZED = """
+    version int, pdu_type int, enterprise string, agent_address string, generic_trap bigint, specific_trap bigint,
+    uptime bigint, incomplete boolean"""
 _COUNTS = "window_start timestamp, device string, trap_oid string, traps bigint"
 
 
@@ -46,6 +50,38 @@ def _listen(run: StreamRun, *fields: str) -> DataFrame:
     return decode_packets(run.follow("packets").where(F.col("dst_port") == snmp.TRAP_PORT), *fields)
 
 
+def _receive_unencrypted(
+    run: StreamRun, normalize: Callable[[DataFrame], DataFrame], handler: TrapHandler | None
+) -> DataFrame:
+    table = _trap_table(run, _NORMALIZED)
+
+    def receive(decoded: DataFrame, batch_id: int) -> None:
+        together(
+            run.spark,
+            lambda: quarantine(messages.packet_quarantine(decoded), run.output),
+            lambda: _deliver(messages.once_per_packet(normalize(decoded)), batch_id, table, handler),
+        )
+
+    decoded = messages.without_sound_payloads(_listen(run, "payload", *traps.TRAP_FIELDS))
+    run.execute({"traps": each_batch(decoded, receive)})
+    return table.read()
+
+
+def stream_traps(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    handler: TrapHandler | None = None,
+) -> DataFrame:
+    """The complete trap feed for a trusted network: like the listener, but v3 is taken unchecked too.
+
+    Returns the stored traps with all header fields and varbinds.
+    """
+    stored = _receive_unencrypted(StreamRun(spark, source, output, pace), traps.trap_normalize, handler)
+    return stored.drop("batch_id", "recv_date")
+
+
 def stream_trap_listener(
     spark: SparkSession,
     source: Source,
@@ -57,15 +93,8 @@ def stream_trap_listener(
 
     Malformed packets go to ``quarantine``. Returns the stored traps.
     """
-    run = StreamRun(spark, source, output, pace)
-    table = _trap_table(run, "version int, pdu_type int, agent_address string, uptime bigint, incomplete boolean")
-
-    def receive(decoded: DataFrame, batch_id: int) -> None:
-        quarantine(messages.packet_quarantine(decoded), run.output)
-        _deliver(messages.once_per_packet(traps.community_traps(decoded)), batch_id, table, handler)
-
-    run.execute({"traps": each_batch(_listen(run, "payload", *traps.TRAP_FIELDS), receive)})
-    return table.read().select(
+    stored = _receive_unencrypted(StreamRun(spark, source, output, pace), traps.community_traps, handler)
+    return stored.select(
         *messages.ENVELOPE, "version", "pdu_type", "trap_oid", "uptime", F.col("varbinds.oid").alias("oid_list")
     )
 
@@ -95,7 +124,8 @@ def stream_secure_traps(
         _deliver(received.withColumn("trap_oid", traps.announced_trap_oid()), batch_id, table, handler)
 
     decoded = _listen(run, *usm.SECURITY_FIELDS, *usm.PRIVACY_FIELDS, "pdu_type", "varbinds")
-    run.execute({"traps": each_batch(decoded.where(F.col("fault").isNotNull() | (F.col("version") == snmp.V3)), receive)})
+    needed = decoded.where(F.col("fault").isNotNull() | (F.col("version") == snmp.V3))
+    run.execute({"traps": each_batch(needed, receive)})
     return table.read().select(*messages.ENVELOPE, "user_name", "trap_oid")
 
 

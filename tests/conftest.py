@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 
+from linkmeter.concurrency import together
 from linkmeter.session import build_session
 from linkmeter.sources.schemas import SCHEMAS
 from tests.support.fleet import awkward_fleet
-from tests.support.tables import add_tables, settings
+from tests.support.tables import add_tables
 
 # As on a cluster, keys span several partitions and nothing is small enough to be broadcast. The
 # zone is half an hour off UTC and in another day for much of the data.
@@ -36,6 +38,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spread_spark(spark):
+    session = spark.newSession()
+    for name, value in UNHELPFUL_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -52,21 +62,27 @@ def awkward_rows(spark) -> dict[str, list[dict]]:
 
 
 @pytest.fixture(scope="session")
-def awkward_folder(awkward_rows, tmp_path_factory) -> str:
+def awkward(awkward_rows, tmp_path_factory) -> str:
     return add_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows)
 
 
-@pytest.fixture
-def awkward(spark, awkward_folder):
-    with settings(spark, UNHELPFUL_SETTINGS):
-        yield awkward_folder
-
-
 @pytest.fixture(scope="session")
 def no_fleet(spark, tmp_path_factory) -> str:
     return add_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
-@pytest.fixture(params=["fleet", "awkward", "no_fleet"])
-def any_fleet(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def on_every_fleet(spark, spread_spark, fleet, awkward, no_fleet):
+    """Runs a check, which takes a session and a folder, on the ordinary, the awkward and an empty fleet."""
+
+    def run(check) -> None:
+        def on(session, folder: str) -> None:
+            try:
+                check(session, folder)
+            except Exception as error:
+                error.add_note(f"on the tables in {folder}")
+                raise
+
+        together(spark, partial(on, spark, fleet), partial(on, spread_spark, awkward), partial(on, spark, no_fleet))
+
+    return run

@@ -9,11 +9,12 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 
 from linkmeter.functions.snmp import ERROR_NAMES, TYPE_NAMES
 from linkmeter.plans.inputs_sql import PORT_MATCHES, SAMPLE_STEPS
+from linkmeter.sources.capture import MESSAGE_FIELDS
 from tests.support import wire
 from tests.support.fleet import IF_TABLE, IF_X, TRAP_OID, TRAPS
 from tests.support.tables import floor_to, sql_rows, table_rows
@@ -94,6 +95,9 @@ class CaptureModel:
         self.all_traps = [_as_trap(message) for message in self.readable if message["pdu_type"] in (164, 166, 167)]
         self.traps = [trap for trap in self.all_traps if trap["version"] in (0, 1)]
 
+    def result_of(self, job) -> list[dict]:
+        return list(getattr(self, job.__name__)())
+
     def capture_ingest(self):
         headers = "packet_id version engine_id boots engine_time user_name pdu_type request_id"
         for message in self.messages:
@@ -110,6 +114,10 @@ class CaptureModel:
             if "fault" in message:
                 yield pick(message, _ENVELOPE, payload_size=len(message["payload"] or b""), reason=message["fault"])
 
+    def packet_decode(self):
+        fields = " ".join(MESSAGE_FIELDS.keys() - {"community"})
+        return (pick(message, f"{_ENVELOPE} dst_port fault {fields}") for message in self.messages)
+
     def _varbinds(self):
         for message in self.readable:
             for pos, varbind in enumerate(message["varbinds"]):
@@ -203,6 +211,11 @@ class CaptureModel:
         header = "version pdu_type enterprise agent_address generic_trap specific_trap"
         return (pick(trap, f"{_ENVELOPE} {header} trap_oid uptime incomplete") for trap in self.all_traps)
 
+    def stream_traps(self):
+        for trap, normalized in zip(self.all_traps, self.trap_normalize()):
+            if trap["dst_port"] == 162:
+                yield normalized | pick(trap, "varbinds")
+
     def stream_trap_listener(self):
         for trap in self.traps:
             if trap["dst_port"] == 162:
@@ -318,9 +331,14 @@ class CaptureModel:
             else:
                 body = _decrypted(message, account) if "ciphertext" in message else message
                 status = "ok" if body else "undecryptable"
-            opened.append(body | pick(message, f"{_ENVELOPE} dst_port user_name", status=status))
+            opened.append(body | pick(message, f"{_ENVELOPE} dst_port user_name ciphertext", status=status))
         return opened
 
+    def v3_decrypt(self):
+        for row in self._opened:
+            for pos, varbind in enumerate(row.get("varbinds", []) if row["ciphertext"] else []):
+                yield pick(row, "packet_id", pos=pos) | varbind
+
     def v3_secure_ingest(self):
         return (pick(row, "packet_id status pdu_type request_id", oid_list=_oid_list(row)) for row in self._opened)
 
@@ -335,3 +353,6 @@ class CaptureModel:
                 body = _decrypted(message, account)
                 found = {"packet_id": message["packet_id"], "decrypted": bool(body), "oid_list": _oid_list(body)}
                 yield pick(body, "pdu_type request_id", **found)
+
+
+model_of = cache(CaptureModel)

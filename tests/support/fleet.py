@@ -340,3 +340,12 @@ def awkward_fleet(seed: int) -> dict[str, list[dict]]:
         "mib_probes": build.probes(),
         "walk_pages": build.pages(),
     }
+
+
+def inventory_of(fleet: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    return {name: fleet[name] for name in ("port_sources", "router_interfaces", "group_contracts")}
+
+
+def as_archive(samples: list[dict]) -> list[dict]:
+    """Samples by slot as rows of the sample archive."""
+    return [{"poll_ts": sample["slot"], "sample_id": number} | sample for number, sample in enumerate(samples)]

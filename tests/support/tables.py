@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,15 +35,20 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
 
+def frame(spark, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
 def add_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Add one file to each table. Its time lies after that of the files before it, as if it just arrived."""
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         number = len(list(table.iterdir()))
-        file = table / f"part-{number:03d}.parquet"
-        pq.write_table(arrow_table(name, rows), file)
-        os.utime(file, (file.stat().st_mtime + number,) * 2)
+        unfinished = table / "_unfinished"
+        pq.write_table(arrow_table(name, rows), unfinished)
+        os.utime(unfinished, (unfinished.stat().st_mtime + number,) * 2)
+        unfinished.rename(table / f"part-{number:03d}.parquet")
     return str(folder)
 
 
@@ -65,6 +73,10 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def column(result: DataFrame, name: str) -> list:
+    return result.select(name).toArrow()[name].to_pylist()
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
@@ -104,3 +116,17 @@ def settings(spark, values: Mapping[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(owner, name: str, after_calls: int = 0):
+    """Expect the block to die when it calls a function, having let some calls through."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def stop(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise RuntimeError("simulated stop")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stop), pytest.raises(Exception, match="simulated stop"):
+        yield
