@@ -28,6 +28,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument("--files-per-batch", type=int, help="limit each micro-batch")
             parser.add_argument("--interval", help='keep running, with a micro-batch every "1 minute", say')
             parser.add_argument("--final", action="store_true", help="no more input will come")
+        elif parameter.annotation == "Moment":
+            parser.add_argument(flag, required=True, help="ISO time; UTC unless it names a zone")
         elif isinstance(default, bool):
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
         elif isinstance(default, tuple):

@@ -43,7 +43,7 @@ def _replacing(way: str, new: Column, old: Column) -> list[Column]:
 
 def _due_cycles(groups: DataFrame, cycles: DataFrame) -> DataFrame:
     """Each group with the cycles after its last update, matched up by day."""
-    cycles = cycles.withColumn("day", day_of("slot"))
+    cycles = materialize(cycles.withColumn("day", day_of("slot")))
     span = cycles.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
     spans = groups.select("group_id", "last_upd", span.alias("span"))
     first, last = F.greatest("span.first", day_of("last_upd")), F.col("span.last")

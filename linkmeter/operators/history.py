@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkmeter.functions.columns import whole_quotient
 from linkmeter.functions.counters import DIRECTIONS, bit_rate
 from linkmeter.functions.slots import SLOT_SECONDS, clock_text, day_of, floor_time, hour_of
 
@@ -64,11 +65,15 @@ def recent_history(history: DataFrame, ports: DataFrame, first_slot: datetime, l
     )
 
 
-def rate_report_csv(history: DataFrame) -> DataFrame:
-    """Add the report ``line``: the time and both rates, as in ``Fri Mar  1 03:55:00 2024,  812.40,     nan ``."""
+def _rate_text(bps: str) -> Column:
+    """A rate with two decimals, as C prints it. Java's ``%.2f`` gets the last digits of a huge one wrong."""
+    whole = F.floor(bps)
+    hundredths = F.rint((F.col(bps) - whole) * 100).cast("bigint")
+    decimals = F.lpad((hundredths % 100).cast("string"), 2, "0")
+    return F.coalesce(F.concat(whole + whole_quotient(hundredths, 100), F.lit("."), decimals), F.lit("nan"))
 
-    def rate(name: str) -> Column:
-        return F.when(F.col(name).isNull(), "nan").otherwise(F.format_string("%.2f", name))
 
-    line = F.format_string("%s,%8s,%8s ", clock_text("slot"), rate("in_bps"), rate("out_bps"))
+def rate_report_csv(history: DataFrame) -> DataFrame:
+    """Add the report ``line``: the time and both rates, as in ``Fri Mar  1 03:55:00 2024,  812.40,     nan ``."""
+    line = F.format_string("%s,%8s,%8s ", clock_text("slot"), _rate_text("in_bps"), _rate_text("out_bps"))
     return history.withColumn("line", line)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmeter.functions.addresses import ipv4_number, ipv4_text, is_ipv4
-from linkmeter.functions.columns import holds, or_zero, whole_quotient
+from linkmeter.functions.columns import holds, whole_quotient
 from linkmeter.functions.oids import COUNTER_COLUMNS
 from linkmeter.operators.skew import join_summary, number_rows
 

@@ -20,7 +20,8 @@ def _with_root(pages: DataFrame) -> DataFrame:
     distinct = pages.dropDuplicates(["walk_id", "request_no", "root_oid"])
     walks = over_all_rows(distinct, ["walk_id"], "request_no", first=(F.min, F.struct("request_no", "root_oid")))
     typed = F.coalesce("first.root_oid", F.lit(""))
-    return walks.withColumn("root", F.when(typed.isin("", "."), MIB_2).otherwise(F.regexp_replace(typed, r"\A\.?", ".")))
+    dotted = F.regexp_replace(typed, r"\A\.?", ".")
+    return walks.withColumn("root", F.when(dotted == ".", MIB_2).otherwise(dotted))
 
 
 def _judge_pages(pages: DataFrame, check_increasing: bool) -> DataFrame:

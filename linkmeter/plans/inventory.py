@@ -62,7 +62,8 @@ def inventory_load(spark: SparkSession, source: Source, output: str | None = Non
 
 def inventory_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The ports that the accounting would silently skip, count twice or never charge."""
-    return inventory.inventory_audit(*read_tables(spark, source, "port_sources", "router_interfaces", "group_contracts"))
+    tables = read_tables(spark, source, "port_sources", "router_interfaces", "group_contracts")
+    return inventory.inventory_audit(*tables)
 
 
 def source_resolve(spark: SparkSession, source: Source) -> DataFrame:

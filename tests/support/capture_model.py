@@ -282,7 +282,8 @@ class CaptureModel:
         latest = [seen[-1] for seen in grouped((message for message in self.v3 if message["engine_id"]), "device")]
         claims = Counter(message["engine_id"] for message in latest)
         for message in latest:
-            yield pick(message, "device engine_id boots engine_time recv_ts", devices_sharing=claims[message["engine_id"]])
+            sharing = claims[message["engine_id"]]
+            yield pick(message, "device engine_id boots engine_time recv_ts", devices_sharing=sharing)
 
     def v3_replay_detect(self):
         signed = (message for message in self.v3 if message["flags"] & 1 and message["engine_id"])
@@ -290,7 +291,8 @@ class CaptureModel:
             for count, message in enumerate(messages[1:], 1):
                 boots, time = max((earlier["boots"], earlier["engine_time"]) for earlier in messages[:count])
                 if (message["boots"], message["engine_time"]) < (boots, time - 150):
-                    yield pick(message, "packet_id device engine_id boots engine_time", seen_boots=boots, seen_time=time)
+                    seen = {"seen_boots": boots, "seen_time": time}
+                    yield pick(message, "packet_id device engine_id boots engine_time", **seen)
 
     def usm_key_localize(self):
         for account in table_rows(self.folder, "usm_users"):

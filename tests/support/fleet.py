@@ -174,7 +174,8 @@ class _Builder(random.Random):
             device, first = self.device(), 300 * self.randrange(8) + self.choice([0, 2, 100, 297])
             for attempt, delay in enumerate([0, 1, 3, 7][: self.choice([1, 1, 2, 4])]):
                 request = {"device": device, "request_id": self.choice([0, *range(5, 25), 2**32 - 1])}
-                rows.append({"call_id": call, "attempt": attempt, "sent_ts": at("2024-02-29 23:35", first + delay)} | request)
+                sent = at("2024-02-29 23:35", first + delay)
+                rows.append({"call_id": call, "attempt": attempt, "sent_ts": sent} | request)
         return self.stored(rows)
 
     def users(self) -> tuple[list[dict], list[dict]]:
@@ -227,7 +228,8 @@ class _Builder(random.Random):
     def report(self) -> bytes:
         counter = (f".1.3.6.1.6.3.15.1.1.{self.randrange(8)}.0", self.choice([wire.integer(21, 65), self.wire_value()]))
         body = wire.pdu(168, [counter] * self.choice([1, 1, 1, 2]), 999)
-        return self.choice([wire.v3_message(wire.scoped(body), self.choice([b"", b"engine"]))] * 5 + [wire.message(body)])
+        secured = wire.v3_message(wire.scoped(body), self.choice([b"", b"engine"]))
+        return self.choice([secured] * 5 + [wire.message(body)])
 
     def damaged(self, payload: bytes) -> bytes | None:
         cut = self.randrange(len(payload))
@@ -263,7 +265,8 @@ class _Builder(random.Random):
             capture(wire.message(wire.v1_trap(4), 0), 162, "172.16.0.1", at("2024-02-29 23:00", seconds))
         for _ in range(60):
             names = self.choices([UPTIME, IF_X, ".1.3"], k=self.randrange(4))
-            capture(in_any_version(wire.pdu(self.choice([160, 161, 163, 163, 165]), [(n, self.wire_value()) for n in names])))
+            tag = self.choice([160, 161, 163, 163, 165])
+            capture(in_any_version(wire.pdu(tag, [(name, self.wire_value()) for name in names])))
         for account in accounts * 4:
             clock = self.choice([1, 2, 2, 2]), self.choice([1000, 1150, 1151])
             body = self.choice([self.notification()] * 4 + [wire.pdu(160, request_id=2**31)])
@@ -294,7 +297,8 @@ class _Builder(random.Random):
             return self.choice(_BAD_OIDS if self.random() < 0.15 else _TYPED_OIDS)
 
         def oid_list() -> list | None:
-            return self.choice([[typed() for _ in range(self.randrange(4))]] * 12 + [[UPTIME] * 60, [UPTIME] * 61, None])
+            short = [typed() for _ in range(self.randrange(4))]
+            return self.choice([short] * 12 + [[UPTIME] * 60, [UPTIME] * 61, None])
 
         return [
             {
@@ -315,7 +319,8 @@ class _Builder(random.Random):
             typed = self.choice([None, "", ".", "1.3.6.1.2.1", ".1.3.6.1.2.1", ".1.3.6.1.2.1."])
             names = [f".1.3.6.1.2.1.{number}" for number in range(25)] + [".1.3.6.1.2.1", ".1.3.6.1.2.10"]
             for request in range(self.choice([1, 1, 1, 2]), self.randrange(3, 7)):
-                varbinds = [self.varbind(self.choice(names), self.maybe(2, 0.2)) for _ in range(self.choice([0, *[2] * 15]))]
+                size = self.choice([0, *[2] * 15])
+                varbinds = [self.varbind(self.choice(names), self.maybe(2, 0.2)) for _ in range(size)]
                 page = {"walk_id": walk, "request_no": request, "routerip": 1, "root_oid": self.maybe(typed)}
                 page |= {"request_oid": self.choice(names), "error_status": self.choice([0] * 15 + [2, 5, None])}
                 rows.append(page | {"varbinds": self.maybe(varbinds, 0.05)})

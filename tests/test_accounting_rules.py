@@ -109,6 +109,13 @@ def test_report_line_pads_the_day_and_the_rates(spark):
     ]
 
 
+def test_huge_rates_print_digit_for_digit_as_in_c(spark):
+    rates = [(3**power + step) * 8 / 300 for power in range(41) for step in range(4)]
+    rows = spark.createDataFrame([(at("2024-01-01"), rate, rate) for rate in rates], ["slot", "in_bps", "out_bps"])
+    printed = [line.split(",")[1] for line in column(history.rate_report_csv(rows), "line")]
+    assert printed == [f"{rate:8.2f}" for rate in rates]
+
+
 def test_a_period_cannot_start_on_a_day_that_some_months_lack(spark):
     with pytest.raises(ValueError, match="1 to 28"):
         billing_period("slot", start_day=29)

@@ -10,6 +10,8 @@ from tests.support import wire
 from tests.support.tables import rows_of
 from tests.support.wire import element
 
+MEANINGFUL_BYTES = [0, 1, 2, 4, 6, 48, 64, 68, 70, 128, 129, 159, 164, 255]
+
 
 def decoded(spark, payloads: list[bytes | None]) -> list[dict]:
     """The fields that each payload has, in the order of the payloads."""
@@ -98,7 +100,8 @@ def test_the_largest_datagrams_decode_whole(spark):
     for _ in range(5000):
         nested = element(68, nested)
     many = wire.message(wire.pdu(162, [(".1.3", element(5))] * 9000))
-    deep, crowded, long_arc = decoded(spark, [reply_with(nested), many, reply_with(element(6, b"+", b"\xff" * 9000, b"\1"))])
+    endless = element(6, b"+", b"\xff" * 9000, b"\1")
+    deep, crowded, long_arc = decoded(spark, [reply_with(nested), many, reply_with(endless)])
     assert deep["varbinds"][0]["num"] == 7
     assert len(crowded["varbinds"]) == 9000
     assert len(long_arc["varbinds"][0]["txt"]) > 18000
@@ -110,7 +113,7 @@ def test_damaged_packets_decode_as_a_plain_reader_says(spark, awkward_rows, chan
     def damage(payload: bytes) -> bytes:
         changed = bytearray(payload)
         for _ in range(chance.choice([1, 1, 2, 5])):
-            changed[chance.randrange(len(changed))] = chance.choice([0, 1, 2, 4, 6, 48, 64, 68, 70, 128, 129, 159, 164, 255])
+            changed[chance.randrange(len(changed))] = chance.choice(MEANINGFUL_BYTES)
         return bytes(changed)
 
     payloads = noise + [damage(packet["payload"]) for packet in awkward_rows["packets"] * 2 if packet["payload"]]

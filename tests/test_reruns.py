@@ -163,7 +163,7 @@ def test_overlapping_captures_are_stored_once(spark, awkward, awkward_rows, tmp_
     assert set_aside and all(row["payload"] == payloads[row["packet_id"]] for row in set_aside)
 
 
-def test_accounting_from_a_capture_resumes_at_the_stage_that_failed(spark, awkward, awkward_rows, tmp_path, monkeypatch):
+def test_accounting_from_a_capture_resumes_at_the_failed_stage(spark, awkward, awkward_rows, tmp_path, monkeypatch):
     output, model = str(tmp_path / "books"), model_of(awkward)
     with stopping_at(Books, "post"):
         captures.capture_to_accounts(spark, awkward, output, run_id="night")
@@ -194,7 +194,8 @@ def test_secure_ingest_stores_each_message_once_and_no_secret(spark, awkward, aw
 
 def test_walk_files_are_in_order_and_bad_roots_are_set_aside(spread_spark, awkward, tmp_path):
     lines = mib.mib_walk_export(spread_spark, awkward, str(tmp_path))
-    written = [json.loads(line) for file in sorted(tmp_path.glob("walks/part-*")) for line in file.read_bytes().splitlines()]
+    parts = sorted(tmp_path.glob("walks/part-*"))
+    written = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
     assert written == rows_of(lines.orderBy("probe_id", "seq"))
     set_aside = set(column(spread_spark.read.json(str(tmp_path / "invalid_probes")), "probe_id"))
     assert set_aside and not set_aside & {line["probe_id"] for line in written}

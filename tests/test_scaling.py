@@ -1,12 +1,13 @@
 """Properties of the plans that small data would not reveal through results."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linkmeter.operators import skew, topology
+from linkmeter.operators import skew, topology, usm
 from linkmeter.plans import billing, inventory, mib, polling, security, traffic, traps
 from tests.support.tables import assert_same_rows, column, rows_of, settings
 
@@ -28,7 +29,8 @@ def lopsided(spread_spark):
 
 @pytest.mark.parametrize("aggregate", [F.sum, F.max, F.min])
 def test_a_chunked_scan_equals_a_window(lopsided, aggregate):
-    earlier = aggregate("value").over(Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1))
+    by_id = Window.partitionBy("key").orderBy("id")
+    earlier = aggregate("value").over(by_id.rowsBetween(Window.unboundedPreceding, -1))
     expected = lopsided.withColumn("result", F.coalesce(earlier, F.lit(0)) if aggregate is F.sum else earlier)
     assert_same_rows(skew.over_earlier_rows(lopsided, ["key"], ["id"], aggregate, "value", "result"), expected)
 
@@ -95,7 +97,10 @@ def test_plans_form_no_products_and_stay_in_the_jvm(spread_spark, small_fleet, j
 
 @pytest.mark.parametrize("job", [traps.trap_normalize, security.engine_state_latest], ids=lambda job: job.__name__)
 def test_a_capture_is_decoded_once_and_payloads_are_not_shuffled(spread_spark, small_fleet, job):
-    above, *below = final_plan(job(spread_spark, small_fleet)).split("MapInArrow")
+    with mock.patch.object(usm, "materialize", wraps=usm.materialize) as materialize:
+        result = job(spread_spark, small_fleet)
+    plans = [result, *(call.args[0] for call in materialize.call_args_list)]
+    above, *below = "".join(map(final_plan, plans)).split("MapInArrow")
     assert len(below) == 1 and "payload" not in above
 
 
