@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--source", required=True, help="folder with the input tables")
         command.add_argument("--inventory", help="folder, published inventory or JDBC URL, if not in the source")
+        command.add_argument("--compacted", help="table from sample_compact, for reports to read samples from")
         command.add_argument("--login", type=Path, help="JSON file with the JDBC connection properties")
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
         target = command.add_mutually_exclusive_group()
@@ -76,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master)
     inventory = _inventory(spark, options)
     with scratch_scope(spark):
-        result = job(spark, Locations(options.source, inventory), **parameters)
+        result = job(spark, Locations(options.source, inventory, options.compacted), **parameters)
         if options.result:
             result.write.parquet(options.result)
         elif options.result_table:

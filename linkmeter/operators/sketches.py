@@ -14,8 +14,7 @@ from linkmeter.operators.samples import complete_samples
 _QUANTILE_ACCURACY = 2000
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_LOG_REGISTERS = 14
-# Counts are off by at most 0.05 percent of all rows.
-_TRACKED_SENDERS = 6000
+_SKETCHED_PARTS = 256
 
 
 def load_quantiles(loads: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -51,13 +50,16 @@ def polled_ports(readings: DataFrame) -> DataFrame:
 def heavy_senders(packets: DataFrame, one_in: int = 200) -> DataFrame:
     """The senders of more than one in ``one_in`` packets, and none of less than half that share.
 
-    The cut lies midway between the two shares, well beyond the sketch's error on either side.
+    The input is sketched in parts, so that no task has to merge every sketch. A part reports the
+    senders of at least a tenth of that share of its own rows, which keeps the sum of the parts
+    within a quarter of the share. The cut lies midway between the share and its half.
     """
-    if not 1 <= one_in <= 500:
-        raise ValueError("the sketch tells shares apart down to one in 500")
-    candidates = F.call_function("approx_top_k", F.col("device"), F.lit(2 * one_in), F.lit(_TRACKED_SENDERS))
+    frequent = F.call_function("approx_top_k", F.col("device"), F.lit(10 * one_in), F.lit(30 * one_in))
+    parts = packets.groupBy(F.spark_partition_id() % _SKETCHED_PARTS).agg(frequent.alias("frequent"))
     return (
-        packets.agg(candidates.alias("candidates"), F.count("*").alias("total"))
-        .select(F.inline("candidates").alias("device", "estimate"), "total")
+        parts.select(F.inline("frequent").alias("device", "estimate"))
+        .groupBy("device")
+        .agg(F.sum("estimate").alias("estimate"))
+        .withColumn("total", packets.agg(F.count("device")).scalar())
         .where(F.col("estimate") * 4 * one_in > F.col("total") * 3)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from linkmeter.sources.partitioned import store
 from linkmeter.sources.tables import Source, read_table
 
 __all__ = [
+    "sample_compact",
     "rate_history_write",
     "rate_history_reload",
     "rate_history_store",
@@ -60,6 +62,23 @@ def _export_report(rates: DataFrame, path: str) -> DataFrame:
     return report
 
 
+def sample_compact(
+    spark: SparkSession, source: Source, output: str | None = None, table: str | None = None, buckets: int = 0
+) -> DataFrame:
+    """Store the sample that counts in each slot as a new catalog ``table``, bucketed by port.
+
+    A report on the raw archive shuffles it twice. Given this table as ``compacted``, it needs no
+    shuffle to work by port, which pays as soon as a month's reports are run together. By default
+    there is one bucket per shuffle partition.
+    """
+    table = table or f"slot_samples_{uuid.uuid4().hex}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = samples.slot_samples(read_table(spark, source, "counter_samples", verify=True), "routerip")
+    writer = kept.repartition(buckets, "port_name").write.bucketBy(buckets, "port_name").sortBy("port_name", "slot")
+    writer.saveAsTable(table, format="parquet", path=f"{output or new_folder(spark)}/{table}")
+    return spark.table(table)
+
+
 def rate_history_write(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the rates of all days in the archive over those days of ``history``, and return the store."""
     table = history_table(spark, output or new_folder(spark))

@@ -20,6 +20,8 @@ SELECT port_name, slot, in_bps, out_bps,
 FROM (SELECT *, make_timestamp(epoch_us(slot)) AS clock FROM ({rates}))"""
 
 
+KEPT_SAMPLES = f"WITH {SAMPLE_STEPS} SELECT port_name, slot, poll_ts, in_octets, out_octets, routerip FROM kept"
+
 RATE_HISTORY = f"""
 WITH {SAMPLE_STEPS}
 SELECT port_name, slot, slot_date, {bps("in_known")} AS in_bps, {bps("out_known")} AS out_bps FROM deltas"""

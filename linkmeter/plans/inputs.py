@@ -9,11 +9,13 @@ from linkmeter.operators.inventory import port_index
 from linkmeter.operators.replies import slot_align
 from linkmeter.operators.traps import TRAP_FIELDS, community_traps
 from linkmeter.sources.capture import decode_packets
-from linkmeter.sources.tables import Source, read_table, read_tables
+from linkmeter.sources.tables import Locations, Source, read_table, read_tables
 
 
 def read_samples(spark: SparkSession, source: Source, *carry: str) -> DataFrame:
     """One sample per port and slot."""
+    if isinstance(source, Locations) and source.compacted:
+        return spark.table(source.compacted).select("port_name", "slot", "poll_ts", *samples.COUNTERS, *carry)
     return samples.slot_samples(read_table(spark, source, "counter_samples"), *carry)
 
 

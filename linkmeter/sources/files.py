@@ -20,7 +20,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, target = _resolve(spark, folder)
     if not system.exists(target):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(target))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
+    # Fetched as one text, since every entry would otherwise cost several calls into the JVM.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from linkmeter.scratch import materialize
 from linkmeter.sources import files
 
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
+
 
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -75,7 +78,9 @@ class PartitionedTable:
             no_rows(self._spark, self.schema).drop(*self._by).write.parquet(folder, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.names).write.parquet(self.path, mode="append", partitionBy=self._by)
+        # A commit publishes all finished tasks under its attempt id, even those of a killed earlier run.
+        writer = rows.select(*self.schema.names).write.option(_ATTEMPT_ID, 1 + secrets.randbelow(2**30))
+        writer.parquet(self.path, mode="append", partitionBy=self._by)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet. A key must always fall into the same outer folder."""

@@ -52,10 +52,15 @@ class Database:
 
 @dataclass(frozen=True)
 class Locations:
-    """A source whose inventory lives apart from its measurements."""
+    """A source whose tables lie in several places.
+
+    ``compacted`` names a catalog table made by ``sample_compact``, which the reports then read
+    instead of the raw sample archive.
+    """
 
     measurements: str
-    inventory: str | Database
+    inventory: str | Database | None = None
+    compacted: str | None = None
 
 
 # A plain string is one folder that holds every table as ``<name>.parquet``, a file or a folder.
@@ -64,7 +69,7 @@ Source = str | Locations
 
 def _location(source: Source, name: str) -> str | Database:
     if isinstance(source, Locations):
-        return source.inventory if name in INVENTORY_TABLES else source.measurements
+        return source.inventory if source.inventory and name in INVENTORY_TABLES else source.measurements
     return source
 
 

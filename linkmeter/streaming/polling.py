@@ -99,7 +99,8 @@ def stream_response_match(
     """Keep one outcome per call in ``calls`` while requests and replies arrive, in any order.
 
     Both are logged under ``exchanges``. A call shows as timed out until its reply has been
-    captured, however much later that is. The attempts of a call must lie within an hour.
+    stored, however much later that is. A poller does not retry a call that it has given up on,
+    and the job relies on that.
     """
     run = StreamRun(spark, source, output, pace)
     log = EventLog(spark, f"{run.output}/exchanges", _EXCHANGES, "ts")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkmeter.scratch import materialize_counted, new_folder, scratch_scope
 from linkmeter.sources.tables import Source, stream_table
@@ -26,6 +27,12 @@ class Pace:
     final: bool = False
 
 
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        logging.getLogger(__name__).warning("%d readings arrived after their slot was settled", dropped)
+
+
 class StreamRun:
     """One run of a streaming job. Without an ``output`` it cannot be resumed, so it is final."""
 
@@ -63,6 +70,7 @@ class StreamRun:
             finally:
                 for query in running:
                     query.stop()
+                    _warn_of_dropped_rows(query)
 
 
 def each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:

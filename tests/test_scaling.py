@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkmeter.operators import skew, topology, usm
-from linkmeter.plans import billing, inventory, mib, polling, security, traffic, traps
+from linkmeter.plans import billing, history, inventory, mib, polling, security, traffic, traps
+from linkmeter.sources.tables import Locations
 from tests.support.tables import assert_same_rows, column, rows_of, settings
 
 
@@ -74,6 +75,14 @@ def test_samples_are_merged_before_the_first_of_two_shuffles(spread_spark, small
     assert "landed_ts" not in plan and "routerip" not in plan
 
 
+def test_reports_on_compacted_samples_need_no_shuffle(spread_spark, awkward, tmp_path):
+    history.sample_compact(spread_spark, awkward, str(tmp_path), table="compacted_samples")
+    compacted = Locations(awkward, compacted="compacted_samples")
+    assert "Exchange" not in billing.daily_volume(spread_spark, compacted)._jdf.queryExecution().simpleString()
+    for job in (billing.daily_volume, billing.group_burst_budget, traffic.sample_gaps):
+        assert_same_rows(job(spread_spark, compacted), job(spread_spark, awkward))
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -3,11 +3,14 @@
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from linkmeter.plans import inventory, inventory_sql
 from linkmeter.scratch import materialize, new_folder, scratch_scope
+from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.schemas import INVENTORY_TABLES
 from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.sources.tables import Database, Locations, SchemaMismatch, read_table
@@ -59,6 +62,15 @@ def test_a_store_discards_only_versions_that_the_same_run_wrote(spark, tmp_path)
     assert (store.read("numbers", "id bigint").count(), column(store.read("untouched", "id bigint"), "id")) == (6, [9])
 
 
+def test_an_append_does_not_pick_up_what_a_killed_one_left_behind(spark, tmp_path):
+    abandoned = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000" / "day=1"
+    abandoned.mkdir(parents=True)
+    pq.write_table(pa.table({"id": [0]}), abandoned / "part-00000.parquet")
+    table = PartitionedTable(spark, str(tmp_path), "id bigint, day int", ["day"])
+    table.insert_new(spark.range(2).withColumn("day", F.lit(1)), ["id"])
+    assert sorted(column(table.read(), "id")) == [0, 1]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def folder_of(table) -> Path:
         return Path(table.inputFiles()[0].removeprefix("file://")).parent
