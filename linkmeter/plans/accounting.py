@@ -13,7 +13,7 @@ from linkmeter.operators.ports import advance_ports, port_ledger, possibly_new_r
 from linkmeter.operators.replies import poll_incidents, reply_samples, slot_align
 from linkmeter.operators.samples import poll_cycles, slot_samples
 from linkmeter.plans.books import GROUPS, PORTS, Books, Posting
-from linkmeter.scratch import new_folder
+from linkmeter.scratch import discards_scratch, new_folder
 from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.schemas import SCHEMAS
 from linkmeter.sources.tables import Source, read_tables
@@ -32,6 +32,7 @@ def _missed_ledger(readings: DataFrame, ports: DataFrame, tz: str) -> DataFrame:
     return port_ledger(slot_samples(possibly_new_readings(readings, ports)), ports, tz)
 
 
+@discards_scratch
 def poll_cycle_run(
     spark: SparkSession, source: Source, output: str | None = None, tz: str = "UTC", drop_missing: bool = False
 ) -> DataFrame:
@@ -56,6 +57,7 @@ def poll_cycle_run(
     return books.statement(PORTS).drop("changed")
 
 
+@discards_scratch
 def group_state_update(
     spark: SparkSession,
     source: Source,
@@ -76,6 +78,7 @@ def group_state_update(
     return books.state.read(GROUPS.table, SCHEMAS[GROUPS.table])
 
 
+@discards_scratch
 def accounting_catch_up(spark: SparkSession, source: Source, output: str | None = None, tz: str = "UTC") -> DataFrame:
     """After a stop, bring the port accounts up to date from the sample archive.
 
@@ -94,6 +97,7 @@ def accounting_catch_up(spark: SparkSession, source: Source, output: str | None
     return books.statement(PORTS)
 
 
+@discards_scratch
 def group_catch_up(spark: SparkSession, source: Source, output: str | None = None, tz: str = "UTC") -> DataFrame:
     """After a stop, replay the missed cycles on the group accounts.
 
@@ -111,6 +115,7 @@ def group_catch_up(spark: SparkSession, source: Source, output: str | None = Non
     return books.statement(GROUPS)
 
 
+@discards_scratch
 def fleet_catch_up(spark: SparkSession, source: Source, output: str | None = None, tz: str = "UTC") -> DataFrame:
     """After a stop, replay the archive on ports, groups and history in one pass and one posting.
 

@@ -71,7 +71,9 @@ class Books:
 
     def current(self, kind: AccountKind, inventory: DataFrame) -> DataFrame:
         """Today's inventory with the state that was posted last, where there is any."""
-        return state_update(inventory, self.posted(kind), kind.key) if self.state.has(kind.table) else inventory
+        if not self.state.has(kind.table):
+            return inventory
+        return materialize(state_update(inventory, self.posted(kind), kind.key))
 
     def statement(self, kind: AccountKind) -> DataFrame:
         """The current state of every account and, marked ``closed``, its archived months."""

@@ -14,7 +14,7 @@ from linkmeter.operators import calls, messages
 from linkmeter.operators.replies import reply_samples, varbind_explode
 from linkmeter.plans.books import PORTS, Books
 from linkmeter.plans.inputs import read_messages, read_port_index
-from linkmeter.scratch import materialize, new_folder
+from linkmeter.scratch import discards_scratch, materialize, new_folder
 from linkmeter.sources import files
 from linkmeter.sources.capture import MESSAGE_FIELDS, decode_packets
 from linkmeter.sources.exports import export_json_lines
@@ -62,11 +62,13 @@ def _quarantine_malformed(packets: DataFrame, output: str) -> PartitionedTable:
 
 def _store_messages(packets: DataFrame, output: str) -> PartitionedTable:
     table = _message_table(packets.sparkSession, output)
-    new = table.missing(packets.withColumn("recv_date", day_of("recv_ts")), ["packet_id"]).distinct()
+    key = ["packet_id", "recv_date"]
+    new = table.missing(packets.withColumn("recv_date", day_of("recv_ts")).dropDuplicates(key), key)
     table.append(decode_packets(new, *MESSAGE_FIELDS).where("fault is null"))
     return table
 
 
+@discards_scratch
 def capture_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Decode a capture into ``messages`` by day, and set malformed packets aside in ``quarantine``.
 
@@ -83,6 +85,7 @@ def capture_ingest(spark: SparkSession, source: Source, output: str | None = Non
     )
 
 
+@discards_scratch
 def packet_quarantine(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Set the packets that cannot be decoded aside in ``quarantine``, and list them with the reason."""
     stored = _quarantine_malformed(read_table(spark, source, "packets"), output or new_folder(spark)).read()
@@ -130,6 +133,7 @@ def _store_samples(spark: SparkSession, source: Source, candidates: DataFrame, o
     )
 
 
+@discards_scratch
 def capture_to_samples(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn captured replies and the request log into counter ``samples``, by day.
 
@@ -147,6 +151,7 @@ def capture_to_samples(spark: SparkSession, source: Source, output: str | None =
     return _sample_table(spark, output).read().drop("poll_ts", "slot_date")
 
 
+@discards_scratch
 def capture_to_accounts(
     spark: SparkSession, source: Source, output: str | None = None, run_id: str | None = None, tz: str = "UTC"
 ) -> DataFrame:

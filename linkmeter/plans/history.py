@@ -12,7 +12,7 @@ from linkmeter.functions.slots import HOUR_SECONDS, SLOT_SECONDS, Moment, fetch_
 from linkmeter.operators import history, samples
 from linkmeter.plans.books import history_table
 from linkmeter.plans.inputs import read_rates
-from linkmeter.scratch import materialize, new_folder
+from linkmeter.scratch import discards_scratch, materialize, new_folder
 from linkmeter.sources.exports import export_tab_separated
 from linkmeter.sources.partitioned import store
 from linkmeter.sources.tables import Source, read_table
@@ -86,6 +86,7 @@ def rate_history_write(spark: SparkSession, source: Source, output: str | None =
     return table.read()
 
 
+@discards_scratch
 def rate_history_reload(
     spark: SparkSession, source: Source, output: str | None = None, day: date | str | None = None
 ) -> DataFrame:

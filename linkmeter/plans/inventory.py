@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkmeter.concurrency import together
 from linkmeter.functions.columns import or_zero
 from linkmeter.operators import inventory, mib, topology
-from linkmeter.scratch import materialize, new_folder
+from linkmeter.scratch import discards_scratch, materialize, new_folder
 from linkmeter.sources.schemas import INVENTORY_TABLES, SCHEMAS
 from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.sources.tables import Source, read_table, read_tables
@@ -76,6 +76,7 @@ def device_poll_list(spark: SparkSession, source: Source) -> DataFrame:
     return inventory.device_poll_list(*read_tables(spark, source, "port_sources", "devices"))
 
 
+@discards_scratch
 def poll_plan_build(
     spark: SparkSession, source: Source, output: str | None = None, max_oids: int = inventory.OIDS_PER_REQUEST
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkmeter.operators import lookups, mib, walks
 from linkmeter.operators.replies import varbind_explode
 from linkmeter.plans.inputs import read_port_index
-from linkmeter.scratch import materialize, new_folder
+from linkmeter.scratch import discards_scratch, materialize, new_folder
 from linkmeter.sources.exports import export_json_lines
 from linkmeter.sources.tables import Source, read_table, read_tables
 
@@ -57,6 +57,7 @@ def subtree_walk(spark: SparkSession, source: Source) -> DataFrame:
     return lookups.subtree_walk(values, lookups.walk_roots(probes))
 
 
+@discards_scratch
 def mib_walk_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Print the ``walk`` probes' values as lines of text, in order, under ``walks``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -67,3 +67,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope_tables.reset(token)
         for path in made:
             files.remove_own(spark, path)
+
+
+def discards_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Marks a job whose result is read from its output, so that its intermediate tables can go."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return run

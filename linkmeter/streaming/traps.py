@@ -108,20 +108,26 @@ def stream_secure_traps(
 ) -> DataFrame:
     """Store and pass on the arriving v3 traps that authenticate and decrypt.
 
-    The account list is read for every batch, so a changed passphrase applies at once. Malformed
-    and refused packets go to ``quarantine``, as do those encrypted with DES. Returns the stored traps.
+    Each batch derives the keys of just the accounts that it names, so a changed passphrase applies
+    at once. Malformed and refused packets go to ``quarantine``, as do those encrypted with DES.
+    Returns the stored traps.
     """
     run = StreamRun(spark, source, output, pace)
     table = _trap_table(run, "engine_id binary, user_name string, pdu_type int")
 
     def receive(decoded: DataFrame, batch_id: int) -> None:
-        checked = materialize(usm.v3_decrypt(decoded, usm.current_accounts(read_table(spark, source, "usm_users"))))
+        named = decoded.select(*usm.ACCOUNT_KEY).distinct()
+        users = read_table(spark, source, "usm_users").join(named, usm.ACCOUNT_KEY, "left_semi")
+        checked = materialize(usm.v3_decrypt(decoded, usm.current_accounts(users)))
         passed = F.col("status") == "ok"
         malformed = messages.packet_quarantine(decoded)
         refused = checked.where(~passed).withColumn("reason", F.col("status")).select(*malformed.columns)
-        quarantine(malformed.union(refused), run.output)
         received = checked.where(passed & F.col("pdu_type").isin(snmp.INFORM, snmp.V2_TRAP))
-        _deliver(received.withColumn("trap_oid", traps.announced_trap_oid()), batch_id, table, handler)
+        together(
+            spark,
+            lambda: quarantine(malformed.union(refused), run.output),
+            lambda: _deliver(received.withColumn("trap_oid", traps.announced_trap_oid()), batch_id, table, handler),
+        )
 
     decoded = _listen(run, *usm.SECURITY_FIELDS, *usm.PRIVACY_FIELDS, "pdu_type", "varbinds")
     needed = decoded.where(F.col("fault").isNotNull() | (F.col("version") == snmp.V3))
