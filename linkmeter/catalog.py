@@ -14,6 +14,7 @@ from linkmeter.plans import (
     traffic,
     traps,
 )
+from linkmeter.streaming import monitors
 from linkmeter.streaming import polling as poll_streams
 from linkmeter.streaming import samples as sample_streams
 from linkmeter.streaming import traps as trap_streams
@@ -34,6 +35,7 @@ _MODULES = (
     sample_streams,
     poll_streams,
     trap_streams,
+    monitors,
 )
 
 JOBS = {name: getattr(module, name) for module in _MODULES for name in module.__all__}

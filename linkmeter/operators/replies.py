@@ -17,7 +17,7 @@ from linkmeter.operators.skew import join_summary
 
 _ROUTER_CYCLE = ["routerip", "slot"]
 # Of several values for one counter in one cycle, the greatest of these wins.
-READING_ORDER = ("poll_ts", "reply_id", "pos")
+_READING_ORDER = ("poll_ts", "reply_id", "pos")
 
 
 def slot_align(rows: DataFrame, time: str = "poll_ts") -> DataFrame:
@@ -57,7 +57,7 @@ def counter_readings(replies: DataFrame, drop_missing: bool = False) -> DataFram
         *_ROUTER_CYCLE,
         last_arc("oid").alias("snmpid"),
         direction.alias("direction"),
-        *READING_ORDER,
+        *_READING_ORDER,
         "value",
         "coerced",
     )
@@ -65,7 +65,7 @@ def counter_readings(replies: DataFrame, drop_missing: bool = False) -> DataFram
 
 def counter_pairs(readings: DataFrame, port_index: DataFrame) -> DataFrame:
     """One sample per port and slot for which both counters were read; the last value of each wins."""
-    reading = F.struct(*READING_ORDER, "value", "coerced")
+    reading = F.struct(*_READING_ORDER, "value", "coerced")
     last = readings.groupBy("routerip", "snmpid", "slot").agg(
         *(F.max(F.when(F.col("direction") == way, reading)).alias(f"{way}bound") for way in COUNTER_COLUMNS)
     )

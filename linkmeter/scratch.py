@@ -40,8 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for several readers or to pin a result that a retry could change.
 
     They are written as a table rather than checkpointed. A checkpoint inherits the optimizer's
-    size estimate, which compounds in a loop and is near zero for rows released from a stream's
-    state. A table has its real size, so it is broadcast only if it really is small.
+    size estimate, which compounds in a loop and can be far too low for a micro-batch. A table has
+    its real size, so it is broadcast only if it really is small.
     """
     spark = rows.sparkSession
     path = new_folder(spark)

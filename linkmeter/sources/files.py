@@ -26,11 +26,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, target = _resolve(spark, path)
-    system.mkdirs(target)
-
-
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
     system, target = _resolve(spark, path)

@@ -57,11 +57,6 @@ class PartitionedTable:
         reader = self._spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def follow(self) -> DataFrame:
-        """The appended rows as a stream."""
-        files.make_folder(self._spark, self.path)
-        return self._spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
-
     def replace(self, rows: DataFrame, covering: Iterable[Sequence] = ()) -> None:
         """Replace the folders that ``rows`` fall into and leave the others alone.
 

@@ -38,11 +38,11 @@ class SnapshotStore:
         folder = self.current()
         return folder is not None and files.exists(self._spark, f"{folder}/{name}.parquet")
 
-    def read(self, name: str, schema: StructType | str) -> DataFrame:
-        """A table of the newest version; empty if that has no such table."""
-        if not self.has(name):
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A table of the newest version. Given its schema, one that is not there reads as empty."""
+        if schema and not self.has(name):
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(f"{self.current()}/{name}.parquet")
+        return self._spark.read.load(f"{self.current()}/{name}.parquet", "parquet", schema)
 
     def publish(self, **tables: DataFrame) -> None:
         """Make the given tables current. Tables that are not named keep their rows."""

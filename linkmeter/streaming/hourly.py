@@ -50,9 +50,6 @@ class EventLog:
         days = self._table.read({from_epoch(hour).date() for hour in hours})
         return days.where(F.col("epoch_hour").isin(*hours)).drop("epoch_hour", "day")
 
-    def follow(self) -> DataFrame:
-        return self._table.follow().drop("epoch_hour", "day")
-
 
 class HourlyTable:
     """A result in folders by day and hour, each of which is replaced as a whole."""

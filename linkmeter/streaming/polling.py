@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from linkmeter.concurrency import together
 from linkmeter.functions import snmp
 from linkmeter.operators import calls, messages, replies
 from linkmeter.operators.samples import poll_cycles
@@ -15,38 +15,36 @@ from linkmeter.plans.inputs import read_port_index
 from linkmeter.sources.capture import decode_packets
 from linkmeter.sources.tables import Source, read_tables
 from linkmeter.streaming.hourly import EventLog, HourlyTable, touched_hours, with_neighbours
-from linkmeter.streaming.runner import Pace, StreamRun, each_batch
-from linkmeter.streaming.settlement import Settlement
+from linkmeter.streaming.runner import BatchStep, Pace, StreamRun, computed_once
+from linkmeter.streaming.settlement import ReadingLayout, Settlement
 
 __all__ = ["stream_counter_ingest", "stream_poll_service", "stream_response_match"]
 
 _READINGS = """
     routerip bigint, slot timestamp, snmpid bigint, direction string, poll_ts timestamp, reply_id bigint, pos int,
     value decimal(20,0), coerced boolean"""
+_READING_LAYOUT = ReadingLayout(
+    ["routerip", "snmpid", "direction"], ["reply_id", "pos"], ["value", "coerced"], arrived="poll_ts"
+)
 _SAMPLES = "port_name string, slot timestamp, in_octets decimal(20,0), out_octets decimal(20,0)"
 _EXCHANGES = "device string, request_id bigint, ts timestamp, call_id bigint, attempt int, packet_id bigint"
 _OUTCOMES = "call_id bigint, device string, sent_ts timestamp, packet_id bigint, recv_ts timestamp, timed_out boolean"
 
 
-def _reading_log(run: StreamRun) -> EventLog:
-    return EventLog(run.spark, f"{run.output}/readings", _READINGS, "slot")
+def _follow_readings(run: StreamRun, step: BatchStep) -> None:
+    """Pass the counters in arriving replies to ``step``, and quarantine malformed packets."""
 
-
-def _ingest_readings(run: StreamRun, samples: HourlyTable | None = None) -> dict[str, DataStreamWriter]:
-    """Log the counters in arriving replies and, given a table of ``samples``, keep that current."""
-    log = _reading_log(run)
-
-    def ingest(decoded: DataFrame, _: int) -> None:
-        quarantine(messages.packet_quarantine(decoded), run.output)
-        answers = calls.unmatched_replies(decoded)
-        log.append(replies.counter_readings(answers))
-        if samples:
-            hours = touched_hours(answers, "slot")
-            samples.replace(replies.counter_pairs(log.read(hours), read_port_index(run.spark, run.source)), hours)
+    @computed_once
+    def ingest(decoded: DataFrame, batch_id: int) -> None:
+        together(
+            run.spark,
+            lambda: quarantine(messages.packet_quarantine(decoded), run.output),
+            lambda: step(replies.counter_readings(calls.unmatched_replies(decoded)), batch_id),
+        )
 
     decoded = decode_packets(run.follow("packets"), "payload", "version", "pdu_type", "varbinds")
     needed = decoded.where(F.col("fault").isNotNull() | (F.col("pdu_type") == snmp.RESPONSE))
-    return {"readings": each_batch(messages.without_sound_payloads(needed), ingest)}
+    run.execute(messages.without_sound_payloads(needed), ingest)
 
 
 def stream_counter_ingest(
@@ -58,8 +56,15 @@ def stream_counter_ingest(
     under ``readings``. Malformed packets go to ``quarantine``.
     """
     run = StreamRun(spark, source, output, pace)
+    log = EventLog(spark, f"{run.output}/readings", _READINGS, "slot")
     samples = HourlyTable(spark, f"{run.output}/samples", _SAMPLES, "slot")
-    run.execute(_ingest_readings(run, samples))
+
+    def pair_up(readings: DataFrame, _: int) -> None:
+        log.append(readings)
+        hours = touched_hours(readings, "slot")
+        samples.replace(replies.counter_pairs(log.read(hours), read_port_index(spark, source)), hours)
+
+    _follow_readings(run, pair_up)
     return samples.read()
 
 
@@ -73,10 +78,9 @@ def stream_poll_service(
 ) -> DataFrame:
     """The poll cycle as a service, from arriving packets to port accounts, group accounts and history.
 
-    One query logs the counters under ``readings``. A second follows that log and posts each
-    cycle ``lateness`` seconds after its end. A reading that comes later still is logged but not
-    posted; counters run on, so its traffic is counted with the port's next sample. Returns the
-    state of every port, and the months that were closed.
+    A cycle is posted ``lateness`` seconds after its end. A reading that comes later still is set
+    aside under ``late``; counters run on, so its traffic is counted with the port's next sample.
+    Returns the state of every port, and the months that were closed.
     """
     run = StreamRun(spark, source, output, pace)
     books = Books(spark, run.output, tz)
@@ -86,9 +90,8 @@ def stream_poll_service(
         samples = replies.counter_pairs(readings, read_port_index(spark, source))
         books.post_cycles(ports, groups, samples, poll_cycles(readings))
 
-    counter, reading = ["routerip", "snmpid", "direction"], [*replies.READING_ORDER, "value", "coerced"]
-    settlement = Settlement(run, counter, reading, lateness, post)
-    run.execute(_ingest_readings(run), settlement.query(_reading_log(run).follow()))
+    settlement = Settlement(run, _READING_LAYOUT, lateness, post)
+    _follow_readings(run, settlement.take)
     settlement.finish()
     return books.statement(PORTS)
 
@@ -106,6 +109,7 @@ def stream_response_match(
     log = EventLog(spark, f"{run.output}/exchanges", _EXCHANGES, "ts")
     outcomes = HourlyTable(spark, f"{run.output}/calls", _OUTCOMES, "sent_ts")
 
+    @computed_once
     def rematch(exchanges: DataFrame, _: int) -> None:
         log.append(exchanges)
         # A row may answer or retry an earlier call, or be the first attempt of one filed later.
@@ -120,5 +124,5 @@ def stream_response_match(
     decoded = decode_packets(run.follow("packets").where(calls.is_for_poller()), *calls.REPLY_FIELDS)
     answers = calls.reply_candidates(decoded).drop("varbinds").withColumnRenamed("recv_ts", "ts")
     attempts = run.follow("poll_attempts").withColumnRenamed("sent_ts", "ts")
-    run.execute({"calls": each_batch(attempts.unionByName(answers, allowMissingColumns=True), rematch)})
+    run.execute(attempts.unionByName(answers, allowMissingColumns=True), rematch)
     return outcomes.read()

@@ -1,17 +1,18 @@
-"""Starting streaming queries and waiting for them."""
+"""Starting a streaming query and waiting for it."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkmeter.scratch import materialize_counted, new_folder, scratch_scope
 from linkmeter.sources.tables import Source, stream_table
 
+# Takes a micro-batch and its number. After a failure it is given the same batch again.
+BatchStep = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,12 +28,6 @@ class Pace:
     final: bool = False
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        logging.getLogger(__name__).warning("%d readings arrived after their slot was settled", dropped)
-
-
 class StreamRun:
     """One run of a streaming job. Without an ``output`` it cannot be resumed, so it is final."""
 
@@ -44,42 +39,28 @@ class StreamRun:
     def follow(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.source, table, self._pace.files_per_batch)
 
-    def checkpoint(self, query: str) -> str:
-        return f"{self.output}/_progress/{query}"
-
-    def execute(self, *stages: dict[str, DataStreamWriter]) -> None:
-        """Run named queries until they have caught up, or until one of them fails or is stopped.
-
-        A stage may read what an earlier one writes, so when catching up it waits for that one.
-        """
-        trigger = {"availableNow": True}
-        if self._pace.interval:
-            trigger = {"processingTime": self._pace.interval}
-            stages = ({name: writer for stage in stages for name, writer in stage.items()},)
-        for stage in stages:
-            running = []
-            try:
-                for name, writer in stage.items():
-                    running.append(writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name)))
-                if self._pace.interval:
-                    while not any(query.awaitTermination(1) for query in running):
-                        pass
-                else:
-                    for query in running:
-                        query.awaitTermination()
-            finally:
-                for query in running:
-                    query.stop()
-                    _warn_of_dropped_rows(query)
-
-
-def each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that computes each micro-batch once and hands it, unless empty, to ``process``."""
+    def execute(self, rows: DataFrame, step: BatchStep, output_mode: str = "append") -> None:
+        """Pass each micro-batch to ``step`` until the input is drained, or the query is stopped."""
+
+        def scoped_step(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                step(batch, batch_id)
+
+        trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(scoped_step).outputMode(output_mode).trigger(**trigger)
+        query = writer.start(checkpointLocation=f"{self.output}/_progress")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def computed_once(step: BatchStep) -> BatchStep:
+    """For a step that reads a costly batch several times. Empty batches are skipped."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            batch, count = materialize_counted(batch)
-            if count:
-                process(batch, batch_id)
+        batch, count = materialize_counted(batch)
+        if count:
+            step(batch, batch_id)
 
-    return rows.writeStream.foreachBatch(on_batch)
+    return on_batch

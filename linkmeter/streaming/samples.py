@@ -1,7 +1,7 @@
 """Accounts, alerts and history, kept up as counter samples land.
 
-Files must arrive in the order of ``landed_ts``. A sample that lands more than ``lateness``
-seconds after its poll is set aside under ``late``; the watermark waits for all others.
+Files should arrive in the order of ``landed_ts``. A sample that lands more than ``lateness``
+seconds after its poll, or arrives after its slot was settled, is set aside under ``late``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkmeter.functions.slots import HOUR_SECONDS, SLOT_SECONDS, add_seconds, day_of, hour_of, month_of
 from linkmeter.operators import groups, history, ports, samples
+from linkmeter.operators.replies import slot_align
 from linkmeter.operators.state import period_end_states
 from linkmeter.plans.books import GROUPS, PORTS, Books, Posting
 from linkmeter.scratch import materialize
@@ -19,10 +20,11 @@ from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.sources.tables import Source, read_table
 from linkmeter.streaming.hourly import HourlyTable
 from linkmeter.streaming.runner import Pace, StreamRun
-from linkmeter.streaming.settlement import Settle, Settlement
+from linkmeter.streaming.settlement import ReadingLayout, Settle, Settlement
 
 __all__ = ["stream_port_accounting", "stream_group_accounting", "stream_budget_alerts", "stream_rate_history"]
 
+_SAMPLE_LAYOUT = ReadingLayout(["port_name"], ["sample_id"], samples.COUNTERS, arrived="landed_ts")
 _ALERTS = "port_name string, month_start date, used_percent int, slot timestamp, contract_remain bigint"
 _ALERT_KEY = ["port_name", "month_start", "used_percent"]
 _HOURS = """
@@ -32,12 +34,8 @@ _COUNTERS = "port_name string, slot timestamp, in_octets decimal(20,0), out_octe
 
 
 def _settle_samples(run: StreamRun, lateness: int, settle: Settle) -> None:
-    readings = run.follow("counter_samples")
-    is_late = F.col("landed_ts") > add_seconds("poll_ts", lateness)
-    late = readings.where(is_late).withColumn("landed_date", day_of("landed_ts"))
-    set_aside = late.writeStream.format("parquet").partitionBy("landed_date").option("path", f"{run.output}/late")
-    settlement = Settlement(run, ["port_name"], ["poll_ts", "sample_id", *samples.COUNTERS], lateness, settle)
-    run.execute({"late": set_aside} | settlement.query(samples.complete_samples(readings.where(~is_late))))
+    settlement = Settlement(run, _SAMPLE_LAYOUT, lateness, settle)
+    run.execute(slot_align(run.follow("counter_samples")), settlement.take)
     settlement.finish()
 
 

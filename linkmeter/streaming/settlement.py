@@ -1,8 +1,12 @@
-"""Holds arriving rows back until their slot is complete.
+"""Holds arriving readings back until their slot is complete.
 
-Accounts must see a port's slots in order and each of them once, but rows arrive late and
-repeated. A watermarked aggregation keeps the last row per key and slot in Spark's state store,
-and releases a slot for all keys together once no more rows can come for it.
+Accounts must see a port's slots in order and each of them once, but readings arrive late and
+repeated. So the last reading per key and slot waits in a small table, and a slot is released for
+all keys together once nothing more can come for it.
+
+A watermarked aggregation would do the same, but its watermark moves only between micro-batches.
+The whole backlog after a stop would pass through the state store, and rows behind the watermark
+would vanish. Here only the open slots are ever held, and every late row is kept.
 """
 
 from __future__ import annotations
@@ -12,48 +16,85 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from linkmeter.functions.slots import SLOT_SECONDS
+from linkmeter.concurrency import together
+from linkmeter.functions.columns import holds
+from linkmeter.functions.slots import SLOT_SECONDS, add_seconds, day_of
 from linkmeter.scratch import materialize, scratch_scope
-from linkmeter.sources import files
-from linkmeter.streaming.runner import StreamRun, each_batch
+from linkmeter.sources.partitioned import PartitionedTable
+from linkmeter.sources.snapshots import SnapshotStore
+from linkmeter.streaming.runner import StreamRun
 
+# Takes whole slots, in order. After a failure it may be given the same slots once more.
 Settle = Callable[[DataFrame], None]
 
-_QUERY = "settlement"
+_PROGRESS = "batch_id bigint, settled_through bigint"
 
 
 @dataclass(frozen=True)
+class ReadingLayout:
+    """The roles of the columns of a reading, besides its ``slot`` and ``poll_ts``."""
+
+    keys: Sequence[str]
+    # Of one key's readings in a slot, the greatest by ``poll_ts`` and these wins.
+    identity: Sequence[str]
+    values: Sequence[str]
+    arrived: str
+
+
 class Settlement:
-    """Calls ``settle`` with whole slots, in order: the greatest ``fields`` per ``keys`` and ``slot``.
+    """Keeps the open slots under ``held``, and readings that come too late under ``late``."""
 
-    ``fields`` begin with ``poll_ts``. A slot is complete when a row polled ``lateness`` seconds
-    after its end has arrived. After a failure ``settle`` may see the same slots once more.
-    """
+    def __init__(self, run: StreamRun, layout: ReadingLayout, lateness: int, settle: Settle):
+        self._run, self._layout, self._lateness, self._settle = run, layout, lateness, settle
+        self._held = SnapshotStore(run.spark, f"{run.output}/held")
+        progress = self._held.has("progress") and self._held.read("progress", _PROGRESS).first()
+        self._last_batch, self._settled_through = progress or (-1, None)
 
-    run: StreamRun
-    keys: Sequence[str]
-    fields: Sequence[str]
-    lateness: int
-    settle: Settle
-
-    def query(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        slots = (
-            rows.withColumn("event_ts", F.col("poll_ts"))
-            .withWatermark("event_ts", f"{self.lateness} seconds")
-            .groupBy(F.window("event_ts", f"{SLOT_SECONDS} seconds"), *self.keys)
-            .agg(F.max(F.struct(*self.fields)).alias("max"))
+    def take(self, readings: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch, and settle the slots that ended ``lateness`` seconds before its newest arrival."""
+        if batch_id <= self._last_batch:
+            return
+        slot, arrived = F.unix_seconds("slot"), F.col(self._layout.arrived)
+        is_late = (arrived > add_seconds("poll_ts", self._lateness)) | holds(slot <= self._settled_through)
+        merged, _ = together(
+            self._run.spark,
+            lambda: materialize(self._merged(readings.where(~is_late))),
+            lambda: self._set_aside(readings.where(is_late)),
         )
-        return {_QUERY: each_batch(self._flatten(slots), lambda batch, _: self.settle(batch))}
+        complete = F.unix_seconds(F.max(arrived)) - self._lateness - SLOT_SECONDS
+        oldest, through = merged.agg(F.min(slot), F.greatest(complete, F.lit(self._settled_through))).first()
+        if oldest is not None and oldest <= through:
+            self._settle(merged.where(slot <= through))
+        self._hold(merged.where(slot > through), batch_id, through)
 
     def finish(self) -> None:
-        """At the end of all input, settle the slots that the state store still holds."""
-        spark, checkpoint = self.run.spark, self.run.checkpoint(_QUERY)
-        if self.run.final and files.names_in(spark, f"{checkpoint}/commits"):
-            held = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
-            with scratch_scope(spark):
-                self.settle(materialize(self._flatten(held)))
-
-    def _flatten(self, slots: DataFrame) -> DataFrame:
-        return slots.select(*self.keys, F.col("window.start").alias("slot"), "max.*")
+        """At the end of all input, settle the slots that are still open."""
+        if self._run.final and self._held.has("readings"):
+            held = self._held.read("readings")
+            (newest,) = held.agg(F.unix_seconds(F.max("slot"))).first()
+            if newest is not None:
+                with scratch_scope(self._run.spark):
+                    self._settle(held)
+                self._hold(held.limit(0), self._last_batch, newest)
+
+    def _merged(self, readings: DataFrame) -> DataFrame:
+        layout = self._layout
+        group = [*layout.keys, "slot"]
+        fields = list(dict.fromkeys(["poll_ts", *layout.identity, *layout.values, layout.arrived]))
+        usable = readings.dropna(subset=list(layout.values)).select(*group, *fields)
+        known = usable.union(self._held.read("readings", usable.schema))
+        return known.groupBy(*group).agg(F.max(F.struct(*fields)).alias("last")).select(*group, "last.*")
+
+    def _set_aside(self, late: DataFrame) -> None:
+        dated = late.distinct().withColumn("slot_date", day_of("slot"))
+        table = PartitionedTable(self._run.spark, f"{self._run.output}/late", dated.schema, ["slot_date"])
+        table.insert_new(dated, self._layout.identity)
+
+    def _hold(self, readings: DataFrame, batch_id: int, settled_through: int | None) -> None:
+        progress = self._run.spark.range(1, numPartitions=1).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.lit(settled_through).cast("bigint").alias("settled_through"),
+        )
+        self._held.publish(readings=readings, progress=progress)
+        self._last_batch, self._settled_through = batch_id, settled_through

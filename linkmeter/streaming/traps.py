@@ -18,7 +18,7 @@ from linkmeter.sources.partitioned import PartitionedTable, folder_values
 from linkmeter.sources.schemas import VARBIND
 from linkmeter.sources.tables import Source, read_table
 from linkmeter.streaming.hourly import EventLog, HourlyTable, touched_hours, with_neighbours
-from linkmeter.streaming.runner import Pace, StreamRun, each_batch
+from linkmeter.streaming.runner import Pace, StreamRun, computed_once
 
 __all__ = ["stream_traps", "stream_trap_listener", "stream_secure_traps", "stream_trap_counts"]
 
@@ -55,6 +55,7 @@ def _receive_unencrypted(
 ) -> DataFrame:
     table = _trap_table(run, _NORMALIZED)
 
+    @computed_once
     def receive(decoded: DataFrame, batch_id: int) -> None:
         together(
             run.spark,
@@ -62,8 +63,7 @@ def _receive_unencrypted(
             lambda: _deliver(messages.once_per_packet(normalize(decoded)), batch_id, table, handler),
         )
 
-    decoded = messages.without_sound_payloads(_listen(run, "payload", *traps.TRAP_FIELDS))
-    run.execute({"traps": each_batch(decoded, receive)})
+    run.execute(messages.without_sound_payloads(_listen(run, "payload", *traps.TRAP_FIELDS)), receive)
     return table.read()
 
 
@@ -115,6 +115,7 @@ def stream_secure_traps(
     run = StreamRun(spark, source, output, pace)
     table = _trap_table(run, "engine_id binary, user_name string, pdu_type int")
 
+    @computed_once
     def receive(decoded: DataFrame, batch_id: int) -> None:
         named = decoded.select(*usm.ACCOUNT_KEY).distinct()
         users = read_table(spark, source, "usm_users").join(named, usm.ACCOUNT_KEY, "left_semi")
@@ -130,8 +131,7 @@ def stream_secure_traps(
         )
 
     decoded = _listen(run, *usm.SECURITY_FIELDS, *usm.PRIVACY_FIELDS, "pdu_type", "varbinds")
-    needed = decoded.where(F.col("fault").isNotNull() | (F.col("version") == snmp.V3))
-    run.execute({"traps": each_batch(needed, receive)})
+    run.execute(decoded.where(F.col("fault").isNotNull() | (F.col("version") == snmp.V3)), receive)
     return table.read().select(*messages.ENVELOPE, "user_name", "trap_oid")
 
 
@@ -150,6 +150,7 @@ def stream_trap_counts(
     log = EventLog(spark, f"{run.output}/events", _EVENT, "recv_ts")
     counts = HourlyTable(spark, f"{run.output}/counts", _COUNTS, "window_start")
 
+    @computed_once
     def recount(events: DataFrame, _: int) -> None:
         log.append(events)
         hours = touched_hours(events, "recv_ts", before=length)
@@ -157,5 +158,5 @@ def stream_trap_counts(
         counts.replace(traps.sliding_trap_counts(known, length, step), hours)
 
     received = traps.community_traps(decode_packets(run.follow("packets"), *traps.TRAP_FIELDS))
-    run.execute({"counts": each_batch(received.select(*messages.ENVELOPE, "trap_oid"), recount)})
+    run.execute(received.select(*messages.ENVELOPE, "trap_oid"), recount)
     return counts.read()

@@ -203,9 +203,13 @@ class CaptureModel:
         whole = (calls for calls in grouped(self.calls, "device slot") if not any(c["timed_out"] for c in calls))
         return self._samples(call for calls in whole for call in calls)
 
+    def responses(self):
+        for message in self.readable:
+            if (message["version"], message["pdu_type"]) == (1, 162):
+                yield message | {"slot": floor_to(message["recv_ts"])}
+
     def stream_counter_ingest(self):
-        responses = (message for message in self.readable if (message["version"], message["pdu_type"]) == (1, 162))
-        return self._samples(message | {"slot": floor_to(message["recv_ts"])} for message in responses)
+        return self._samples(self.responses())
 
     def trap_normalize(self):
         header = "version pdu_type enterprise agent_address generic_trap specific_trap"
@@ -221,19 +225,26 @@ class CaptureModel:
             if trap["dst_port"] == 162:
                 yield pick(trap, f"{_ENVELOPE} version pdu_type trap_oid uptime", oid_list=_oid_list(trap))
 
-    def link_outages(self):
-        outages, ongoing = [], {}
+    def _link_traps(self):
         for trap in self.traps:
             index = next((v for v in trap["varbinds"] if v["oid"].startswith(f"{IF_TABLE}.1.")), None)
-            if not index or index["type_tag"] != 2:
-                continue
-            link = (trap["device"], index["num"])
-            if trap["trap_oid"] == f"{TRAPS}.3":
+            if index and index["type_tag"] == 2 and trap["trap_oid"] in (f"{TRAPS}.3", f"{TRAPS}.4"):
+                yield trap | {"snmpid": index["num"], "is_up": trap["trap_oid"] == f"{TRAPS}.4"}
+
+    def stream_link_status(self):
+        for traps in grouped(self._link_traps(), "device snmpid"):
+            yield pick(traps[-1], f"{_ENVELOPE} snmpid is_up")
+
+    def link_outages(self):
+        outages, ongoing = [], {}
+        for trap in self._link_traps():
+            link = (trap["device"], trap["snmpid"])
+            if not trap["is_up"]:
                 if link not in ongoing:
-                    opened = {"snmpid": index["num"], "down_ts": trap["recv_ts"], "up_ts": None, "down_traps": 0}
-                    outages.append(ongoing.setdefault(link, pick(trap, "packet_id device", **opened)))
+                    opened = {"down_ts": trap["recv_ts"], "up_ts": None, "down_traps": 0}
+                    outages.append(ongoing.setdefault(link, pick(trap, "packet_id device snmpid", **opened)))
                 ongoing[link]["down_traps"] += 1
-            elif trap["trap_oid"] == f"{TRAPS}.4" and link in ongoing:
+            elif link in ongoing:
                 ongoing.pop(link)["up_ts"] = trap["recv_ts"]
         return outages
 

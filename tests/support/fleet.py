@@ -15,6 +15,7 @@ from tests.support import wire
 from tests.support.tables import at
 
 ROUTERS = [2886729729, 167772161, 167772162, 4294967295, 0, 3232235777]
+ROUTER_NAMES = [str(ipaddress.ip_address(router)) for router in ROUTERS]
 SNAPSHOT_TIMES = [at("2024-02-27 18:00"), at("2024-02-29 22:00"), at("2024-02-29 23:47"), at("2024-03-01 00:10")]
 IF_X, IF_TABLE = ".1.3.6.1.2.1.31.1.1.1", ".1.3.6.1.2.1.2.2.1"
 TRAP_OID, TRAPS, UPTIME = ".1.3.6.1.6.3.1.1.4.1.0", ".1.3.6.1.6.3.1.1.5", ".1.3.6.1.2.1.1.3.0"

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
@@ -9,13 +10,14 @@ from linkmeter.plans import accounting_sql
 from linkmeter.plans.books import GROUPS, Books
 from linkmeter.sources import files
 from linkmeter.sources.snapshots import SnapshotStore
-from linkmeter.streaming import polling, samples, samples_sql, traps
+from linkmeter.streaming import monitors, monitors_sql, polling, samples, samples_sql, traps
 from linkmeter.streaming.hourly import HourlyTable
 from linkmeter.streaming.runner import Pace
+from linkmeter.streaming.settlement import Settlement
 from tests.support import wire
 from tests.support.capture_model import model_of
-from tests.support.fleet import as_archive, inventory_of
-from tests.support.tables import add_tables, assert_same_rows, at, column, rows_of, sql_rows, stopping_at
+from tests.support.fleet import ROUTER_NAMES, as_archive, inventory_of
+from tests.support.tables import add_tables, assert_same_rows, at, column, sql_rows, stopping_at
 
 ONE_FILE = Pace(files_per_batch=1)
 LAST_FILES = Pace(files_per_batch=1, final=True)
@@ -40,15 +42,16 @@ def test_sample_stream_resumes_after_a_stop_and_a_failure(spread_spark, awkward,
     job(spread_spark, source, output, ONE_FILE)
 
     add_tables(tmp_path, counter_samples=late)
-    with stopping_at(files, "make_marker"):
-        job(spread_spark, source, output, ONE_FILE)
+    for published_before_the_failure in (0, 1):
+        with stopping_at(files, "make_marker", after_calls=published_before_the_failure):
+            job(spread_spark, source, output, ONE_FILE)
     expected = sql_rows(awkward, SAMPLE_STREAMS[job])
     assert expected
     assert_same_rows(job(spread_spark, source, output, LAST_FILES), expected)
 
     assert_same_rows(
-        spread_spark.read.parquet(f"{output}/late").drop("landed_date"),
-        sql_rows(awkward, "SELECT * FROM counter_samples WHERE landed_ts > poll_ts + INTERVAL 1 HOUR"),
+        spread_spark.read.parquet(f"{output}/late").drop("slot", "slot_date"),
+        sql_rows(awkward, "SELECT DISTINCT * FROM counter_samples WHERE landed_ts > poll_ts + INTERVAL 1 HOUR"),
     )
 
 
@@ -62,21 +65,51 @@ def test_a_slot_waits_for_late_samples_and_state_stays_small(spread_spark, tmp_p
     so_far = samples.stream_rate_history(spread_spark, source, output)
     assert column(so_far.orderBy("hour_start"), "samples") == [12, 12, 12, 2]
     assert SnapshotStore(spread_spark, f"{output}/state").read("open_hour", "slot timestamp").count() == 3
+    assert SnapshotStore(spread_spark, f"{output}/held").read("readings").count() == 13
 
-    add_tables(tmp_path, counter_samples=[reading(99, 300 * 38, 301, delay=3600)])
+    just_in_time, out_of_order = reading(98, 300 * 38, 301, delay=3600), reading(99, 300 * 37, 301)
+    add_tables(tmp_path, counter_samples=[just_in_time, out_of_order])
     finished = samples.stream_rate_history(spread_spark, source, output, LAST_FILES).orderBy("hour_start")
     assert column(finished, "in_max") == [0, 0, 0, 8, 0]
+    assert column(spread_spark.read.parquet(f"{output}/late"), "sample_id") == [99]
+
+
+def test_a_batch_that_is_replayed_after_it_was_settled_is_not_taken_for_late(spread_spark, awkward, tmp_path):
+    take = Settlement.take
+
+    def take_then_fail(*args) -> None:
+        take(*args)
+        raise RuntimeError("lost before the commit")
+
+    with mock.patch.object(Settlement, "take", take_then_fail), pytest.raises(Exception, match="lost before"):
+        samples.stream_budget_alerts(spread_spark, awkward, str(tmp_path))
+    alerts = samples.stream_budget_alerts(spread_spark, awkward, str(tmp_path), LAST_FILES)
+    assert_same_rows(alerts, sql_rows(awkward, samples_sql.BUDGET_ALERTS))
+    assert spread_spark.read.parquet(f"{tmp_path}/late").where("landed_ts <= poll_ts + interval 1 hour").isEmpty()
+
+
+def test_landing_counts_add_up_across_batches_and_a_failure(spread_spark, awkward, awkward_rows, tmp_path):
+    output = str(tmp_path / "out")
+    for part in split_at(awkward_rows["counter_samples"], "landed_ts", "2024-02-29 23:31:00"):
+        source = add_tables(tmp_path, counter_samples=part)
+    with stopping_at(files, "make_marker", after_calls=1):
+        monitors.stream_landing_health(spread_spark, source, output, ONE_FILE)
+    result = monitors.stream_landing_health(spread_spark, source, output, ONE_FILE)
+    assert_same_rows(result, sql_rows(awkward, monitors_sql.LANDINGS))
 
 
 @pytest.mark.parametrize(
-    "job", [polling.stream_counter_ingest, traps.stream_trap_counts], ids=lambda job: job.__name__
+    "job",
+    [polling.stream_counter_ingest, traps.stream_trap_counts, monitors.stream_link_status],
+    ids=lambda job: job.__name__,
 )
 def test_packets_may_come_in_any_order_and_again_much_later(spread_spark, awkward, awkward_rows, tmp_path, job):
     output, packets = str(tmp_path / "out"), awkward_rows["packets"]
     source = add_tables(tmp_path, **inventory_of(awkward_rows))
     for part in (packets[:500], packets[500:1000], packets[1000:] + packets[:200]):
         add_tables(tmp_path, packets=part)
-    with stopping_at(HourlyTable, "replace", after_calls=1):
+    last_step = (SnapshotStore, "publish") if job is monitors.stream_link_status else (HourlyTable, "replace")
+    with stopping_at(*last_step, after_calls=1):
         job(spread_spark, source, output, ONE_FILE)
     assert_same_rows(job(spread_spark, source, output, ONE_FILE), model_of(awkward).result_of(job))
 
@@ -136,8 +169,9 @@ def test_the_poll_service_posts_what_catching_up_from_its_samples_would(spread_s
     add_tables(tmp_path / "source", packets=late)
     result = polling.stream_poll_service(spread_spark, source, output, Pace(final=True))
 
-    sampled = as_archive(model_of(awkward).result_of(polling.stream_counter_ingest))
-    cycles = {row["slot"] for row in rows_of(spread_spark.read.parquet(f"{output}/readings"))}
+    model = model_of(awkward)
+    sampled = as_archive(model.result_of(polling.stream_counter_ingest))
+    cycles = {reply["slot"] for reply in model.responses() if reply["varbinds"] and reply["device"] in ROUTER_NAMES}
     strays = as_archive([{"port_name": "none", "slot": slot, "in_octets": 0, "out_octets": 0} for slot in cycles])
     archive = add_tables(tmp_path / "archive", **inventory_of(awkward_rows), counter_samples=sampled + strays)
     ports = sql_rows(archive, f"SELECT * EXCLUDE (changed) FROM ({accounting_sql.PORT_STATE_AFTER_ARCHIVE})")
