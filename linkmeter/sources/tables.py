@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StructType
 
+from linkmeter.sources import files
 from linkmeter.sources.schemas import INVENTORY_TABLES, SCHEMAS
 
 # The numeric column by whose ranges a database table is read in parallel.
@@ -116,8 +117,11 @@ def read_tables(spark: SparkSession, source: Source, *names: str, verify: bool =
 
 def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of an input table as they arrive, oldest first."""
+    folder = _location(source, name)
+    if not files.exists(spark, f"{folder}/{name}.parquet"):
+        raise FileNotFoundError(f"there is no table {name} in {folder}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, but a pattern may also match a single file.
-    return reader.parquet(f"{_location(source, name)}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -13,7 +13,7 @@ from linkmeter.scratch import materialize, new_folder, scratch_scope
 from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.schemas import INVENTORY_TABLES
 from linkmeter.sources.snapshots import SnapshotStore
-from linkmeter.sources.tables import Database, Locations, SchemaMismatch, read_table
+from linkmeter.sources.tables import Database, Locations, SchemaMismatch, read_table, stream_table
 from tests.support.tables import assert_same_rows, column, sql_rows
 
 
@@ -30,6 +30,11 @@ def test_narrower_types_and_extra_columns_are_accepted(spark, tmp_path):
     assert (devices.dtypes, column(devices, "ip")) == ([("ip", "bigint"), ("snmp_ro", "string")], [7])
 
 
+def test_following_a_table_that_is_not_there_fails_instead_of_waiting(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="packets"):
+        stream_table(spark, str(tmp_path), "packets")
+
+
 def test_the_inventory_loads_from_a_database_in_parallel(spark, fleet, tmp_path):
     # The database is embedded in the session's own process and lives in memory.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
