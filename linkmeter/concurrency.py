@@ -5,12 +5,15 @@ from __future__ import annotations
 import contextvars
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 
-def together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+
+def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run the steps as concurrent Spark jobs, so that none leaves the cluster idle for the next.
 
     Returns their results in order. An error is raised only when all steps have ended.

@@ -4,25 +4,29 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Mapping
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Builder = TypeVar("Builder", bound=Callable)
 
 
-def reusable[**P, T](build: Callable[P, T]) -> Callable[P, T]:
+def reusable(build: Builder) -> Builder:
     """Remember what a function builds from column names and plain values.
 
     Every step of an expression is a call into the JVM, and a stream asks for the same
-    expressions in each micro-batch. They are immutable and belong to no session or table.
+    expressions in each micro-batch. They are immutable, and tied only to the JVM that made them.
     """
-    remembered = functools.cache(build)
+    remembered = functools.cache(lambda _jvm, *args, **kwargs: build(*args, **kwargs))
 
     @functools.wraps(build)
-    def expression(*args: P.args, **kwargs: P.kwargs) -> T:
-        plain = all(isinstance(value, str | int) for value in (*args, *kwargs.values()))
-        return (remembered if plain else build)(*args, **kwargs)
+    def expression(*args, **kwargs):
+        if all(isinstance(value, str | int) for value in (*args, *kwargs.values())):
+            return remembered(SparkContext._gateway, *args, **kwargs)
+        return build(*args, **kwargs)
 
     return expression
 

@@ -15,9 +15,8 @@ V1 = 0
 V2C = 1
 V3 = 3
 
-# PDU tags (RFC 1157, RFC 3416).
+# PDU tags run from 160 to 168 (RFC 1157, RFC 3416).
 GET_REQUEST = 160
-GET_NEXT_REQUEST = 161
 RESPONSE = 162
 SET_REQUEST = 163
 V1_TRAP = 164

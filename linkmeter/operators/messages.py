@@ -15,6 +15,8 @@ from linkmeter.functions.oids import USM_STATS
 from linkmeter.operators.replies import varbind_explode
 
 ENVELOPE = ("packet_id", "device", "recv_ts")
+# Copies of a packet have the same time, which narrows the search for them in a stored table.
+PACKET_KEY = ["recv_ts", "packet_id"]
 
 # The six counters of RFC 3414 that an agent reports when it refuses a v3 message.
 _REPORT_OIDS = [f"{USM_STATS}.{code}.0" for code in range(1, 7)]
@@ -23,7 +25,7 @@ _UNKNOWN_ENGINE = 4
 
 
 def once_per_packet(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["packet_id"])
+    return rows.dropDuplicates(PACKET_KEY)
 
 
 def without_sound_payloads(messages: DataFrame) -> DataFrame:

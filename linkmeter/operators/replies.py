@@ -27,7 +27,7 @@ def slot_align(rows: DataFrame, time: str = "poll_ts") -> DataFrame:
 def failed_device_exclude(replies: DataFrame) -> DataFrame:
     """Discard all of a router's replies in a cycle in which one of its requests failed."""
     failed = replies.where(F.col("failure").isNotNull()).select(*_ROUTER_CYCLE).distinct()
-    return join_summary(replies, failed, _ROUTER_CYCLE, "left_anti")
+    return join_summary(replies, failed, _ROUTER_CYCLE, "left_anti").select(*replies.columns)
 
 
 def varbind_explode(rows: DataFrame) -> DataFrame:

@@ -55,4 +55,8 @@ def router_rollup(volumes: DataFrame) -> DataFrame:
     """Totals by router and day. A null router or day stands for all of them."""
     totals = [octet_total(name).alias(name) for name in ("in_volume", "out_volume")]
     port_days = volumes.groupBy("port_name", "routerip", day_of("slot").alias("slot_date")).agg(*totals)
-    return port_days.cube("routerip", "slot_date").agg(F.count_distinct("port_name").alias("ports"), *totals)
+    levels = port_days.cube("routerip", "slot_date").agg(F.count_distinct("port_name").alias("ports"), *totals)
+    # A cube over no rows has no grand total, so one of zero is added to it.
+    nothing = volumes.sparkSession.sql("SELECT 0 AS ports, 0 AS in_volume, 0 AS out_volume")
+    merged = levels.unionByName(nothing, allowMissingColumns=True).groupBy("routerip", "slot_date")
+    return merged.agg(F.sum("ports").alias("ports"), *totals)

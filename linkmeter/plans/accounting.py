@@ -13,18 +13,18 @@ from linkmeter.operators.ports import advance_ports, port_ledger, possibly_new_r
 from linkmeter.operators.replies import poll_incidents, reply_samples, slot_align
 from linkmeter.operators.samples import poll_cycles, slot_samples
 from linkmeter.plans.books import GROUPS, PORTS, Books, Posting
-from linkmeter.scratch import discards_scratch, new_folder
+from linkmeter.scratch import discards_scratch, materialize, new_folder
 from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.schemas import SCHEMAS
 from linkmeter.sources.tables import Source, read_tables
 
 __all__ = ["poll_cycle_run", "group_state_update", "accounting_catch_up", "group_catch_up", "fleet_catch_up"]
 
-_INCIDENT_KEY = ["routerip", "slot", "incident", "oid"]
+_INCIDENT_KEY = ["slot", "routerip", "incident", "oid"]
 
 
 def _log_by_day(rows: DataFrame, path: str, time: str, key: list[str]) -> None:
-    dated = rows.withColumn("slot_date", day_of(time))
+    dated = materialize(rows.withColumn("slot_date", day_of(time)))
     PartitionedTable(rows.sparkSession, path, dated.schema, ["slot_date"]).insert_new(dated, key)
 
 

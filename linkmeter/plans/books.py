@@ -122,5 +122,5 @@ class Books:
         self.post(
             Posting(PORTS, ports, advance_ports(ledger, ports, self._tz)),
             Posting(GROUPS, groups, advance_groups(speeds, groups, self._tz)),
-            alongside=[lambda: self.history.insert_new(history_rows(measured_rates(ledger)), ["port_name", "slot"])],
+            alongside=[lambda: self.history.insert_new(history_rows(measured_rates(ledger)), ["slot", "port_name"])],
         )

@@ -52,7 +52,7 @@ def quarantine(rejects: DataFrame, output: str) -> PartitionedTable:
     """Keep packets under ``quarantine`` by day and ``reason``, each once and with its payload."""
     schema = f"{_ENVELOPE}, payload binary, reason string"
     table = PartitionedTable(rejects.sparkSession, f"{output}/quarantine", schema, ["recv_date", "reason"])
-    table.insert_new(rejects.withColumn("recv_date", day_of("recv_ts")), ["packet_id"])
+    table.insert_new(rejects.withColumn("recv_date", day_of("recv_ts")), messages.PACKET_KEY)
     return table
 
 
@@ -62,7 +62,7 @@ def _quarantine_malformed(packets: DataFrame, output: str) -> PartitionedTable:
 
 def _store_messages(packets: DataFrame, output: str) -> PartitionedTable:
     table = _message_table(packets.sparkSession, output)
-    key = ["packet_id", "recv_date"]
+    key = [*messages.PACKET_KEY, "recv_date"]
     new = table.missing(packets.withColumn("recv_date", day_of("recv_ts")).dropDuplicates(key), key)
     table.append(decode_packets(new, *MESSAGE_FIELDS).where("fault is null"))
     return table

@@ -12,8 +12,8 @@ FROM days LEFT JOIN port_sources USING (port_name) WHERE octets > 0 QUALIFY plac
 ROUTER_VOLUMES = f"""
 WITH {SAMPLE_STEPS}
 SELECT routerip, slot_date, count(DISTINCT port_name) AS ports,
-    sum(in_volume) AS in_volume, sum(out_volume) AS out_volume
-FROM deltas GROUP BY CUBE (routerip, slot_date) HAVING count(*) > 0"""
+    coalesce(sum(in_volume), 0) AS in_volume, coalesce(sum(out_volume), 0) AS out_volume
+FROM deltas GROUP BY CUBE (routerip, slot_date)"""
 
 BUSY_HOURS = f"""
 WITH {SAMPLE_STEPS},

@@ -6,6 +6,7 @@ import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkmeter.scratch import materialize
@@ -78,10 +79,19 @@ class PartitionedTable:
         writer.parquet(self.path, mode="append", partitionBy=self._by)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet. A key must always fall into the same outer folder."""
+        """The rows whose key is not stored yet. A key must always fall into the same outer folder.
+
+        Only stored rows within the new rows' range of the first key column are compared. Put a
+        time first, and adding five minutes to a day does not mean shuffling the whole day.
+        """
         if not self.exists():
             return rows
-        return rows.join(self.read(folder_values(rows, self._by[0])), list(key), "left_anti")
+        outer_values = folder_values(rows, self._by[0])
+        if not outer_values:
+            return rows.limit(0)
+        lowest, highest = (rows.agg(bound(key[0])).scalar() for bound in (F.min, F.max))
+        nearby = self.read(outer_values).where(F.col(key[0]).between(lowest, highest))
+        return rows.join(nearby, list(key), "left_anti")
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows that are missing, in few and evenly sized files."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from linkmeter.concurrency import together
 from linkmeter.functions.columns import holds
 from linkmeter.functions.slots import SLOT_SECONDS, add_seconds, day_of
-from linkmeter.scratch import materialize, scratch_scope
+from linkmeter.scratch import materialize, materialize_counted, scratch_scope
 from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.streaming.runner import StreamRun
@@ -87,9 +87,10 @@ class Settlement:
         return known.groupBy(*group).agg(F.max(F.struct(*fields)).alias("last")).select(*group, "last.*")
 
     def _set_aside(self, late: DataFrame) -> None:
-        dated = late.distinct().withColumn("slot_date", day_of("slot"))
-        table = PartitionedTable(self._run.spark, f"{self._run.output}/late", dated.schema, ["slot_date"])
-        table.insert_new(dated, self._layout.identity)
+        dated, count = materialize_counted(late.distinct().withColumn("slot_date", day_of("slot")))
+        if count:
+            table = PartitionedTable(self._run.spark, f"{self._run.output}/late", dated.schema, ["slot_date"])
+            table.insert_new(dated, self._layout.identity)
 
     def _hold(self, readings: DataFrame, batch_id: int, settled_through: int | None) -> None:
         progress = self._run.spark.range(1, numPartitions=1).select(

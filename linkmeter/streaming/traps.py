@@ -40,7 +40,7 @@ def _trap_table(run: StreamRun, details: str) -> PartitionedTable:
 
 def _deliver(received: DataFrame, batch_id: int, table: PartitionedTable, handler: TrapHandler | None) -> None:
     dated = received.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "recv_date": day_of("recv_ts")})
-    table.insert_new(dated, ["packet_id"])
+    table.insert_new(dated, messages.PACKET_KEY)
     if handler:
         added = table.read(folder_values(dated, "recv_date")).where(F.col("batch_id") == batch_id)
         handler(added.drop("batch_id", "recv_date"), batch_id)

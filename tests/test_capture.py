@@ -118,7 +118,11 @@ def test_damaged_packets_decode_as_a_plain_reader_says(spark, awkward_rows, chan
 
     payloads = noise + [damage(packet["payload"]) for packet in awkward_rows["packets"] * 2 if packet["payload"]]
     for payload, fields in zip(payloads, decoded(spark, payloads)):
-        assert fields == {name: value for name, value in wire.read_message(payload).items() if value is not None}
+        expected = {name: value for name, value in wire.read_message(payload).items() if value is not None}
+        for varbind in fields.get("varbinds", []) + expected.get("varbinds", []):
+            # As text, a damaged float that became NaN equals itself.
+            varbind["fnum"] = repr(varbind["fnum"])
+        assert fields == expected
 
 
 @pytest.mark.parametrize("payload", [None, b"", reply_with(element(5))])
