@@ -28,6 +28,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument("--files-per-batch", type=int, help="limit each micro-batch")
             parser.add_argument("--interval", help='keep running, with a micro-batch every "1 minute", say')
             parser.add_argument("--final", action="store_true", help="no more input will come")
+        elif name == "output":
+            parser.add_argument(flag, help="folder for what the job stores; without one, nothing is kept for later")
         elif parameter.annotation == "Moment":
             parser.add_argument(flag, required=True, help="ISO time; UTC unless it names a zone")
         elif isinstance(default, bool):
@@ -46,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--source", required=True, help="folder with the input tables")
         command.add_argument("--inventory", help="folder, published inventory or JDBC URL, if not in the source")
-        command.add_argument("--compacted", help="table from sample_compact, for reports to read samples from")
+        command.add_argument("--compacted", help="catalog table from sample_compact, for reports to read")
         command.add_argument("--login", type=Path, help="JSON file with the JDBC connection properties")
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
         target = command.add_mutually_exclusive_group()

@@ -10,6 +10,7 @@ from linkmeter.functions.columns import holds, whole_quotient
 from linkmeter.functions.oids import COUNTER_COLUMNS
 from linkmeter.operators.skew import join_summary, number_rows
 
+# The read community of routers that list none, and the most OIDs that the poller sends at once.
 DEFAULT_COMMUNITY = "load"
 OIDS_PER_REQUEST = 20
 # The interface columns by which a port can name its interface.

@@ -16,6 +16,7 @@ from linkmeter.functions.oids import MIB_2, oid_sort_key, oid_text, subtree_end_
 from linkmeter.operators.mib import SNAPSHOT, snapshot_objects
 from linkmeter.operators.skew import join_summary, over_earlier_rows
 
+# The most OIDs that one request may name, and the length of a bulk run that names none.
 MAX_OIDS = 60
 DEFAULT_REPETITIONS = 50
 

@@ -10,6 +10,7 @@ from linkmeter.operators.replies import varbind_explode
 from linkmeter.plans.inputs import read_port_index
 from linkmeter.scratch import discards_scratch, materialize, new_folder
 from linkmeter.sources.exports import export_json_lines
+from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.sources.tables import Source, read_table, read_tables
 
 __all__ = [
@@ -76,11 +77,11 @@ def walk_validate(
 ) -> DataFrame:
     """Cut each recorded walk where it really ends, and report why it ended.
 
-    The varbinds up to the cut are written in order under ``accepted``.
+    The varbinds up to the cut are published in order under ``validated_walks``.
     """
     validated = materialize(walks.walk_validate(read_table(spark, source, "walk_pages"), check_increasing))
     accepted = varbind_explode(validated.drop("stop")).orderBy("walk_id", "request_no", "pos")
-    accepted.write.parquet(f"{output or new_folder(spark)}/accepted", mode="overwrite")
+    SnapshotStore(spark, f"{output or new_folder(spark)}/validated_walks").publish(varbinds=accepted)
     return walks.walk_summary(validated)
 
 

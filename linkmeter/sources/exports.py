@@ -1,9 +1,11 @@
-"""Text exports."""
+"""Text exports. Each is a new version in its folder, so a stop leaves the previous export whole."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from linkmeter.sources.snapshots import SnapshotStore
+
 
 def export_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per line, in the order of the rows, and return what reads back.
@@ -11,17 +13,12 @@ def export_json_lines(rows: DataFrame, path: str) -> DataFrame:
     Device text may hold line breaks, quotes and control characters, or be empty. JSON keeps all
     of these, and unlike quoted CSV its files can still be split for parallel reading.
     """
-    rows.write.json(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
+    with SnapshotStore(rows.sparkSession, path).new_version() as folder:
+        rows.write.json(folder)
+    return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
 def export_tab_separated(rows: DataFrame, path: str) -> None:
     """Write rows for ``grep`` and ``cut``: blanks are kept, and fields are quoted only if need be."""
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        sep="\t",
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    with SnapshotStore(rows.sparkSession, path).new_version() as folder:
+        rows.write.csv(folder, sep="\t", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ _VERSIONS_KEPT = 3
 
 
 class SnapshotStore:
-    """Numbered versions of some Parquet tables, for one writer at a time.
+    """Numbered versions of some tables or of an export, for one writer at a time.
 
     A version is written to a fresh folder and counts from the moment its marker file exists, so
     a stop at any point leaves the previous version current and whole. A long-running writer
@@ -46,15 +48,21 @@ class SnapshotStore:
 
     def publish(self, **tables: DataFrame) -> None:
         """Make the given tables current. Tables that are not named keep their rows."""
+        contents = {f"{name}.parquet": rows for name, rows in tables.items()}
+        if previous := self.current():
+            for entry in set(files.names_in(self._spark, previous)) - contents.keys():
+                contents[entry] = self._spark.read.parquet(f"{previous}/{entry}")
+        with self.new_version() as folder:
+            writes = (partial(rows.write.parquet, f"{folder}/{entry}") for entry, rows in contents.items())
+            together(self._spark, *writes)
+
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """A folder to write to, which becomes the current version if the block succeeds."""
         previous = self.current()
         number = int(previous.rsplit("/", 1)[1].split("-")[0]) + 1 if previous else 0
         version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        contents = {f"{name}.parquet": rows for name, rows in tables.items()}
-        for entry in files.names_in(self._spark, previous) if previous else ():
-            if entry not in contents:
-                contents[entry] = self._spark.read.parquet(f"{previous}/{entry}")
-        writes = (partial(rows.write.parquet, f"{self._path}/{version}/{entry}") for entry, rows in contents.items())
-        together(self._spark, *writes)
+        yield f"{self._path}/{version}"
         files.make_marker(self._spark, f"{self._path}/_published/{version}")
         self._own_versions.append(version)
         if len(self._own_versions) > _VERSIONS_KEPT:

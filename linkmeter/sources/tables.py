@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StructType, TimestampNTZType, TimestampType
 
 from linkmeter.sources import files
 from linkmeter.sources.schemas import INVENTORY_TABLES, SCHEMAS
@@ -80,10 +80,13 @@ def _reads_as(found: DataType, declared: DataType) -> bool:
         return found.scale == declared.scale and found.precision <= declared.precision
     if isinstance(declared, LongType | DecimalType):
         return isinstance(found, IntegralType)
+    if isinstance(declared, TimestampType):
+        return isinstance(found, TimestampType | TimestampNTZType)
     return found.simpleString() == declared.simpleString()
 
 
-def _conform(table: DataFrame, name: str) -> DataFrame:
+def _checked_schema(table: DataFrame, name: str) -> StructType:
+    """The declared schema, provided that the table as stored can be read with it."""
     declared = StructType.fromDDL(SCHEMAS[name])
     found = {column.name.lower(): column.dataType for column in table.schema}
     faults = [
@@ -95,20 +98,23 @@ def _conform(table: DataFrame, name: str) -> DataFrame:
     ]
     if faults:
         raise SchemaMismatch(f"table {name}: {'; '.join(faults)}")
-    return table.to(declared)
+    return declared
 
 
 def read_table(spark: SparkSession, source: Source, name: str, verify: bool = False) -> DataFrame:
-    """An input table with its declared schema.
+    """An input table with its declared schema. Times that a file stores without a zone are UTC.
 
     Parquet reads a missing column as null. ``verify`` looks at the stored schema first and
     raises ``SchemaMismatch`` instead, which every job that changes stored state asks for.
     """
     location = _location(source, name)
     if isinstance(location, Database):
-        return _conform(location.read(spark, name, _SPLIT_COLUMNS[name]), name)
+        table = location.read(spark, name, _SPLIT_COLUMNS[name])
+        return table.to(_checked_schema(table, name))
     path = f"{location}/{name}.parquet"
-    return _conform(spark.read.parquet(path), name) if verify else spark.read.schema(SCHEMAS[name]).parquet(path)
+    if verify:
+        _checked_schema(spark.read.parquet(path), name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str, verify: bool = False) -> list[DataFrame]:

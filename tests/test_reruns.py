@@ -115,7 +115,7 @@ def test_report_files_keep_each_ports_lines_together_and_in_order(spread_spark,
     expected = rows_of(report.orderBy("slot"))
     assert {row["slot"] for row in expected} == {at("2024-03-01", seconds) for seconds in (-300, 0, 300)}
     written = []
-    for file in tmp_path.glob("report/part-*"):
+    for file in tmp_path.glob("report/*/part-*"):
         with file.open(newline="") as text:
             written += csv.reader(text, delimiter="\t")
     assert len(written) == len(expected)
@@ -194,17 +194,17 @@ def test_secure_ingest_stores_each_message_once_and_no_secret(spark, awkward, aw
 
 def test_walk_files_are_in_order_and_bad_roots_are_set_aside(spread_spark, awkward, tmp_path):
     lines = mib.mib_walk_export(spread_spark, awkward, str(tmp_path))
-    parts = sorted(tmp_path.glob("walks/part-*"))
+    parts = sorted(tmp_path.glob("walks/*/part-*"))
     written = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
     assert written == rows_of(lines.orderBy("probe_id", "seq"))
-    set_aside = set(column(spread_spark.read.json(str(tmp_path / "invalid_probes")), "probe_id"))
+    set_aside = set(column(spread_spark.read.json(f"{tmp_path}/invalid_probes/0*"), "probe_id"))
     assert set_aside and not set_aside & {line["probe_id"] for line in written}
 
 
 def test_accepted_varbinds_of_walks_are_stored_and_the_loop_check_is_optional(spark, awkward, tmp_path):
     endings = mib.walk_validate(spark, awkward, str(tmp_path), check_increasing=False)
     assert "not_increasing" not in column(endings, "status")
-    stored = spark.read.parquet(str(tmp_path / "accepted")).groupBy("walk_id")
+    stored = SnapshotStore(spark, f"{tmp_path}/validated_walks").read("varbinds").groupBy("walk_id")
     assert_same_rows(
         stored.agg(F.count("*").alias("accepted"), F.max_by("oid", F.struct("request_no", "pos")).alias("last_oid")),
         endings.where("accepted > 0").select("walk_id", "accepted", "last_oid"),

@@ -14,7 +14,7 @@ from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.schemas import INVENTORY_TABLES
 from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.sources.tables import Database, Locations, SchemaMismatch, read_table, stream_table
-from tests.support.tables import assert_same_rows, column, sql_rows
+from tests.support.tables import assert_same_rows, at, column, sql_rows
 
 
 def test_a_missing_or_mistyped_column_is_named(spark, small_fleet, tmp_path):
@@ -30,6 +30,14 @@ def test_narrower_types_and_extra_columns_are_accepted(spark, tmp_path):
     assert (devices.dtypes, column(devices, "ip")) == ([("ip", "bigint"), ("snmp_ro", "string")], [7])
 
 
+def test_times_without_a_zone_are_read_as_utc(spread_spark, tmp_path):
+    spread_spark.sql(
+        "select 1L as call_id, 0 as attempt, '' as device, 1L as request_id, timestamp_ntz'2024-01-01' as sent_ts"
+    ).write.parquet(f"{tmp_path}/poll_attempts.parquet")
+    attempts = read_table(spread_spark, str(tmp_path), "poll_attempts", verify=True)
+    assert column(attempts, "sent_ts") == [at("2024-01-01")]
+
+
 def test_following_a_table_that_is_not_there_fails_instead_of_waiting(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="packets"):
         stream_table(spark, str(tmp_path), "packets")
