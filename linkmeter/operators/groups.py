@@ -13,7 +13,7 @@ from linkmeter.functions.columns import or_zero, reusable
 from linkmeter.functions.counters import DIRECTIONS, bit_rate, octet_total, peak, stays_below
 from linkmeter.functions.slots import SLOT_SECONDS, Moment, day_of, instant, month_of
 from linkmeter.operators.samples import by_port
-from linkmeter.operators.skew import over_all_rows, over_earlier_rows
+from linkmeter.operators.skew import join_lookup, over_all_rows, over_earlier_rows
 from linkmeter.operators.state import blank_state, month_so_far, opening_balance, period_end_states, same_month
 from linkmeter.scratch import materialize
 from linkmeter.sources.schemas import GROUP_STATE
@@ -143,19 +143,18 @@ def advance_groups(speeds: DataFrame, groups: DataFrame, tz: str = "UTC") -> Dat
 def member_shares(volumes: DataFrame, ports: DataFrame, groups: DataFrame) -> DataFrame:
     """Each member's part in its group's monthly traffic; equal volumes share a ``place``."""
     group_month = ["group_id", "month_start"]
+    named = in_a_group(ports).select("port_name", "group_id")
+    members = join_lookup(named, groups.select("group_id"), ["group_id"], "port_name")
     monthly = materialize(
         volumes.groupBy("port_name", month_of("slot").alias("month_start"))
         .agg(octet_total(F.col("in_volume") + F.col("out_volume")).alias("octets"))
-        .join(in_a_group(ports).select("port_name", "group_id"), "port_name")
+        .join(members, "port_name")
     )
     ties = monthly.groupBy(*group_month, "octets").agg(F.count("*").alias("ports"), F.sum("octets").alias("total"))
     placed = over_earlier_rows(ties, group_month, [F.desc("octets")], F.sum, "ports", "ahead")
     standings = over_all_rows(placed, group_month, "octets", group_octets=(F.sum, "total"))
     share = F.try_divide(F.col("octets").cast("double"), F.col("group_octets").cast("double"))
-    return (
-        monthly.join(standings, [*group_month, "octets"])
-        .join(groups, "group_id", "left_semi")
-        .select("port_name", "month_start", "group_id", "octets", "group_octets", "ahead")
-        .withColumns({"share": share, "place": F.col("ahead") + 1})
-        .drop("ahead")
+    place = F.col("ahead") + 1
+    return monthly.join(standings, [*group_month, "octets"]).select(
+        "port_name", "month_start", "group_id", "octets", "group_octets", share.alias("share"), place.alias("place")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkmeter.functions.addresses import ipv4_number, ipv4_text, is_ipv4
 from linkmeter.functions.columns import holds, whole_quotient
 from linkmeter.functions.oids import COUNTER_COLUMNS
-from linkmeter.operators.skew import join_summary, number_rows
+from linkmeter.operators.skew import join_lookup, join_summary, number_rows, over_all_rows
 
 # The read community of routers that list none, and the most OIDs that the poller sends at once.
 DEFAULT_COMMUNITY = "load"
@@ -105,17 +105,17 @@ def poll_plan(
 def inventory_audit(ports: DataFrame, interfaces: DataFrame, groups: DataFrame) -> DataFrame:
     """One row for each port and reason why the accounting would skip, double or never charge it."""
     matched = join_summary(_port_refs(ports), _index_ranges(interfaces), _MATCH_KEY, "left")
-    users = matched.groupBy("routerip", "lowest").agg(F.count("*").alias("users")).where(F.col("users") > 1)
-    facts = join_summary(matched, users, ["routerip", "lowest"], "left").join(
-        groups.select("group_id", F.lit(True).alias("group_known")), "group_id", "left"
-    )
+    by_interface = matched.withColumn("interface", F.struct("routerip", "lowest"))
+    counted = over_all_rows(by_interface, ["interface"], "port_name", users=(F.sum, F.lit(1)))
+    known_groups = groups.select("group_id", F.lit(True).alias("group_known"))
+    facts = join_lookup(counted, known_groups, ["group_id"], "port_name", "left")
     no_router, bad_ref = F.col("routerip").isNull(), ~holds(F.col("ref_type").isin(*MATCH_COLUMNS))
     problems = {
         "no_router": no_router,
         "bad_ref": bad_ref,
         "no_interface": ~no_router & ~bad_ref & F.col("lowest").isNull(),
         "ambiguous": F.col("lowest") != F.col("highest"),
-        "shared_interface": F.col("users").isNotNull(),
+        "shared_interface": F.col("lowest").isNotNull() & (F.col("users") > 1),
         "unknown_group": (F.col("group_id") > 0) & F.col("group_known").isNull(),
         "no_speed": ~holds(F.col("contract_speed") > 0),
     }

@@ -14,7 +14,7 @@ from linkmeter.functions import snmp
 from linkmeter.functions.columns import or_zero, whole_quotient
 from linkmeter.functions.oids import MIB_2, oid_sort_key, oid_text, subtree_end_key, typed_arcs
 from linkmeter.operators.mib import SNAPSHOT, snapshot_objects
-from linkmeter.operators.skew import join_summary, over_earlier_rows
+from linkmeter.operators.skew import join_lookup, join_summary, over_earlier_rows
 
 # The most OIDs that one request may name, and the length of a bulk run that names none.
 MAX_OIDS = 60
@@ -45,7 +45,7 @@ def _entries(probes: DataFrame) -> DataFrame:
 
 def _locate(values: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The objects of the probed snapshots and the marks, each with the number of objects ``before`` it."""
-    probed = join_summary(values, marks.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_semi")
+    probed = join_lookup(values, marks.select(*SNAPSHOT).distinct(), SNAPSHOT, "value_id", "left_semi")
     objects = snapshot_objects(probed).withColumns({"key": oid_sort_key("oid"), "side": F.lit(_OBJECT)})
     is_object = F.col("side") == _OBJECT
     merged = objects.unionByName(marks, allowMissingColumns=True)
@@ -88,10 +88,8 @@ def _successors(values: DataFrame, entries: DataFrame, wanted: Column) -> DataFr
     objects, located = _locate(values, marks.where(F.col("wanted") > 0))
     ends = objects.groupBy(*SNAPSHOT).agg(F.count("*").alias("size"), F.max_by("oid", "before").alias("last_oid"))
     available = or_zero("size") - F.col("start")
-    ranges = (
-        join_summary(located.withColumnRenamed("before", "start"), ends, SNAPSHOT, "left")
-        .withColumn("stop", F.col("start") + F.least("wanted", available))
-    )
+    starts = join_lookup(located.withColumnRenamed("before", "start"), ends, SNAPSHOT, "probe_id", "left")
+    ranges = starts.withColumn("stop", F.col("start") + F.least("wanted", available))
     exhausted = ranges.where(F.col("wanted") > available).withColumns(
         {
             "seq": available + 1,

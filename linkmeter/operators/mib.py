@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkmeter.functions import oids, snmp
 from linkmeter.functions.columns import present
 from linkmeter.functions.counters import DIRECTIONS, counted_volume
-from linkmeter.operators.skew import join_summary
+from linkmeter.operators.skew import join_lookup
 
 SNAPSHOT = ["routerip", "snap_ts"]
 
@@ -59,14 +59,14 @@ def interface_table(values: DataFrame, *attributes: str) -> DataFrame:
 
 def reported_indexes(values: DataFrame) -> DataFrame:
     """The index of each interface name in its router's newest snapshot; the lowest, if several."""
-    names = interface_table(values, "ifname").join(_newest_snapshots(values), SNAPSHOT, "left_semi")
+    names = join_lookup(interface_table(values, "ifname"), _newest_snapshots(values), SNAPSHOT, "snmpid", "left_semi")
     return names.where(present("ifname")).groupBy("routerip", "ifname").agg(F.min("snmpid").alias("snmpid"))
 
 
 def unaccounted_interfaces(values: DataFrame, port_index: DataFrame) -> DataFrame:
     """The interfaces of no port that carried traffic between a router's two newest snapshots."""
     spans = _newest_snapshots(values).toDF("routerip", "to_ts", "from_ts")
-    counters = join_summary(interface_table(values, "in_octets", "out_octets"), spans, "routerip")
+    counters = join_lookup(interface_table(values, "in_octets", "out_octets"), spans, ["routerip"], "snmpid")
 
     def counter_at(way: str, time: str) -> Column:
         return F.max(F.when(F.col("snap_ts") == F.col(time), F.col(f"{way}_octets")))
@@ -101,7 +101,7 @@ def snapshot_diff(values: DataFrame) -> DataFrame:
     def newest(on_side: Column) -> Column:
         return F.max_by("value", F.when(on_side, F.col("value_id")))
 
-    sides = values.join(snapshot_sequence(values), SNAPSHOT).select(
+    sides = join_lookup(values, snapshot_sequence(values), SNAPSHOT, "value_id").select(
         "routerip",
         "oid",
         "value_id",

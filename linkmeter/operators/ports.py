@@ -15,8 +15,8 @@ from linkmeter.functions.columns import holds, or_zero
 from linkmeter.functions.counters import exceeds, octet_total, peak
 from linkmeter.functions.slots import SLOT_SECONDS, day_of, fetch_time, month_allowance, month_of
 from linkmeter.operators.samples import counter_shift, guarded_delta
+from linkmeter.operators.skew import join_lookup
 from linkmeter.operators.state import blank_state, month_so_far, opening_balance, period_end_states, same_month
-from linkmeter.scratch import materialize
 from linkmeter.sources.schemas import PORT_STATE
 
 # The ledger column that each state column takes from the port's latest sample.
@@ -128,6 +128,10 @@ def source_state_latest(samples: DataFrame, ports: DataFrame, tz: str = "UTC") -
     return states.where(~F.col("closed") & F.col("changed_mod").isNotNull()).drop("closed")
 
 
+def _readings_of(readings: DataFrame, few_ports: DataFrame) -> DataFrame:
+    return join_lookup(readings, few_ports.select("port_name"), ["port_name"], "sample_id", "left_semi")
+
+
 def possibly_new_readings(readings: DataFrame, ports: DataFrame) -> DataFrame:
     """The archive less most of what is accounted for already, so that this part is never shuffled.
 
@@ -136,15 +140,12 @@ def possibly_new_readings(readings: DataFrame, ports: DataFrame) -> DataFrame:
     usual_stop = fetch_time(ports, F.percentile_approx("changed_mod", 0.5, 100))
     if usual_stop is None:
         return readings
-    behind = materialize(ports.where(~holds(F.col("changed_mod") >= usual_stop)).select("port_name"))
+    behind = ports.where(~holds(F.col("changed_mod") >= usual_stop))
     is_later = F.col("poll_ts") > usual_stop
-    return readings.where(is_later).unionByName(readings.where(~is_later).join(behind, "port_name", "left_semi"))
+    return readings.where(is_later).unionByName(_readings_of(readings.where(~is_later), behind))
 
 
 def unknown_port_samples(readings: DataFrame, ports: DataFrame) -> DataFrame:
-    """The readings that no port of the inventory will account for.
-
-    The unknown names are found first. They are normally few enough for Spark to broadcast.
-    """
-    unknown = materialize(readings.select("port_name").distinct().join(ports, "port_name", "left_anti"))
-    return readings.join(unknown, "port_name", "left_semi").distinct()
+    """The readings that no port of the inventory will account for. Only names are shuffled to find them."""
+    unknown = readings.select("port_name").distinct().join(ports, "port_name", "left_anti")
+    return _readings_of(readings, unknown).distinct()

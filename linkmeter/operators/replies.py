@@ -13,7 +13,7 @@ from linkmeter.functions.oids import COUNTER_COLUMNS, is_cell_of, is_under, last
 from linkmeter.functions.slots import seconds_between, slot_of
 from linkmeter.functions.snmp import EXCEPTIONS, NULL, OCTET_STRING
 from linkmeter.operators.inventory import ports_per_router
-from linkmeter.operators.skew import join_summary
+from linkmeter.operators.skew import join_lookup
 
 _ROUTER_CYCLE = ["routerip", "slot"]
 # Of several values for one counter in one cycle, the greatest of these wins.
@@ -27,7 +27,7 @@ def slot_align(rows: DataFrame, time: str = "poll_ts") -> DataFrame:
 def failed_device_exclude(replies: DataFrame) -> DataFrame:
     """Discard all of a router's replies in a cycle in which one of its requests failed."""
     failed = replies.where(F.col("failure").isNotNull()).select(*_ROUTER_CYCLE).distinct()
-    return join_summary(replies, failed, _ROUTER_CYCLE, "left_anti").select(*replies.columns)
+    return join_lookup(replies, failed, _ROUTER_CYCLE, "reply_id", "left_anti").select(*replies.columns)
 
 
 def varbind_explode(rows: DataFrame) -> DataFrame:

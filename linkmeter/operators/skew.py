@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmeter.functions.columns import ColumnOrName, or_zero
-from linkmeter.scratch import materialize
+from linkmeter.scratch import materialize, materialize_counted
 
 Aggregate = Callable[[ColumnOrName], Column]
 
 _SALTS = 512
+# A lookup table that is too large to broadcast is copied once per salt, so it gets fewer.
+_LOOKUP_SALTS = 16
+_MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 64
 # How to merge two partial results of each supported aggregate.
 _MERGE = {
     F.sum: lambda first, second: or_zero(first) + or_zero(second),
@@ -105,8 +109,23 @@ def over_all_rows(
     return salted.join(merged, [*keys, "_salt"]).select(*rows.columns, *totals)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """Join rows to a much shorter table with one row per key.
+
+    The table is measured, and broadcast if it is small enough. Otherwise each key's rows are
+    salted by a column that varies among them, and every salt gets its own copy of the table.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    lookup, size = materialize_counted(lookup, row_bytes)
+    if size <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), keys, how)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_LOOKUP_SALTS)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table that was just aggregated or windowed by the same keys.
+    """Join rows to a table of similar length that was just aggregated by the same keys.
 
     Adaptive execution can split a hot key only if both sides come straight from a shuffle of the
     join's own. Rebalancing the small side first brings that about, and reveals its real size.

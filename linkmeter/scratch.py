@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkmeter.sources import files
@@ -50,11 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, with the number of rows counted on the way."""
+def materialize_counted(rows: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, int]:
+    """``materialize``, with the rows counted, or a ``weight`` of each added up, on the way."""
     written = Observation()
-    table = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return table, written.get["rows"]
+    table = materialize(rows.observe(written, F.sum(F.lit(weight)).alias("total")))
+    return table, written.get["total"] or 0
 
 
 @contextmanager

@@ -58,6 +58,17 @@ def test_nearest_event_equals_a_search_of_all_events(lopsided, forward):
         assert (row["happened"], row["event_id"]) == pick(eligible, default=(None, None))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_is_broadcast_only_while_it_is_small_and_salted_beyond(lopsided, how):
+    lookup = lopsided.sparkSession.range(20).selectExpr("id as key", "repeat('x', 100) as label")
+    expected = rows_of(lopsided.join(lookup, "key", how))
+    for limit in (4000, 2000):
+        with mock.patch.object(skew, "_MAX_BROADCAST_BYTES", limit):
+            joined = skew.join_lookup(lopsided, lookup, ["key"], "id", how)
+        assert ("Broadcast" in final_plan(joined)) == (limit == 4000)
+        assert_same_rows(joined, expected)
+
+
 def test_adaptive_execution_can_split_the_hot_key_of_a_summary_join(lopsided):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
