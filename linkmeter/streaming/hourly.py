@@ -34,6 +34,10 @@ def with_neighbours(hours: Hours) -> set[int]:
     return {hour + step for hour in hours for step in (-HOUR_SECONDS, 0, HOUR_SECONDS)}
 
 
+def within_hours(rows: DataFrame, time: str, hours: Hours) -> DataFrame:
+    return rows.where(_hour_number(time).isin(*hours))
+
+
 class EventLog:
     """Rows in folders by day that are only ever appended, so a replayed batch leaves copies."""
 
@@ -61,7 +65,7 @@ class HourlyTable:
     def replace(self, rows: DataFrame, hours: Hours | None = None) -> None:
         """Replace the hours that the rows fall into or, if given, exactly ``hours``."""
         if hours is not None:
-            rows = rows.where(_hour_number(self._time).isin(*hours))
+            rows = within_hours(rows, self._time, hours)
         placed = rows.withColumns({"day": day_of(self._time), "hour": hour_of_day(self._time)})
         folders = [(start.date(), start.hour) for start in map(from_epoch, hours or ())]
         self._table.replace(placed.hint("rebalance", "day", "hour"), covering=folders)

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from linkmeter.concurrency import together
 from linkmeter.functions import snmp
+from linkmeter.functions.columns import holds
+from linkmeter.functions.slots import add_seconds
 from linkmeter.operators import calls, messages, replies
 from linkmeter.operators.samples import poll_cycles
 from linkmeter.plans.books import PORTS, Books
 from linkmeter.plans.captures import quarantine
 from linkmeter.plans.inputs import read_port_index
+from linkmeter.scratch import discards_scratch, materialize
 from linkmeter.sources.capture import decode_packets
+from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.sources.tables import Source, read_tables
-from linkmeter.streaming.hourly import EventLog, HourlyTable, touched_hours, with_neighbours
+from linkmeter.streaming.hourly import EventLog, HourlyTable, Hours, touched_hours, with_neighbours, within_hours
 from linkmeter.streaming.runner import BatchStep, Pace, StreamRun, computed_once
 from linkmeter.streaming.settlement import ReadingLayout, Settlement
 
@@ -28,6 +32,7 @@ _READING_LAYOUT = ReadingLayout(
 )
 _SAMPLES = "port_name string, slot timestamp, in_octets decimal(20,0), out_octets decimal(20,0)"
 _EXCHANGES = "device string, request_id bigint, ts timestamp, call_id bigint, attempt int, packet_id bigint"
+_CLOCKS = "replies boolean, ts timestamp"
 _OUTCOMES = "call_id bigint, device string, sent_ts timestamp, packet_id bigint, recv_ts timestamp, timed_out boolean"
 
 
@@ -96,33 +101,56 @@ def stream_poll_service(
     return books.statement(PORTS)
 
 
+def _exchanges(run: StreamRun) -> DataFrame:
+    """Attempts and possible replies as one stream. Only the former have a ``call_id``."""
+    decoded = decode_packets(run.follow("packets").where(calls.is_for_poller()), *calls.REPLY_FIELDS)
+    answers = calls.reply_candidates(decoded).drop("varbinds").withColumnRenamed("recv_ts", "ts")
+    attempts = run.follow("poll_attempts").withColumnRenamed("sent_ts", "ts")
+    return attempts.unionByName(answers, allowMissingColumns=True)
+
+
+def _calls_of(log: EventLog, hours: Hours) -> DataFrame:
+    known = log.read(with_neighbours(hours))
+    matched = calls.response_match(
+        known.dropna(subset="call_id").withColumnRenamed("ts", "sent_ts"),
+        known.dropna(subset="packet_id").withColumnRenamed("ts", "recv_ts"),
+    )
+    return within_hours(matched, "sent_ts", hours).withColumn("timed_out", F.col("packet_id").isNull())
+
+
+@discards_scratch
 def stream_response_match(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep one outcome per call in ``calls`` while requests and replies arrive, in any order.
+    """Report each call's reply, or its timeout, in ``calls`` as requests and replies arrive.
 
-    Both are logged under ``exchanges``. A call shows as timed out until its reply has been
-    stored, however much later that is. A poller does not retry a call that it has given up on,
-    and the job relies on that.
+    A call stays under ``waiting`` until both streams have passed its deadline, so the one that
+    runs ahead causes no false timeouts. Both are logged under ``exchanges``, and a row that turns
+    up later still corrects the outcome. The poller must not retry a call after its deadline.
     """
     run = StreamRun(spark, source, output, pace)
     log = EventLog(spark, f"{run.output}/exchanges", _EXCHANGES, "ts")
     outcomes = HourlyTable(spark, f"{run.output}/calls", _OUTCOMES, "sent_ts")
+    waiting = SnapshotStore(spark, f"{run.output}/waiting")
+    patience = calls.MAX_WAIT_SECONDS
+
+    def waiting_hours() -> set[int]:
+        return touched_hours(waiting.read("calls", _OUTCOMES), "sent_ts")
 
     @computed_once
-    def rematch(exchanges: DataFrame, _: int) -> None:
+    def decide(exchanges: DataFrame, _: int) -> None:
         log.append(exchanges)
         # A row may answer or retry an earlier call, or be the first attempt of one filed later.
-        hours = touched_hours(exchanges, "ts", before=calls.MAX_WAIT_SECONDS, after=calls.MAX_WAIT_SECONDS)
-        known = log.read(with_neighbours(hours))
-        matched = calls.response_match(
-            known.dropna(subset="call_id").withColumnRenamed("ts", "sent_ts"),
-            known.dropna(subset="packet_id").withColumnRenamed("ts", "recv_ts"),
-        )
-        outcomes.replace(matched.withColumn("timed_out", F.col("packet_id").isNull()), hours)
-
-    decoded = decode_packets(run.follow("packets").where(calls.is_for_poller()), *calls.REPLY_FIELDS)
-    answers = calls.reply_candidates(decoded).drop("varbinds").withColumnRenamed("recv_ts", "ts")
-    attempts = run.follow("poll_attempts").withColumnRenamed("sent_ts", "ts")
-    run.execute(attempts.unionByName(answers, allowMissingColumns=True), rematch)
+        hours = touched_hours(exchanges, "ts", before=patience, after=patience) | waiting_hours()
+        matched = materialize(_calls_of(log, hours))
+        seen = exchanges.selectExpr("call_id is null as replies", "ts").union(waiting.read("clocks", _CLOCKS))
+        clocks = seen.groupBy("replies").agg(F.max("ts").alias("ts"))
+        both_passed = clocks.agg(F.when(F.count("*") == 2, F.min("ts"))).scalar()
+        decided = holds(add_seconds("sent_ts", patience) < both_passed)
+        outcomes.replace(matched.where(decided), hours)
+        waiting.publish(calls=matched.where(~decided), clocks=clocks)
+
+    run.execute(_exchanges(run), decide)
+    if run.final and (last_hours := waiting_hours()):
+        outcomes.replace(_calls_of(log, last_hours), last_hours)
     return outcomes.read()

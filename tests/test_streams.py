@@ -147,16 +147,34 @@ def test_calls_find_their_replies_whichever_stream_runs_ahead(
     add_tables(tmp_path, **{behind: awkward_rows[behind][half:]})
     with stopping_at(HourlyTable, "replace"):
         polling.stream_response_match(spread_spark, source, output)
-    result = polling.stream_response_match(spread_spark, source, output)
+    result = polling.stream_response_match(spread_spark, source, output, LAST_FILES)
     assert_same_rows(result, model_of(awkward).result_of(polling.stream_response_match))
 
 
+def test_a_timeout_is_reported_only_when_both_streams_have_passed_the_deadline(spread_spark, tmp_path):
+    def attempt(call: int, sent: int) -> dict:
+        return {"call_id": call, "attempt": 0, "device": "r", "request_id": call, "sent_ts": at("2024-01-01", sent)}
+
+    def reply(call: int, received: int) -> dict:
+        payload = wire.message(wire.pdu(162, [(".1.3", wire.integer(1))], request_id=call))
+        envelope = {"packet_id": call, "device": "r", "dst_port": 4000, "recv_ts": at("2024-01-01", received)}
+        return envelope | {"payload": payload}
+
+    def timeouts_after(**arrivals) -> list[bool]:
+        reported = polling.stream_response_match(spread_spark, add_tables(tmp_path, **arrivals), f"{tmp_path}/out")
+        return column(reported.orderBy("call_id"), "timed_out")
+
+    calls = [attempt(1, 0), attempt(2, 100), attempt(3, 20000)]
+    assert timeouts_after(poll_attempts=calls, packets=[reply(1, 1)]) == []
+    assert timeouts_after(packets=[reply(3, 20001)]) == [False, True]
+
+
 def test_a_call_moves_to_the_day_before_when_its_first_attempt_arrives_last(spread_spark, tmp_path):
     call = {"call_id": 1, "device": "10.0.0.1", "request_id": 5}
     source = add_tables(tmp_path, packets=[])
     for attempt, seconds in ((1, 0.5), (0, -0.5)):
         add_tables(tmp_path, poll_attempts=[call | {"attempt": attempt, "sent_ts": at("2024-01-02", seconds)}])
-        result = polling.stream_response_match(spread_spark, source, str(tmp_path / "out"))
+        result = polling.stream_response_match(spread_spark, source, str(tmp_path / "out"), LAST_FILES)
         assert column(result, "sent_ts") == [at("2024-01-02", seconds)]
 
 
