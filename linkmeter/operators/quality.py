@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkmeter.functions.columns import whole_quotient
-from linkmeter.functions.counters import DIRECTIONS
-from linkmeter.functions.slots import SLOT_SECONDS, add_seconds, seconds_between
+from linkmeter.functions.columns import or_zero, whole_quotient
+from linkmeter.functions.counters import DIRECTIONS, octet_total
+from linkmeter.functions.slots import SLOT_SECONDS, add_seconds, month_of, seconds_between
 from linkmeter.operators.samples import by_port, counter_shift, newest_slot
 from linkmeter.operators.skew import join_nearest
 from linkmeter.scratch import materialize
 
+_COUNTER_RANGE = Decimal(2**64)
 # A 64-bit counter that falls by more than this has wrapped around.
-_WRAP_FALL = 2**64 - 2**48
+_WRAP_FALL = Decimal(2**64 - 2**48)
 
 
 def sample_gaps(samples: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def counter_discontinuities(samples: DataFrame, restarts: DataFrame) -> DataFram
     cause = (
         F.when(restart.isNotNull(), "restart")
         .when(F.col("current_octets") == 0, "zero_reading")
-        .when(fall > F.lit(str(_WRAP_FALL)).cast("decimal(20,0)"), "wrap")
+        .when(fall > _WRAP_FALL, "wrap")
         .otherwise("unexplained")
     )
     return join_nearest(falls, restarts, ["routerip"], "poll_ts", "restart_ts").select(
@@ -75,3 +78,30 @@ def counter_discontinuities(samples: DataFrame, restarts: DataFrame) -> DataFram
         restart.alias("restart_ts"),
         cause.alias("cause"),
     )
+
+
+def unbilled_volume(samples: DataFrame) -> DataFrame:
+    """Per port and month, the octets that were certainly carried but that the volume rule left out.
+
+    Each live reading is compared with the last one that was not zero. That bridges zero readings
+    and 64-bit wraps exactly. After any other fall, the counter has at least run from zero.
+    """
+    earlier = by_port().rowsBetween(Window.unboundedPreceding, -1)
+    last_live = {
+        f"live_{way}": F.last(F.when(F.col(f"{way}_octets") > 0, F.col(f"{way}_octets")), True).over(earlier)
+        for way in DIRECTIONS
+    }
+    losses = {"after_zero": [], "after_wrap": [], "after_reset": []}
+    for way in DIRECTIONS:
+        current = F.col(f"{way}_octets")
+        fall = F.when(current > 0, F.col(f"live_{way}") - current)
+        losses["after_zero"].append(F.when((F.col(f"prev_{way}") == 0) & (fall < 0), -fall))
+        losses["after_wrap"].append(F.when(fall > _WRAP_FALL, F.lit(_COUNTER_RANGE) - fall))
+        losses["after_reset"].append(F.when((fall > 0) & (fall <= _WRAP_FALL), current))
+    totals = (octet_total(or_zero(inward) + or_zero(outward)).alias(name) for name, (inward, outward) in losses.items())
+    return (
+        counter_shift(samples.withColumns(last_live))
+        .groupBy("port_name", month_of("slot").alias("month_start"))
+        .agg(*totals)
+        .where(F.greatest(*losses) > 0)
+    )

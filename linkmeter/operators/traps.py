@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from linkmeter.functions import oids, snmp
 from linkmeter.functions.addresses import router_address
-from linkmeter.functions.columns import holds
-from linkmeter.functions.slots import add_seconds, floor_time
+from linkmeter.functions.columns import holds, whole_quotient
+from linkmeter.functions.slots import DAY_SECONDS, add_seconds, day_of, floor_time
 from linkmeter.operators.messages import ENVELOPE
 from linkmeter.operators.skew import over_earlier_rows
 
@@ -90,6 +90,23 @@ def link_outages(events: DataFrame) -> DataFrame:
     )
 
 
+def port_downtime(outages: DataFrame, port_index: DataFrame, now: Column) -> DataFrame:
+    """The outages and whole seconds of downtime per port and UTC day. An open outage lasts until ``now``."""
+    start, end = F.col("start"), F.col("end")
+    day_micros = DAY_SECONDS * 1_000_000
+    days = F.sequence(day_of("down_ts"), day_of(F.timestamp_micros(F.greatest(start, end - 1))))
+    midnight = F.unix_date("slot_date").cast("bigint") * day_micros
+    down = F.least(end, midnight + day_micros) - F.greatest(start, midnight)
+    return (
+        outages.withColumns({"start": F.unix_micros("down_ts"), "end": F.unix_micros(F.coalesce("up_ts", now))})
+        .withColumn("slot_date", F.explode(days))
+        .groupBy(router_address("device").alias("routerip"), "snmpid", "slot_date")
+        .agg(F.count("*").alias("outages"), whole_quotient(F.sum(down), 1_000_000).alias("down_s"))
+        .join(port_index, ["routerip", "snmpid"])
+        .select("port_name", "slot_date", "outages", "down_s")
+    )
+
+
 def trap_storms(events: DataFrame, max_gap: int, min_traps: int) -> DataFrame:
     """Long runs of one sender's traps of one type, each at most ``max_gap`` seconds after the last.
 

@@ -16,6 +16,7 @@ __all__ = [
     "link_utilization",
     "sample_gaps",
     "counter_discontinuities",
+    "unbilled_volume",
     "approx_load_quantiles",
     "approx_polled_ports",
 ]
@@ -54,6 +55,11 @@ def counter_discontinuities(spark: SparkSession, source: Source) -> DataFrame:
     return quality.counter_discontinuities(read_samples(spark, source, "routerip"), restarts)
 
 
+def unbilled_volume(spark: SparkSession, source: Source) -> DataFrame:
+    """The traffic that zero readings, wraps and resets kept off each port's monthly bill."""
+    return quality.unbilled_volume(read_samples(spark, source))
+
+
 def approx_load_quantiles(spark: SparkSession, source: Source, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
     """Estimated percentiles of the five-minute loads on each router and across the fleet."""
     return sketches.load_quantiles(read_loads(spark, source, "routerip"), percents)

@@ -49,3 +49,15 @@ gaps AS (
 SELECT *, NOT EXISTS (
     SELECT 1 FROM kept k WHERE k.routerip = g.routerip AND k.slot BETWEEN gap_start AND gap_end) AS router_silent
 FROM gaps g WHERE missed_slots > 0"""
+
+UNBILLED_OCTETS = f"""
+WITH {SAMPLE_STEPS},
+live AS (
+    SELECT *, counter - lag(counter) OVER (PARTITION BY port_name, direction ORDER BY slot) AS rise
+    FROM (SELECT port_name, slot, month_start, unnest(['in', 'out']) AS direction,
+              unnest([in_octets, out_octets]) AS counter, unnest([in_volume, out_volume]) AS billed FROM deltas)
+    WHERE counter > 0)
+SELECT port_name, month_start, sum(if(rise > 0, rise, 0)) AS after_zero,
+    sum(if(rise < {2**48 - 2**64}, rise + {2**64}, 0)) AS after_wrap,
+    sum(if(rise BETWEEN {2**48 - 2**64} AND -1, counter, 0)) AS after_reset
+FROM live WHERE rise <> billed GROUP BY ALL"""

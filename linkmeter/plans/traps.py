@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from linkmeter.functions.snmp import TRAP_PORT
 from linkmeter.operators import sketches, traps
 from linkmeter.operators.messages import ENVELOPE
-from linkmeter.plans.inputs import read_messages, read_traps
+from linkmeter.plans.inputs import read_messages, read_port_index, read_traps
 from linkmeter.sources.tables import Source, read_table
 
-__all__ = ["trap_normalize", "link_outages", "trap_storms", "approx_top_trap_senders"]
+__all__ = ["trap_normalize", "link_outages", "port_downtime", "trap_storms", "approx_top_trap_senders"]
 
 
 def trap_normalize(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,6 +27,12 @@ def link_outages(spark: SparkSession, source: Source) -> DataFrame:
     return traps.link_outages(traps.link_events(read_traps(spark, source)))
 
 
+def port_downtime(spark: SparkSession, source: Source) -> DataFrame:
+    """How long each billed port's link was down each day, up to the end of the capture."""
+    end_of_capture = read_table(spark, source, "packets").agg(F.max("recv_ts")).scalar()
+    return traps.port_downtime(link_outages(spark, source), read_port_index(spark, source), end_of_capture)
+
+
 def trap_storms(spark: SparkSession, source: Source, max_gap: int = 60, min_traps: int = 20) -> DataFrame:
     """Bursts of the same trap from one sender."""
     return traps.trap_storms(traps.trap_events(read_traps(spark, source)), max_gap, min_traps)

@@ -10,6 +10,9 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 
+# The fault that is recorded unless the caller names a more specific one.
+MALFORMED = 1
+
 _MARGIN = 128
 
 
@@ -53,12 +56,12 @@ class Spans:
         yield some
         self.start[chosen] = some.start
 
-    def require(self, condition: np.ndarray, fault: int = 1) -> Spans:
+    def require(self, condition: np.ndarray, fault: int = MALFORMED) -> Spans:
         failed = self.row[~condition]
         self.faults[failed[self.faults[failed] == 0]] = fault
         return self
 
-    def take(self, tag: int | None = None, last: bool = False, fault: int = 1) -> Spans:
+    def take(self, tag: int | None = None, last: bool = False, fault: int = MALFORMED) -> Spans:
         """Consume the next element of every range and return the ranges of their contents."""
         found = self.next_byte.astype(np.int64)
         length = self.data[self.start + 1].astype(np.int64)

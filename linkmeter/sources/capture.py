@@ -75,6 +75,7 @@ PDU_FIELDS = {
 }
 MESSAGE_FIELDS = HEADER_FIELDS | PDU_FIELDS
 
+# Reasons by fault number; the first is ``ber.MALFORMED``.
 _FAULTS = (None, "bad_body", "empty", "bad_header", "bad_length", "unknown_pdu")
 _EXTENDED_TAG = 0x9F
 

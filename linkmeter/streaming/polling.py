@@ -14,7 +14,7 @@ from linkmeter.operators.samples import poll_cycles
 from linkmeter.plans.books import PORTS, Books
 from linkmeter.plans.captures import quarantine
 from linkmeter.plans.inputs import read_port_index
-from linkmeter.scratch import discards_scratch, materialize
+from linkmeter.scratch import materialize
 from linkmeter.sources.capture import decode_packets
 from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.sources.tables import Source, read_tables
@@ -118,7 +118,6 @@ def _calls_of(log: EventLog, hours: Hours) -> DataFrame:
     return within_hours(matched, "sent_ts", hours).withColumn("timed_out", F.col("packet_id").isNull())
 
 
-@discards_scratch
 def stream_response_match(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -134,23 +133,22 @@ def stream_response_match(
     waiting = SnapshotStore(spark, f"{run.output}/waiting")
     patience = calls.MAX_WAIT_SECONDS
 
-    def waiting_hours() -> set[int]:
-        return touched_hours(waiting.read("calls", _OUTCOMES), "sent_ts")
-
     @computed_once
     def decide(exchanges: DataFrame, _: int) -> None:
         log.append(exchanges)
         # A row may answer or retry an earlier call, or be the first attempt of one filed later.
-        hours = touched_hours(exchanges, "ts", before=patience, after=patience) | waiting_hours()
+        hours = touched_hours(exchanges, "ts", before=patience, after=patience)
+        hours |= touched_hours(waiting.read("open_hours", _OUTCOMES), "sent_ts")
         matched = materialize(_calls_of(log, hours))
         seen = exchanges.selectExpr("call_id is null as replies", "ts").union(waiting.read("clocks", _CLOCKS))
         clocks = seen.groupBy("replies").agg(F.max("ts").alias("ts"))
         both_passed = clocks.agg(F.when(F.count("*") == 2, F.min("ts"))).scalar()
         decided = holds(add_seconds("sent_ts", patience) < both_passed)
         outcomes.replace(matched.where(decided), hours)
-        waiting.publish(calls=matched.where(~decided), clocks=clocks)
+        open_hours = touched_hours(matched.where(~decided), "sent_ts")
+        waiting.publish(open_hours=within_hours(matched, "sent_ts", open_hours), clocks=clocks)
 
     run.execute(_exchanges(run), decide)
-    if run.final and (last_hours := waiting_hours()):
-        outcomes.replace(_calls_of(log, last_hours), last_hours)
+    if run.final:
+        outcomes.replace(waiting.read("open_hours", _OUTCOMES))
     return outcomes.read()

@@ -187,13 +187,16 @@ class CaptureModel:
                 p95_wait_us=waits[math.ceil(95 * len(waits) / 100) - 1] if waits else None,
             )
 
+    def _port_index(self) -> list[dict]:
+        return sql_rows(self.folder, f"WITH {PORT_MATCHES} SELECT * FROM port_index")
+
     def _samples(self, replies):
         cycles = defaultdict(lambda: defaultdict(dict))
         for reply in sorted(replies, key=lambda reply: (reply["recv_ts"], reply["packet_id"])):
             for varbind in reply["varbinds"]:
                 if varbind["type_tag"] != 4:
                     cycles[reply["device"]][reply["slot"]][varbind["oid"]] = varbind["num"] or 0
-        for port in sql_rows(self.folder, f"WITH {PORT_MATCHES} SELECT * FROM port_index"):
+        for port in self._port_index():
             for slot, values in cycles[_dotted(port["routerip"])].items():
                 inbound, outbound = (values.get(f"{IF_X}.{column}.{port['snmpid']}") for column in (6, 10))
                 if inbound is not None and outbound is not None:
@@ -248,6 +251,20 @@ class CaptureModel:
                 ongoing.pop(link)["up_ts"] = trap["recv_ts"]
         return outages
 
+    def port_downtime(self):
+        pieces = defaultdict(lambda: defaultdict(list))
+        for outage in self.link_outages():
+            start, end = outage["down_ts"], outage["up_ts"] or self.messages[-1]["recv_ts"]
+            while True:
+                stop = min(end, floor_to(start, 86400) + timedelta(days=1))
+                pieces[outage["device"], outage["snmpid"]][start.date()].append(stop - start)
+                if (start := stop) == end:
+                    break
+        for port in self._port_index():
+            for day, spans in pieces[_dotted(port["routerip"]), port["snmpid"]].items():
+                seconds = sum(spans, timedelta()) // timedelta(seconds=1)
+                yield pick(port, "port_name", slot_date=day, outages=len(spans), down_s=seconds)
+
     def trap_storms(self):
         for traps in grouped((trap for trap in self.traps if trap["trap_oid"]), "device trap_oid"):
             runs = []
