@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,7 +114,8 @@ def burst_risk(cases: DataFrame, train_until: Moment) -> DataFrame:
     else:
         inputs = {"features": array_to_vector(F.col("features")), "label": F.col("burst").cast("double")}
         model = LogisticRegression(regParam=1e-3, maxIter=15).fit(training.withColumns(inputs))
-        scored = model.transform(later.withColumns(inputs)).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients.toArray()))
+        scored = later.withColumn("risk", 1 / (1 + F.exp(-sum(terms, model.intercept))))
     return scored.select("port_name", "hour_start", "burst", "risk")
 
 

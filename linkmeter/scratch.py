@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmeter.sources import files
@@ -51,10 +51,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, int]:
-    """``materialize``, with the rows counted, or a ``weight`` of each added up, on the way."""
-    written = Observation()
-    table = materialize(rows.observe(written, F.sum(F.lit(weight)).alias("total")))
-    return table, written.get["total"] or 0
+    """``materialize``, and the number of rows or the sum of a ``weight`` of each.
+
+    An ``Observation`` would save reading the table again, but in Spark 4.1 it leaves the session
+    unserializable, after which fitted models of the caller can no longer be applied.
+    """
+    table = materialize(rows)
+    (total,) = table.agg(F.sum(F.lit(weight))).first()
+    return table, total or 0
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from linkmeter.operators import models
@@ -89,6 +90,13 @@ def test_risk_ranks_bursting_hours_above_the_others(spark, fleet):
     assert area_under_roc(spark, fleet) >= 0.8
 
 
+def test_models_run_in_a_session_that_has_made_an_observation(spark, fleet):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert rows_of(forecasting.burst_risk_model(session, fleet))
+    assert rows_of(forecasting.load_profile_clusters(session, fleet))
+
+
 def test_predictions_do_not_see_their_own_hour(spark, fleet):
     cut = at("2024-03-01")
     loads, ports = read_loads(spark, fleet), read_table(spark, fleet, "port_sources")
