@@ -7,11 +7,11 @@ many routers therefore costs as many rows as it has members, not as many as it h
 from __future__ import annotations
 
 import functools
-import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkmeter.operators.graph import component_labels
 from linkmeter.operators.groups import in_a_group
 from linkmeter.operators.inventory import ports_per_router
 from linkmeter.operators.skew import join_summary, over_all_rows
@@ -21,41 +21,13 @@ from linkmeter.scratch import materialize, materialize_counted
 _SUBNET_ADDRESSES = 4
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """A common ``label`` for all nodes that the edges ``(node, other)`` connect.
-
-    This is randomized contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
-    takes the name of whichever of itself and its neighbours hashes lowest, and nodes of one name
-    merge. A constant share of the nodes is expected to go each time, even on a long chain.
-    """
-    renamings = []
-    for seed in itertools.count():
-        ends = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
-        edges, remaining = materialize_counted(
-            edges.where(F.col("node") != F.col("other")).select(F.inline(ends)).distinct()
-        )
-        if not remaining:
-            break
-        node, other = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in ("node", "other"))
-        names = materialize(edges.groupBy("node").agg(F.min(F.least(node, other))["name"].alias("label")))
-        renamings.append(names)
-        renamed = edges.join(names, "node").join(names.toDF("other", "other_label"), "other")
-        edges = renamed.select("label", "other_label").toDF("node", "other")
-
-    labels = edges.toDF("node", "label")
-    for names in reversed(renamings):
-        later = names.join(labels.toDF("label", "final"), "label", "left")
-        labels = later.select("node", F.coalesce("final", "label").alias("label"))
-    return labels
-
-
 def poll_shards(ports: DataFrame, groups: DataFrame) -> DataFrame:
     """The smallest sets of routers that share no contract group with any other set."""
     memberships = in_a_group(ports).select("group_id", F.col("routerip").alias("node")).dropna().distinct()
     ties = over_all_rows(memberships, ["group_id"], "node", other=(F.min, "node")).join(groups, "group_id")
     routers = materialize(
         ports_per_router(ports)
-        .join(_components(ties.select("node", "other")).toDF("routerip", "label"), "routerip", "left")
+        .join(component_labels(ties.select("node", "other")).toDF("routerip", "label"), "routerip", "left")
         .withColumn("label", F.coalesce("label", "routerip"))
     )
     sizes = {"shard": (F.min, "routerip"), "shard_routers": (F.sum, F.lit(1)), "shard_ports": (F.sum, "ports")}
