@@ -149,7 +149,9 @@ def fit_quality_classifier(
     features = FourierMap.draw(length_scales, n_features, seed)
 
     equations = _normal_equations(examples, features)
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(features.size))
+    # Not by LU: its threaded form in OpenBLAS 0.3.30 deadlocks in a process that has forked, as for the JVM.
+    eigenvalues, eigenvectors = np.linalg.eigh(equations[:, :-1])
+    inverse = eigenvectors / (eigenvalues + ridge) @ eigenvectors.T
     weights = inverse @ equations[:, -1]
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
