@@ -9,15 +9,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+import xxhash
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _SLICE_BYTES = 2**21
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def slice_bounds(sizes: np.ndarray, limit: int = _SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of rows whose sizes add up to about ``limit``. A row is never cut."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send Python a slice or two at a time.
+
+    Spark's default suits short rows. A batch of texts would be a whole partition, held several times over.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * _SLICE_BYTES)
+
+
+def slice_bounds(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of rows whose sizes in bytes add up to about a slice. A row is never cut."""
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // _SLICE_BYTES)) + 1
     return itertools.pairwise([0, *cuts.tolist(), len(sizes)] if len(sizes) else [])
 
 
@@ -61,6 +72,11 @@ def bytes_of(texts: pa.Array, separator: bytes = b"") -> bytes:
     return pc.binary_join(lists_of(texts.cast(pa.binary()), np.array([0, len(texts)])), separator)[0].as_py()
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    spellings = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 step, a bijection on unsigned 64-bit values in which every bit affects all."""
     values = values + np.uint64(0x9E3779B97F4A7C15)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmeter.functions.columns import ColumnOrName
-from linkmeter.llm.batches import bounds_of, lists_of, slice_bounds, struct_of
+from linkmeter.llm.batches import bounds_of, hashes_of, lists_of, prefer_small_batches, struct_of
 from linkmeter.llm.frames import text_of
 from linkmeter.llm.vocabularies import read_vocabulary
 from linkmeter.scratch import materialize
@@ -28,8 +28,9 @@ from linkmeter.scratch import materialize
 # How the published 50k rank files expect a text to be split into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECES_PER_BUCKET = 6
-_SLICE_WORDS = 2**19
+_PIECES_PER_BUCKET = 4
+# A single byte's symbol is the code point of its value, and a longer piece's is its rank above this one.
+_MERGED = 0x10000
 
 Ranks = Mapping[bytes, int]
 
@@ -43,62 +44,59 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return ranks
 
 
-def _rank_lookup(ranks: Ranks) -> Callable[[Column], Column]:
-    """The rank of a piece given in hex, or null.
+def _merge_lookup(ranks: Ranks) -> Callable[[Column], Column]:
+    """From two adjacent symbols to the symbol that they merge into followed by themselves, or to null.
 
-    Spark searches a map entry by entry, so the literal is an array of small maps chosen by a hash.
-    It is written as JSON, which the optimizer parses once into a constant.
+    These values sort by rank. Spark searches a map entry by entry, so the literal is an array of small
+    maps chosen by a hash. It is written as JSON, which the optimizer parses once into a constant.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(len(ranks) // _PIECES_PER_BUCKET + 1)]
-    for piece, rank in ranks.items():
-        digits = piece.hex().upper()
-        buckets[zlib.crc32(digits.encode()) % len(buckets)][digits] = rank
-    table = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
-    return lambda piece: F.try_element_at(table[(F.crc32(piece.cast("binary")) % len(buckets)).cast("int")], piece)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once for several uses; inside a lambda Spark would repeat it for each."""
-    return F.transform(F.array(value), use)[0]
+    symbols = {piece: chr(piece[0] if len(piece) == 1 else _MERGED + rank) for piece, rank in ranks.items()}
+    buckets: list[dict[str, str]] = [{} for _ in range(len(ranks) // _PIECES_PER_BUCKET + 1)]
+    for piece, merged in symbols.items():
+        for cut in range(1, len(piece)):
+            left, right = symbols.get(piece[:cut], merged), symbols.get(piece[cut:], merged)
+            if max(left, right) < merged:
+                buckets[zlib.crc32((left + right).encode()) % len(buckets)][left + right] = merged + left + right
+    written = json.dumps(buckets, ensure_ascii=False, separators=(",", ":"))
+    table = F.from_json(F.lit(written), "array<map<string,string>>")
+    return lambda pair: table[(F.crc32(pair.cast("binary")) % len(buckets)).cast("int")][pair]
 
 
 def word_ids(word: Column, ranks: Ranks) -> Column:
     """The token ids of one word.
 
-    Each step of the fold joins the adjacent pair of lowest rank wherever it occurs, from the left,
-    so even a very long run of one character takes only a few steps. That is the usual result for
-    any vocabulary whose ranks are in the order of training.
+    The fold starts from the word's bytes, held as a text of one symbol each. Every step finds the adjacent
+    pair of lowest rank and joins it wherever it occurs, from the left, so even a very long run of one
+    character takes few steps. That is the usual result for a vocabulary ranked in the order of training.
     """
-    rank_of = _rank_lookup(ranks)
+    merge_of = _merge_lookup(ranks)
+    byte_ids = F.lit(np.array([ranks[bytes([value])] for value in range(256)], np.int32))
+    # A fold cannot stop early. Two nested ones skip the unneeded steps a whole inner fold at a time.
+    steps = F.sequence(F.lit(0), F.sqrt(F.least(F.octet_length(word), F.lit(len(ranks)))).cast("int"))
 
-    def state(pieces: Column, done: bool) -> Column:
-        return F.struct(pieces.alias("pieces"), F.lit(done).alias("done"))
+    def state(symbols: Column, done: Column) -> Column:
+        return F.struct(symbols.alias("symbols"), done.alias("done"))
 
-    def best_pair(pieces: Column) -> Column:
-        """The rank in the upper half and the position in the lower, or null if no pair has a rank."""
-        pairs = F.transform(
-            pieces, lambda left, at: F.shiftleft(rank_of(F.concat(left, F.get(pieces, at + 1))).cast("long"), 32) + at
-        )
-        return F.array_min(pairs)
+    def repeat(start: Column, step: Callable[[Column], Column]) -> Column:
+        return F.aggregate(steps, start, lambda now, _: F.when(now["done"], now).otherwise(step(now)))
 
-    def merged(pieces: Column, at: Column) -> Column:
-        blank, left, right = F.lit(" "), pieces[at], pieces[at + 1]
-        spaced = F.concat(blank, F.array_join(pieces, " , "), blank)
-        joined = F.replace(spaced, F.concat(blank, left, F.lit(" , "), right, blank), F.concat(left, right))
-        return F.split(F.replace(joined, blank), ",")
+    def merge_best(now: Column) -> Column:
+        symbols = now["symbols"]
+        best = F.array_min(F.transform(F.regexp_extract_all(symbols, F.lit("(?s)(?=(..))."), 1), merge_of))
 
-    def step(current: Column, _byte: Column) -> Column:
-        pieces = current["pieces"]
+        def apply(merge: Column) -> Column:
+            merged = F.replace(symbols, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
+            return state(F.coalesce(merged, symbols), merge.isNull())
 
-        def apply(at: Column) -> Column:
-            return F.when(at.isNull(), state(pieces, True)).otherwise(state(merged(pieces, at), False))
+        # As the element of an array, the best merge is looked for once and not for each of its uses.
+        return F.transform(F.array(best), apply)[0]
 
-        return F.when(current["done"], current).otherwise(_let((best_pair(pieces) % 2**32).cast("int"), apply))
+    def id_of(symbol: Column) -> Column:
+        return F.coalesce(F.get(byte_ids, F.ascii(symbol)), F.ascii(symbol) - _MERGED)
 
-    def fold(single_bytes: Column) -> Column:
-        return F.aggregate(single_bytes, state(single_bytes, False), step)["pieces"]
-
-    return F.transform(_let(F.regexp_extract_all(F.hex(word), F.lit(".."), 0), fold), rank_of)
+    start = state(F.decode(word.cast("binary"), "ISO-8859-1"), F.lit(False))
+    final = repeat(start, lambda now: repeat(now, merge_best))
+    return F.transform(F.regexp_extract_all(final["symbols"], F.lit("(?s)."), 0), id_of)
 
 
 def _frequent_words(words: DataFrame, max_bytes: int) -> DataFrame:
@@ -112,21 +110,24 @@ def _frequent_words(words: DataFrame, max_bytes: int) -> DataFrame:
     return counts.where(F.col("band").isin([band for band, _ in bands])).select("word")
 
 
-def _fill_in(known: pa.Table, documents: pa.Array) -> Iterator[pa.Array]:
+def _by_hash(words: pa.Table) -> pa.RecordBatch:
+    """The table in order of its words' hashes, and a last row without a word that ends every search."""
+    hashes = [*map(hashes_of, words["word"].chunks), np.array([2**64 - 1], np.uint64)]
+    ended = pa.concat_tables([words, pa.Table.from_pylist([{}], pa.schema({"word": pa.null()}))], promote_options="default")
+    return pa.concat_batches(ended.append_column("hash", hashes).sort_by("hash").to_batches())
+
+
+def _fill_in(known: pa.RecordBatch, documents: pa.Array) -> pa.Array:
     """For each list of words: the words that are not known, and the runs of ids before, between and after them."""
-    sizes = pc.list_value_length(documents).to_numpy()
-    bounds, rows = bounds_of(sizes), pc.index_in(documents.flatten(), value_set=known["word"])
-    for start, end in slice_bounds(sizes, _SLICE_WORDS):
-        found, firsts = rows[bounds[start] : bounds[end]], bounds[start : end + 1] - bounds[start]
-        ids = known["ids"].take(found).combine_chunks()
-        rare = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
-        ids_before = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-        rare_before = np.searchsorted(rare, firsts)
-        runs = lists_of(ids.flatten(), ids_before[np.sort(np.concatenate([firsts, rare]))])
-        yield struct_of(
-            runs=lists_of(runs, rare_before + np.arange(len(firsts))),
-            rare=lists_of(documents[start:end].flatten().take(rare), rare_before),
-        )
+    words, firsts = documents.flatten(), bounds_of(pc.list_value_length(documents).to_numpy())
+    coded = words.dictionary_encode()
+    nearest = np.searchsorted(known["hash"].to_numpy(), hashes_of(coded.dictionary))
+    rows = pc.if_else(pc.equal(known["word"].take(nearest), coded.dictionary), nearest, None)
+    ids = known["ids"].take(rows).take(coded.indices)
+    rare = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+    ids_before, rare_before = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy()), np.searchsorted(rare, firsts)
+    runs = lists_of(ids.flatten(), ids_before[np.sort(np.concatenate([firsts, rare]))])
+    return struct_of(runs=lists_of(runs, rare_before + np.arange(len(firsts))), rare=lists_of(words.take(rare), rare_before))
 
 
 def encode(
@@ -146,11 +147,11 @@ def encode(
     frequent = _frequent_words(docs.select(F.explode(words).alias("word")), max_broadcast_bytes)
     context = docs.sparkSession.sparkContext
     encoded = frequent.repartition(context.defaultParallelism).withColumn("ids", word_ids(F.col("word"), ranks))
-    known = context.broadcast(encoded.toArrow().combine_chunks())
+    known = context.broadcast(_by_hash(encoded.toArrow()))
+    prefer_small_batches(docs.sparkSession)
 
-    def fill_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for documents in batches:
-            yield from _fill_in(known.value, documents)
+    def fill_in(documents: pa.Array) -> pa.Array:
+        return _fill_in(known.value, documents)
 
     def completed(run: Column, word: Column) -> Column:
         return F.when(word.isNull(), run).otherwise(F.concat(run, word_ids(word, ranks)))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmeter.llm.batches import lists_of, over_texts
+from linkmeter.llm.batches import lists_of, over_texts, prefer_small_batches
 from linkmeter.llm.frames import text_of
 from linkmeter.llm.text_counts import count_texts
 from linkmeter.scratch import materialize
@@ -141,6 +141,7 @@ def fit_quality_classifier(
     each row's leave-one-out score, which ridge regression has in closed form, so no rows are set
     aside. With one kind of label every text gets that label, and with none every text counts as good.
     """
+    prefer_small_batches(labelled.sparkSession)
     label = (F.col(label_col).cast("int") == 1).cast("double")
     statistics = over_texts(_statistics, "array<double>", text_of(text_col))
     examples = materialize(labelled.where(label.isNotNull()).select(statistics.alias("statistics"), label.alias("label")))
@@ -175,4 +176,5 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
         has_words = pc.list_element(statistics, 0).to_numpy() > 0
         return pa.array(np.interp(raw, model.raw_scores, model.probabilities).clip(0, 1) * has_words)
 
+    prefer_small_batches(docs.sparkSession)
     return docs.withColumn("score", over_texts(score, "double", text_of(text_col)))

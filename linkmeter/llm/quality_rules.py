@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmeter.functions.columns import or_zero
+from linkmeter.llm.batches import prefer_small_batches
 from linkmeter.llm.frames import row_key, text_of, unused_name, with_results, word_count
 from linkmeter.llm.text_counts import text_counts
 from linkmeter.operators.skew import join_lookup
@@ -101,5 +102,6 @@ def apply_quality_rules(
         "depleted": depleted,
         "kept": ~base_failed & ~depleted,
     }
+    prefer_small_batches(docs.sparkSession)
     counted = docs.withColumn(counts, text_counts(text))
     return with_results(counted, key, boilerplate).withColumns(results).drop(counts, found)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmeter.functions.columns import whole_quotient
-from linkmeter.llm.batches import bounds_of, bytes_of, over_texts, split_words
+from linkmeter.llm.batches import bounds_of, bytes_of, over_texts, prefer_small_batches, split_words
 from linkmeter.llm.duplicates import unite, with_first_of_group
 from linkmeter.llm.frames import row_key, rows_for, text_of, with_results
 from linkmeter.operators.skew import number_rows
@@ -146,6 +146,7 @@ def _groups(docs: DataFrame, key: Column, text: Column, shingle_words: int, max_
     """Each distinct ``key`` with its fingerprint as ``node``, and the ``first`` key of its group."""
     if shingle_words < 1 or not 0 <= max_distance < _BITS:
         raise ValueError("a shingle has at least one word, and the distance lies between 0 and 63")
+    prefer_small_batches(docs.sparkSession)
     members = materialize(docs.select(key.alias("key"), fingerprint(text, shingle_words).alias("node")).distinct())
     nodes, count = materialize_counted(members.select("node").distinct())
     return with_first_of_group(members, hamming_links(nodes, max_distance, cheapest_segment_count(count, max_distance)))

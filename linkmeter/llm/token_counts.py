@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmeter.functions.columns import holds
-from linkmeter.llm.batches import text_slices
+from linkmeter.llm.batches import prefer_small_batches, text_slices
 from linkmeter.llm.frames import row_key, text_of, with_results
 from linkmeter.llm.vocabularies import read_vocabulary
 from linkmeter.scratch import materialize_counted
@@ -159,6 +159,7 @@ def count_tokens(
     if min(chunk_bytes, overlap_bytes) < 4:
         raise ValueError("chunks and overlaps must be able to hold a character, which takes up to 4 bytes")
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     model = spark.sparkContext.broadcast(read_vocabulary(spark, tokenizer_path))
     kind = _TokenizerJson if tokenizer_path.endswith(".json") else _SentencePiece
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkmeter.llm.batches import Words, bounds_of, lists_of, over_texts, struct_of, words_of
+from linkmeter.llm.batches import Words, bounds_of, lists_of, over_texts, prefer_small_batches, struct_of, words_of
 from linkmeter.llm.frames import text_of, with_fields
 from linkmeter.llm.levenshtein import LexiconAutomaton
 from linkmeter.scratch import materialize
@@ -200,6 +200,7 @@ def fit_toxicity(
     weight. ``max_terms`` and ``max_harmless`` bound the model that tasks receive, the best-attested
     entries first. Without both kinds of label no term is learned.
     """
+    prefer_small_batches(labelled.sparkSession)
     examples = labelled.select(text_of(text_col).alias("text"), (F.col(label_col).cast("int") == 1).alias("toxic"))
     examples = examples.dropna()
     lexicon = _telling_words(examples, max_terms, min_surprise, min_odds_ratio)
@@ -215,6 +216,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     A match gives the word's position from 0, its spelling, its term, the edits between them and its
     weight. A text without words scores 0. Nothing is shuffled.
     """
+    prefer_small_batches(docs.sparkSession)
     log_odds = sum(weight * value for weight, value in zip(model.curve, _curve_inputs()))
     score = F.when(F.col("n_words") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
     return with_fields(docs, _findings(model, text_of(text_col))).withColumn("score", score)
