@@ -13,7 +13,9 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+SPARK_HASH_SEED = 42
 _SLICE_BYTES = 2**21
+_HELD_BYTES = 2**29
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -46,6 +48,21 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text:
     return F.arrow_udf(apply, result_type)(text)
 
 
+def held_back(results: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Bulky results, handed over only once the input is read or they have reached a bound.
+
+    A worker that is blocked on sending reads nothing. If the socket to the JVM is then full in both
+    directions, some kernels never start it again.
+    """
+    held, size = [], 0
+    for result in results:
+        held.append(result)
+        if (size := size + result.nbytes) > _HELD_BYTES:
+            yield from held
+            held, size = [], 0
+    yield from held
+
+
 def runs(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[pa.RecordBatch]:
     """The batches, cut wherever one of the named columns changes its value."""
     for batch in filter(len, batches):
@@ -73,8 +90,10 @@ def bytes_of(texts: pa.Array, separator: bytes = b"") -> bytes:
 
 
 def hashes_of(texts: pa.Array) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for each text."""
     spellings = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    hashes = map(xxhash.xxh64_intdigest, spellings, itertools.repeat(SPARK_HASH_SEED))
+    return np.fromiter(hashes, np.uint64, len(spellings)).view(np.int64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

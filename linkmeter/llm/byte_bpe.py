@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmeter.functions.columns import ColumnOrName
-from linkmeter.llm.batches import bounds_of, hashes_of, lists_of, prefer_small_batches, struct_of
+from linkmeter.llm.batches import bounds_of, hashes_of, held_back, lists_of, prefer_small_batches, struct_of
 from linkmeter.llm.frames import text_of
 from linkmeter.llm.vocabularies import read_vocabulary
 from linkmeter.scratch import materialize
@@ -110,24 +110,28 @@ def _frequent_words(words: DataFrame, max_bytes: int) -> DataFrame:
     return counts.where(F.col("band").isin([band for band, _ in bands])).select("word")
 
 
-def _by_hash(words: pa.Table) -> pa.RecordBatch:
-    """The table in order of its words' hashes, and a last row without a word that ends every search."""
-    hashes = [*map(hashes_of, words["word"].chunks), np.array([2**64 - 1], np.uint64)]
-    ended = pa.concat_tables([words, pa.Table.from_pylist([{}], pa.schema({"word": pa.null()}))], promote_options="default")
-    return pa.concat_batches(ended.append_column("hash", hashes).sort_by("hash").to_batches())
+def _encode_once(words: DataFrame, ranks: Ranks) -> pa.RecordBatch:
+    """The words with their ``ids``, in order of their ``hash``. The empty word keeps the table from being empty."""
+    spark = words.sparkSession
+    hashed = words.union(spark.sql("SELECT ''")).withColumn("hash", F.xxhash64("word"))
+    in_order = hashed.repartitionByRange(spark.sparkContext.defaultParallelism, "hash").sortWithinPartitions("hash")
+    return pa.concat_batches(in_order.withColumn("ids", word_ids(F.col("word"), ranks)).toArrow().to_batches())
 
 
 def _fill_in(known: pa.RecordBatch, documents: pa.Array) -> pa.Array:
     """For each list of words: the words that are not known, and the runs of ids before, between and after them."""
     words, firsts = documents.flatten(), bounds_of(pc.list_value_length(documents).to_numpy())
     coded = words.dictionary_encode()
-    nearest = np.searchsorted(known["hash"].to_numpy(), hashes_of(coded.dictionary))
+    nearest = np.searchsorted(known["hash"].to_numpy()[:-1], hashes_of(coded.dictionary))
     rows = pc.if_else(pc.equal(known["word"].take(nearest), coded.dictionary), nearest, None)
     ids = known["ids"].take(rows).take(coded.indices)
     rare = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
-    ids_before, rare_before = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy()), np.searchsorted(rare, firsts)
+    ids_before = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
+    rare_before = np.searchsorted(rare, firsts)
     runs = lists_of(ids.flatten(), ids_before[np.sort(np.concatenate([firsts, rare]))])
-    return struct_of(runs=lists_of(runs, rare_before + np.arange(len(firsts))), rare=lists_of(words.take(rare), rare_before))
+    return struct_of(
+        runs=lists_of(runs, rare_before + np.arange(len(firsts))), rare=lists_of(words.take(rare), rare_before)
+    )
 
 
 def encode(
@@ -145,13 +149,11 @@ def encode(
     """
     words = F.regexp_extract_all(text_of(text_col), F.lit(f"(?U){pattern}"), 0)
     frequent = _frequent_words(docs.select(F.explode(words).alias("word")), max_broadcast_bytes)
-    context = docs.sparkSession.sparkContext
-    encoded = frequent.repartition(context.defaultParallelism).withColumn("ids", word_ids(F.col("word"), ranks))
-    known = context.broadcast(_by_hash(encoded.toArrow()))
+    known = docs.sparkSession.sparkContext.broadcast(_encode_once(frequent, ranks))
     prefer_small_batches(docs.sparkSession)
 
-    def fill_in(documents: pa.Array) -> pa.Array:
-        return _fill_in(known.value, documents)
+    def fill_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return held_back(_fill_in(known.value, documents) for documents in batches)
 
     def completed(run: Column, word: Column) -> Column:
         return F.when(word.isNull(), run).otherwise(F.concat(run, word_ids(word, ranks)))
