@@ -91,7 +91,9 @@ def _deal_into_tiles(routed: DataFrame, cell_size: int) -> DataFrame:
     parts = F.explode(F.sequence(F.when(F.col("resides"), own).otherwise(0), F.col("tiles") - 1))
     dealt = join_lookup(places, tiles, ["cell"], "node").withColumn("part", parts)
     visits = ~F.col("resides") | (part != own)
-    return dealt.select(F.xxhash64("cell", part).alias("tile"), visits.alias("visits"), "block", "node", "copies", "vector")
+    return dealt.select(
+        F.xxhash64("cell", part).alias("tile"), visits.alias("visits"), "block", "node", "copies", "vector"
+    )
 
 
 class _Party(NamedTuple):
@@ -134,7 +136,9 @@ def _link(guests: _Party, hosts: _Party, block: int, spaces: Subspaces) -> pa.Re
         reach = np.column_stack([points, np.ones(len(points), points.dtype)]) @ targets[:, :width]
         i, j = np.divmod(np.flatnonzero(reach <= (budgets[block] - _squares(points))[:, None]), width)
         product, own, other = _products(guests.vectors[strip], hosts.vectors, i, j)
-        linked = (product / (np.sqrt(own) * np.sqrt(other)) >= spaces.min_cosine) & ((guests is not hosts) | (j < start + i))
+        linked = product / (np.sqrt(own) * np.sqrt(other)) >= spaces.min_cosine
+        if guests is hosts:
+            linked &= j < start + i
         i, j = i[linked], j[linked]
         for earlier in range(block):
             product, own, other = _products(guests.blocks[earlier][strip], hosts.blocks[earlier], i, j)
@@ -188,10 +192,14 @@ def embedding_groups(
     spaces, vector, key = Subspaces(min_cosine, block_dims, seed), F.col(vector_col), row_key(id_col, vector_col)
     is_finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
     usable = holds(is_finite & F.exists(vector, lambda value: value != 0))
-    rows = vectors.select(F.monotonically_increasing_id().alias("row"), key.alias("key"), F.when(usable, vector).alias("vector"))
+    rows = vectors.select(
+        F.monotonically_increasing_id().alias("row"), key.alias("key"), F.when(usable, vector).alias("vector")
+    )
     rows = materialize(rows)
 
-    members = over_all_rows(rows.dropna(subset="vector"), ["vector"], "row", node=(F.min, "row"), copies=(F.sum, F.lit(1)))
+    members = over_all_rows(
+        rows.dropna(subset="vector"), ["vector"], "row", node=(F.min, "row"), copies=(F.sum, F.lit(1))
+    )
     members, count = materialize_counted(members, (F.col("row") == F.col("node")).cast("int"))
     distinct = members.where("row = node").select("node", "copies", "vector")
     trees = _fit_trees(distinct, count, spaces, cell_size, sample_size)
@@ -205,4 +213,6 @@ def embedding_groups(
     results = linked.unionByName(alone).dropDuplicates(["key"])
     first_id = F.col("first.id")
     kept = first_id.eqNullSafe(F.col("key.id"))
-    return with_results(vectors, key, results.select("key", "n_links", first_id.alias("component_id"), kept.alias("kept")))
+    return with_results(
+        vectors, key, results.select("key", "n_links", first_id.alias("component_id"), kept.alias("kept"))
+    )

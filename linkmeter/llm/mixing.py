@@ -143,7 +143,9 @@ def _passage_texts(text: Column, passages: ColumnOrName) -> Column:
     def cut(words: Column) -> Column:
         return F.transform(
             passages,
-            lambda part: F.array_join(F.slice(words, (part["first_word"] + 1).cast("int"), part["words"].cast("int")), ""),
+            lambda part: F.array_join(
+                F.slice(words, (part["first_word"] + 1).cast("int"), part["words"].cast("int")), ""
+            ),
         )
 
     return F.transform(F.array(words), cut)[0]
@@ -221,7 +223,9 @@ def mix_sources(
             word_count(text).alias("size"),
         )
     )
-    targets = _targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, max_epochs)
+    targets = _targets(
+        sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, max_epochs
+    )
     sources, n_slots = materialize_counted(_quotas(targets, block_words), F.col("draws"))
 
     packing_order = [F.xxhash64("key", F.lit(seed)), "key", "row"]

@@ -144,7 +144,9 @@ def fit_quality_classifier(
     prefer_small_batches(labelled.sparkSession)
     label = (F.col(label_col).cast("int") == 1).cast("double")
     statistics = over_texts(_statistics, "array<double>", text_of(text_col))
-    examples = materialize(labelled.where(label.isNotNull()).select(statistics.alias("statistics"), label.alias("label")))
+    examples = materialize(
+        labelled.where(label.isNotNull()).select(statistics.alias("statistics"), label.alias("label"))
+    )
     spreads = examples.agg(*(F.stddev_pop(F.col("statistics")[n]) for n in range(_N_STATISTICS))).first()
     length_scales = bandwidth * np.array([max(spread or 0, _LEAST_SPREAD) for spread in spreads])
     features = FourierMap.draw(length_scales, n_features, seed)

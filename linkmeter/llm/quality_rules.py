@@ -49,7 +49,9 @@ def _frequent_lines(docs: DataFrame, key: Column, host: Column, text: Column, li
         digest = F.xxhash64(normalised_line(line))
         return F.struct(number.alias("number"), digest.alias("line"), word_count(line).cast("int").alias("words"))
 
-    with_content = F.filter(F.transform(F.split(text, "\n"), describe), lambda one: one["line"] != F.xxhash64(F.lit("")))
+    with_content = F.filter(
+        F.transform(F.split(text, "\n"), describe), lambda one: one["line"] != F.xxhash64(F.lit(""))
+    )
     profiles = materialize(docs.select(key.alias("key"), F.xxhash64(host).alias("host"), with_content.alias("lines")))
     lines = profiles.select("key", "host", F.inline("lines"))
     host_sizes = profiles.groupBy("host").agg(F.count_distinct("key.digest").alias("host_documents"))
@@ -87,13 +89,16 @@ def apply_quality_rules(
     """
     text, host = text_of(text_col), F.col(host_col)
     key, counts, found = row_key(id_col, host, text), unused_name(), unused_name()
-    boilerplate = _frequent_lines(docs, key, host, text, limits).select("key", F.struct("numbers", "words").alias(found))
+    boilerplate = _frequent_lines(docs, key, host, text, limits).select(
+        "key", F.struct("numbers", "words").alias(found)
+    )
 
     n_words, removed = F.col(counts)["n_words"], or_zero(F.col(found)["words"])
     base_failed = (n_words < limits.min_words) | (
         100 * F.col(counts)["n_repeat_words"] > limits.max_repeat_percent * n_words
     )
-    depleted = (removed > 0) & (n_words - removed < F.greatest(F.lit(limits.min_words), limits.min_kept_share * n_words))
+    needed = F.greatest(F.lit(limits.min_words), limits.min_kept_share * n_words)
+    depleted = (removed > 0) & (n_words - removed < needed)
     results = {name: F.col(counts)[name] for name in BASE_COUNTS} | {
         "clean_text": _without_lines(text, F.col(found)["numbers"]),
         "n_removed_lines": or_zero(F.array_size(F.col(found)["numbers"])).cast("long"),

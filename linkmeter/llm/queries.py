@@ -146,4 +146,6 @@ def simhash_components(spark: SparkSession, source: str) -> DataFrame:
 
 def embedding_components(spark: SparkSession, source: str) -> DataFrame:
     """Each vector's links and its group of near duplicates."""
-    return embedding_groups(read_corpus(spark, source, "embeddings")).select("vec_id", "n_links", "component_id", "kept")
+    return embedding_groups(read_corpus(spark, source, "embeddings")).select(
+        "vec_id", "n_links", "component_id", "kept"
+    )

@@ -117,7 +117,9 @@ def hamming_links(nodes: DataFrame, max_distance: int, n_segments: int) -> DataF
         (wanted > F.col("value")) | ((flips == 0) & (F.size("found") > 1))
     )
     from_tile = F.when(flips == 0, F.col("tile")).otherwise(0)
-    probes = probes.select("segment", wanted.alias("value"), from_tile.alias("from_tile"), F.col("found").alias("asking"))
+    probes = probes.select(
+        "segment", wanted.alias("value"), from_tile.alias("from_tile"), F.col("found").alias("asking")
+    )
 
     def has_match(asking: Column) -> Column:
         return F.exists("found", lambda found: F.bit_count(asking.bitwiseXOR(found)).between(1, max_distance))
@@ -165,7 +167,9 @@ def simhash_groups(
     key = row_key(id_col, text)
     groups = _groups(docs, key, text, shingle_words, max_distance)
     digits = F.lower(F.lpad(F.hex("node"), 16, "0"))
-    return with_results(docs, key, groups.select("key", digits.alias("fingerprint"), F.col("first.id").alias("component_id")))
+    return with_results(
+        docs, key, groups.select("key", digits.alias("fingerprint"), F.col("first.id").alias("component_id"))
+    )
 
 
 def drop_near_duplicates(

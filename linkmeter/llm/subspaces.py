@@ -65,7 +65,7 @@ class CellTree:
             held[2 * node], held[2 * node + 1] = points[points[:, axis] <= cut], points[points[:, axis] > cut]
 
     def reach(self, points: np.ndarray, budget: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each point's own leaf and the later ones within a squared distance: point, leaf, and whether it is its own."""
+        """Each point's own leaf and the later ones within a squared distance, as point, leaf and ownership."""
         homes = np.ones(len(points), np.int64)
         who, nodes = np.arange(len(points)), homes.copy()
         for level in range(self._depth):

@@ -78,8 +78,9 @@ def _context_factors(words: Words, plain: pa.Array, hits: np.ndarray) -> np.ndar
     opened, _, opens = nearest(pc.match_substring_regex(words.distinct, f"^[{_QUOTES}]."))
     closed, closing, closes = nearest(pc.match_substring_regex(words.distinct, f"[{_QUOTES}]!*$"))
     opened, closing = np.where(opens, hits, opened), np.where(closes, hits, closing)
-    within_reach = (opened >= np.maximum(first, hits - _QUOTE_REACH)) & (closing <= np.minimum(last, hits + _QUOTE_REACH))
-    use = np.where(within_reach & (closed < opened), _QUOTED_FACTOR, np.where(near(_ADDRESSING), _ADDRESSED_FACTOR, 1))
+    still_open = (opened >= np.maximum(first, hits - _QUOTE_REACH)) & (closed < opened)
+    quoted = still_open & (closing <= np.minimum(last, hits + _QUOTE_REACH))
+    use = np.where(quoted, _QUOTED_FACTOR, np.where(near(_ADDRESSING), _ADDRESSED_FACTOR, 1))
     return use * np.where(near(_REPORTING), _REPORTED_FACTOR, 1)
 
 
@@ -151,7 +152,9 @@ def _judge_spellings(model: ToxicityModel, examples: DataFrame, max_harmless: in
     """Exempt the near spellings that mostly clean texts have, and doubt unseen ones of the same terms."""
     found = examples.select("toxic", F.inline(_findings(model, F.col("text"))["matches"])).where("edits > 0")
     is_harmless = F.avg(F.col("toxic").cast("int")) <= 0.5
-    spellings = materialize(found.groupBy("term", "spelling").agg(is_harmless.alias("harmless"), F.count("*").alias("n")))
+    spellings = materialize(
+        found.groupBy("term", "spelling").agg(is_harmless.alias("harmless"), F.count("*").alias("n"))
+    )
     trust = dict(spellings.groupBy("term").agg(1 - F.count_if("harmless") / (F.count("*") + 1)).collect())
     harmless = spellings.where("harmless").orderBy(F.desc("n"), "spelling").limit(max_harmless).select("spelling")
     return replace(

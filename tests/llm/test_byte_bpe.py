@@ -17,8 +17,8 @@ SINGLE_BYTES = {bytes([value]): value for value in range(256)}
     [("byte_bpe_50k", 2**26), ("byte_bpe_50k", 0), ("byte_bpe_multi_50k", 3000)],
     ids=["all_repeated_words_broadcast", "none_broadcast", "some_broadcast"],
 )
-def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spread_spark, name, max_broadcast_bytes):
-    ranks = byte_bpe.read_ranks(spread_spark, vocabulary_path(f"{name}.tiktoken"))
+def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spread_spark, tokenizer_dir, name, max_broadcast_bytes):
+    ranks = byte_bpe.read_ranks(spread_spark, vocabulary_path(f"{name}.tiktoken", tokenizer_dir))
     library = tiktoken.Encoding(name, pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     chance, alphabet = random.Random(0), sorted(set("".join(ODD_TEXTS[1:])))
     noise = ["".join(chance.choices(alphabet, k=500)) for _ in range(20)]

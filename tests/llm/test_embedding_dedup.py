@@ -26,12 +26,16 @@ def turned(vectors: np.ndarray, cosine: float, chance) -> np.ndarray:
     return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize(("length", "cell_size", "sample_size"), [(64, 8192, 1000), (20, 16, 150)], ids=["whole", "tiled"])
+@pytest.mark.parametrize(
+    ("length", "cell_size", "sample_size"), [(64, 8192, 1000), (20, 16, 150)], ids=["whole", "tiled"]
+)
 def test_links_equal_those_of_comparing_all_pairs(spread_spark, length, cell_size, sample_size):
     chance = np.random.default_rng(length)
     loners = chance.normal(size=(150, length))
     inside, crowd = turned(loners, 0.9001, chance), turned(loners[[0] * 200], 0.9999, chance)
-    parts = [loners, 7 * inside, turned(loners, 0.8999, chance), turned(inside[:50], 0.91, chance), crowd, loners[[1] * 40]]
+    parts = [
+        loners, 7 * inside, turned(loners, 0.8999, chance), turned(inside[:50], 0.91, chance), crowd, loners[[1] * 40]
+    ]
     vectors = chance.permutation(np.vstack(parts)).astype(np.float32)
     given = embeddings(spread_spark, list(vectors), value_type=pa.float32())
     rows = checked_rows(embedding_groups(given, cell_size=cell_size, sample_size=sample_size), given, *ADDED)
@@ -60,7 +64,9 @@ def test_unusable_vectors_link_with_nothing_and_repeated_rows_with_each_other(sp
     ids, vectors, *_ = zip(*cases)
     given = embeddings(spark, vectors, ids)
     rows = checked_rows(embedding_groups(given), given, *ADDED)
-    assert sorted(repr(tuple(row[name] for name in ("vec_id", "embedding", *ADDED))) for row in rows) == sorted(map(repr, cases))
+    assert sorted(repr(tuple(row[name] for name in ("vec_id", "embedding", *ADDED))) for row in rows) == sorted(
+        map(repr, cases)
+    )
 
 
 def test_finer_cells_leave_a_smaller_share_of_pairs_to_compare():

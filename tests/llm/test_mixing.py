@@ -34,7 +34,9 @@ def mix(numbered):
 
 
 def test_the_permutation_is_one_for_every_size_and_differs_by_seed(spark):
-    indexes = spark.sql("select n, seed, explode(sequence(0, n - 1)) as i from values (1, 0), (2, 0), (97, 0), (97, 1) t(n, seed)")
+    indexes = spark.sql(
+        "select n, seed, explode(sequence(0, n - 1)) as i from values (1, 0), (2, 0), (97, 0), (97, 1) t(n, seed)"
+    )
     placed = rows_of(indexes.withColumn("to", permuted(F.col("i"), F.col("n"), F.col("seed"))))
     orders = {}
     for row in placed:
@@ -63,7 +65,9 @@ def test_blocks_and_documents_hold_the_words_that_were_counted(mix):
         words = [word for passage in block["passages"] for word in words_in(passage["text"])]
         assert len(words) == block["words"] and all(word.startswith(f"{block['source']}-") for word in words)
         in_blocks.update(words)
-    assert in_blocks == Counter(word for row in mixed for word in words_in(row["text"])) and max(in_blocks.values()) == 3
+    assert in_blocks == Counter(
+        word for row in mixed for word in words_in(row["text"])
+    ) and max(in_blocks.values()) == 3
     taken = Counter(row["doc_id"] for row in mixed for _ in words_in(row["text"]))
     assert taken == +Counter({row["id"]: row["taken"] for row in rows_of(mix.usage)})
 
@@ -74,7 +78,9 @@ def test_blocks_and_documents_hold_the_words_that_were_counted(mix):
 def test_the_mix_depends_on_the_seed_but_not_on_order_or_partitions(numbered, mix):
     def passages(seed: int) -> list[dict]:
         shuffled = numbered.repartition(5).sortWithinPartitions(F.desc("text"))
-        return rows_of(mix_sources(shuffled, (5, 2, 1), block_words=16, shard_blocks=100, seed=seed).passages.drop("row"))
+        return rows_of(
+            mix_sources(shuffled, (5, 2, 1), block_words=16, shard_blocks=100, seed=seed).passages.drop("row")
+        )
 
     expected = rows_of(mix.passages.drop("row"))
     assert_same_rows(passages(0), expected)

@@ -1,6 +1,5 @@
 """The stages one after the other, and the jobs that learn from the sample corpus's labels."""
 
-import os
 import zlib
 from collections import Counter
 
@@ -15,16 +14,21 @@ from linkmeter.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_in
 from tests.support.tables import rows_of, table_rows
 
-SAMPLE_CORPUS = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
+@pytest.fixture
+def sample_corpus(sample_data) -> str:
+    return f"{sample_data}/sf0.1"
 
-def test_each_stage_takes_effect_on_all_that_the_one_before_kept(spread_spark, tmp_path):
+
+def test_each_stage_takes_effect_on_all_that_the_one_before_kept(spread_spark, tokenizer_dir, tmp_path):
     clean = {number: prose(number, 100 + number * 7 % 500) for number in range(120)} | {120: prose(120, 20_000)}
     # The junk is deliberately corrupted, made up for the test.
     junk = {number: "### ".join(prose(number, 200).split()) for number in range(200, 240)}
     copies = {300: clean[5], 301: clean[70] + " Appended.", 302: clean[6].replace("\n", " ")}
     unusable = dict(enumerate([*ODD_TEXTS[:8], *ODD_TEXTS[9:]], 400))
-    rows = [(number, text and text + "\nSubscribe to our newsletter") for number, text in (clean | junk | copies).items()]
+    rows = [
+        (number, text and text + "\nSubscribe to our newsletter") for number, text in (clean | junk | copies).items()
+    ]
     ids, texts = zip(*rows, rows[7], *unusable.items())
     sources = [None if number % 10 == 0 else "web" if number % 10 > 1 else "books" for number in ids]
     labels = {"doc_id": [*clean, *junk], "quality": [1] * len(clean) + [0] * len(junk)}
@@ -48,9 +52,9 @@ def test_each_stage_takes_effect_on_all_that_the_one_before_kept(spread_spark, t
     assert all(row["round_trip"] and row["n_tokens"] == len(row["token_ids"]) > 0 for row in encoded)
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through(spark, sample_corpus, tokenizer_dir, tmp_path):
     for name in ("documents", "labels"):
-        pq.write_table(pq.read_schema(f"{SAMPLE_CORPUS}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+        pq.write_table(pq.read_schema(f"{sample_corpus}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
 
 
@@ -59,10 +63,10 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     [(queries.toxicity_scores, "toxic", 3, 1, 0.9), (queries.quality_scores, "quality", 4, 2, 0.97)],
     ids=["toxicity", "quality"],
 )
-def test_held_out_labels_are_predicted(spark, job, label, modulus, remainder, least_recall):
-    scored = {row["doc_id"]: row for row in rows_of(job(spark, SAMPLE_CORPUS))}
+def test_held_out_labels_are_predicted(spark, sample_corpus, job, label, modulus, remainder, least_recall):
+    scored = {row["doc_id"]: row for row in rows_of(job(spark, sample_corpus))}
     assert all(row["held_out"] == (zlib.crc32(b"%d" % own) % modulus == remainder) for own, row in scored.items())
-    held_out = [row for row in table_rows(SAMPLE_CORPUS, "labels") if scored[row["doc_id"]]["held_out"]]
+    held_out = [row for row in table_rows(sample_corpus, "labels") if scored[row["doc_id"]]["held_out"]]
     for value in (0, 1):
         right = [scored[row["doc_id"]]["predicted"] == value for row in held_out if row[label] == value]
         assert np.mean(right) >= least_recall

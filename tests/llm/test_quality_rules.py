@@ -37,7 +37,9 @@ def test_lines_that_a_host_repeats_go_and_so_do_documents_with_little_else(sprea
     cases += [("shop", f"Just this\n{footer(9)}", "Just this", False)]
     cases += [(None, f"{bodies[n]}\nHome\nhome!", bodies[n], True) for n in range(6, 12)]
     # Five documents are within the limit, and exact copies count once.
-    cases += [("blog", f"{bodies[n]}\n{footer(1)}", f"{bodies[n]}\n{footer(1)}", True) for n in [12, 13, 14, 15] + [16] * 30]
+    cases += [
+        ("blog", f"{bodies[n]}\n{footer(1)}", f"{bodies[n]}\n{footer(1)}", True) for n in [12, 13, 14, 15] + [16] * 30
+    ]
     hosts, texts, _, _ = zip(*cases)
     judged = apply_quality_rules(documents(spread_spark, texts, sources=hosts), "source").orderBy("doc_id")
     rows = rows_of(judged)
@@ -51,7 +53,9 @@ def test_lines_that_a_host_repeats_go_and_so_do_documents_with_little_else(sprea
 
 def test_in_a_large_host_a_line_must_also_exceed_a_share(spark):
     texts = [prose(seed, 24) + "\nCommon" * (seed < 11) + "\nRare" * (seed < 10) for seed in range(100)]
-    cleaned = column(apply_quality_rules(documents(spark, texts), "source", limits=Limits(line_share=0.1)), "clean_text")
+    cleaned = column(
+        apply_quality_rules(documents(spark, texts), "source", limits=Limits(line_share=0.1)), "clean_text"
+    )
     assert sorted(cleaned) == sorted(text.replace("\nCommon", "") for text in texts)
 
 

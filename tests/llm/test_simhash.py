@@ -52,7 +52,9 @@ def test_no_link_is_missed_or_invented_with_any_segments_or_crowded_tiles(spread
     with mock.patch.object(simhash, "_TILE", 16):
         links = {frozenset(row.values()) for row in rows_of(simhash.hamming_links(nodes, max_distance, n_segments))}
     found = components(len(values), lambda one, other: frozenset((signed[one], signed[other])) in links)
-    assert found == components(len(values), lambda one, other: (values[one] ^ values[other]).bit_count() <= max_distance)
+    assert found == components(
+        len(values), lambda one, other: (values[one] ^ values[other]).bit_count() <= max_distance
+    )
 
 
 def test_a_dense_cluster_gives_a_few_edges_per_member_and_not_all_pairs(spark):

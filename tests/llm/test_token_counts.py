@@ -9,7 +9,8 @@ from linkmeter.llm.vocabularies import vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, checked_rows, documents, odd_documents, prose
 from tests.support.tables import rows_of
 
-PIECES = vocabulary_path("piece_bpe_32k.model")
+PIECES = "piece_bpe_32k.model"
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 
 
 def library_count(path: str):
@@ -20,7 +21,7 @@ def library_count(path: str):
     return lambda text: len(processor.encode(text))
 
 
-@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", [PIECES, "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_spliced_chunks_count_what_the_library_counts_in_one_go(spread_spark, name):
     chance, scraps = random.Random(0), [text[:70] for text in ODD_TEXTS[1:]]
     jumbles = ["".join(chance.choices(scraps, k=40)) for _ in range(25)]
@@ -35,17 +36,20 @@ def test_spliced_chunks_count_what_the_library_counts_in_one_go(spread_spark, na
 def test_the_overlap_widens_only_for_a_text_whose_seams_do_not_hold(spark):
     plain = prose(0, 2000)
     with_long_run = plain[:5000] + "-" * 150 + plain[5000:]
-    counted = rows_of(count_tokens(documents(spark, [plain, with_long_run]), PIECES, chunk_bytes=101, overlap_bytes=37))
+    path = vocabulary_path(PIECES)
+    counted = rows_of(count_tokens(documents(spark, [plain, with_long_run]), path, chunk_bytes=101, overlap_bytes=37))
     chunk_sizes = {row["text"]: row["n_bytes"] / row["n_chunks"] for row in counted}
     assert chunk_sizes == pytest.approx({plain: 101, with_long_run: 2 * 8 * 37}, rel=0.06)
-    assert all(row["n_tokens"] == library_count(PIECES)(row["text"]) for row in counted)
+    assert all(row["n_tokens"] == library_count(path)(row["text"]) for row in counted)
 
 
 def test_no_documents_and_a_tokenizer_given_by_url(spark):
-    assert rows_of(count_tokens(documents(spark, []), f"file://{PIECES}")) == []
+    assert rows_of(count_tokens(documents(spark, []), f"file://{vocabulary_path(PIECES)}")) == []
 
 
 def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark):
     # The text is deliberately corrupt, made up for the test.
-    (row,) = rows_of(count_tokens(spark.sql("select 1 as doc_id, string(x'61ff62') as text"), PIECES).drop("text"))
-    assert row["n_tokens"] == library_count(PIECES)("a\ufffdb")
+    (row,) = rows_of(
+        count_tokens(spark.sql("select 1 as doc_id, string(x'61ff62') as text"), vocabulary_path(PIECES)).drop("text")
+    )
+    assert row["n_tokens"] == library_count(vocabulary_path(PIECES))("a\ufffdb")

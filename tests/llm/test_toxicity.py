@@ -13,7 +13,7 @@ from tests.llm.corpus import checked_rows, documents, odd_documents, plan_of, pr
 from tests.support.tables import column, rows_of
 
 INSULTS = ["idiot", "moron", "trash"]
-SPELLINGS = st.text("abé😀", max_size=10)
+TERMS, WORDS = st.text("abé😀", min_size=1, max_size=10), st.text("abé😀z", max_size=11)
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -26,7 +26,7 @@ def edit_distance(one: str, other: str) -> int:
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(SPELLINGS.filter(bool), max_size=6), st.lists(st.text("abé😀z", max_size=11), max_size=40), st.integers(0, 2))
+@given(st.lists(TERMS, max_size=6), st.lists(WORDS, max_size=40), st.integers(0, 2))
 def test_the_automaton_finds_what_comparing_with_every_term_finds(terms, words, max_edits):
     words += [term[1:] + "z" for term in terms] + [term[:2] + term[3:] for term in terms]
     found, edits = LexiconAutomaton(terms, max_edits).match(pa.array(words, pa.string()))
@@ -57,8 +57,12 @@ def test_the_lexicon_is_learned_and_not_misled_by_copies(model):
 
 
 def test_abuse_is_caught_despite_misspelling_and_told_from_quotation(spark, model):
-    abusive = ["You are an IDIOT!", "you idi0t", "shut up, mor*n, you tr4sh", 'The "plan" is trash and "done", you moron']
-    innocent = ['She said "you are an idiot" and left.', "The word “moron” is rude.", "Did you see the crash?", "Hello."]
+    abusive = [
+        "You are an IDIOT!", "you idi0t", "shut up, mor*n, you tr4sh", 'The "plan" is trash and "done", you moron'
+    ]
+    innocent = [
+        'She said "you are an idiot" and left.', "The word “moron” is rude.", "Did you see the crash?", "Hello."
+    ]
     scores = {row["text"]: row for row in rows_of(score_toxicity(documents(spark, abusive + innocent), model))}
     assert min(scores[text]["score"] for text in abusive) > 0.7 > 0.3 > max(scores[text]["score"] for text in innocent)
     (match,) = scores["you idi0t"]["matches"]

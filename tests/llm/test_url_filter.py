@@ -67,7 +67,9 @@ def test_urls_without_a_rule_are_judged_by_their_likeness_to_the_ruled_ones(spre
     topics = {ALLOW: ["library", "physics", "garden", "history"], BLOCK: ["win-big", "free-spins", "x-jackpot"]}
 
     def url(verdict: str, domain: str) -> str:
-        return "http://{}.{}/{}/{}".format(chance.choice(topics[verdict]), domain, *chance.choices(topics[verdict], k=2))
+        return "http://{}.{}/{}/{}".format(
+            chance.choice(topics[verdict]), domain, *chance.choices(topics[verdict], k=2)
+        )
 
     unruled = {url(verdict, "other.test"): verdict for verdict in topics for _ in range(20)}
     urls = [url(verdict, f"{verdict}.test") for verdict in topics for _ in range(150)]
