@@ -59,7 +59,9 @@ def byte_pair_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     ranks = byte_bpe.read_ranks(spark, vocabulary_path(BYTE_RANKS))
     round_trip = byte_bpe.decode("token_ids", ranks) == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return byte_bpe.encode(docs, ranks).select("doc_id", "source", n_tokens, "token_ids", round_trip.alias("round_trip"))
+    return byte_bpe.encode(docs, ranks).select(
+        "doc_id", "source", n_tokens, "token_ids", round_trip.alias("round_trip")
+    )
 
 
 STAGES = [
