@@ -6,19 +6,23 @@ many routers therefore costs as many rows as it has members, not as many as it h
 
 from __future__ import annotations
 
-import functools
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkmeter.functions.columns import or_zero
 from linkmeter.operators.graph import component_labels
 from linkmeter.operators.groups import in_a_group
 from linkmeter.operators.inventory import ports_per_router
 from linkmeter.operators.skew import join_summary, over_all_rows
-from linkmeter.scratch import materialize, materialize_counted
+from linkmeter.scratch import materialize, scratch_table
+from linkmeter.sources.partitioned import PartitionedTable
 
 # A /30 has four addresses. More routers than that in one means a default or a copied address.
 _SUBNET_ADDRESSES = 4
+# Subnets that the search has entered lead nowhere new, and are dropped this often.
+_HOPS_PER_SHRINK = 8
 
 
 def poll_shards(ports: DataFrame, groups: DataFrame) -> DataFrame:
@@ -44,54 +48,71 @@ def shared_subnets(interfaces: DataFrame) -> DataFrame:
 def neighbour_counts(links: DataFrame) -> DataFrame:
     """How many distinct routers share a subnet with each router.
 
-    Neighbours in ordinary subnets are listed, at most three per interface. Those in crowded
-    subnets are only counted: a router's crowded subnets are taken largest first, and each adds
-    its members that are in none of the earlier ones. Routers with the same crowded subnets are
-    counted as one class, and lists that begin alike share that part of the work.
+    Neighbours in ordinary subnets are listed, at most three per interface. Those in crowded subnets
+    are counted by class, which is the routers with the same crowded subnets, known by a hash of them.
+    A class's largest subnet adds its size; only its other subnets are searched for further classes.
     """
     is_crowded = F.col("routers") > _SUBNET_ADDRESSES
-    largest_first = F.sort_array(F.collect_list(F.when(is_crowded, F.struct("routers", "subnet"))), asc=False)
-    routers = links.groupBy("routerip").agg(largest_first["subnet"].alias("crowds"))
-
-    classes = routers.groupBy("crowds").agg(F.count("*").alias("members"))
-    steps = classes.select("*", F.posexplode("crowds").alias("pos", "subnet")).withColumn(
-        "earlier", F.slice("crowds", 1, F.col("pos"))
+    largest = F.max(F.struct("routers", "subnet"))
+    routers = materialize(
+        links.where(is_crowded)
+        .groupBy("routerip")
+        .agg(
+            F.bit_xor(F.xxhash64("subnet")).alias("own"),
+            largest["subnet"].alias("home"),
+            largest["routers"].alias("size"),
+        )
     )
-    gains = (
-        steps.select("subnet", "earlier")
+    classes = routers.groupBy("own", "home").agg(F.min("routerip").alias("routerip"), F.count("*").alias("members"))
+    places = materialize(classes.join(links.where(is_crowded), "routerip").select("own", "home", "subnet", "members"))
+    at_home = places.select(F.col("subnet").alias("home"), F.col("own").alias("other"))
+    elsewhere = places.where("subnet != home").drop("members")
+    outsiders = (
+        elsewhere.select("home", "subnet")
         .distinct()
-        .join(steps.drop("earlier"), "subnet")
-        .where(~F.arrays_overlap("earlier", "crowds"))
-        .groupBy("subnet", "earlier")
-        .agg(F.sum("members").alias("gain"))
+        .join(places.select("subnet", F.col("own").alias("other"), "members"), "subnet")
+        .join(at_home, ["home", "other"], "left_anti")
     )
-    reach = steps.join(gains, ["subnet", "earlier"]).groupBy("crowds").agg((F.sum("gain") - 1).alias("found"))
-    counted = join_summary(routers, reach, "crowds").select("routerip", "found")
+    further = materialize(elsewhere.join(outsiders, ["home", "subnet"]).select("own", "other", "members").distinct())
+    reach = join_summary(routers, further.groupBy("own").agg(F.sum("members").alias("further")), "own", "left")
+    counted = reach.select("routerip", (F.col("size") - 1 + or_zero("further")).alias("found"))
 
-    ends = join_summary(links.where(~is_crowded), routers, "routerip").select("subnet", "routerip", "crowds")
+    # A router in no crowded subnet is a class of its own, so that the keys below are never all null.
+    own = F.coalesce("own", "routerip").alias("own")
+    ends = links.where(~is_crowded).join(routers, "routerip", "left").select("subnet", "routerip", own, "home")
     listed = (
-        ends.join(ends.toDF("subnet", "other", "other_crowds"), "subnet")
-        .where((F.col("routerip") != F.col("other")) & ~F.arrays_overlap("crowds", "other_crowds"))
+        ends.join(ends.drop("home").toDF("subnet", "neighbour", "other"), "subnet")
+        .where("routerip != neighbour")
+        .join(at_home, ["home", "other"], "left_anti")
+        .join(further, ["own", "other"], "left_anti")
         .groupBy("routerip")
-        .agg(F.count_distinct("other").alias("found"))
+        .agg(F.count_distinct("neighbour").alias("found"))
     )
     return counted.unionByName(listed).groupBy("routerip").agg(F.sum("found").alias("neighbours"))
 
 
-def _levels(links: DataFrame, core: DataFrame) -> list[DataFrame]:
-    """Breadth-first search from the core: one table of routers and next hops for each distance."""
-    frontier = materialize(core.selectExpr("routerip", "0 as hops", "bigint(null) as next_hop"))
-    levels = [frontier]
-    while True:
-        entered = links.join(frontier, "routerip").groupBy("subnet").agg(F.min("routerip").alias("next_hop"))
-        offers = links.join(entered, "subnet").select("routerip", F.lit(len(levels)).alias("hops"), "next_hop")
-        # A neighbour of the frontier that is not new lies in one of the last two levels.
-        nearest = functools.reduce(DataFrame.unionByName, levels[-2:], offers).groupBy("routerip")
-        reached = nearest.agg(F.min("hops").alias("hops"), F.min("next_hop").alias("next_hop"))
-        frontier, found = materialize_counted(reached.where(F.col("hops") == len(levels)))
-        if not found:
-            return levels
-        levels.append(frontier)
+def _distances(links: DataFrame, core: DataFrame) -> DataFrame:
+    """Breadth-first search from the core: each router that it reaches, with ``hops`` and ``next_hop``.
+
+    Each level is a folder of one table. Links are joined only to written tables, whose real sizes Spark
+    knows, so they are not shuffled while the levels are small.
+    """
+    spark = links.sparkSession
+    levels = PartitionedTable(spark, scratch_table(spark), "routerip bigint, next_hop bigint, hops int", ["hops"])
+    levels.append(core.selectExpr("routerip", "bigint(null) as next_hop", "0 as hops"))
+    for hops in itertools.count(1):
+        entered = links.join(levels.read([hops - 1]), "routerip").groupBy("subnet")
+        offers = links.join(materialize(entered.agg(F.min("routerip").alias("next_hop"))), "subnet")
+        # A neighbour of the last level that is not new lies in one of the last two.
+        candidates = levels.read([hops - 2, hops - 1]).union(offers.select("routerip", "next_hop", F.lit(hops)))
+        nearest = candidates.groupBy("routerip").agg(F.min("next_hop").alias("next_hop"), F.min("hops").alias("hops"))
+        levels.append(nearest.where(F.col("hops") == hops))
+        if len(levels.folders()) == hops:
+            return levels.read()
+        if hops % _HOPS_PER_SHRINK == 0:
+            passed = levels.read(range(hops - _HOPS_PER_SHRINK, hops))
+            spent = links.join(passed, "routerip").select("subnet").distinct()
+            links = materialize(join_summary(links, spent, "subnet", "left_anti"))
 
 
 def router_hop_distance(interfaces: DataFrame) -> DataFrame:
@@ -104,4 +125,4 @@ def router_hop_distance(interfaces: DataFrame) -> DataFrame:
         .fillna({"neighbours": 0})
     )
     core = routers.orderBy(F.desc("neighbours"), "routerip").limit(1)
-    return routers.join(functools.reduce(DataFrame.unionByName, _levels(links, core)), "routerip", "left")
+    return routers.join(_distances(links, core).select("routerip", "hops", "next_hop"), "routerip", "left")

@@ -36,6 +36,13 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/linkmeter-{uuid.uuid4().hex}"
 
 
+def scratch_table(spark: SparkSession) -> str:
+    """The location for an intermediate table, which goes when the current ``scratch_scope`` ends."""
+    path = new_folder(spark)
+    _scope_tables.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for several readers or to pin a result that a retry could change.
 
@@ -44,8 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     its real size, so it is broadcast only if it really is small.
     """
     spark = rows.sparkSession
-    path = new_folder(spark)
-    _scope_tables.get([]).append(path)
+    path = scratch_table(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

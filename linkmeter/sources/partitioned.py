@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkmeter.scratch import materialize
+from linkmeter.scratch import materialize, materialize_counted
 from linkmeter.sources import files
 
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
@@ -47,16 +47,24 @@ class PartitionedTable:
     def exists(self) -> bool:
         return files.exists(self._spark, self.path)
 
-    def read(self, only: Iterable | None = None) -> DataFrame:
-        """All rows, or those under the given values of the outer folder level.
+    def folders(self, *outer) -> list[str]:
+        """The values, as text, of the folder level below the given ones."""
+        return [name.partition("=")[2] for name in files.names_in(self._spark, self._folder(outer)) if "=" in name]
+
+    def read_folders(self, folders: Iterable[Sequence]) -> DataFrame:
+        """The rows under some folders, each given by its values from the outer level on.
 
         Naming the folders spares listing the others, so the cost does not grow with history.
         """
-        folders = self._existing([self.path] if only is None else {self._folder([value]) for value in only})
-        if not folders:
+        paths = self._existing(set(map(self._folder, folders))) if self.exists() else []
+        if not paths:
             return no_rows(self._spark, self.schema)
         reader = self._spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*paths).select(*self.schema.names)
+
+    def read(self, only: Iterable | None = None) -> DataFrame:
+        """All rows, or those under the given values of the outer folder level."""
+        return self.read_folders([()] if only is None else ([value] for value in only))
 
     def replace(self, rows: DataFrame, covering: Iterable[Sequence] = ()) -> None:
         """Replace the folders that ``rows`` fall into and leave the others alone.
@@ -97,9 +105,49 @@ class PartitionedTable:
         """Add the rows that are missing, in few and evenly sized files."""
         self.append(self.missing(rows, key).hint("rebalance", *self._by))
 
+    def upsert(self, rows: DataFrame, key: Sequence[str], folders: Iterable[Sequence]) -> None:
+        """Append the rows with new keys, and rewrite only those of ``folders`` in which a stored row differs.
+
+        Outdated rows go in the same step that brings their successors, unless these belong to another
+        folder. Repeating the call completes one that was cut short.
+        """
+        names, key = self.schema.names, list(key)
+        if not self.exists():
+            self.append(rows.hint("rebalance", *self._by))
+            return
+        stored = self.read_folders(folders)
+        compared = rows.join(stored.select(*key, F.struct(*names).alias("_stored")), key, "left")
+        changed, count = materialize_counted(compared.where(~F.struct(*names).eqNullSafe(F.col("_stored"))))
+        if not count:
+            return
+        outdated = changed.where("_stored is not null").select(*(f"_stored.{name}" for name in self._by)).distinct()
+        if rewritten := outdated.collect():
+            # There is one row for each folder.
+            outdated = F.broadcast(outdated)
+            current = stored.join(changed, key, "left_anti").unionByName(changed.select(*names))
+            self.replace(current.join(outdated, self._by, "left_semi").hint("rebalance", *self._by), rewritten)
+            changed = changed.join(outdated, self._by, "left_anti")
+        self.append(changed.hint("rebalance", *self._by))
+
 
 def store(rows: DataFrame, path: str, *by: str) -> DataFrame:
     """Write a result over the folders it falls into, and return the table as stored."""
     table = PartitionedTable(rows.sparkSession, path, rows.schema, by)
     table.replace(rows)
     return table.read()
+
+
+def store_periods(totals: DataFrame, path: str, period: str) -> DataFrame:
+    """Like ``store``, for totals that each cover the time from their ``first_slot`` to their ``last_slot``.
+
+    Another zone or start day names its periods differently. So every stored period that holds any of
+    the same time is replaced as well, and nothing is counted twice.
+    """
+    table, overlapping = PartitionedTable(totals.sparkSession, path, totals.schema, [period]), []
+    if table.exists():
+        totals = materialize(totals)
+        first, last = totals.agg(F.min("first_slot")).scalar(), totals.agg(F.max("last_slot")).scalar()
+        same_time = table.read().where((F.col("last_slot") >= first) & (F.col("first_slot") <= last))
+        overlapping = [[value] for value in folder_values(same_time, period)]
+    table.replace(totals, covering=overlapping)
+    return table.read().drop("first_slot", "last_slot")
