@@ -218,6 +218,17 @@ def _scoped_pdu(plaintexts: Spans) -> Found:
     return _fields(scoped, context_engine_id=_BYTES, context_name=_TEXT) | _pdu(scoped)
 
 
+def unmask(plaintexts: pa.StructArray) -> pa.Array:
+    """The XOR of each ``value`` with its ``mask`` of the same length, for a whole batch at once."""
+    values, masks = (part.cast(pa.binary()) for part in plaintexts.flatten())
+    usable = pc.and_(values.is_valid(), masks.is_valid())
+    values, masks = values.filter(usable), masks.filter(usable)
+    size = values.total_values_length
+    mixed = np.bitwise_xor(*(np.frombuffer(part.buffers()[2] or b"", np.uint8, size) for part in (values, masks)))
+    clear = pa.Array.from_buffers(pa.binary(), len(values), [None, values.buffers()[1], pa.py_buffer(mixed)])
+    return pc.replace_with_mask(pa.nulls(len(plaintexts), pa.binary()), usable, clear)
+
+
 def _decode(rows: DataFrame, source: str, locate: Callable[[Spans], Found], wanted: Sequence[str]) -> DataFrame:
     passed = [column for column in rows.schema if column.name != source or source in wanted]
     fields = StructType.fromDDL(
@@ -228,7 +239,7 @@ def _decode(rows: DataFrame, source: str, locate: Callable[[Spans], Found], want
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            payloads = Spans.of(batch[source])
+            payloads = Spans.of(unmask(batch[source]) if source == "plaintext" else batch[source])
             found = locate(payloads)
             result = {name: batch[name] for name in passed_names}
             result["fault"] = pa.array(_FAULTS).take(payloads.faults)
@@ -251,7 +262,7 @@ def decode_packets(packets: DataFrame, *fields: str) -> DataFrame:
 
 
 def decode_plaintexts(rows: DataFrame, *fields: str) -> DataFrame:
-    """The same for decrypted scoped PDUs in ``plaintext``, ignoring cipher padding after them."""
+    """The same for the scoped PDUs in a masked ``plaintext``, ignoring cipher padding after them."""
     return _decode(rows, "plaintext", _scoped_pdu, fields)
 
 
