@@ -20,6 +20,7 @@ _MIN_FORECAST_HOURS = 48
 _MIN_BASELINE_LOADS = 12
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 _MAD_TO_SIGMA = 1.4826
+_BURST_FEATURES = 8
 _ANOMALY_SCORE = 5
 
 
@@ -104,19 +105,22 @@ def burst_cases(loads: DataFrame, ports: DataFrame) -> DataFrame:
 
 
 def burst_risk(cases: DataFrame, train_until: Moment) -> DataFrame:
-    """The later cases with their ``risk``, by logistic regression on those before ``train_until``."""
+    """The later cases with their ``risk``, by logistic regression on those before ``train_until``.
+
+    Two notional cases serve as a prior: an idle port stays within its contract, and one with every
+    feature at 1 exceeds it. So there is a fit even before both outcomes have been seen.
+    """
     cases = materialize(cases)
     is_training = F.col("hour_start") < instant(train_until)
-    training, later = cases.where(is_training), cases.where(~is_training)
-    if training.select("burst").distinct().count() < 2:
-        # With nothing to tell apart, how close the last hour came to the contract has to do.
-        scored = later.withColumn("risk", F.col("features")[0] / 2)
-    else:
-        inputs = {"features": array_to_vector(F.col("features")), "label": F.col("burst").cast("double")}
-        model = LogisticRegression(regParam=1e-3, maxIter=15).fit(training.withColumns(inputs))
-        terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients.toArray()))
-        scored = later.withColumn("risk", 1 / (1 + F.exp(-sum(terms, model.intercept))))
-    return scored.select("port_name", "hour_start", "burst", "risk")
+    prior = cases.sparkSession.range(2, numPartitions=1).select(
+        F.array_repeat(F.col("id").cast("double"), _BURST_FEATURES).alias("features"), F.col("id").alias("label")
+    )
+    training = prior.union(cases.where(is_training).select("features", F.col("burst").cast("bigint")))
+    vectors = training.withColumn("features", array_to_vector(F.col("features")))
+    model = LogisticRegression(regParam=1e-3, maxIter=15).fit(vectors)
+    terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients.toArray()))
+    risk = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    return cases.where(~is_training).select("port_name", "hour_start", "burst", risk.alias("risk"))
 
 
 def daily_profiles(loads: DataFrame) -> DataFrame:
