@@ -36,7 +36,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
         elif isinstance(default, tuple):
             parser.add_argument(flag, type=int, nargs="+", **common)
-        elif name != "handler":
+        elif name not in ("handler", "terms"):
             parser.add_argument(flag, type=int if isinstance(default, int) else str, **common)
 
 
@@ -49,6 +49,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--source", required=True, help="folder with the input tables")
         command.add_argument("--inventory", help="folder, published inventory or JDBC URL, if not in the source")
         command.add_argument("--compacted", help="catalog table from sample_compact, for reports to read")
+        command.add_argument("--names", type=Path, help="JSON file with the inventory's own table and column names")
+        command.add_argument("--trap-feed", help="output of stream_trap_feed, for the jobs on links to read")
+        command.add_argument("--refreshed", help="output of walk_snapshot_refresh, to read along with the snapshots")
         command.add_argument("--login", type=Path, help="JSON file with the JDBC connection properties")
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
         target = command.add_mutually_exclusive_group()
@@ -78,8 +81,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(options.master)
     inventory = _inventory(spark, options)
+    own_names = json.loads(options.names.read_text()) if options.names else {}
+    source = Locations(options.source, inventory, options.compacted, own_names, options.trap_feed, options.refreshed)
     with scratch_scope(spark):
-        result = job(spark, Locations(options.source, inventory, options.compacted), **parameters)
+        result = job(spark, source, **parameters)
         if options.result:
             result.write.parquet(options.result)
         elif options.result_table:

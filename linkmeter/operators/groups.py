@@ -15,9 +15,12 @@ from linkmeter.functions.slots import SLOT_SECONDS, Moment, day_of, instant, mon
 from linkmeter.operators.samples import by_port
 from linkmeter.operators.skew import join_lookup, over_all_rows, over_earlier_rows
 from linkmeter.operators.state import blank_state, month_so_far, opening_balance, period_end_states, same_month
-from linkmeter.scratch import materialize
+from linkmeter.scratch import materialize, materialize_counted
 from linkmeter.sources.schemas import GROUP_STATE
 
+# Some ten years. Beyond that there are enough days to spread a join over.
+_MAX_BROADCAST_CYCLES = 2**20
+
 
 def without_state(groups: DataFrame) -> DataFrame:
     return blank_state(groups, GROUP_STATE)
@@ -43,12 +46,13 @@ def _replacing(way: str, new: Column, old: Column) -> list[Column]:
 
 def _due_cycles(groups: DataFrame, cycles: DataFrame) -> DataFrame:
     """Each group with the cycles after its last update, matched up by day."""
-    cycles = materialize(cycles.withColumn("day", day_of("slot")))
+    cycles, count = materialize_counted(cycles.withColumn("day", day_of("slot")))
     span = cycles.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
     spans = groups.select("group_id", "last_upd", span.alias("span"))
     first, last = F.greatest("span.first", day_of("last_upd")), F.col("span.last")
     days = spans.withColumn("day", F.explode(F.when(first <= last, F.sequence(first, last))))
-    due = days.join(cycles, "day").where(F.col("last_upd").isNull() | (F.col("slot") > F.col("last_upd")))
+    paired = days.join(F.broadcast(cycles) if count <= _MAX_BROADCAST_CYCLES else cycles, "day")
+    due = paired.where(F.col("last_upd").isNull() | (F.col("slot") > F.col("last_upd")))
     return due.select("group_id", "slot", F.lit(1).alias("due"))
 
 
@@ -64,6 +68,17 @@ def _with_speeds(sums: DataFrame) -> DataFrame:
     )
 
 
+def speeds_from_steps(steps: DataFrame, groups: DataFrame, cycles: DataFrame) -> DataFrame:
+    """The groups' speeds at their due cycles, from the steps by which their sums change in each ``slot``."""
+    steps = in_a_group(steps).unionByName(_due_cycles(in_a_group(groups), cycles), allowMissingColumns=True)
+    totals = (F.sum(name).alias(name) for name in steps.drop("group_id", "slot").columns)
+    so_far = Window.partitionBy("group_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.sum(name).over(so_far) for name in ("in_sum", "out_sum", "in_members", "out_members", "sampled")}
+    due = steps.groupBy("group_id", "slot").agg(*totals).withColumns(running).where(F.col("due") > 0)
+    known = {f"{way}_sum": F.when(F.col(f"{way}_members") > 0, F.col(f"{way}_sum")) for way in DIRECTIONS}
+    return _with_speeds(due.join(groups.drop("last_speed"), "group_id").withColumns(known))
+
+
 def group_speed(
     ledger: DataFrame, ports: DataFrame, groups: DataFrame, cycles: DataFrame, await_first_sample: bool = False
 ) -> DataFrame:
@@ -86,26 +101,12 @@ def group_speed(
     sampled = [F.lit(1).alias("sampled"), F.col("in_delta").isNotNull().cast("int").alias("reached")]
 
     # The stored deltas have no slot, so they sort before every cycle.
-    steps = (
-        in_a_group(ledger)
-        .select("group_id", "slot", *changes, *sampled)
-        .unionByName(members.select("group_id", *opening), allowMissingColumns=True)
-        .unionByName(
-            _due_cycles(groups.join(members.select("group_id").distinct(), "group_id"), cycles),
-            allowMissingColumns=True,
-        )
-    )
-    per_slot = steps.groupBy("group_id", "slot").agg(*(F.sum(name).alias(name) for name in steps.columns[2:]))
-    so_far = Window.partitionBy("group_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_slot.withColumns(
-        {name: F.sum(name).over(so_far) for name in ("in_sum", "out_sum", "in_members", "out_members", "sampled")}
-    )
-    due = running.where(F.col("due") > 0).join(groups.drop("last_speed"), "group_id")
+    steps = in_a_group(ledger).select("group_id", "slot", *changes, *sampled)
+    steps = steps.unionByName(members.select("group_id", *opening), allowMissingColumns=True)
+    speeds = speeds_from_steps(steps, groups.join(members.select("group_id").distinct(), "group_id"), cycles)
     if await_first_sample:
-        due = due.where(F.col("last_upd").isNotNull() | (F.col("sampled") > 0))
-    known = {f"{way}_sum": F.when(F.col(f"{way}_members") > 0, F.col(f"{way}_sum")) for way in DIRECTIONS}
-    counts = {"members": F.col("in_members"), "carried": F.col("in_members") - or_zero("reached")}
-    return _with_speeds(due.withColumns(known | counts))
+        speeds = speeds.where(F.col("last_upd").isNotNull() | (F.col("sampled") > 0))
+    return speeds.withColumns({"members": F.col("in_members"), "carried": F.col("in_members") - or_zero("reached")})
 
 
 def stored_group_speed(ports: DataFrame, groups: DataFrame, run_time: Moment) -> DataFrame:
@@ -140,6 +141,22 @@ def advance_groups(speeds: DataFrame, groups: DataFrame, tz: str = "UTC") -> Dat
     return period_end_states(groups, month_ends, "group_id", "last_upd", lambda ts: month_of(ts, tz))
 
 
+def before_last_cycle(speeds: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Each group's newest ``cycle``, with the ``contract_remain`` and ``last_upd`` that it started from."""
+    by_time = Window.partitionBy("group_id").orderBy("slot")
+    budget = group_burst_budget(speeds.withColumn("stored", F.struct("contract_remain", "last_upd")), tz)
+    before = F.coalesce(F.lag(F.struct("contract_remain", F.col("slot").alias("last_upd"))).over(by_time), "stored")
+    cycles = budget.withColumns({"before": before, "next": F.lead("slot").over(by_time)})
+    return cycles.where("next is null").select("group_id", F.col("slot").alias("cycle"), "before.*")
+
+
+def cycles_to_reopen(openings: DataFrame, groups: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows of ``before_last_cycle`` whose group is still at that cycle, and now gets more samples for it."""
+    earliest = ledger.groupBy("group_id").agg(F.min("slot").alias("earliest"))
+    standing = openings.join(groups.select("group_id", F.col("last_upd").alias("cycle")), ["group_id", "cycle"])
+    return standing.join(earliest, "group_id").where("earliest <= cycle").drop("earliest")
+
+
 def member_shares(volumes: DataFrame, ports: DataFrame, groups: DataFrame) -> DataFrame:
     """Each member's part in its group's monthly traffic; equal volumes share a ``place``."""
     group_month = ["group_id", "month_start"]

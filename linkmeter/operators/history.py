@@ -56,11 +56,14 @@ def _mean_rate(octets: Column, slots: Column) -> Column:
     return bit_rate(octets, slots * SLOT_SECONDS)
 
 
-def recent_history(history: DataFrame, ports: DataFrame, first_slot: datetime, last_slot: datetime) -> DataFrame:
-    """Every slot of a range for each of the ports, with null rates where the history has none."""
-    slots = F.sequence(F.lit(first_slot), F.lit(last_slot), F.make_dt_interval(secs=F.lit(SLOT_SECONDS)))
+def recent_history(
+    history: DataFrame, ports: DataFrame, first_slot: datetime, last_slot: datetime, seconds: int = SLOT_SECONDS
+) -> DataFrame:
+    """Every slot of ``seconds`` in a range for each of the ports, with null rates where the history has none."""
+    first, last = (F.unix_seconds(F.lit(moment)) for moment in (first_slot, last_slot))
+    grid = ports.select("port_name", F.explode(F.sequence(first, last, F.lit(seconds))).alias("slot"))
     in_range = history.where(F.col("slot").between(first_slot, last_slot))
-    return ports.select("port_name", F.explode(slots).alias("slot")).join(
+    return grid.withColumn("slot", F.timestamp_seconds("slot")).join(
         in_range.select("port_name", "slot", "in_bps", "out_bps"), ["port_name", "slot"], "left"
     )
 

@@ -39,6 +39,12 @@ def snapshot_sequence(values: DataFrame) -> DataFrame:
     return values.select(*SNAPSHOT).distinct().withColumns(neighbours)
 
 
+def newest_objects(values: DataFrame) -> DataFrame:
+    """The objects of each router's newest snapshot."""
+    newest = values.groupBy("routerip").agg(F.max("snap_ts").alias("snap_ts"))
+    return snapshot_objects(join_lookup(values, newest, SNAPSHOT, "oid", "left_semi"))
+
+
 def _newest_snapshots(values: DataFrame) -> DataFrame:
     return snapshot_sequence(values).where(F.col("next_ts").isNull()).drop("next_ts")
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from linkmeter.functions.columns import holds, or_zero
 from linkmeter.functions.counters import exceeds, octet_total, peak
-from linkmeter.functions.slots import SLOT_SECONDS, day_of, fetch_time, month_allowance, month_of
-from linkmeter.operators.samples import counter_shift, guarded_delta
+from linkmeter.functions.slots import SLOT_SECONDS, day_of, from_epoch, month_allowance, month_of, slot_of
+from linkmeter.operators.samples import counter_shift, guarded_delta, slot_span
 from linkmeter.operators.skew import join_lookup
 from linkmeter.operators.state import blank_state, month_so_far, opening_balance, period_end_states, same_month
 from linkmeter.sources.schemas import PORT_STATE
@@ -41,6 +41,7 @@ _LEDGER_CONTEXT = (
     "output_p",
 )
 _VOLUMES = {"input": "in_volume", "output": "out_volume"}
+_NEVER = -(2**52)
 
 
 def without_state(ports: DataFrame) -> DataFrame:
@@ -91,6 +92,7 @@ def monthly_statement(samples: DataFrame, ports: DataFrame, tz: str = "UTC") ->
         octet_total("in_volume").alias("input_period"),
         octet_total("out_volume").alias("output_period"),
         F.count_if("charged").alias("bursts"),
+        *slot_span(),
     )
     return months.withColumn("contract_remain", month_allowance("month_start") - F.col("bursts") * SLOT_SECONDS)
 
@@ -128,24 +130,28 @@ def source_state_latest(samples: DataFrame, ports: DataFrame, tz: str = "UTC") -
     return states.where(~F.col("closed") & F.col("changed_mod").isNotNull()).drop("closed")
 
 
-def _readings_of(readings: DataFrame, few_ports: DataFrame) -> DataFrame:
-    return join_lookup(readings, few_ports.select("port_name"), ["port_name"], "sample_id", "left_semi")
+def possibly_new(
+    readings: DataFrame, stops: DataFrame, key: str = "port_name", salt_by: str = "sample_id"
+) -> DataFrame:
+    """The readings less most of what is accounted for already, so that this part is never shuffled.
 
-
-def possibly_new_readings(readings: DataFrame, ports: DataFrame) -> DataFrame:
-    """The archive less most of what is accounted for already, so that this part is never shuffled.
-
-    Nearly all ports stop at the same slot. Earlier readings are needed only for those further behind.
+    ``stops`` gives the ``changed_mod`` of each key. Nearly all stop at the same slot, so earlier readings
+    are looked up only among the keys further behind, and those before the earliest stop are not read.
     """
-    usual_stop = fetch_time(ports, F.percentile_approx("changed_mod", 0.5, 100))
-    if usual_stop is None:
+    stop = F.coalesce(F.unix_seconds("changed_mod"), F.lit(_NEVER))
+    earliest, usual = stops.agg(F.min(stop), F.percentile_approx(stop, 0.5, 100)).first()
+    if usual is None or usual == _NEVER:
         return readings
-    behind = ports.where(~holds(F.col("changed_mod") >= usual_stop))
-    is_later = F.col("poll_ts") > usual_stop
-    return readings.where(is_later).unionByName(_readings_of(readings.where(~is_later), behind))
-
-
-def unknown_port_samples(readings: DataFrame, ports: DataFrame) -> DataFrame:
-    """The readings that no port of the inventory will account for. Only names are shuffled to find them."""
-    unknown = readings.select("port_name").distinct().join(ports, "port_name", "left_anti")
-    return _readings_of(readings, unknown).distinct()
+    if earliest != _NEVER:
+        readings = readings.where(F.col("poll_ts") > from_epoch(earliest))
+    behind = stops.where(stop < usual).select(key, F.lit(True).alias("behind")).distinct()
+    looked_up = join_lookup(readings, behind, [key], salt_by, "left")
+    return looked_up.where((F.col("poll_ts") > from_epoch(usual)) | F.col("behind")).select(*readings.columns)
+
+
+def unaccounted_readings(readings: DataFrame, ports: DataFrame) -> DataFrame:
+    """In one pass, the readings after their port's stored slot, and those whose port is not ``known``."""
+    stops = ports.select("port_name", "changed_mod", F.lit(True).alias("known"))
+    looked_up = join_lookup(readings, stops, ["port_name"], "sample_id", "left")
+    is_accounted = holds(slot_of("poll_ts") <= F.col("changed_mod"))
+    return looked_up.where(~is_accounted).select(*readings.columns, holds(F.col("known")).alias("known"))

@@ -13,6 +13,7 @@ from linkmeter.functions.oids import COUNTER_COLUMNS, is_cell_of, is_under, last
 from linkmeter.functions.slots import seconds_between, slot_of
 from linkmeter.functions.snmp import EXCEPTIONS, NULL, OCTET_STRING
 from linkmeter.operators.inventory import ports_per_router
+from linkmeter.operators.ports import possibly_new
 from linkmeter.operators.skew import join_lookup
 
 _ROUTER_CYCLE = ["routerip", "slot"]
@@ -88,6 +89,14 @@ def reply_samples(replies: DataFrame, port_index: DataFrame, drop_missing: bool
     return counter_pairs(counter_readings(failed_device_exclude(replies), drop_missing), port_index)
 
 
+def waiting_samples(
+    replies: DataFrame, port_index: DataFrame, ports: DataFrame, drop_missing: bool = False
+) -> DataFrame:
+    """``reply_samples``, less most of what the ports have accounted for; those replies are not unpacked."""
+    stops = port_index.join(ports.select("port_name", "changed_mod"), "port_name")
+    return reply_samples(possibly_new(replies, stops, "routerip", "reply_id"), port_index, drop_missing)
+
+
 def poll_incidents(replies: DataFrame) -> DataFrame:
     """Each failed call, and each OID that came back as text, once per router and cycle."""
     failures = replies.dropna(subset="failure").select(*_ROUTER_CYCLE, "failure", F.lit("").alias("oid"))

@@ -51,6 +51,11 @@ def newest_slot(samples: DataFrame) -> Column:
     return samples.agg(F.max("slot")).scalar()
 
 
+def slot_span() -> list[Column]:
+    """Aggregates that say which time a total covers."""
+    return [F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")]
+
+
 def poll_cycles(samples: DataFrame) -> DataFrame:
     """The slots in which anything was sampled."""
     return samples.select("slot").distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkmeter.functions.counters import octet_total
 from linkmeter.functions.slots import billing_period, day_of
+from linkmeter.operators.samples import slot_span
 
 
 def daily_volume(volumes: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -20,7 +21,7 @@ def daily_volume(volumes: DataFrame, tz: str = "UTC") -> DataFrame:
 def period_volume(volumes: DataFrame, now: Column, start_day: int = 1, tz: str = "UTC") -> DataFrame:
     """Totals per port and billing period. A period is ``closed`` once ``now`` lies in a later one."""
     totals = volumes.groupBy("port_name", billing_period("slot", start_day, tz).alias("period_start")).agg(
-        octet_total("in_volume").alias("input_period"), octet_total("out_volume").alias("output_period")
+        octet_total("in_volume").alias("input_period"), octet_total("out_volume").alias("output_period"), *slot_span()
     )
     return totals.withColumn("closed", F.col("period_start") < billing_period(now, start_day, tz))
 

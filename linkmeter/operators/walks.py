@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from linkmeter.functions import snmp
 from linkmeter.functions.columns import holds
 from linkmeter.functions.oids import MIB_2, is_under
-from linkmeter.operators.skew import over_all_rows
+from linkmeter.operators.replies import varbind_explode
+from linkmeter.operators.skew import join_lookup, over_all_rows
 from linkmeter.scratch import materialize
 
 # A first answer outside the subtree may only mean that the root is a leaf, so the walk goes on.
@@ -25,7 +26,10 @@ def _with_root(pages: DataFrame) -> DataFrame:
 
 
 def _judge_pages(pages: DataFrame, check_increasing: bool) -> DataFrame:
-    """Each page on its own: the varbinds that it contributes, and the ``stop`` that it holds, if any."""
+    """Each page on its own: the varbinds that it contributes, and the ``stop`` that it holds, if any.
+
+    A stop ``completes`` the walk if it shows that the subtree has no further object.
+    """
 
     def verdict(varbind: Column, pos: Column) -> Column:
         outside = (
@@ -48,13 +52,18 @@ def _judge_pages(pages: DataFrame, check_increasing: bool) -> DataFrame:
     first_cut = F.get(F.filter(F.transform("varbinds", verdict), lambda cut: cut["reason"].isNotNull()), 0)
     cut = F.when(unusable.isNotNull(), F.struct(F.lit(0).alias("pos"), unusable.alias("reason"))).otherwise(first_cut)
     taken = F.coalesce(F.col("cut.pos") + (F.col("cut.reason") == "leaf").cast("int"), F.size("varbinds"))
+    stopping_tag = F.get("varbinds.type_tag", F.col("cut.pos"))
+    ends_view = (F.col("cut.reason") == "exception") & (stopping_tag == snmp.END_OF_MIB_VIEW)
     return (
         _with_root(pages)
         .withColumn("cut", cut)
         .select(
             "walk_id",
             "request_no",
+            "routerip",
+            "root",
             F.nullif("cut.reason", F.lit(_SKIP_PAGE)).alias("stop"),
+            holds(F.col("cut.reason").isin("left_subtree", "no_such_name") | ends_view).alias("completes"),
             F.coalesce(F.slice("varbinds", 1, taken), F.array()).alias("varbinds"),
         )
     )
@@ -82,3 +91,31 @@ def walk_summary(validated: DataFrame) -> DataFrame:
         F.sum(accepted).alias("accepted"),
         F.max_by(last_oid, F.when(accepted > 0, F.col("request_no"))).alias("last_oid"),
     )
+
+
+def apply_walks(snapshot: DataFrame, validated: DataFrame) -> DataFrame:
+    """The routers' objects after their validated walks, in order, each with the last ``walk_id`` that set it.
+
+    A complete walk removes what it did not find under its root. So an object stays unless such a walk
+    follows the one that set it last, and each looks up only its own ancestors at the roots' depths.
+    """
+    value = F.struct(*snmp.VALUE_FIELDS).alias("value")
+    found = varbind_explode(validated).select("routerip", "oid", value, "walk_id", "request_no", "pos")
+    order = F.struct("walk_id", "request_no", "pos")
+    objects = materialize(
+        found.unionByName(snapshot.select("routerip", "oid", value), allowMissingColumns=True)
+        .groupBy("routerip", "oid")
+        .agg(F.max_by("value", order).alias("value"), F.max("walk_id").alias("walk_id"))
+    )
+    sweeps = validated.where("completes").groupBy("routerip", "root").agg(F.max("walk_id").alias("swept_by"))
+    depths = sweeps.agg(F.collect_set(F.size(F.split("root", r"\.")))).scalar()
+    ancestors = (
+        objects.select("routerip", "oid", "walk_id", depths.alias("depths"))
+        .select("routerip", "oid", "walk_id", F.explode("depths").alias("depth"))
+        .withColumn("root", F.expr("substring_index(oid, '.', depth)"))
+        .where("root != oid")
+    )
+    vanished = join_lookup(ancestors, sweeps, ["routerip", "root"], "oid").where(
+        "walk_id is null or walk_id < swept_by"
+    )
+    return objects.join(vanished, ["routerip", "oid"], "left_anti").select("routerip", "oid", "value.*", "walk_id")

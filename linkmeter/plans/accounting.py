@@ -1,24 +1,36 @@
-"""The jobs that move the stored accounts forward. They share one ``Books`` layout."""
+"""The jobs that move the stored accounts forward. They share one ``Books`` layout.
+
+Each keeps a ``Backlog``, so that a run reads what has arrived since the last one and not all history.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmeter.concurrency import together
+from linkmeter.functions.columns import holds
 from linkmeter.functions.slots import Moment, day_of, instant
-from linkmeter.operators.groups import advance_groups, group_speed, stored_group_speed
+from linkmeter.operators.groups import advance_groups, group_speed, in_a_group, stored_group_speed
 from linkmeter.operators.inventory import port_index
-from linkmeter.operators.ports import advance_ports, port_ledger, possibly_new_readings, unknown_port_samples
-from linkmeter.operators.replies import poll_incidents, reply_samples, slot_align
-from linkmeter.operators.samples import poll_cycles, slot_samples
-from linkmeter.plans.books import GROUPS, PORTS, Books, Posting
+from linkmeter.operators.ports import advance_ports, port_ledger, possibly_new, unaccounted_readings
+from linkmeter.operators.replies import poll_incidents, slot_align, waiting_samples
+from linkmeter.operators.samples import complete_samples, poll_cycles, slot_samples
+from linkmeter.plans.books import GROUP_PROGRESS, GROUPS, MEMBERS, PORTS, AccountKind, Books, Posting
 from linkmeter.scratch import discards_scratch, materialize, new_folder
+from linkmeter.sources.backlog import Backlog
 from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.schemas import SCHEMAS
-from linkmeter.sources.tables import Source, read_tables
-
-__all__ = ["poll_cycle_run", "group_state_update", "accounting_catch_up", "group_catch_up", "fleet_catch_up"]
+from linkmeter.sources.tables import Source, locations_of, read_table, read_tables
+from linkmeter.sources.write_back import finish_swap, write_state
+
+__all__ = [
+    "poll_cycle_run",
+    "inventory_write_back",
+    "group_state_update",
+    "accounting_catch_up",
+    "group_catch_up",
+    "fleet_catch_up",
+]
 
 _INCIDENT_KEY = ["slot", "routerip", "incident", "oid"]
 
@@ -28,8 +40,19 @@ def _log_by_day(rows: DataFrame, path: str, time: str, key: list[str]) -> None:
     PartitionedTable(rows.sparkSession, path, dated.schema, ["slot_date"]).insert_new(dated, key)
 
 
-def _missed_ledger(readings: DataFrame, ports: DataFrame, tz: str) -> DataFrame:
-    return port_ledger(slot_samples(possibly_new_readings(readings, ports)), ports, tz)
+def _port_positions(ports: DataFrame, *read_by: str) -> DataFrame:
+    return ports.select(F.xxhash64("port_name", *read_by).alias("identity"), F.col("changed_mod").alias("posted"))
+
+
+def _positions(ports: DataFrame, groups: DataFrame, *read_by: str) -> DataFrame:
+    """Ports and groups as a ``Backlog`` knows them. A group that gains its first member has missed cycles."""
+    staffed = in_a_group(ports).select("group_id", F.lit(True).alias("has_members")).distinct()
+    identity = F.xxhash64("group_id", holds(F.col("has_members")))
+    return _port_positions(ports, *read_by).union(groups.join(staffed, "group_id", "left").select(identity, "last_upd"))
+
+
+def _archive_cycles(readings: DataFrame) -> DataFrame:
+    return poll_cycles(slot_align(complete_samples(readings)))
 
 
 @discards_scratch
@@ -38,25 +61,55 @@ def poll_cycle_run(
 ) -> DataFrame:
     """Apply the poller's replies to the port accounts, the group accounts and the rate history.
 
-    Any number of cycles may be waiting; those that are already applied are skipped. Failed
-    routers and counters that came back as text are logged under ``incidents``. Returns the
-    state of every port, and the months that were closed.
+    Any number of cycles may be waiting; those that are already applied are skipped, and the newest
+    may be incomplete. Failed routers and counters that came back as text are logged under ``incidents``.
+    Returns the state of every port, and the months that were closed.
     """
     output = output or new_folder(spark)
-    ports, interfaces, groups, replies = read_tables(
-        spark, source, "port_sources", "router_interfaces", "group_contracts", "poll_replies", verify=True
-    )
-    replies = slot_align(replies)
     books = Books(spark, output, tz)
-    samples = reply_samples(replies, port_index(ports, interfaces), drop_missing)
-    together(
-        spark,
-        lambda: books.post_cycles(ports, groups, samples, poll_cycles(replies)),
-        lambda: _log_by_day(poll_incidents(replies), f"{output}/incidents", "slot", _INCIDENT_KEY),
+    ports, interfaces, groups = read_tables(
+        spark, source, "port_sources", "router_interfaces", "group_contracts", verify=True
     )
+    index = materialize(port_index(ports, interfaces))
+    ports, groups = books.current(PORTS, ports), books.current(GROUPS, groups)
+    positions = _positions(ports.join(index.drop("routerip"), "port_name", "left"), groups, "routerip", "snmpid")
+    backlog = Backlog(source, "poll_replies", positions, books.state, "progress_of_replies")
+    if backlog.is_empty:
+        books.complete_last_posting()
+    else:
+        replies = slot_align(backlog.rows)
+        books.post_cycles(
+            ports,
+            groups,
+            waiting_samples(replies, index, ports, drop_missing),
+            poll_cycles(replies),
+            alongside=[lambda: _log_by_day(poll_incidents(replies), f"{output}/incidents", "slot", _INCIDENT_KEY)],
+            **backlog.progress,
+        )
     return books.statement(PORTS).drop("changed")
 
 
+def inventory_write_back(spark: SparkSession, source: Source, output: str | None = None, tz: str = "UTC") -> DataFrame:
+    """Apply the poller's replies, and write the new state into the inventory's own port and group tables.
+
+    The inventory may be files or a database, under the ``names`` of the source. Groups are written
+    before ports: after a stop between the two, the next run applies the cycles to the ports alone.
+    Returns both tables as they then read.
+    """
+    source, output = locations_of(source), output or new_folder(spark)
+    for kind in (GROUPS, PORTS):
+        finish_swap(spark, source, kind.table)
+    poll_cycle_run(spark, source, output, tz)
+    write_state(source, {kind.table: Books(spark, output, tz).posted(kind) for kind in (GROUPS, PORTS)})
+
+    def accounts(kind: AccountKind) -> DataFrame:
+        table = read_table(spark, source, kind.table, verify=True)
+        return table.select(F.lit(kind.name).alias("kind"), F.col(kind.key).cast("string").alias("account"), "*")
+
+    both = accounts(PORTS).unionByName(accounts(GROUPS), allowMissingColumns=True)
+    return both.drop("port_name", "group_id", "ifname", "ifip", "changed")
+
+
 @discards_scratch
 def group_state_update(
     spark: SparkSession,
@@ -87,12 +140,19 @@ def accounting_catch_up(spark: SparkSession, source: Source, output: str | None
     """
     output = output or new_folder(spark)
     books = Books(spark, output, tz)
-    inventory, readings = read_tables(spark, source, "port_sources", "counter_samples", verify=True)
-    ports = books.current(PORTS, inventory)
-    together(
-        spark,
-        lambda: books.post(Posting(PORTS, ports, advance_ports(_missed_ledger(readings, ports, tz), ports, tz))),
-        lambda: _log_by_day(unknown_port_samples(readings, ports), f"{output}/unknown_ports", "poll_ts", ["sample_id"]),
+    ports = books.current(PORTS, read_table(spark, source, "port_sources", verify=True))
+    backlog = Backlog(source, "counter_samples", _port_positions(ports), books.state, "progress_of_ports")
+    if backlog.is_empty:
+        books.complete_last_posting()
+        return books.statement(PORTS)
+    waiting = materialize(unaccounted_readings(backlog.rows, ports))
+    ledger = port_ledger(slot_samples(waiting.where("known")), ports, tz)
+    unknown = waiting.where("not known").drop("known").distinct()
+    books.post(
+        Posting(PORTS, ports, advance_ports(ledger, ports, tz)),
+        alongside=[lambda: _log_by_day(unknown, f"{output}/unknown_ports", "poll_ts", ["sample_id"])],
+        **({} if books.state.has(MEMBERS) else {MEMBERS: ports}),
+        **backlog.progress,
     )
     return books.statement(PORTS)
 
@@ -101,17 +161,21 @@ def accounting_catch_up(spark: SparkSession, source: Source, output: str | None
 def group_catch_up(spark: SparkSession, source: Source, output: str | None = None, tz: str = "UTC") -> DataFrame:
     """After a stop, replay the missed cycles on the group accounts.
 
-    The replay starts from the counters that the ports had at the stop, so on the same ``output``
-    run this before ``accounting_catch_up``, or use ``fleet_catch_up``. Returns the state of
-    every group, and the months that were closed.
+    The replay starts from the counters that the members had when the groups were last updated, so it
+    may come before or after ``accounting_catch_up``. Returns the state of every group, and the months
+    that were closed.
     """
     books = Books(spark, output or new_folder(spark), tz)
-    ports, groups, readings = read_tables(
-        spark, source, "port_sources", "group_contracts", "counter_samples", verify=True
-    )
-    ports, groups = books.current(PORTS, ports), books.current(GROUPS, groups)
-    speeds = group_speed(_missed_ledger(readings, ports, tz), ports, groups, poll_cycles(slot_samples(readings)))
-    books.post(Posting(GROUPS, groups, advance_groups(speeds, groups, tz)))
+    ports, groups = read_tables(spark, source, "port_sources", "group_contracts", verify=True)
+    members, groups = books.members(ports), books.current(GROUPS, groups)
+    backlog = Backlog(source, "counter_samples", _positions(members, groups), books.state, GROUP_PROGRESS)
+    if backlog.is_empty:
+        books.complete_last_posting()
+        return books.statement(GROUPS)
+    ledger = materialize(port_ledger(slot_samples(possibly_new(backlog.rows, members)), members, tz))
+    speeds = group_speed(ledger, members, groups, _archive_cycles(backlog.rows))
+    advanced = {MEMBERS: advance_ports(ledger, members, tz).where("not closed")}
+    books.post(Posting(GROUPS, groups, advance_groups(speeds, groups, tz)), **advanced, **backlog.progress)
     return books.statement(GROUPS)
 
 
@@ -119,12 +183,18 @@ def group_catch_up(spark: SparkSession, source: Source, output: str | None = Non
 def fleet_catch_up(spark: SparkSession, source: Source, output: str | None = None, tz: str = "UTC") -> DataFrame:
     """After a stop, replay the archive on ports, groups and history in one pass and one posting.
 
-    Returns the balance of every port and group, and those that closed months ended with.
+    If ports or groups were last caught up on their own, the groups are first brought level. Returns
+    the balance of every port and group, and those that closed months ended with.
     """
     books = Books(spark, output or new_folder(spark), tz)
-    ports, groups, readings = read_tables(
-        spark, source, "port_sources", "group_contracts", "counter_samples", verify=True
-    )
-    missed = slot_samples(possibly_new_readings(readings, books.current(PORTS, ports)))
-    books.post_cycles(ports, groups, missed, poll_cycles(slot_samples(readings)))
+    if books.state.has(MEMBERS):
+        group_catch_up(spark, source, output, tz)
+    ports, groups = read_tables(spark, source, "port_sources", "group_contracts", verify=True)
+    ports, groups = books.current(PORTS, ports), books.current(GROUPS, groups)
+    backlog = Backlog(source, "counter_samples", _positions(ports, groups), books.state, "progress_of_fleet")
+    if backlog.is_empty:
+        books.complete_last_posting()
+    else:
+        missed = slot_samples(possibly_new(backlog.rows, ports))
+        books.post_cycles(ports, groups, missed, _archive_cycles(backlog.rows), **backlog.progress)
     return books.balances(PORTS).union(books.balances(GROUPS))

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmeter.concurrency import together
+from linkmeter.functions.columns import holds
 from linkmeter.functions.slots import DAY_SECONDS, Moment, fetch_time, floor_time, instant
 from linkmeter.operators import bursts, groups, percentiles, ports, samples, volumes
+from linkmeter.operators.terms import monthly_balances, timeline, todays_terms
 from linkmeter.plans.inputs import read_loads, read_samples, read_volumes
-from linkmeter.scratch import materialize, new_folder
-from linkmeter.sources.partitioned import store
+from linkmeter.scratch import discards_scratch, materialize, new_folder
+from linkmeter.sources.partitioned import store, store_periods
 from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.sources.tables import Source, read_table, read_tables
 
@@ -24,6 +27,7 @@ __all__ = [
     "group_speed",
     "group_burst_budget",
     "group_member_shares",
+    "contract_change_rebill",
     "false_burst_audit",
     "burst_episodes",
     "budget_watchlist",
@@ -49,16 +53,17 @@ def _group_speeds(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@discards_scratch
 def monthly_port_statement(
     spark: SparkSession, source: Source, output: str | None = None, tz: str = "UTC"
 ) -> DataFrame:
     """How much traffic each port carried each month, and how much burst allowance it has left.
 
-    Written to ``statements`` by month; a rerun replaces the months that it covers.
+    Written to ``statements`` by month; a rerun replaces the months that hold any of its samples' time.
     """
-    readings, inventory = read_tables(spark, source, "counter_samples", "port_sources", verify=True)
-    statements = ports.monthly_statement(samples.slot_samples(readings), inventory, tz)
-    return store(statements, f"{output or new_folder(spark)}/statements", "month_start")
+    inventory = read_table(spark, source, "port_sources", verify=True)
+    statements = ports.monthly_statement(read_samples(spark, source, verify=True), inventory, tz)
+    return store_periods(statements, f"{output or new_folder(spark)}/statements", "month_start")
 
 
 def port_rates(spark: SparkSession, source: Source, elapsed: bool = False) -> DataFrame:
@@ -88,13 +93,17 @@ def daily_volume(spark: SparkSession, source: Source, tz: str = "UTC") -> DataFr
     return volumes.daily_volume(read_volumes(spark, source), tz)
 
 
+@discards_scratch
 def period_volume(
     spark: SparkSession, source: Source, output: str | None = None, start_day: int = 28, tz: str = "+05:30"
 ) -> DataFrame:
-    """The octets that each port carried per billing period, written to ``periods``."""
+    """The octets that each port carried per billing period, written to ``periods``.
+
+    A rerun replaces the periods that hold any of its samples' time, whatever day and zone they began in.
+    """
     now = samples.newest_slot(read_samples(spark, source))
     totals = volumes.period_volume(read_volumes(spark, source), now, start_day, tz)
-    return store(totals, f"{output or new_folder(spark)}/periods", "period_start")
+    return store_periods(totals, f"{output or new_folder(spark)}/periods", "period_start")
 
 
 def late_sample_restatement(
@@ -102,9 +111,10 @@ def late_sample_restatement(
 ) -> DataFrame:
     """Correct the booked totals under ``daily`` for the samples that landed from ``booked_at`` on.
 
-    The first run books what had landed before. A late sample also changes the volume of the next
-    one, on whatever day that is, so all days from the earliest late sample on are worked out
-    again. Returns each day before and after.
+    The first run books what had landed before. Every run stores the landing time that the totals
+    then cover, and samples from there on count as late whatever ``booked_at`` says. A late sample also
+    changes the volume of the next one, on whatever day that is, so all days from the earliest late
+    sample on are worked out again. Returns each day before and after.
     """
 
     def daily_totals(kept: DataFrame) -> DataFrame:
@@ -115,13 +125,20 @@ def late_sample_restatement(
     in_time = daily_totals(samples.slot_samples(readings.where(~is_late)))
     table = SnapshotStore(spark, f"{output or new_folder(spark)}/daily")
     if table.current() is None:
-        table.publish(totals=in_time)
+        table.publish(totals=in_time, covered=spark.range(1).select(F.lit(instant(booked_at)).alias("landed_ts")))
+    else:
+        covered = fetch_time(table.read("covered", "landed_ts timestamp"), F.max("landed_ts"))
+        is_late |= ~holds(F.col("landed_ts") < covered)
 
     recomputed = in_time.limit(0)
     if since := fetch_time(readings.where(is_late), floor_time(F.min("poll_ts"), DAY_SECONDS)):
         recomputed = daily_totals(samples.slot_samples_since(readings, since)).where(F.col("slot_date") >= since.date())
     restated = materialize(volumes.restate_days(table.read("totals", in_time.schema), recomputed))
-    table.publish(totals=restated.select(*in_time.columns), corrections=restated.where("action != 'unchanged'"))
+    table.publish(
+        totals=restated.select(*in_time.columns),
+        corrections=restated.where("action != 'unchanged'"),
+        covered=readings.agg(F.max("landed_ts").alias("landed_ts")),
+    )
     return restated
 
 
@@ -143,6 +160,31 @@ def group_member_shares(spark: SparkSession, source: Source) -> DataFrame:
     return groups.member_shares(read_volumes(spark, source), *inventory)
 
 
+@discards_scratch
+def contract_change_rebill(
+    spark: SparkSession, source: Source, output: str | None = None, terms: DataFrame | None = None, tz: str = "UTC"
+) -> DataFrame:
+    """Each port's and group's monthly balance under the terms that held at each poll, beside today's.
+
+    ``terms`` is a log with any number of changes per port, by default the source's ``port_terms``. A port
+    that it does not name has had today's terms all along. Written to ``rebilled`` by month; a rerun
+    replaces the months that hold any of its samples' time.
+    """
+    inventory, contracts = read_tables(spark, source, "port_sources", "group_contracts", verify=True)
+    terms = read_table(spark, source, "port_terms", verify=True) if terms is None else terms
+    today, kept = todays_terms(inventory), materialize(read_samples(spark, source, verify=True))
+    billed = kept.join(inventory, "port_name", "left_semi")
+
+    def balances(log: DataFrame) -> DataFrame:
+        return monthly_balances(materialize(timeline(billed, log)), contracts, samples.poll_cycles(kept), tz)
+
+    logged = terms.select(*today.columns).union(today.join(terms, "port_name", "left_anti"))
+    rebilled, unchanged = together(spark, lambda: balances(logged), lambda: balances(today))
+    key = ["kind", "account", "month_start"]
+    both = rebilled.join(unchanged.select(*key, F.col("contract_remain").alias("remain_today")), key, "left")
+    return store_periods(both, f"{output or new_folder(spark)}/rebilled", "month_start")
+
+
 def false_burst_audit(spark: SparkSession, source: Source, tz: str = "UTC") -> DataFrame:
     """The burst charges that zero readings or missed polls caused, and the seconds to refund."""
     return bursts.false_burst_audit(_ledger(spark, source, tz))

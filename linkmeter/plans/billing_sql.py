@@ -130,3 +130,34 @@ speeds AS (
     FROM loads JOIN members USING (port_name) GROUP BY ALL)
 SELECT group_id, month_start, count(*) AS slots, {_p95("speed")} AS p95_bps, max(speed) AS max_bps
 FROM speeds GROUP BY ALL"""
+
+
+def rebilled_balances(terms: str) -> str:
+    return f"""
+WITH {SAMPLE_STEPS}, {PORT_BUDGETS}, {GROUP_BUDGETS},
+spans AS MATERIALIZED (
+    SELECT *, coalesce(valid_from, '-infinity') AS since,
+        coalesce(lead(valid_from) OVER (PARTITION BY port_name ORDER BY valid_from NULLS FIRST), 'infinity') AS until
+    FROM ({terms}) SEMI JOIN port_sources USING (port_name)),
+exceeding AS (
+    SELECT 'port' AS kind, port_name AS account, slot,
+        coalesce(greatest(in_delta, out_delta) * 8 > contract_speed::HUGEINT * 300, false) AS too_fast
+    FROM deltas JOIN spans USING (port_name) WHERE slot >= since AND slot < until
+    UNION ALL
+    SELECT 'group', group_id::VARCHAR, c.slot,
+        NOT coalesce(g.contract_speed::HUGEINT * 300 > greatest(sum(in_delta), sum(out_delta)) * 8, false)
+    FROM (SELECT *, lead(slot) OVER (PARTITION BY port_name ORDER BY slot) AS next_slot FROM deltas) d
+    JOIN spans USING (port_name) JOIN group_contracts g USING (group_id)
+    JOIN (SELECT DISTINCT slot FROM kept) c ON c.slot >= greatest(d.slot, since) AND c.slot < least(next_slot, until)
+    WHERE group_id > 0 GROUP BY group_id, g.contract_speed, c.slot),
+months AS (
+    SELECT kind, account, {month("slot")} AS month_start,
+        (count(*) FILTER (too_fast) - arg_min(too_fast, slot)::INT)::BIGINT AS bursts, min(slot) AS opened
+    FROM exceeding GROUP BY ALL),
+today AS (
+    SELECT 'port' AS kind, port_name AS account, month_start, arg_max(contract_remain, slot) AS remain_today
+    FROM budgets GROUP BY ALL
+    UNION ALL
+    SELECT 'group', group_id::VARCHAR, cycle_month, arg_max(contract_remain, slot) FROM group_budgets GROUP BY ALL)
+SELECT kind, account, month_start, bursts, {allowance("opened")} - 300 * bursts AS contract_remain, remain_today
+FROM months LEFT JOIN today USING (kind, account, month_start)"""

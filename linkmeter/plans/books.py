@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from linkmeter.concurrency import together
 from linkmeter.functions.slots import month_of
-from linkmeter.operators.groups import advance_groups, group_speed
-from linkmeter.operators.history import HISTORY_SCHEMA, history_rows
+from linkmeter.operators.groups import advance_groups, before_last_cycle, cycles_to_reopen, group_speed
+from linkmeter.operators.history import history_rows
 from linkmeter.operators.ports import advance_ports, port_ledger
 from linkmeter.operators.samples import measured_rates
 from linkmeter.operators.state import state_update
-from linkmeter.scratch import materialize
+from linkmeter.plans.rate_store import RateStore
+from linkmeter.scratch import materialize, materialize_counted
 from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.schemas import GROUP_STATE_COLUMNS, PORT_STATE_COLUMNS
 from linkmeter.sources.snapshots import SnapshotStore
@@ -35,6 +36,12 @@ class AccountKind:
 PORTS = AccountKind("port", "port_sources", "port_name", "changed_mod", f"port_name string, {PORT_STATE_COLUMNS}")
 GROUPS = AccountKind("group", "group_contracts", "group_id", "last_upd", f"group_id bigint, {GROUP_STATE_COLUMNS}")
 
+# While ports and groups are caught up apart, the state also holds the ports as the groups last saw them,
+# and how far the groups have read the archive.
+MEMBERS, GROUP_PROGRESS = "group_members", "progress_of_groups"
+_OPENINGS = "group_openings"
+_OPENING_SCHEMA = "group_id bigint, cycle timestamp, contract_remain bigint, last_upd timestamp"
+
 
 @dataclass(frozen=True)
 class Posting:
@@ -45,10 +52,6 @@ class Posting:
     states: DataFrame
 
 
-def history_table(spark: SparkSession, output: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{output}/history", HISTORY_SCHEMA, ["slot_date"])
-
-
 class Books:
     """``state`` holds the port and group tables, ``closed`` their past months, ``history`` the rates.
 
@@ -60,7 +63,7 @@ class Books:
     def __init__(self, spark: SparkSession, output: str, tz: str = "UTC"):
         self._spark, self._output, self._tz = spark, output, tz
         self.state = SnapshotStore(spark, f"{output}/state")
-        self.history = history_table(spark, output)
+        self.rates = RateStore(spark, output)
 
     def _archive(self, kind: AccountKind) -> PartitionedTable:
         schema = f"{kind.state_schema}, month_start date"
@@ -75,6 +78,12 @@ class Books:
             return inventory
         return materialize(state_update(inventory, self.posted(kind), kind.key))
 
+    def members(self, inventory: DataFrame) -> DataFrame:
+        """Today's ports with the state that goes with the groups' last update."""
+        if not self.state.has(MEMBERS):
+            return self.current(PORTS, inventory)
+        return materialize(state_update(inventory, self.state.read(MEMBERS, PORTS.state_schema), PORTS.key))
+
     def statement(self, kind: AccountKind) -> DataFrame:
         """The current state of every account and, marked ``closed``, its archived months."""
         current = self.posted(kind)
@@ -106,21 +115,50 @@ class Books:
             f"closed_{kind.table}": states.where("closed").drop("closed"),
         }
 
-    def post(self, *postings: Posting, alongside: Sequence[Callable[[], None]] = ()) -> None:
-        """Publish the new state, once the writes ``alongside`` have succeeded."""
+    def post(
+        self, *postings: Posting, alongside: Sequence[Callable[[], None]] = (), **tables: DataFrame | None
+    ) -> None:
+        """Publish the new state and any further ``tables``, once the writes ``alongside`` have succeeded."""
         archiving = [partial(self._archive_closed_months, posting.kind) for posting in postings]
         preparing = [partial(self._prepare, posting) for posting in postings]
         prepared = together(self._spark, *preparing, *archiving, *alongside)[: len(postings)]
-        self.state.publish(**ChainMap(*prepared))
+        self.state.publish(**ChainMap(*prepared), **tables)
         together(self._spark, *archiving)
 
-    def post_cycles(self, ports: DataFrame, groups: DataFrame, samples: DataFrame, cycles: DataFrame) -> None:
-        """Apply any number of poll cycles to the ports, the groups and the history, as one posting."""
-        ports, groups = self.current(PORTS, ports), self.current(GROUPS, groups)
-        ledger = materialize(port_ledger(samples, ports, self._tz))
-        speeds = group_speed(ledger, ports, groups, cycles)
+    def complete_last_posting(self) -> None:
+        """For a run with nothing to post: archive the months that a stopped run closed."""
+        together(self._spark, *(partial(self._archive_closed_months, kind) for kind in (PORTS, GROUPS)))
+
+    def post_cycles(
+        self,
+        ports: DataFrame,
+        groups: DataFrame,
+        samples: DataFrame,
+        cycles: DataFrame,
+        alongside: Sequence[Callable[[], None]] = (),
+        **tables: DataFrame,
+    ) -> None:
+        """Apply any number of poll cycles to the ``current`` ports and groups and to the history, as one posting.
+
+        The newest cycle may still be under way. What the groups had before it is therefore kept, and a
+        group is posted again from there when more of its members' samples for that cycle come.
+        """
+        ledger, *_ = together(self._spark, lambda: materialize(port_ledger(samples, ports, self._tz)), *alongside)
+        openings = self.state.read(_OPENINGS, _OPENING_SCHEMA)
+        if self.state.has(_OPENINGS):
+            reopened, count = materialize_counted(cycles_to_reopen(openings, groups, ledger))
+            if count:
+                groups = materialize(state_update(groups, reopened.drop("cycle"), GROUPS.key))
+                cycles = cycles.union(reopened.select("cycle")).distinct()
+        speeds, _ = together(
+            self._spark,
+            lambda: materialize(group_speed(ledger, ports, groups, cycles)),
+            lambda: self.rates.add(history_rows(measured_rates(ledger))),
+        )
+        untouched = openings.join(speeds.select("group_id").distinct(), "group_id", "left_anti")
         self.post(
             Posting(PORTS, ports, advance_ports(ledger, ports, self._tz)),
             Posting(GROUPS, groups, advance_groups(speeds, groups, self._tz)),
-            alongside=[lambda: self.history.insert_new(history_rows(measured_rates(ledger)), ["slot", "port_name"])],
+            **{_OPENINGS: before_last_cycle(speeds, self._tz).union(untouched), MEMBERS: None, GROUP_PROGRESS: None},
+            **tables,
         )

@@ -12,7 +12,7 @@ from linkmeter.functions.columns import or_zero
 from linkmeter.functions.slots import day_of, slot_of
 from linkmeter.operators import calls, messages
 from linkmeter.operators.replies import reply_samples, varbind_explode
-from linkmeter.plans.books import PORTS, Books
+from linkmeter.plans.books import GROUPS, PORTS, Books
 from linkmeter.plans.inputs import read_messages, read_port_index
 from linkmeter.scratch import discards_scratch, materialize, new_folder
 from linkmeter.sources import files
@@ -48,23 +48,15 @@ def _sample_table(spark: SparkSession, output: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output}/samples", _SAMPLES, ["slot_date"])
 
 
-def quarantine(rejects: DataFrame, output: str) -> PartitionedTable:
-    """Keep packets under ``quarantine`` by day and ``reason``, each once and with its payload."""
+def _quarantine_table(spark: SparkSession, output: str) -> PartitionedTable:
     schema = f"{_ENVELOPE}, payload binary, reason string"
-    table = PartitionedTable(rejects.sparkSession, f"{output}/quarantine", schema, ["recv_date", "reason"])
-    table.insert_new(rejects.withColumn("recv_date", day_of("recv_ts")), messages.PACKET_KEY)
-    return table
+    return PartitionedTable(spark, f"{output}/quarantine", schema, ["recv_date", "reason"])
 
 
-def _quarantine_malformed(packets: DataFrame, output: str) -> PartitionedTable:
-    return quarantine(materialize(messages.packet_quarantine(decode_packets(packets, "payload"))), output)
-
-
-def _store_messages(packets: DataFrame, output: str) -> PartitionedTable:
-    table = _message_table(packets.sparkSession, output)
-    key = [*messages.PACKET_KEY, "recv_date"]
-    new = table.missing(packets.withColumn("recv_date", day_of("recv_ts")).dropDuplicates(key), key)
-    table.append(decode_packets(new, *MESSAGE_FIELDS).where("fault is null"))
+def quarantine(rejects: DataFrame, output: str) -> PartitionedTable:
+    """Keep packets under ``quarantine`` by day and ``reason``, each once and with its payload."""
+    table = _quarantine_table(rejects.sparkSession, output)
+    table.insert_new(rejects.withColumn("recv_date", day_of("recv_ts")), messages.PACKET_KEY)
     return table
 
 
@@ -72,13 +64,23 @@ def _store_messages(packets: DataFrame, output: str) -> PartitionedTable:
 def capture_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Decode a capture into ``messages`` by day, and set malformed packets aside in ``quarantine``.
 
-    Packets that are stored already are skipped. Returns the headers of all packets; communities
-    stay in the message table.
+    Packets that are in either table already are not decoded again. Returns the headers of all packets;
+    communities stay in the message table.
     """
     output = output or new_folder(spark)
-    packets = read_table(spark, source, "packets", verify=True)
-    stored, rejects = together(
-        spark, lambda: _store_messages(packets, output), lambda: _quarantine_malformed(packets, output)
+    stored, rejects = _message_table(spark, output), _quarantine_table(spark, output)
+    key = [*messages.PACKET_KEY, "recv_date"]
+    packets = read_table(spark, source, "packets", verify=True).withColumn("recv_date", day_of("recv_ts"))
+    new = packets.dropDuplicates(key)
+    if stored.exists() or rejects.exists():
+        days = folder_values(packets, "recv_date")
+        new = new.join(stored.read(days).select(*key).union(rejects.read(days).select(*key)), key, "left_anti")
+    decoded = materialize(messages.without_sound_payloads(decode_packets(new, "payload", *MESSAGE_FIELDS)))
+    malformed = decoded.where("fault is not null").withColumnRenamed("fault", "reason")
+    together(
+        spark,
+        lambda: stored.append(decoded.where("fault is null")),
+        lambda: rejects.append(malformed.select(*rejects.schema.names).hint("rebalance", "recv_date", "reason")),
     )
     return messages.message_overview(stored.read()).unionByName(
         rejects.read().select("packet_id", F.lit(False).alias("well_formed")), allowMissingColumns=True
@@ -88,7 +90,8 @@ def capture_ingest(spark: SparkSession, source: Source, output: str | None = Non
 @discards_scratch
 def packet_quarantine(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Set the packets that cannot be decoded aside in ``quarantine``, and list them with the reason."""
-    stored = _quarantine_malformed(read_table(spark, source, "packets"), output or new_folder(spark)).read()
+    malformed = materialize(messages.packet_quarantine(read_messages(spark, source, "payload")))
+    stored = quarantine(malformed, output or new_folder(spark)).read()
     return stored.select(*messages.ENVELOPE, or_zero(F.length("payload")).alias("payload_size"), "reason")
 
 
@@ -120,8 +123,13 @@ def set_request_audit(spark: SparkSession, source: Source) -> DataFrame:
     return messages.set_request_audit(read_messages(spark, source, "pdu_type", "varbinds"))
 
 
-def _store_samples(spark: SparkSession, source: Source, candidates: DataFrame, output: str) -> None:
-    matched = materialize(calls.response_match(read_table(spark, source, "poll_attempts", verify=True), candidates))
+def _store_samples(spark: SparkSession, source: Source, output: str) -> None:
+    """Match the request log with the stored messages. A call just before midnight is answered the next day."""
+    attempts = read_table(spark, source, "poll_attempts", verify=True)
+    sent_on = folder_values(attempts, day_of("sent_ts"))
+    captured = _message_table(spark, output).read([*sent_on, *(day + timedelta(days=1) for day in sent_on)])
+    candidates = calls.reply_candidates(captured)
+    matched = materialize(calls.response_match(attempts, candidates))
     days = [[day] for day in folder_values(matched, day_of("slot"))]
     dated = {"slot_date": day_of("slot")}
     unanswered = PartitionedTable(spark, f"{output}/unanswered", _UNANSWERED, ["slot_date"])
@@ -137,17 +145,13 @@ def _store_samples(spark: SparkSession, source: Source, candidates: DataFrame, o
 def capture_to_samples(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn captured replies and the request log into counter ``samples``, by day.
 
-    A call without a reply is listed under ``unanswered`` and voids its router's cycle. The days
-    of the request log are replaced as a whole, so give the job whole days.
+    The capture is first ingested, which decodes only new packets. A call without a reply is listed
+    under ``unanswered`` and voids its router's cycle. The days of the request log are replaced as a
+    whole, so give the job whole days.
     """
     output = output or new_folder(spark)
-    packets = read_table(spark, source, "packets", verify=True)
-    decoded = decode_packets(packets.where(calls.is_for_poller()), *calls.REPLY_FIELDS)
-    together(
-        spark,
-        lambda: _store_samples(spark, source, materialize(calls.reply_candidates(decoded)), output),
-        lambda: _quarantine_malformed(packets, output),
-    )
+    capture_ingest(spark, source, output)
+    _store_samples(spark, source, output)
     return _sample_table(spark, output).read().drop("poll_ts", "slot_date")
 
 
@@ -173,12 +177,11 @@ def capture_to_accounts(
         capture_ingest(spark, source, output)
 
     def match() -> None:
-        # A call just before midnight is answered the next day.
-        captured = _message_table(spark, output).read([*days, *(day + timedelta(days=1) for day in days)])
-        _store_samples(spark, source, calls.reply_candidates(captured), output)
+        _store_samples(spark, source, output)
 
     def post() -> None:
-        books.post_cycles(ports, groups, _sample_table(spark, output).read(days).drop("slot_date"), cycles)
+        samples = _sample_table(spark, output).read(days).drop("slot_date")
+        books.post_cycles(books.current(PORTS, ports), books.current(GROUPS, groups), samples, cycles)
 
     for stage in (decode, match, post):
         marker = f"{output}/_finished/{run_id}/{stage.__name__}"

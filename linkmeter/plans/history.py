@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from linkmeter.functions.slots import HOUR_SECONDS, SLOT_SECONDS, Moment, fetch_time, from_epoch, instant
 from linkmeter.operators import history, samples
-from linkmeter.plans.books import history_table
 from linkmeter.plans.inputs import read_rates
+from linkmeter.plans.rate_store import RateStore
 from linkmeter.scratch import discards_scratch, materialize, new_folder
 from linkmeter.sources.exports import export_tab_separated
-from linkmeter.sources.partitioned import store
-from linkmeter.sources.tables import Source, read_table
+from linkmeter.sources.tables import Source, locations_of, read_table
 
 __all__ = [
     "sample_compact",
@@ -24,6 +23,7 @@ __all__ = [
     "rate_history_store",
     "rate_resample",
     "recent_history",
+    "rate_range_fetch",
     "rate_report_csv",
     "last_hour_report",
 ]
@@ -47,11 +47,15 @@ def _newest_poll(readings: DataFrame) -> datetime:
     return fetch_time(samples.complete_samples(readings), F.max("poll_ts")) or from_epoch(0)
 
 
+def _floor(moment: datetime, seconds: int) -> datetime:
+    return moment - (moment - from_epoch(0)) % timedelta(seconds=seconds)
+
+
 def _slot_range(end: datetime, lookback: int) -> tuple[datetime, datetime]:
     """The first and the last slot of the ``lookback`` seconds that end with the slot of ``end``."""
     if lookback < SLOT_SECONDS:
         raise ValueError(f"lookback must be at least one slot of {SLOT_SECONDS} seconds")
-    last = end - (end - from_epoch(0)) % _SLOT
+    last = _floor(end, SLOT_SECONDS)
     return last - (lookback // SLOT_SECONDS - 1) * _SLOT, last
 
 
@@ -81,9 +85,9 @@ def sample_compact(
 
 def rate_history_write(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the rates of all days in the archive over those days of ``history``, and return the store."""
-    table = history_table(spark, output or new_folder(spark))
-    table.replace(_history(read_table(spark, source, "counter_samples", verify=True)))
-    return table.read()
+    store = RateStore(spark, output or new_folder(spark))
+    store.replace_days(_history(read_table(spark, source, "counter_samples", verify=True)))
+    return store.history.read()
 
 
 @discards_scratch
@@ -93,9 +97,9 @@ def rate_history_reload(
     """Replace one UTC day of ``history``, by default the newest, and return the store."""
     readings = read_table(spark, source, "counter_samples", verify=True)
     start = instant(str(day or _newest_poll(readings).date()))
-    table = history_table(spark, output or new_folder(spark))
-    table.replace(_history_between(readings, start, start + _DAY), covering=[[start.date()]])
-    return table.read()
+    store = RateStore(spark, output or new_folder(spark))
+    store.replace_days(_history_between(readings, start, start + _DAY), [start.date()])
+    return store.history.read()
 
 
 def rate_history_store(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -111,9 +115,12 @@ def rate_history_store(spark: SparkSession, source: Source, output: str | None =
 def rate_resample(
     spark: SparkSession, source: Source, output: str | None = None, resolutions: tuple[int, ...] = (1800, 7200, 86400)
 ) -> DataFrame:
-    """Half-hour, two-hour and daily average rates, written to ``archives`` by resolution."""
+    """Half-hour, two-hour and daily average rates, written to ``archives`` by resolution and day.
+
+    The days of the source are replaced as a whole, and older ones are kept. Returns all archives.
+    """
     averages = history.rate_resample(read_rates(spark, source), resolutions)
-    return store(averages, f"{output or new_folder(spark)}/archives", "resolution_s")
+    return RateStore(spark, output or new_folder(spark)).replace_averages(averages)
 
 
 def recent_history(
@@ -125,20 +132,42 @@ def recent_history(
 ) -> DataFrame:
     """The last slots of the ``history`` store in order, with null rates where a port missed one.
 
-    Only the days in range are read, so ports without a sample on those days do not appear. If
-    there is no store yet, it is written first.
+    Every port of the store appears, however long it has been silent, though only the days in range
+    are read. ``end`` defaults to the store's newest slot. If there is no store yet, it is written first.
     """
     output = output or new_folder(spark)
-    table = history_table(spark, output)
-    if not table.exists():
+    store = RateStore(spark, output)
+    if not store.history.exists():
         rate_history_write(spark, source, output)
-    end = instant(end) if end else _newest_poll(read_table(spark, source, "counter_samples"))
-    first, last = _slot_range(end, lookback)
-    stored = table.read((first + offset * _DAY).date() for offset in range((last.date() - first.date()).days + 1))
-    recent = history.recent_history(stored, stored.select("port_name").distinct(), first, last)
+    ports = store.ports()
+    first, last = _slot_range(instant(end or fetch_time(ports, F.max("slot")) or from_epoch(0)), lookback)
+    recent = history.recent_history(store.read(SLOT_SECONDS, first, last), ports, first, last)
     return recent.orderBy("port_name", "slot")
 
 
+def rate_range_fetch(
+    spark: SparkSession, source: Source, start: Moment, end: Moment, resolution: int = SLOT_SECONDS
+) -> DataFrame:
+    """Every port's average rates from ``start`` up to ``end``, at the stored resolution nearest to the wish.
+
+    The source is the ``output`` of the jobs that write history and archives; it is only read, and no
+    sample is. Of two equally near resolutions the finer is taken. Each interval that overlaps the range
+    has its rates over the whole interval, or nulls.
+    """
+    folder = locations_of(source).measurements
+    store, start, end = RateStore(spark, folder), instant(start), instant(end)
+    if end <= start:
+        raise ValueError("a range must end after its start")
+    if not (stored := store.resolutions()):
+        raise FileNotFoundError(f"there are no stored rates in {folder}")
+    seconds = min(stored, key=lambda candidate: abs(candidate - resolution))
+    first, last = (_floor(moment, seconds) for moment in (start, end - timedelta.resolution))
+    rates = history.recent_history(store.read(seconds, first, last), store.ports(), first, last, seconds)
+    return rates.select(
+        "port_name", F.lit(seconds).alias("resolution_s"), F.col("slot").alias("bucket"), "in_bps", "out_bps"
+    )
+
+
 def rate_report_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every sampled slot of the archive as a text line, under ``full_report``, laid out like the last hour's."""
     rates = _history(read_table(spark, source, "counter_samples")).drop("slot_date")
@@ -158,7 +187,7 @@ def last_hour_report(
     port's name and a tab, and a port's lines are together and in time order.
     """
     readings = read_table(spark, source, "counter_samples")
-    first, last = _slot_range(instant(end) if end else _newest_poll(readings), lookback)
-    polled = samples.complete_samples(readings).select("port_name").distinct()
+    polled = materialize(samples.complete_samples(readings).groupBy("port_name").agg(F.max("poll_ts").alias("newest")))
+    first, last = _slot_range(instant(end or fetch_time(polled, F.max("newest")) or from_epoch(0)), lookback)
     recent = history.recent_history(_history_between(readings, first, last + _SLOT), polled, first, last)
     return _export_report(recent, f"{output or new_folder(spark)}/report")

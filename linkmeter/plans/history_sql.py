@@ -1,15 +1,6 @@
 """The results of the history jobs in DuckDB SQL."""
 
-from linkmeter.plans.inputs_sql import SAMPLE_STEPS, bps, day, floor_to
-
-
-def _last_hour(port_condition: str) -> str:
-    return f"""
-WITH history AS MATERIALIZED (SELECT *, max(slot) OVER () AS newest FROM ({RATE_HISTORY})),
-grid AS (
-    SELECT port_name, newest - to_minutes(5 * unnest(range(12))) AS slot
-    FROM (SELECT DISTINCT port_name, newest FROM history WHERE {port_condition}))
-SELECT port_name, slot, in_bps, out_bps FROM grid LEFT JOIN history USING (port_name, slot)"""
+from linkmeter.plans.inputs_sql import SAMPLE_STEPS, bps, floor_to
 
 
 def _with_lines(rates: str) -> str:
@@ -33,8 +24,26 @@ SELECT port_name, resolution_s, {floor_to("slot", "resolution_s")} AS bucket,
     avg(in_bps) AS in_avg, avg(out_bps) AS out_avg, count(in_bps) AS in_known, count(out_bps) AS out_known
 FROM (SELECT *, unnest([1800, 7200, 86400]) AS resolution_s FROM ({RATE_HISTORY})) GROUP BY ALL"""
 
-RECENT_RATES = _last_hour(f"slot_date >= {day('newest - INTERVAL 55 MINUTE')}")
+RECENT_RATES = f"""
+WITH history AS MATERIALIZED (SELECT *, max(slot) OVER () AS newest FROM ({RATE_HISTORY})),
+grid AS (
+    SELECT port_name, newest - to_minutes(5 * unnest(range(12))) AS slot
+    FROM (SELECT DISTINCT port_name, newest FROM history))
+SELECT port_name, slot, in_bps, out_bps FROM grid LEFT JOIN history USING (port_name, slot)"""
 
 ALL_REPORT_LINES = _with_lines(RATE_HISTORY)
 
-LAST_HOUR_LINES = _with_lines(_last_hour("true"))
+LAST_HOUR_LINES = _with_lines(RECENT_RATES)
+
+
+def fetched_rates(start: str, end: str, wish: int) -> str:
+    return f"""
+WITH chosen AS (SELECT unnest([300, 1800, 7200, 86400]) AS resolution_s ORDER BY abs(resolution_s - {wish}), 1 LIMIT 1),
+means AS MATERIALIZED (
+    SELECT port_name, {floor_to("slot", "resolution_s")} AS bucket, avg(in_bps) AS in_bps, avg(out_bps) AS out_bps
+    FROM ({RATE_HISTORY}), chosen GROUP BY ALL),
+buckets AS (
+    SELECT resolution_s, to_timestamp(unnest(range(epoch(TIMESTAMP '{start}')::BIGINT // resolution_s * resolution_s,
+        epoch(TIMESTAMP '{end}')::BIGINT, resolution_s))) AS bucket FROM chosen)
+SELECT port_name, resolution_s, bucket, in_bps, out_bps
+FROM (SELECT DISTINCT port_name FROM means) CROSS JOIN buckets LEFT JOIN means USING (port_name, bucket)"""

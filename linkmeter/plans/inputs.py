@@ -9,14 +9,15 @@ from linkmeter.operators.inventory import port_index
 from linkmeter.operators.replies import slot_align
 from linkmeter.operators.traps import TRAP_FIELDS, community_traps
 from linkmeter.sources.capture import decode_packets
-from linkmeter.sources.tables import Locations, Source, read_table, read_tables
+from linkmeter.sources.schemas import TRAP_FEED
+from linkmeter.sources.tables import Source, locations_of, read_table, read_tables
 
 
-def read_samples(spark: SparkSession, source: Source, *carry: str) -> DataFrame:
+def read_samples(spark: SparkSession, source: Source, *carry: str, verify: bool = False) -> DataFrame:
     """One sample per port and slot."""
-    if isinstance(source, Locations) and source.compacted:
-        return spark.table(source.compacted).select("port_name", "slot", "poll_ts", *samples.COUNTERS, *carry)
-    return samples.slot_samples(read_table(spark, source, "counter_samples"), *carry)
+    if compacted := locations_of(source).compacted:
+        return spark.table(compacted).select("port_name", "slot", "poll_ts", *samples.COUNTERS, *carry)
+    return samples.slot_samples(read_table(spark, source, "counter_samples", verify), *carry)
 
 
 def read_volumes(spark: SparkSession, source: Source, *carry: str) -> DataFrame:
@@ -45,4 +46,7 @@ def read_messages(spark: SparkSession, source: Source, *fields: str) -> DataFram
 
 
 def read_traps(spark: SparkSession, source: Source) -> DataFrame:
+    """The traps of the source's feed, or else the v1 and v2c traps of its capture."""
+    if feed := locations_of(source).trap_feed:
+        return spark.read.schema(TRAP_FEED).parquet(f"{feed}/traps")
     return community_traps(read_messages(spark, source, *TRAP_FIELDS))

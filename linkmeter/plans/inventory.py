@@ -89,18 +89,26 @@ def poll_plan_build(
 
 
 def interface_index_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Merge the indexes of the newest snapshots into a copy of the interface table.
+    """Merge the indexes of the newest snapshots into a copy of the inventory.
 
     Routers renumber their interfaces, after which a port would be billed on another line's
-    counters. The copy lies under ``interfaces``, and later runs merge into it. Returns what
-    happened to each row.
+    counters. All four tables are published under ``interfaces``, for other jobs to use as their
+    inventory. Later runs merge into that copy, except that a router whose rows were edited in the
+    source starts from those again. Returns what happened to each row.
     """
-    interfaces, values = read_tables(spark, source, "router_interfaces", "mib_values", verify=True)
+    tables = dict(zip(INVENTORY_TABLES, read_tables(spark, source, *INVENTORY_TABLES, verify=True)))
+    interfaces = tables["router_interfaces"]
+    row_hash = F.xxhash64(F.to_json(F.struct("*")))
+    editions = interfaces.distinct().groupBy("routerip").agg(F.bit_xor(row_hash).alias("edition"))
     copy = SnapshotStore(spark, f"{output or new_folder(spark)}/interfaces")
     if copy.current():
-        interfaces = copy.read("router_interfaces", interfaces.schema)
-    merged = materialize(inventory.refresh_indexes(interfaces, mib.reported_indexes(values)))
-    copy.publish(router_interfaces=merged.select(*interfaces.columns).distinct())
+        unedited = editions.intersect(copy.read("source_editions", editions.schema))
+        refreshed = copy.read("router_interfaces", interfaces.schema).join(unedited, "routerip", "left_semi")
+        interfaces = interfaces.join(unedited, "routerip", "left_anti").union(refreshed)
+    reported = mib.reported_indexes(read_table(spark, source, "mib_values", verify=True))
+    merged = materialize(inventory.refresh_indexes(interfaces, reported))
+    tables["router_interfaces"] = merged.select(*interfaces.columns).distinct()
+    copy.publish(**tables, source_editions=editions)
     return merged
 
 

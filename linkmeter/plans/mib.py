@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmeter.concurrency import together
+from linkmeter.functions.slots import Moment, add_seconds, instant
 from linkmeter.operators import lookups, mib, walks
 from linkmeter.operators.replies import varbind_explode
 from linkmeter.plans.inputs import read_port_index
 from linkmeter.scratch import discards_scratch, materialize, new_folder
 from linkmeter.sources.exports import export_json_lines
 from linkmeter.sources.snapshots import SnapshotStore
-from linkmeter.sources.tables import Source, read_table, read_tables
+from linkmeter.sources.tables import Source, read_table, read_tables, refreshed_snapshots
 
 __all__ = [
     "oid_normalize",
@@ -21,6 +23,7 @@ __all__ = [
     "subtree_walk",
     "mib_walk_export",
     "walk_validate",
+    "walk_snapshot_refresh",
     "mib_interface_table",
     "mib_snapshot_diff",
     "unaccounted_interfaces",
@@ -80,11 +83,41 @@ def walk_validate(
     The varbinds up to the cut are published in order under ``validated_walks``.
     """
     validated = materialize(walks.walk_validate(read_table(spark, source, "walk_pages"), check_increasing))
-    accepted = varbind_explode(validated.drop("stop")).orderBy("walk_id", "request_no", "pos")
+    accepted = varbind_explode(validated.select("walk_id", "request_no", "varbinds")).orderBy(
+        "walk_id", "request_no", "pos"
+    )
     SnapshotStore(spark, f"{output or new_folder(spark)}/validated_walks").publish(varbinds=accepted)
     return walks.walk_summary(validated)
 
 
+def walk_snapshot_refresh(
+    spark: SparkSession, source: Source, output: str | None = None, snap_ts: Moment | None = None
+) -> DataFrame:
+    """Merge the recorded walks into each router's newest snapshot, removing the objects that have vanished.
+
+    The result is added to ``mib_values.parquet`` in the output as a snapshot at ``snap_ts``, by default one
+    second after the source's newest. Other jobs read it along with the older ones if the output is their
+    source's ``refreshed``. Walks that were cut short, and so remove nothing, are listed under
+    ``incomplete_walks``. Returns the objects.
+    """
+    output = output or new_folder(spark)
+    values, pages = read_tables(spark, source, "mib_values", "walk_pages", verify=True)
+    validated = materialize(walks.walk_validate(pages))
+    objects = materialize(walks.apply_walks(mib.newest_objects(values), validated))
+
+    taken = F.lit(instant(snap_ts)) if snap_ts else values.agg(add_seconds(F.max("snap_ts"), 1)).scalar()
+    snapshot = objects.withColumn("snap_ts", F.coalesce(taken, F.timestamp_seconds(F.lit(0)))).withColumns(
+        {"value_id": F.xxhash64(*mib.SNAPSHOT, "oid"), "snap_epoch": F.unix_seconds("snap_ts")}
+    )
+    incomplete = walks.walk_summary(validated).join(validated.where("completes"), "walk_id", "left_anti")
+    together(
+        spark,
+        lambda: refreshed_snapshots(spark, output).replace(snapshot),
+        lambda: SnapshotStore(spark, f"{output}/incomplete_walks").publish(walks=incomplete),
+    )
+    return objects
+
+
 def mib_interface_table(spark: SparkSession, source: Source) -> DataFrame:
     """The snapshots' interface objects as one row per interface."""
     return mib.interface_table(read_table(spark, source, "mib_values"))

@@ -61,8 +61,8 @@ SELECT probe_id, seq, oid, oid || ' = ' || CASE
     ELSE 'TYPE ' || type_tag || ': ' || coalesce(num, 0) END AS line
 FROM ({WALKED_VALUES})"""
 
-WALK_ENDINGS = """
-WITH pages AS (
+_WALK_STEPS = """
+pages AS (
     SELECT *, first_value(root_oid) OVER (PARTITION BY walk_id ORDER BY request_no) AS typed,
         CASE WHEN coalesce(typed, '') IN ('', '.') THEN '.1.3.6.1.2.1'
             WHEN typed[1] = '.' THEN typed ELSE '.' || typed END AS root,
@@ -70,9 +70,10 @@ WITH pages AS (
             WHEN error_status = 2 THEN 'no_such_name' END AS page_stop
     FROM (SELECT DISTINCT ON (walk_id, request_no) * FROM walk_pages)),
 steps AS (
-    SELECT walk_id, request_no, 0 AS pos, NULL AS oid, coalesce(page_stop, 'page') AS step FROM pages
+    SELECT walk_id, routerip, root, request_no, 0 AS pos, NULL AS v, NULL AS oid, coalesce(page_stop, 'page') AS step
+    FROM pages
     UNION ALL
-    SELECT walk_id, request_no, pos, v.oid, CASE
+    SELECT walk_id, routerip, root, request_no, pos, v, v.oid, CASE
         WHEN v.type_tag IN (128, 129, 130) THEN 'exception'
         WHEN starts_with(v.oid, root || '.') THEN if(v.oid = request_oid, 'not_increasing', 'accept')
         WHEN request_no = 1 AND pos = 1 THEN 'skip' WHEN v.oid = root THEN 'leaf' ELSE 'left_subtree' END
@@ -82,7 +83,25 @@ unskipped AS (
     QUALIFY pos = 0 OR NOT bool_or(step = 'skip') OVER (PARTITION BY walk_id, request_no)),
 taken AS (
     SELECT * FROM unskipped
-    QUALIFY sum(stops::INT) OVER (PARTITION BY walk_id ORDER BY request_no, pos) = stops::INT)
+    QUALIFY sum(stops::INT) OVER (PARTITION BY walk_id ORDER BY request_no, pos) = stops::INT)"""
+
+REFRESHED_OBJECTS = f"""
+WITH {SNAPSHOT_OBJECTS}, {_WALK_STEPS},
+written AS (
+    SELECT * FROM (
+        SELECT routerip, oid, type_tag, num, fnum, raw_bytes, txt, NULL::BIGINT AS walk_id, 0 AS request_no, 0 AS pos
+        FROM objects QUALIFY snap_ts = max(snap_ts) OVER (PARTITION BY routerip)
+        UNION ALL
+        SELECT routerip, v.*, walk_id, request_no, pos FROM taken WHERE step IN ('accept', 'leaf'))
+    QUALIFY row_number() OVER (
+        PARTITION BY routerip, oid ORDER BY walk_id DESC NULLS LAST, request_no DESC, pos DESC) = 1)
+SELECT * EXCLUDE (request_no, pos) FROM written w WHERE NOT EXISTS (
+    SELECT 1 FROM taken t
+    WHERE (step IN ('left_subtree', 'no_such_name') OR t.v.type_tag = 130) AND t.routerip = w.routerip
+        AND starts_with(w.oid, root || '.') AND (w.walk_id IS NULL OR t.walk_id > w.walk_id))"""
+
+WALK_ENDINGS = f"""
+WITH {_WALK_STEPS}
 SELECT walk_id, coalesce(max(step) FILTER (stops), 'unfinished') AS status,
     count(DISTINCT request_no) AS pages_read, count(*) FILTER (step IN ('accept', 'leaf')) AS accepted,
     last(oid ORDER BY request_no, pos) FILTER (step IN ('accept', 'leaf')) AS last_oid

@@ -9,6 +9,7 @@ from linkmeter.functions import slots
 from linkmeter.functions.addresses import ipv4_text
 from linkmeter.operators import inventory, ports, replies, samples, state
 from linkmeter.plans.inputs import read_port_index, read_replies, read_samples, read_volumes
+from linkmeter.scratch import materialize
 from linkmeter.sources.tables import Source, read_table, read_tables
 
 __all__ = [
@@ -127,11 +128,11 @@ def month_allowance(spark: SparkSession, source: Source, tz: str = "UTC") -> Dat
 def source_state_latest(spark: SparkSession, source: Source, tz: str = "UTC") -> DataFrame:
     """The state that catching up from the archive would leave in each port that was ever polled."""
     stored, readings = read_tables(spark, source, "port_sources", "counter_samples")
-    return ports.source_state_latest(samples.slot_samples(ports.possibly_new_readings(readings, stored)), stored, tz)
+    return ports.source_state_latest(samples.slot_samples(ports.possibly_new(readings, stored)), stored, tz)
 
 
 def state_update(spark: SparkSession, source: Source, tz: str = "UTC") -> DataFrame:
     """The whole port table as posting the waiting replies would leave it."""
     stored = read_table(spark, source, "port_sources")
-    waiting = replies.reply_samples(read_replies(spark, source), read_port_index(spark, source))
+    waiting = replies.waiting_samples(read_replies(spark, source), materialize(read_port_index(spark, source)), stored)
     return state.state_update(stored, ports.source_state_latest(waiting, stored, tz), "port_name")

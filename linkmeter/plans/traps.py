@@ -9,7 +9,7 @@ from linkmeter.functions.snmp import TRAP_PORT
 from linkmeter.operators import sketches, traps
 from linkmeter.operators.messages import ENVELOPE
 from linkmeter.plans.inputs import read_messages, read_port_index, read_traps
-from linkmeter.sources.tables import Source, read_table
+from linkmeter.sources.tables import Source, locations_of, read_table
 
 __all__ = ["trap_normalize", "link_outages", "port_downtime", "trap_storms", "approx_top_trap_senders"]
 
@@ -28,8 +28,9 @@ def link_outages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def port_downtime(spark: SparkSession, source: Source) -> DataFrame:
-    """How long each billed port's link was down each day, up to the end of the capture."""
-    end_of_capture = read_table(spark, source, "packets").agg(F.max("recv_ts")).scalar()
+    """How long each billed port's link was down each day, up to the end of the capture or the trap feed."""
+    received = read_traps(spark, source) if locations_of(source).trap_feed else read_table(spark, source, "packets")
+    end_of_capture = received.agg(F.max("recv_ts")).scalar()
     return traps.port_downtime(link_outages(spark, source), read_port_index(spark, source), end_of_capture)
 
 

@@ -32,6 +32,12 @@ def make_marker(spark: SparkSession, path: str) -> None:
     system.create(target, False).close()
 
 
+def move(spark: SparkSession, path: str, unused_path: str) -> None:
+    system, origin = _resolve(spark, path)
+    if exists(spark, unused_path) or not system.rename(origin, _resolve(spark, unused_path)[1]):
+        raise OSError(f"cannot move {path} to {unused_path}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove something that the caller itself created during this run."""
     system, target = _resolve(spark, path)

@@ -29,6 +29,7 @@ SCHEMAS = {
     "router_interfaces": "routerip bigint, ifname string, ifip bigint, snmpid bigint",
     "devices": "ip bigint, snmp_ro string",
     "group_contracts": f"group_id bigint, contract_speed bigint, {GROUP_STATE_COLUMNS}",
+    "port_terms": "port_name string, valid_from timestamp, contract_speed bigint, group_id bigint",
     "counter_samples": """
         sample_id bigint, port_name string, routerip bigint, poll_ts timestamp, landed_ts timestamp,
         in_octets decimal(20,0), out_octets decimal(20,0)""",
@@ -51,4 +52,9 @@ SCHEMAS = {
         error_status int, varbinds array<{VARBIND}>""",
 }
 
+# The table that ``stream_trap_feed`` writes and the jobs on links can read.
+TRAP_FEED = f"""
+    packet_id bigint, device string, recv_ts timestamp, version int, pdu_type int, user_name string, protection string,
+    trap_oid string, uptime bigint, varbinds array<{VARBIND}>, batch_id bigint, recv_date date"""
+
 INVENTORY_TABLES = ("port_sources", "router_interfaces", "devices", "group_contracts")

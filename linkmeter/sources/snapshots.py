@@ -46,12 +46,13 @@ class SnapshotStore:
             return no_rows(self._spark, schema)
         return self._spark.read.load(f"{self.current()}/{name}.parquet", "parquet", schema)
 
-    def publish(self, **tables: DataFrame) -> None:
-        """Make the given tables current. Tables that are not named keep their rows."""
+    def publish(self, **tables: DataFrame | None) -> None:
+        """Make the given tables current, or leave out one given as None. Tables that are not named keep their rows."""
         contents = {f"{name}.parquet": rows for name, rows in tables.items()}
         if previous := self.current():
             for entry in set(files.names_in(self._spark, previous)) - contents.keys():
                 contents[entry] = self._spark.read.parquet(f"{previous}/{entry}")
+        contents = {entry: rows for entry, rows in contents.items() if rows is not None}
         with self.new_version() as folder:
             writes = (partial(rows.write.parquet, f"{folder}/{entry}") for entry, rows in contents.items())
             together(self._spark, *writes)

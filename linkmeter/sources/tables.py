@@ -5,10 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegralType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from linkmeter.sources import files
+from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.schemas import INVENTORY_TABLES, SCHEMAS
 
 # The numeric column by whose ranges a database table is read in parallel.
@@ -45,33 +56,71 @@ class Database:
             numPartitions=self.connections,
         )
 
-    def write(self, rows: DataFrame, table: str) -> None:
+    def write(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
         """Create a staging table, from which the database can update its own in one transaction."""
         writer = rows.write.format("jdbc").options(url=self.url, numPartitions=self.connections)
+        if column_types:
+            writer = writer.option("createTableColumnTypes", column_types)
         writer.options(**self.properties).save(dbtable=table)
 
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement that returns no rows. Spark must have loaded the JDBC driver by a read or write."""
+        login = spark._jvm.java.util.Properties()
+        login.update(self.properties)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, login)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
 
 @dataclass(frozen=True)
 class Locations:
-    """A source whose tables lie in several places.
+    """A source whose tables lie in several places, or go by other names.
 
-    ``compacted`` names a catalog table made by ``sample_compact``, which the reports then read
-    instead of the raw sample archive.
+    ``names`` maps ``"table"`` and ``"table.column"`` to what an existing inventory calls them. The other
+    fields name what earlier jobs made: ``compacted`` is a catalog table from ``sample_compact``, which
+    reports read instead of the raw archive; ``trap_feed`` is the output of ``stream_trap_feed``, which the
+    jobs on links read instead of the capture; ``refreshed`` is the output of ``walk_snapshot_refresh``,
+    whose snapshots are read along with the nightly ones.
     """
 
     measurements: str
     inventory: str | Database | None = None
     compacted: str | None = None
+    names: Mapping[str, str] = field(default_factory=dict)
+    trap_feed: str | None = None
+    refreshed: str | None = None
+
+    def stored_name(self, table: str, column: str | None = None) -> str:
+        return self.names.get(f"{table}.{column}", column) if column else self.names.get(table, table)
 
 
 # A plain string is one folder that holds every table as ``<name>.parquet``, a file or a folder.
 Source = str | Locations
 
 
+def locations_of(source: Source) -> Locations:
+    return source if isinstance(source, Locations) else Locations(source)
+
+
 def _location(source: Source, name: str) -> str | Database:
-    if isinstance(source, Locations):
-        return source.inventory if source.inventory and name in INVENTORY_TABLES else source.measurements
-    return source
+    source = locations_of(source)
+    return source.inventory if source.inventory and name in INVENTORY_TABLES else source.measurements
+
+
+def table_path(source: Source, name: str) -> str:
+    return f"{_location(source, name)}/{locations_of(source).stored_name(name)}.parquet"
+
+
+def fitted(value: Column, kind: DataType, label: str) -> Column:
+    """The value as another type. One that does not fit stops the job with an error that starts with ``label``."""
+    error = F.raise_error(F.lit(f"{label} has a value that does not fit {kind.simpleString()}"))
+    return F.when(value.isNull() | value.try_cast(kind).isNotNull(), value.try_cast(kind)).otherwise(error)
+
+
+def _is_whole(kind: DataType) -> bool:
+    return isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0)
 
 
 def _reads_as(found: DataType, declared: DataType) -> bool:
@@ -85,36 +134,69 @@ def _reads_as(found: DataType, declared: DataType) -> bool:
     return found.simpleString() == declared.simpleString()
 
 
-def _checked_schema(table: DataFrame, name: str) -> StructType:
-    """The declared schema, provided that the table as stored can be read with it."""
-    declared = StructType.fromDDL(SCHEMAS[name])
-    found = {column.name.lower(): column.dataType for column in table.schema}
-    faults = [
-        f"{column.name} is {found[column.name].simpleString()}, not {column.dataType.simpleString()}"
-        if column.name in found
-        else f"{column.name} is missing"
-        for column in declared
-        if column.name not in found or not _reads_as(found[column.name], column.dataType)
-    ]
+def _stored_fields(stored: StructType, source: Locations, name: str) -> dict[str, StructField]:
+    """The stored field of each declared column, provided that all are there and can be converted."""
+    found = {column.name.lower(): column for column in stored}
+    fields, faults = {}, []
+    for column in StructType.fromDDL(SCHEMAS[name]):
+        label, declared = source.stored_name(name, column.name), column.dataType
+        fields[column.name] = own = found.get(label.lower())
+        if own is None:
+            faults.append(f"{label} is missing")
+        elif not (_reads_as(own.dataType, declared) or (_is_whole(own.dataType) and _is_whole(declared))):
+            faults.append(f"{label} is {own.dataType.simpleString()}, not {declared.simpleString()}")
     if faults:
-        raise SchemaMismatch(f"table {name}: {'; '.join(faults)}")
-    return declared
+        raise SchemaMismatch(f"table {source.stored_name(name)}: {'; '.join(faults)}")
+    return fields
+
+
+def stored_table(spark: SparkSession, source: Locations, name: str) -> DataFrame:
+    """A table with all of its columns, under their own names and types."""
+    location = _location(source, name)
+    if isinstance(location, Database):
+        return location.read(spark, source.stored_name(name), source.stored_name(name, _SPLIT_COLUMNS[name]))
+    return spark.read.parquet(table_path(source, name))
+
+
+def _converted(spark: SparkSession, source: Locations, name: str) -> DataFrame:
+    table, declared = stored_table(spark, source, name), StructType.fromDDL(SCHEMAS[name])
+    fields = _stored_fields(table.schema, source, name)
+    if not isinstance(_location(source, name), Database):
+        # The reader itself widens what it can, and takes times without a zone as UTC.
+        for column in declared:
+            if _reads_as(fields[column.name].dataType, column.dataType):
+                fields[column.name] = StructField(fields[column.name].name, column.dataType)
+        table = spark.read.schema(StructType(list(fields.values()))).parquet(table_path(source, name))
+
+    def convert(column: StructField) -> Column:
+        own = fields[column.name]
+        label = f"table {source.stored_name(name)}: {own.name}"
+        return table[own.name] if own.dataType == column.dataType else fitted(table[own.name], column.dataType, label)
+
+    return table.select(*(convert(column).alias(column.name) for column in declared))
+
+
+def refreshed_snapshots(spark: SparkSession, output: str) -> PartitionedTable:
+    schema = f"{SCHEMAS['mib_values']}, snap_epoch bigint"
+    return PartitionedTable(spark, f"{output}/mib_values.parquet", schema, ["snap_epoch"])
 
 
 def read_table(spark: SparkSession, source: Source, name: str, verify: bool = False) -> DataFrame:
     """An input table with its declared schema. Times that a file stores without a zone are UTC.
 
-    Parquet reads a missing column as null. ``verify`` looks at the stored schema first and
-    raises ``SchemaMismatch`` instead, which every job that changes stored state asks for.
+    Parquet reads a missing column as null. ``verify`` looks at the stored schema first and raises
+    ``SchemaMismatch`` instead, which every job that changes stored state asks for. A table that lies in
+    a database or goes by other names is always verified. Whole numbers may then have any type, such as
+    the decimals that unsigned columns arrive as, and only a value that does not fit is an error.
     """
-    location = _location(source, name)
-    if isinstance(location, Database):
-        table = location.read(spark, name, _SPLIT_COLUMNS[name])
-        return table.to(_checked_schema(table, name))
-    path = f"{location}/{name}.parquet"
-    if verify:
-        _checked_schema(spark.read.parquet(path), name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    source = locations_of(source)
+    if verify or source.names or isinstance(_location(source, name), Database):
+        table = _converted(spark, source, name)
+    else:
+        table = spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+    if name == "mib_values" and source.refreshed:
+        return table.union(refreshed_snapshots(spark, source.refreshed).read().select(*table.columns))
+    return table
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str, verify: bool = False) -> list[DataFrame]:

@@ -1,41 +1,51 @@
 """Tables for streams that accept any lateness.
 
 No watermark can close such a stream, and state that never expires would grow without end. So its
-rows go into a log on disk, and each micro-batch works out again just the hours that it touched.
-Doing that twice is harmless, which is all that a restart needs.
+rows go into a log on disk, and each micro-batch works out again just the keys that it touched, from
+their own slots. Doing that twice is harmless, which is all that a restart needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmeter.functions.slots import HOUR_SECONDS, add_seconds, day_of, from_epoch, hour_of, hour_of_day
+from linkmeter.functions.columns import whole_quotient
+from linkmeter.functions.slots import (
+    HOUR_SECONDS,
+    SLOT_SECONDS,
+    add_seconds,
+    day_of,
+    from_epoch,
+    hour_of,
+    hour_of_day,
+    slot_of,
+)
 from linkmeter.sources.partitioned import PartitionedTable
 
-# Hours are passed around as the epoch seconds of their beginnings.
-Hours = Collection[int]
+# Slots are passed around as the epoch seconds of their beginnings.
+Slots = Collection[int]
 
+_QUARTER_SECONDS = 900
 
-def _hour_number(time: str | Column) -> Column:
-    return F.unix_seconds(hour_of(time))
 
-
-def touched_hours(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> set[int]:
-    """The hours that lie within the given seconds of any row."""
-    first, last = _hour_number(add_seconds(time, -before)), _hour_number(add_seconds(time, after))
+def touched_slots(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> set[int]:
+    """The slots that lie within the given seconds of any row."""
+    first, last = (F.unix_seconds(slot_of(add_seconds(time, seconds))) for seconds in (-before, after))
     spans = rows.select(first, last).distinct().collect()
-    return {hour for start, end in spans for hour in range(start, end + 1, HOUR_SECONDS)}
+    return {slot for start, end in spans for slot in range(start, end + 1, SLOT_SECONDS)}
 
 
-def with_neighbours(hours: Hours) -> set[int]:
-    return {hour + step for hour in hours for step in (-HOUR_SECONDS, 0, HOUR_SECONDS)}
+def with_neighbours(slots: Slots) -> set[int]:
+    return {slot + step for slot in slots for step in (-SLOT_SECONDS, 0, SLOT_SECONDS)}
 
 
-def within_hours(rows: DataFrame, time: str, hours: Hours) -> DataFrame:
-    return rows.where(_hour_number(time).isin(*hours))
+def within_slots(rows: DataFrame, time: str, slots: Slots) -> DataFrame:
+    # As one text, since every value would otherwise cost a call into the JVM.
+    listed = ", ".join(map(str, slots)) or "null"
+    return rows.where(f"unix_seconds({time}) - pmod(unix_seconds({time}), {SLOT_SECONDS}) IN ({listed})")
 
 
 class EventLog:
@@ -46,29 +56,39 @@ class EventLog:
         self._time = time
 
     def append(self, rows: DataFrame) -> None:
-        dated = rows.withColumns({"epoch_hour": _hour_number(self._time), "day": day_of(self._time)})
+        dated = rows.withColumns({"epoch_hour": F.unix_seconds(hour_of(self._time)), "day": day_of(self._time)})
         self._table.append(dated.hint("rebalance", "day"))
 
-    def read(self, hours: Hours) -> DataFrame:
-        """The rows of some hours. Other days are not listed, and other hours' files are skipped."""
-        days = self._table.read({from_epoch(hour).date() for hour in hours})
-        return days.where(F.col("epoch_hour").isin(*hours)).drop("epoch_hour", "day")
+    def read(self, slots: Slots) -> DataFrame:
+        """The rows of some slots. Other days are not listed, and files of other times are skipped."""
+        days = self._table.read({from_epoch(slot).date() for slot in slots})
+        hours = days.where(F.col("epoch_hour").isin({slot - slot % HOUR_SECONDS for slot in slots}))
+        start, end = from_epoch(min(slots, default=0)), from_epoch(max(slots, default=0) + SLOT_SECONDS)
+        in_range = hours.where(F.col(self._time).between(start, end))
+        return within_slots(in_range, self._time, slots).drop("epoch_hour", "day")
 
 
 class HourlyTable:
-    """A result in folders by day and hour, each of which is replaced as a whole."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
-        self._table = PartitionedTable(spark, path, f"{schema}, day date, hour int", ["day", "hour"])
-        self._time = time
-
-    def replace(self, rows: DataFrame, hours: Hours | None = None) -> None:
-        """Replace the hours that the rows fall into or, if given, exactly ``hours``."""
-        if hours is not None:
-            rows = within_hours(rows, self._time, hours)
-        placed = rows.withColumns({"day": day_of(self._time), "hour": hour_of_day(self._time)})
-        folders = [(start.date(), start.hour) for start in map(from_epoch, hours or ())]
-        self._table.replace(placed.hint("rebalance", "day", "hour"), covering=folders)
+    """A result in folders by day and hour or, where rows are often corrected, by quarter of an hour too."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, quarters: bool = False):
+        self._levels: dict[str, Column] = {"day": day_of(time), "hour": hour_of_day(time)}
+        schema += ", day date, hour int"
+        if quarters:
+            into_hour = F.pmod(F.unix_seconds(time), F.lit(HOUR_SECONDS))
+            self._levels["quarter"] = whole_quotient(into_hour, _QUARTER_SECONDS).cast("int")
+            schema += ", quarter int"
+        self._table = PartitionedTable(spark, path, schema, list(self._levels))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the folders that the rows fall into."""
+        self._table.replace(rows.withColumns(self._levels).hint("rebalance", *self._levels))
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], slots: Slots) -> None:
+        """Add new rows and correct changed ones. Both they and their earlier versions must lie in ``slots``."""
+        starts = map(from_epoch, slots)
+        folders = {(start.date(), start.hour, start.minute * 60 // _QUARTER_SECONDS) for start in starts}
+        self._table.upsert(rows.withColumns(self._levels), key, folders)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("day", "hour")
+        return self._table.read().drop(*self._levels)

@@ -1,66 +1,77 @@
-"""Live views for operators. Their state is one small row per key, kept in Spark's state store."""
+"""Live views for operators. They come out the same in whatever order the files arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmeter.functions.slots import HOUR_SECONDS, SLOT_SECONDS, add_seconds, seconds_between
+from linkmeter.functions.slots import HOUR_SECONDS, add_seconds, day_of, seconds_between, slot_of
 from linkmeter.operators import traps
+from linkmeter.scratch import materialize
 from linkmeter.sources.capture import decode_packets
-from linkmeter.sources.snapshots import SnapshotStore
-from linkmeter.sources.tables import Source
-from linkmeter.streaming.runner import Pace, StreamRun, computed_once
+from linkmeter.sources.partitioned import PartitionedTable, folder_values
+from linkmeter.sources.schemas import TRAP_FEED
+from linkmeter.sources.tables import Source, locations_of
+from linkmeter.streaming.runner import DRAIN, Pace, StreamRun, computed_once
 
 __all__ = ["stream_landing_health", "stream_link_status"]
 
-
-def _keep_current(run: StreamRun, name: str, aggregated: DataFrame, key: list[str]) -> DataFrame:
-    """Lay the rows that each micro-batch changes over a published table."""
-    published = SnapshotStore(run.spark, f"{run.output}/{name}")
-
-    @computed_once
-    def upsert(changed: DataFrame, _: int) -> None:
-        unchanged = published.read(name, aggregated.schema).join(changed, key, "left_anti")
-        published.publish(**{name: changed.unionByName(unchanged).hint("rebalance")})
-
-    run.execute(aggregated, upsert, output_mode="update")
-    return published.read(name, aggregated.schema)
+_LANDINGS = """
+    window_start timestamp, batch_id bigint, readings bigint, incomplete bigint, late bigint, max_delay_s bigint,
+    day date"""
+_LINK_BUCKETS = 64
 
 
 def stream_landing_health(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace(), lateness: int = HOUR_SECONDS
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = DRAIN, lateness: int = HOUR_SECONDS
 ) -> DataFrame:
     """How many readings landed in each five minutes, and how many of them were incomplete or late.
 
-    A collector that falls behind shows in ``landings`` before its samples are lost to the accounts.
-    A count is final ``lateness`` seconds after its five minutes, so files must come in landing order.
+    A collector that falls behind shows here before its samples are lost to the accounts. Each
+    micro-batch adds its own counts to ``landings`` once, and the result is their sum. Rows count as
+    stored, copies included, since that is the load on the archive.
     """
     run = StreamRun(spark, source, output, pace)
-    windows = (
-        run.follow("counter_samples")
-        .withWatermark("landed_ts", f"{lateness} seconds")
-        .groupBy(F.window("landed_ts", f"{SLOT_SECONDS} seconds"))
-        .agg(
+    landings = PartitionedTable(spark, f"{run.output}/landings", _LANDINGS, ["day"])
+
+    def add(readings: DataFrame, batch_id: int) -> None:
+        counts = readings.groupBy(slot_of("landed_ts").alias("window_start")).agg(
             F.count("*").alias("readings"),
             F.count_if(F.col("in_octets").isNull() | F.col("out_octets").isNull()).alias("incomplete"),
             F.count_if(F.col("landed_ts") > add_seconds("poll_ts", lateness)).alias("late"),
             F.max(seconds_between("poll_ts", "landed_ts")).alias("max_delay_s"),
         )
-    )
-    landings = windows.select(F.col("window.start").alias("window_start"), *windows.drop("window").columns)
-    return _keep_current(run, "landings", landings, ["window_start"])
+        dated = counts.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "day": day_of("window_start")})
+        landings.insert_new(materialize(dated), ["batch_id", "window_start"])
 
+    run.execute(run.follow("counter_samples"), add)
+    totals = (F.sum(name).alias(name) for name in ("readings", "incomplete", "late"))
+    return landings.read().groupBy("window_start").agg(*totals, F.max("max_delay_s").alias("max_delay_s"))
 
-def stream_link_status(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
+
+def _follow_traps(run: StreamRun) -> DataFrame:
+    """The traps of the source's feed, or else the v1 and v2c traps of its capture."""
+    if feed := locations_of(run.source).trap_feed:
+        return run.spark.readStream.schema(TRAP_FEED).parquet(f"{feed}/traps", recursiveFileLookup=True)
+    return traps.community_traps(decode_packets(run.follow("packets"), *traps.TRAP_FIELDS))
+
+
+def stream_link_status(spark: SparkSession, source: Source, output: str | None = None, pace: Pace = DRAIN) -> DataFrame:
     """Whether each interface is up or down by its latest link trap, kept in ``links``.
 
-    The latest trap is the same in whatever order, and however often, the traps arrive.
+    The state store holds one small row per interface. The table is in buckets by sender, and a batch
+    rewrites only those in which a status changed.
     """
     run = StreamRun(spark, source, output, pace)
-    events = traps.link_events(traps.community_traps(decode_packets(run.follow("packets"), *traps.TRAP_FIELDS)))
-    link = ["device", "snmpid"]
+    events = traps.link_events(_follow_traps(run))
+    link, bucket = ["device", "snmpid"], F.pmod(F.hash("device"), F.lit(_LINK_BUCKETS)).alias("bucket")
     latest = events.groupBy(*link).agg(F.max(F.struct("recv_ts", "packet_id", "is_up")).alias("trap"))
-    return _keep_current(run, "links", latest.select(*link, "trap.*"), link)
+    statuses = latest.select(*link, "trap.*", bucket)
+    links = PartitionedTable(spark, f"{run.output}/links", statuses.schema, ["bucket"])
+
+    @computed_once
+    def update(changed: DataFrame, _: int) -> None:
+        links.upsert(changed, link, [[value] for value in folder_values(changed, "bucket")])
+
+    run.execute(statuses, update, output_mode="update")
+    return links.read().drop("bucket")

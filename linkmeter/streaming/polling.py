@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,16 @@ from linkmeter.functions.columns import holds
 from linkmeter.functions.slots import add_seconds
 from linkmeter.operators import calls, messages, replies
 from linkmeter.operators.samples import poll_cycles
-from linkmeter.plans.books import PORTS, Books
+from linkmeter.plans.books import GROUPS, PORTS, Books
 from linkmeter.plans.captures import quarantine
 from linkmeter.plans.inputs import read_port_index
-from linkmeter.scratch import materialize
+from linkmeter.scratch import materialize, scratch_scope
 from linkmeter.sources.capture import decode_packets
 from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.sources.tables import Source, read_tables
-from linkmeter.streaming.hourly import EventLog, HourlyTable, Hours, touched_hours, with_neighbours, within_hours
-from linkmeter.streaming.runner import BatchStep, Pace, StreamRun, computed_once
-from linkmeter.streaming.settlement import ReadingLayout, Settlement
+from linkmeter.streaming.hourly import EventLog, HourlyTable, Slots, touched_slots, with_neighbours, within_slots
+from linkmeter.streaming.runner import DRAIN, BatchStep, Pace, StreamRun, computed_once
+from linkmeter.streaming.settlement import QuorumSettlement, ReadingLayout
 
 __all__ = ["stream_counter_ingest", "stream_poll_service", "stream_response_match"]
 
@@ -53,12 +55,13 @@ def _follow_readings(run: StreamRun, step: BatchStep) -> None:
 
 
 def stream_counter_ingest(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Keep ``samples`` at one row per port and slot as poll replies arrive, however late.
 
     The two counters of a port may come in different packets, so every counter is first logged
-    under ``readings``. Malformed packets go to ``quarantine``.
+    under ``readings``. A packet adds or corrects only the samples whose counters it holds, so a change
+    of the inventory leaves the written ones alone. Malformed packets go to ``quarantine``.
     """
     run = StreamRun(spark, source, output, pace)
     log = EventLog(spark, f"{run.output}/readings", _READINGS, "slot")
@@ -66,8 +69,9 @@ def stream_counter_ingest(
 
     def pair_up(readings: DataFrame, _: int) -> None:
         log.append(readings)
-        hours = touched_hours(readings, "slot")
-        samples.replace(replies.counter_pairs(log.read(hours), read_port_index(spark, source)), hours)
+        slots, interface = touched_slots(readings, "slot"), ["routerip", "snmpid", "slot"]
+        affected = log.read(slots).join(readings.select(*interface).distinct(), interface, "left_semi")
+        samples.upsert(replies.counter_pairs(affected, read_port_index(spark, source)), ["port_name", "slot"], slots)
 
     _follow_readings(run, pair_up)
     return samples.read()
@@ -77,14 +81,17 @@ def stream_poll_service(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = DRAIN,
     lateness: int = 600,
+    quorum_percent: int = 50,
     tz: str = "UTC",
 ) -> DataFrame:
     """The poll cycle as a service, from arriving packets to port accounts, group accounts and history.
 
     A cycle is posted ``lateness`` seconds after its end. A reading that comes later still is set
     aside under ``late``; counters run on, so its traffic is counted with the port's next sample.
+    Time counts as passed only when ``quorum_percent`` of the inventory's routers say so, which keeps a
+    wrong clock from closing cycles early. Replies from other senders are ignored.
     Returns the state of every port, and the months that were closed.
     """
     run = StreamRun(spark, source, output, pace)
@@ -93,9 +100,10 @@ def stream_poll_service(
     def post(readings: DataFrame) -> None:
         ports, groups = read_tables(spark, source, "port_sources", "group_contracts")
         samples = replies.counter_pairs(readings, read_port_index(spark, source))
-        books.post_cycles(ports, groups, samples, poll_cycles(readings))
+        books.post_cycles(books.current(PORTS, ports), books.current(GROUPS, groups), samples, poll_cycles(readings))
 
-    settlement = Settlement(run, _READING_LAYOUT, lateness, post)
+    routers = partial(read_port_index, spark, source)
+    settlement = QuorumSettlement(run, _READING_LAYOUT, lateness, post, routers, quorum_percent)
     _follow_readings(run, settlement.take)
     settlement.finish()
     return books.statement(PORTS)
@@ -109,23 +117,24 @@ def _exchanges(run: StreamRun) -> DataFrame:
     return attempts.unionByName(answers, allowMissingColumns=True)
 
 
-def _calls_of(log: EventLog, hours: Hours) -> DataFrame:
-    known = log.read(with_neighbours(hours))
+def _calls_of(log: EventLog, slots: Slots) -> DataFrame:
+    known = log.read(with_neighbours(slots))
     matched = calls.response_match(
         known.dropna(subset="call_id").withColumnRenamed("ts", "sent_ts"),
         known.dropna(subset="packet_id").withColumnRenamed("ts", "recv_ts"),
     )
-    return within_hours(matched, "sent_ts", hours).withColumn("timed_out", F.col("packet_id").isNull())
+    return within_slots(matched, "sent_ts", slots).withColumn("timed_out", F.col("packet_id").isNull())
 
 
 def stream_response_match(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Report each call's reply, or its timeout, in ``calls`` as requests and replies arrive.
 
     A call stays under ``waiting`` until both streams have passed its deadline, so the one that
     runs ahead causes no false timeouts. Both are logged under ``exchanges``, and a row that turns
-    up later still corrects the outcome. The poller must not retry a call after its deadline.
+    up later still corrects the outcome; no other written row changes. The poller must not retry a call
+    after its deadline.
     """
     run = StreamRun(spark, source, output, pace)
     log = EventLog(spark, f"{run.output}/exchanges", _EXCHANGES, "ts")
@@ -137,18 +146,19 @@ def stream_response_match(
     def decide(exchanges: DataFrame, _: int) -> None:
         log.append(exchanges)
         # A row may answer or retry an earlier call, or be the first attempt of one filed later.
-        hours = touched_hours(exchanges, "ts", before=patience, after=patience)
-        hours |= touched_hours(waiting.read("open_hours", _OUTCOMES), "sent_ts")
-        matched = materialize(_calls_of(log, hours))
+        times = exchanges.select("ts").union(waiting.read("open_calls", _OUTCOMES).select("sent_ts"))
+        slots = touched_slots(times, "ts", before=patience, after=patience)
+        matched = materialize(_calls_of(log, slots))
         seen = exchanges.selectExpr("call_id is null as replies", "ts").union(waiting.read("clocks", _CLOCKS))
         clocks = seen.groupBy("replies").agg(F.max("ts").alias("ts"))
         both_passed = clocks.agg(F.when(F.count("*") == 2, F.min("ts"))).scalar()
         decided = holds(add_seconds("sent_ts", patience) < both_passed)
-        outcomes.replace(matched.where(decided), hours)
-        open_hours = touched_hours(matched.where(~decided), "sent_ts")
-        waiting.publish(open_hours=within_hours(matched, "sent_ts", open_hours), clocks=clocks)
+        outcomes.upsert(matched.where(decided), ["call_id"], slots)
+        waiting.publish(open_calls=matched.where(~decided), clocks=clocks)
 
     run.execute(_exchanges(run), decide)
     if run.final:
-        outcomes.replace(waiting.read("open_hours", _OUTCOMES))
+        remaining = waiting.read("open_calls", _OUTCOMES)
+        with scratch_scope(spark):
+            outcomes.upsert(remaining, ["call_id"], touched_slots(remaining, "sent_ts", after=patience))
     return outcomes.read()

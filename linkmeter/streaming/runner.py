@@ -28,12 +28,16 @@ class Pace:
     final: bool = False
 
 
+# Take all that is there as the whole input. To go on later from the same output, pass ``Pace()`` instead.
+DRAIN = Pace(final=True)
+
+
 class StreamRun:
-    """One run of a streaming job. Without an ``output`` it cannot be resumed, so it is final."""
+    """One run of a streaming job. Without an ``output`` it cannot be resumed."""
 
     def __init__(self, spark: SparkSession, source: Source, output: str | None, pace: Pace):
         self.spark, self.source, self._pace = spark, source, pace
-        self.final = pace.final or output is None
+        self.final = pace.final
         self.output = output or new_folder(spark)
 
     def follow(self, table: str) -> DataFrame:

@@ -19,7 +19,7 @@ from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.sources.tables import Source, read_table
 from linkmeter.streaming.hourly import HourlyTable
-from linkmeter.streaming.runner import Pace, StreamRun
+from linkmeter.streaming.runner import DRAIN, Pace, StreamRun
 from linkmeter.streaming.settlement import ReadingLayout, Settle, Settlement
 
 __all__ = ["stream_port_accounting", "stream_group_accounting", "stream_budget_alerts", "stream_rate_history"]
@@ -45,7 +45,7 @@ def _current_ports(run: StreamRun, books: Books) -> DataFrame:
 
 
 def stream_port_accounting(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace(), lateness: int = HOUR_SECONDS
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = DRAIN, lateness: int = HOUR_SECONDS
 ) -> DataFrame:
     """Keep each port's counters, burst allowance and traffic totals current.
 
@@ -85,7 +85,7 @@ def stream_port_accounting(
 
 
 def stream_group_accounting(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace(), lateness: int = HOUR_SECONDS
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = DRAIN, lateness: int = HOUR_SECONDS
 ) -> DataFrame:
     """Update each contract group's speed and burst allowance as poll cycles complete.
 
@@ -116,7 +116,7 @@ def stream_budget_alerts(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = DRAIN,
     lateness: int = HOUR_SECONDS,
     percents: tuple[int, ...] = (5, 25, 80, 100),
 ) -> DataFrame:
@@ -138,7 +138,7 @@ def stream_budget_alerts(
 
 
 def stream_rate_history(
-    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace(), lateness: int = HOUR_SECONDS
+    spark: SparkSession, source: Source, output: str | None = None, pace: Pace = DRAIN, lateness: int = HOUR_SECONDS
 ) -> DataFrame:
     """Keep each port's hourly average and peak rates current in ``hours``.
 

@@ -11,15 +11,17 @@ would vanish. Here only the open slots are ever held, and every late row is kept
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmeter.concurrency import together
 from linkmeter.functions.columns import holds
 from linkmeter.functions.slots import SLOT_SECONDS, add_seconds, day_of
+from linkmeter.operators.skew import join_lookup
 from linkmeter.scratch import materialize, materialize_counted, scratch_scope
 from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.snapshots import SnapshotStore
@@ -43,7 +45,10 @@ class ReadingLayout:
 
 
 class Settlement:
-    """Keeps the open slots under ``held``, and readings that come too late under ``late``."""
+    """Keeps the open slots under ``held``, and readings that come too late under ``late``.
+
+    The times of arrival must come from one reliable clock.
+    """
 
     def __init__(self, run: StreamRun, layout: ReadingLayout, lateness: int, settle: Settle):
         self._run, self._layout, self._lateness, self._settle = run, layout, lateness, settle
@@ -62,21 +67,28 @@ class Settlement:
             lambda: materialize(self._merged(readings.where(~is_late))),
             lambda: self._set_aside(readings.where(is_late)),
         )
-        complete = F.unix_seconds(F.max(arrived)) - self._lateness - SLOT_SECONDS
-        oldest, through = merged.agg(F.min(slot), F.greatest(complete, F.lit(self._settled_through))).first()
-        if oldest is not None and oldest <= through:
+        complete = F.unix_seconds(self._now(merged)) - self._lateness - SLOT_SECONDS
+        oldest = merged.agg(F.min(slot).alias("oldest"))
+        oldest, through = oldest.select("oldest", F.greatest(complete, F.lit(self._settled_through))).first()
+        if None not in (oldest, through) and oldest <= through:
             self._settle(merged.where(slot <= through))
-        self._hold(merged.where(slot > through), batch_id, through)
+        self._hold(merged.where(~holds(slot <= through)), batch_id, through)
 
     def finish(self) -> None:
         """At the end of all input, settle the slots that are still open."""
         if self._run.final and self._held.has("readings"):
-            held = self._held.read("readings")
-            (newest,) = held.agg(F.unix_seconds(F.max("slot"))).first()
+            held, slot = self._held.read("readings"), F.unix_seconds("slot")
+            (newest,) = held.where(self._is_credible(slot)).agg(F.max(slot)).first()
             if newest is not None:
                 with scratch_scope(self._run.spark):
-                    self._settle(held)
-                self._hold(held.limit(0), self._last_batch, newest)
+                    self._settle(held.where(slot <= newest))
+                self._hold(held.where(slot > newest), self._last_batch, newest)
+
+    def _now(self, readings: DataFrame) -> Column:
+        return readings.agg(F.max(self._layout.arrived)).scalar()
+
+    def _is_credible(self, slot: Column) -> Column:
+        return F.lit(True)
 
     def _merged(self, readings: DataFrame) -> DataFrame:
         layout = self._layout
@@ -99,3 +111,39 @@ class Settlement:
         )
         self._held.publish(readings=readings, progress=progress)
         self._last_batch, self._settled_through = batch_id, settled_through
+
+
+class QuorumSettlement(Settlement):
+    """For readings that are dated by many clocks, any of which may be wrong.
+
+    Only the known ``routers`` count, and time moves on only with a slot in which ``percent`` of them were
+    heard, and at least two if there are two. A reading dated ahead of that waits until the others get
+    there, even past the end of the input. While too few routers answer, slots wait; none is lost.
+    """
+
+    def __init__(
+        self,
+        run: StreamRun,
+        layout: ReadingLayout,
+        lateness: int,
+        settle: Settle,
+        routers: Callable[[], DataFrame],
+        percent: int,
+    ):
+        super().__init__(run, layout, lateness, settle)
+        self._routers, self._percent, self._quorum = routers, percent, 0
+
+    def take(self, readings: DataFrame, batch_id: int) -> None:
+        routers, count = materialize_counted(self._routers().select("routerip").distinct())
+        self._quorum = max(min(count, 2), math.ceil(count * self._percent / 100))
+        super().take(join_lookup(readings, routers, ["routerip"], self._layout.identity[0], "left_semi"), batch_id)
+
+    def _now(self, readings: DataFrame) -> Column:
+        slots = readings.groupBy("slot").agg(
+            F.count_distinct("routerip").alias("routers"), F.max(self._layout.arrived).alias("newest")
+        )
+        return slots.where(F.col("routers") >= self._quorum).agg(F.max("newest")).scalar()
+
+    def _is_credible(self, slot: Column) -> Column:
+        """A reading may be as far ahead of the confirmed time as it may be behind."""
+        return slot <= F.lit(self._settled_through) + 2 * (self._lateness + SLOT_SECONDS)

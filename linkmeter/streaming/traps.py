@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from linkmeter.concurrency import together
 from linkmeter.functions import snmp
-from linkmeter.functions.slots import HOUR_SECONDS, day_of
+from linkmeter.functions.slots import day_of
 from linkmeter.operators import messages, traps, usm
 from linkmeter.plans.captures import quarantine
 from linkmeter.scratch import materialize
 from linkmeter.sources.capture import decode_packets
 from linkmeter.sources.partitioned import PartitionedTable, folder_values
-from linkmeter.sources.schemas import VARBIND
+from linkmeter.sources.schemas import TRAP_FEED, VARBIND
 from linkmeter.sources.tables import Source, read_table
-from linkmeter.streaming.hourly import EventLog, HourlyTable, touched_hours, with_neighbours
-from linkmeter.streaming.runner import Pace, StreamRun, computed_once
+from linkmeter.streaming.hourly import EventLog, HourlyTable, touched_slots
+from linkmeter.streaming.runner import DRAIN, Pace, StreamRun, computed_once
 
-__all__ = ["stream_traps", "stream_trap_listener", "stream_secure_traps", "stream_trap_counts"]
+__all__ = ["stream_traps", "stream_trap_listener", "stream_secure_traps", "stream_trap_feed", "stream_trap_counts"]
 
 # Receives the new traps of a micro-batch and its number. After a failure it is called again with
 # the same number and the same traps, by which it can recognize the repeat.
@@ -67,11 +67,21 @@ def _receive_unencrypted(
     return table.read()
 
 
+def _check_v3(run: StreamRun, decoded: DataFrame, with_des: bool) -> tuple[DataFrame, DataFrame]:
+    """The v3 messages of a batch that pass, and all its malformed or refused packets with the reason."""
+    named = decoded.select(*usm.ACCOUNT_KEY).distinct()
+    users = read_table(run.spark, run.source, "usm_users").join(named, usm.ACCOUNT_KEY, "left_semi")
+    checked = materialize(usm.v3_decrypt(decoded, usm.current_accounts(users), with_des))
+    malformed = messages.packet_quarantine(decoded)
+    refused = checked.where("status != 'ok'").withColumn("reason", F.col("status")).select(*malformed.columns)
+    return checked.where("status = 'ok'"), malformed.union(refused)
+
+
 def stream_traps(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = DRAIN,
     handler: TrapHandler | None = None,
 ) -> DataFrame:
     """The complete trap feed for a trusted network: like the listener, but v3 is taken unchecked too.
@@ -86,7 +96,7 @@ def stream_trap_listener(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = DRAIN,
     handler: TrapHandler | None = None,
 ) -> DataFrame:
     """Decode arriving v1 and v2c traps, store them under ``traps`` and pass them to ``handler``.
@@ -103,7 +113,7 @@ def stream_secure_traps(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = DRAIN,
     handler: TrapHandler | None = None,
 ) -> DataFrame:
     """Store and pass on the arriving v3 traps that authenticate and decrypt.
@@ -117,16 +127,11 @@ def stream_secure_traps(
 
     @computed_once
     def receive(decoded: DataFrame, batch_id: int) -> None:
-        named = decoded.select(*usm.ACCOUNT_KEY).distinct()
-        users = read_table(spark, source, "usm_users").join(named, usm.ACCOUNT_KEY, "left_semi")
-        checked = materialize(usm.v3_decrypt(decoded, usm.current_accounts(users)))
-        passed = F.col("status") == "ok"
-        malformed = messages.packet_quarantine(decoded)
-        refused = checked.where(~passed).withColumn("reason", F.col("status")).select(*malformed.columns)
-        received = checked.where(passed & F.col("pdu_type").isin(snmp.INFORM, snmp.V2_TRAP))
+        passed, rejects = _check_v3(run, decoded, with_des=False)
+        received = passed.where(F.col("pdu_type").isin(snmp.INFORM, snmp.V2_TRAP))
         together(
             spark,
-            lambda: quarantine(malformed.union(refused), run.output),
+            lambda: quarantine(rejects, run.output),
             lambda: _deliver(received.withColumn("trap_oid", traps.announced_trap_oid()), batch_id, table, handler),
         )
 
@@ -135,27 +140,68 @@ def stream_secure_traps(
     return table.read().select(*messages.ENVELOPE, "user_name", "trap_oid")
 
 
+def stream_trap_feed(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = DRAIN,
+    handler: TrapHandler | None = None,
+) -> DataFrame:
+    """One feed of traps for all versions and security levels, stored under ``traps`` and passed to ``handler``.
+
+    A v3 trap must authenticate, and decrypt by AES or DES. ``protection`` says what vouches for a trap:
+    ``community``, ``none``, ``auth`` or its cipher. Malformed and refused packets go to ``quarantine``.
+    Returns a row for each value of each stored trap, and one for a trap without values.
+    """
+    run = StreamRun(spark, source, output, pace)
+    table = PartitionedTable(spark, f"{run.output}/traps", TRAP_FEED, ["recv_date"])
+    protection = (
+        F.when(F.col("ciphertext").isNotNull(), F.col("priv_proto"))
+        .when(F.col("verdict") == "authentic", "auth")
+        .otherwise("none")
+    )
+
+    @computed_once
+    def receive(decoded: DataFrame, batch_id: int) -> None:
+        passed, rejects = _check_v3(run, decoded, with_des=True)
+        fields = [*messages.ENVELOPE, "user_name", *traps.TRAP_FIELDS]
+        unchecked = decoded.where(F.col("version") != snmp.V3).select(*fields, F.lit("community").alias("protection"))
+        accepted = messages.once_per_packet(unchecked).union(passed.select(*fields, protection))
+        together(
+            spark,
+            lambda: quarantine(rejects, run.output),
+            lambda: _deliver(traps.trap_normalize(accepted), batch_id, table, handler),
+        )
+
+    run.execute(_listen(run, *dict.fromkeys([*usm.SECURITY_FIELDS, *usm.PRIVACY_FIELDS, *traps.TRAP_FIELDS])), receive)
+    stored = table.read().drop("batch_id", "recv_date")
+    header = stored.drop("packet_id", "varbinds").columns
+    return stored.select("*", F.posexplode_outer("varbinds")).select("packet_id", "pos", *header, "col.*")
+
+
 def stream_trap_counts(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = DRAIN,
     length: int = 900,
     step: int = 300,
 ) -> DataFrame:
-    """Keep ``counts`` of traps per sender and type, in windows of ``length`` seconds every ``step``."""
-    if length > HOUR_SECONDS:
-        raise ValueError("a window may be an hour long at most")
+    """Keep ``counts`` of traps per sender and type, in windows of ``length`` seconds every ``step``.
+
+    A batch counts again only the windows that its traps lie in, for their senders and types.
+    """
     run = StreamRun(spark, source, output, pace)
     log = EventLog(spark, f"{run.output}/events", _EVENT, "recv_ts")
-    counts = HourlyTable(spark, f"{run.output}/counts", _COUNTS, "window_start")
+    counts = HourlyTable(spark, f"{run.output}/counts", _COUNTS, "window_start", quarters=True)
+    key = ["window_start", "device", "trap_oid"]
 
     @computed_once
     def recount(events: DataFrame, _: int) -> None:
         log.append(events)
-        hours = touched_hours(events, "recv_ts", before=length)
-        known = traps.trap_events(log.read(with_neighbours(hours)))
-        counts.replace(traps.sliding_trap_counts(known, length, step), hours)
+        slots = touched_slots(events, "recv_ts", before=length, after=length)
+        nearby = traps.sliding_trap_counts(traps.trap_events(log.read(slots)), length, step)
+        counts.upsert(nearby.join(traps.sliding_trap_counts(events, length, step), key, "left_semi"), key, slots)
 
     received = traps.community_traps(decode_packets(run.follow("packets"), *traps.TRAP_FIELDS))
     run.execute(received.select(*messages.ENVELOPE, "trap_oid"), recount)

@@ -47,13 +47,20 @@ def spread_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def small_fleet() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def fleet() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_fleet(sample_data) -> str:
+    return os.path.join(sample_data, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def fleet(sample_data) -> str:
+    return os.path.join(sample_data, "sf0.01")
 
 
 @pytest.fixture(scope="session")

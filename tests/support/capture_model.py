@@ -12,7 +12,6 @@ from datetime import timedelta
 from functools import cache, cached_property
 from itertools import pairwise
 
-from linkmeter.functions.snmp import ERROR_NAMES, TYPE_NAMES
 from linkmeter.plans.inputs_sql import PORT_MATCHES, SAMPLE_STEPS
 from linkmeter.sources.capture import MESSAGE_FIELDS
 from tests.support import wire
@@ -21,6 +20,14 @@ from tests.support.tables import floor_to, sql_rows, table_rows
 
 _VALUE = "type_tag num fnum raw_bytes txt"
 _ENVELOPE = "packet_id device recv_ts"
+# Stated here a second time, so that a wrong name in the library fails a test.
+ERROR_NAMES = """NoError TooBig NoSuchName BadValue ReadOnly GenErr NoAccess WrongType WrongLength WrongEncoding
+    WrongValue NoCreation InconsistentValue ResourceUnavailable CommitFailed UndoFailed AuthorizationError NotWritable
+    InconsistentName""".split()
+_TAGGED_NAMES = """0 EndOfContents 2 Integer 4 OctetString 5 Null 6 ObjectIdentifier 64 IPAddress 65 Counter32
+    66 Gauge32 67 TimeTicks 70 Counter64 120 OpaqueFloat 121 OpaqueDouble 128 NoSuchObject 129 NoSuchInstance
+    130 EndOfMibView""".split()
+TYPE_NAMES = dict(zip(map(int, _TAGGED_NAMES[::2]), _TAGGED_NAMES[1::2]))
 
 
 def pick(row: dict, names: str, **more) -> dict:
@@ -377,6 +384,21 @@ class CaptureModel:
             if row["dst_port"] == 162 and row.get("pdu_type") in (166, 167):
                 yield pick(_as_trap(row), f"{_ENVELOPE} user_name trap_oid")
 
+    def stream_trap_feed(self):
+        passed = [message | {"protection": "community"} for message in self.readable if message["version"] != 3]
+        for message, account in self._with_accounts():
+            if not account or (account["sec_level"] != 0 and not _digest_confirmed(message, account)):
+                continue
+            if "ciphertext" in message:
+                passed.append(message | _decrypted(message, account) | {"protection": account["priv_proto"]})
+            else:
+                passed.append(message | {"protection": "none" if account["sec_level"] == 0 else "auth"})
+        for message in passed:
+            if message["dst_port"] == 162 and message.get("pdu_type") in (164, 166, 167):
+                header = pick(_as_trap(message), f"{_ENVELOPE} version pdu_type user_name protection trap_oid uptime")
+                for pos, varbind in list(enumerate(message["varbinds"])) or [(None, {})]:
+                    yield header | pick(varbind, f"oid {_VALUE}", pos=pos)
+
     def v3_decrypt_des(self):
         for message, account in self._with_accounts():
             if "ciphertext" in message and account.get("priv_proto") == "DES" and _digest_confirmed(message, account):

@@ -77,6 +77,11 @@ def column(result: DataFrame, name: str) -> list:
     return result.select(name).toArrow()[name].to_pylist()
 
 
+def tuples(result: DataFrame, *names: str) -> list[tuple]:
+    """Some columns of all rows, in order."""
+    return [tuple(row.values()) for row in rows_of(result.select(*names).coalesce(1).sortWithinPartitions(*names))]
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))

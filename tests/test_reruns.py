@@ -53,7 +53,7 @@ def test_poll_cycles_are_applied_once_across_stops_and_reruns(spark, awkward, aw
 
     stops = {port["port_name"]: port["changed_mod"] or at("1970-01-01") for port in awkward_rows["port_sources"]}
     applied = [(row["port_name"], row["slot"]) for row in samples if row["slot"] > stops[row["port_name"]]]
-    assert sorted((row["port_name"], row["slot"]) for row in rows_of(books.history.read())) == sorted(applied)
+    assert sorted((row["port_name"], row["slot"]) for row in rows_of(books.rates.history.read())) == sorted(applied)
 
     incidents = spark.read.parquet(f"{output}/incidents")
     assert {"timeout", "text_value"} <= set(column(incidents, "incident"))

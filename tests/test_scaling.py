@@ -8,9 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkmeter.operators import skew, topology, usm
-from linkmeter.plans import billing, history, inventory, mib, polling, security, traffic, traps
+from linkmeter.plans import billing, captures, history, inventory, mib, polling, security, traffic, traps
 from linkmeter.sources.tables import Locations
-from tests.support.tables import assert_same_rows, column, rows_of, settings
+from tests.support.tables import assert_same_rows, column, frame, rows_of, settings, tuples
 
 
 def final_plan(result) -> str:
@@ -140,3 +140,50 @@ def test_a_long_chain_of_groups_becomes_one_shard_in_few_passes(spark):
     ports = spark.range(4000).selectExpr("id div 2 + 10 as routerip", "(id + 1) div 2 + 1 as group_id")
     shards = topology.poll_shards(ports, ports.select("group_id").distinct()).drop("routerip").distinct()
     assert rows_of(shards) == [{"shard": 10, "shard_routers": 2000, "shard_ports": 4000}]
+
+
+def test_a_router_in_thousands_of_crowded_subnets_is_counted_in_linear_time(spark):
+    spokes = spark.range(1, 25_001).selectExpr("id as routerip", "(id - 1) div 5 * 4 as ifip")
+    links = topology.shared_subnets(spokes.union(spokes.selectExpr("0L", "ifip")))
+    counts = topology.neighbour_counts(links).groupBy("neighbours").count()
+    assert tuples(counts, "neighbours", "count") == [(5, 25_000), (25_000, 1)]
+
+
+def test_hops_along_a_chain_are_exact_and_the_plan_does_not_grow_with_them(spark):
+    chain = spark.range(2 * 24).selectExpr("(id + 1) div 2 as routerip", "id div 2 * 4 + id % 2 as ifip")
+    distances = topology.router_hop_distance(chain)
+    expected = [(0, 1, 1), (1, 0, None), *((router, router - 1, router - 1) for router in range(2, 25))]
+    assert tuples(distances, "routerip", "hops", "next_hop") == expected
+    assert final_plan(distances).count("FileScan") == 2
+
+
+def test_the_packets_of_one_engine_are_checked_by_many_tasks_after_one_shuffle(spread_spark):
+    messages = spread_spark.range(3000).selectExpr(
+        "id as packet_id",
+        "timestamp_seconds(id) as recv_ts",
+        "3 as version",
+        "binary(string(if(id % 10 = 0, id, -1))) as engine_id",
+        "if(id = 0, '', 'user') as user_name",
+        "binary(repeat(id, 20)) as payload",
+        "x'' as digest",
+        "0 as digest_offset",
+    )
+    users = frame(spread_spark, "usm_users", [{"cred_id": 1, "engine_id": b"-1", "user_name": "user", "sec_level": 0}])
+    with settings(spread_spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        checked = usm.v3_authenticate(messages, usm.current_accounts(users))
+        assert max(column(checked.groupBy(F.spark_partition_id()).count(), "count")) < 3000 / 4
+        formatted = spread_spark._jvm.PythonSQLUtils.explainString(checked._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*packet_id", formatted)) == 1
+
+
+def test_a_capture_is_decoded_in_one_pass_and_not_again_by_the_next_run(spark, small_fleet, tmp_path):
+    decode, decoded = captures.decode_packets, []
+
+    def counting(packets, *fields):
+        decoded.append(packets.count())
+        return decode(packets, *fields)
+
+    with mock.patch.object(captures, "decode_packets", counting):
+        stored = captures.capture_ingest(spark, small_fleet, str(tmp_path)).count()
+        captures.capture_to_samples(spark, small_fleet, str(tmp_path))
+    assert decoded == [stored, 0]

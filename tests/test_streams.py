@@ -9,6 +9,7 @@ import pytest
 from linkmeter.plans import accounting_sql
 from linkmeter.plans.books import GROUPS, Books
 from linkmeter.sources import files
+from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.streaming import monitors, monitors_sql, polling, samples, samples_sql, traps
 from linkmeter.streaming.hourly import HourlyTable
@@ -19,6 +20,7 @@ from tests.support.capture_model import model_of
 from tests.support.fleet import ROUTER_NAMES, as_archive, inventory_of
 from tests.support.tables import add_tables, assert_same_rows, at, column, sql_rows, stopping_at
 
+MORE_TO_COME = Pace()
 ONE_FILE = Pace(files_per_batch=1)
 LAST_FILES = Pace(files_per_batch=1, final=True)
 
@@ -62,7 +64,7 @@ def test_a_slot_waits_for_late_samples_and_state_stays_small(spread_spark, tmp_p
 
     output = str(tmp_path / "out")
     source = add_tables(tmp_path, counter_samples=[reading(slot, 300 * slot, 1) for slot in range(51)])
-    so_far = samples.stream_rate_history(spread_spark, source, output)
+    so_far = samples.stream_rate_history(spread_spark, source, output, MORE_TO_COME)
     assert column(so_far.orderBy("hour_start"), "samples") == [12, 12, 12, 2]
     assert SnapshotStore(spread_spark, f"{output}/state").read("open_hour", "slot timestamp").count() == 3
     assert SnapshotStore(spread_spark, f"{output}/held").read("readings").count() == 13
@@ -88,11 +90,11 @@ def test_a_batch_that_is_replayed_after_it_was_settled_is_not_taken_for_late(spr
     assert spread_spark.read.parquet(f"{tmp_path}/late").where("landed_ts <= poll_ts + interval 1 hour").isEmpty()
 
 
-def test_landing_counts_add_up_across_batches_and_a_failure(spread_spark, awkward, awkward_rows, tmp_path):
+def test_landing_counts_add_up_newest_first_and_across_a_failure(spread_spark, awkward, awkward_rows, tmp_path):
     output = str(tmp_path / "out")
-    for part in split_at(awkward_rows["counter_samples"], "landed_ts", "2024-02-29 23:31:00"):
+    for part in reversed(split_at(awkward_rows["counter_samples"], "landed_ts", "2024-02-29 23:31:00")):
         source = add_tables(tmp_path, counter_samples=part)
-    with stopping_at(files, "make_marker", after_calls=1):
+    with stopping_at(PartitionedTable, "append", after_calls=1):
         monitors.stream_landing_health(spread_spark, source, output, ONE_FILE)
     result = monitors.stream_landing_health(spread_spark, source, output, ONE_FILE)
     assert_same_rows(result, sql_rows(awkward, monitors_sql.LANDINGS))
@@ -108,8 +110,7 @@ def test_packets_may_come_in_any_order_and_again_much_later(spread_spark, awkwar
     source = add_tables(tmp_path, **inventory_of(awkward_rows))
     for part in (packets[:500], packets[500:1000], packets[1000:] + packets[:200]):
         add_tables(tmp_path, packets=part)
-    last_step = (SnapshotStore, "publish") if job is monitors.stream_link_status else (HourlyTable, "replace")
-    with stopping_at(*last_step, after_calls=1):
+    with stopping_at(PartitionedTable, "upsert", after_calls=1):
         job(spread_spark, source, output, ONE_FILE)
     assert_same_rows(job(spread_spark, source, output, ONE_FILE), model_of(awkward).result_of(job))
 
@@ -143,10 +144,10 @@ def test_calls_find_their_replies_whichever_stream_runs_ahead(
 ):
     output, half = str(tmp_path / "out"), len(awkward_rows[behind]) // 2
     source = add_tables(tmp_path, **{ahead: awkward_rows[ahead], behind: awkward_rows[behind][:half]})
-    polling.stream_response_match(spread_spark, source, output)
+    polling.stream_response_match(spread_spark, source, output, MORE_TO_COME)
     add_tables(tmp_path, **{behind: awkward_rows[behind][half:]})
-    with stopping_at(HourlyTable, "replace"):
-        polling.stream_response_match(spread_spark, source, output)
+    with stopping_at(HourlyTable, "upsert"):
+        polling.stream_response_match(spread_spark, source, output, MORE_TO_COME)
     result = polling.stream_response_match(spread_spark, source, output, LAST_FILES)
     assert_same_rows(result, model_of(awkward).result_of(polling.stream_response_match))
 
@@ -161,7 +162,8 @@ def test_a_timeout_is_reported_only_when_both_streams_have_passed_the_deadline(s
         return envelope | {"payload": payload}
 
     def timeouts_after(**arrivals) -> list[bool]:
-        reported = polling.stream_response_match(spread_spark, add_tables(tmp_path, **arrivals), f"{tmp_path}/out")
+        source = add_tables(tmp_path, **arrivals)
+        reported = polling.stream_response_match(spread_spark, source, f"{tmp_path}/out", MORE_TO_COME)
         return column(reported.orderBy("call_id"), "timed_out")
 
     calls = [attempt(1, 0), attempt(2, 100), attempt(3, 20000)]
