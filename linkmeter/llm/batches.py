@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ _SLICE_BYTES = 2**21
 _HELD_BYTES = 2**29
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Result = TypeVar("Result", pa.Array, pa.RecordBatch)
+
 
 def prefer_small_batches(spark: SparkSession) -> None:
     """Unless the session has its own limit, send Python a slice or two at a time.
@@ -38,17 +40,17 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in slice_bounds(pc.binary_length(texts).to_numpy()))
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column, bulky: bool = False) -> Column:
     """Apply a function from many texts to as many results, a few megabytes at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(function, text_slices(batch))
+        results = (function(texts) for batch in batches for texts in text_slices(batch))
+        return held_back(results) if bulky else results
 
     return F.arrow_udf(apply, result_type)(text)
 
 
-def held_back(results: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def held_back(results: Iterator[Result]) -> Iterator[Result]:
     """Bulky results, handed over only once the input is read or they have reached a bound.
 
     A worker that is blocked on sending reads nothing. If the socket to the JVM is then full in both

@@ -120,7 +120,8 @@ def _telling_words(examples: DataFrame, max_terms: int, min_surprise: float, min
     A word counts for no more toxic texts than it has different neighbours in them. Otherwise every
     rare word of a much-copied toxic text would look like a term.
     """
-    texts = examples.select("toxic", over_texts(_plain_words, "array<string>", F.col("text")).alias("words"))
+    words = over_texts(_plain_words, "array<string>", F.col("text"), bulky=True)
+    texts = examples.select("toxic", words.alias("words"))
     frequencies = materialize(
         texts.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
         .where(F.col("word") != "")
@@ -205,7 +206,7 @@ def fit_toxicity(
     """
     prefer_small_batches(labelled.sparkSession)
     examples = labelled.select(text_of(text_col).alias("text"), (F.col(label_col).cast("int") == 1).alias("toxic"))
-    examples = examples.dropna()
+    examples = materialize(examples.dropna())
     lexicon = _telling_words(examples, max_terms, min_surprise, min_odds_ratio)
     lexicon |= {term.lower(): 1.0 for term in known_terms}
     weights = list(lexicon.values())

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from linkmeter.llm import queries
+from linkmeter.llm.__main__ import main
 from linkmeter.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_in
 from tests.support.tables import rows_of, table_rows
@@ -70,3 +71,11 @@ def test_held_out_labels_are_predicted(spark, sample_corpus, job, label, modulus
     for value in (0, 1):
         right = [scored[row["doc_id"]]["predicted"] == value for row in held_out if row[label] == value]
         assert np.mean(right) >= least_recall
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_data, tmp_path):
+    main(["language_model_scores", "--source", f"{sample_data}/sf0.001", "--result", f"{tmp_path}/scores.parquet"])
+    scores, docs = table_rows(str(tmp_path), "scores"), table_rows(f"{sample_data}/sf0.001", "documents")
+    learned = [doc for doc in docs if zlib.crc32(b"%d" % doc["doc_id"]) % 5 != 1]
+    assert len(scores) == len(docs) and sum(not row["held_out"] for row in scores) == len(learned)
+    assert {row["train_tokens"] for row in scores} == {sum(len(words_in(doc["text"])) + 1 for doc in learned)}
