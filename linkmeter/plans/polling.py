@@ -15,6 +15,7 @@ __all__ = [
     "poll_cycle_health",
     "response_match",
     "device_response_health",
+    "collector_clock_audit",
 ]
 
 
@@ -48,3 +49,8 @@ def response_match(spark: SparkSession, source: Source, max_wait: int = calls.MA
 def device_response_health(spark: SparkSession, source: Source, max_wait: int = calls.MAX_WAIT_SECONDS) -> DataFrame:
     """Which routers answer slowly, need retries or time out."""
     return calls.device_response_health(_calls(spark, source, max_wait))
+
+
+def collector_clock_audit(spark: SparkSession, source: Source, tolerance: int = 600) -> DataFrame:
+    """How far each sender's receive times lie from the landing times, which exposes wrong clocks."""
+    return calls.clock_audit(read_table(spark, source, "landed_packets"), tolerance)

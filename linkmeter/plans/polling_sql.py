@@ -24,3 +24,10 @@ SELECT slot, duration_s,
     count(DISTINCT routerip) FILTER (NOT routerip IN heard) AS routers_silent,
     count(routerip) FILTER (routerip IN failed OR NOT routerip IN heard) AS ports_missed
 FROM cycles LEFT JOIN port_sources ON routerip IS NOT NULL GROUP BY slot, duration_s"""
+
+CLOCK_ERRORS = f"""
+SELECT device, {floor_to("landed_ts", 3600)} AS hour_start, count(*) AS packets,
+    count(*) FILTER (delay < -600) AS ahead, count(*) FILTER (delay > 600) AS behind,
+    min(delay) AS min_delay_s, max(delay) AS max_delay_s
+FROM (SELECT DISTINCT *, (epoch_us(landed_ts) - epoch_us(recv_ts)) // 1000000 AS delay FROM landed_packets)
+GROUP BY ALL"""

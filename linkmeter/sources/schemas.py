@@ -38,6 +38,8 @@ SCHEMAS = {
         varbinds array<{VARBIND}>""",
     "poll_attempts": "call_id bigint, attempt int, device string, request_id bigint, sent_ts timestamp",
     "packets": "packet_id bigint, device string, dst_port int, recv_ts timestamp, payload binary",
+    "landed_packets": """
+        packet_id bigint, device string, dst_port int, recv_ts timestamp, payload binary, landed_ts timestamp""",
     "usm_users": """
         cred_id bigint, engine_id binary, user_name string, sec_level int, auth_proto string,
         priv_proto string, auth_pass string, priv_pass string, auth_key binary, priv_key binary""",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import ipaddress
 import random
+from datetime import timedelta
 import struct
 
 from tests.support import wire
@@ -332,7 +333,7 @@ def awkward_fleet(seed: int) -> dict[str, list[dict]]:
     """The rows of all input tables."""
     build = _Builder(seed)
     ports, attempts, (accounts, listed) = build.ports(), build.attempts(), build.users()
-    return {
+    tables = {
         "port_sources": ports,
         "router_interfaces": build.interfaces(),
         "devices": build.devices(),
@@ -346,6 +347,9 @@ def awkward_fleet(seed: int) -> dict[str, list[dict]]:
         "mib_probes": build.probes(),
         "walk_pages": build.pages(),
     }
+    delays = [timedelta(seconds=seconds) for seconds in (-(10**7), -601, -600.5, 0, 0.2, 600, 601)]
+    landed = [row | {"landed_ts": row["recv_ts"] + delays[row["packet_id"] % 7]} for row in tables["packets"]]
+    return tables | {"landed_packets": landed}
 
 
 def inventory_of(fleet: dict[str, list[dict]]) -> dict[str, list[dict]]:
