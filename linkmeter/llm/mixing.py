@@ -19,7 +19,7 @@ from linkmeter.llm.frames import BLANK, WORD, row_key, rows_for, text_of, unused
 from linkmeter.operators.skew import join_lookup, over_earlier_rows
 from linkmeter.scratch import materialize, materialize_counted
 
-_SHUFFLE_ROUNDS = 32
+_SHUFFLE_STEPS = 32
 _TICKETS_PER_ROW = 2**14
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -40,7 +40,7 @@ def permuted(index: Column, size: Column, seed: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(seed, step), size) - own, size)
         return F.when(F.xxhash64(seed, step, F.greatest(own, partner)) < 0, partner).otherwise(own)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long"), swap_or_not)
 
 
 def _weight(weights: Weights) -> Column:
