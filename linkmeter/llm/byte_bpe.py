@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import json
+import math
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from linkmeter.scratch import materialize
 # How the published 50k rank files expect a text to be split into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECES_PER_BUCKET = 4
+_PIECES_PER_BUCKET = 8
 # A single byte's symbol is the code point of its value, and a longer piece's is its rank above this one.
 _MERGED = 0x10000
 
@@ -44,6 +46,15 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return ranks
 
 
+def _halves(piece: bytes, ranks: Ranks) -> list[bytes]:
+    """The two pieces that a longer one is merged from. A rank file leaves them to be worked out."""
+    parts = [piece[at : at + 1] for at in range(len(piece))]
+    while len(parts) > 2:
+        _, at = min((ranks.get(left + right, math.inf), at) for at, (left, right) in enumerate(pairwise(parts)))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
 def _merge_lookup(ranks: Ranks) -> Callable[[Column], Column]:
     """From two adjacent symbols to the symbol that they merge into followed by themselves, or to null.
 
@@ -53,10 +64,9 @@ def _merge_lookup(ranks: Ranks) -> Callable[[Column], Column]:
     symbols = {piece: chr(piece[0] if len(piece) == 1 else _MERGED + rank) for piece, rank in ranks.items()}
     buckets: list[dict[str, str]] = [{} for _ in range(len(ranks) // _PIECES_PER_BUCKET + 1)]
     for piece, merged in symbols.items():
-        for cut in range(1, len(piece)):
-            left, right = symbols.get(piece[:cut], merged), symbols.get(piece[cut:], merged)
-            if max(left, right) < merged:
-                buckets[zlib.crc32((left + right).encode()) % len(buckets)][left + right] = merged + left + right
+        pair = "".join(symbols.get(half, "") for half in _halves(piece, ranks))
+        if len(pair) == 2:
+            buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = merged + pair
     written = json.dumps(buckets, ensure_ascii=False, separators=(",", ":"))
     table = F.from_json(F.lit(written), "array<map<string,string>>")
     return lambda pair: table[(F.crc32(pair.cast("binary")) % len(buckets)).cast("int")][pair]
@@ -103,19 +113,19 @@ def _frequent_words(words: DataFrame, max_bytes: int) -> DataFrame:
     """The distinct words that occur more than once, down to the frequency at which they fill ``max_bytes``."""
     counts = words.groupBy("word").count().where("count > 1")
     counts = materialize(counts.select("word", F.floor(4 * F.log2("count")).alias("band")))
-    # A word takes its own bytes, at most one four-byte id for each, and two offsets.
-    bands = sorted(counts.groupBy("band").agg(F.sum(5 * F.octet_length("word").cast("long") + 8)).collect())
+    # A word takes its own bytes, at most one four-byte id for each, two offsets and a hash.
+    bands = sorted(counts.groupBy("band").agg(F.sum(5 * F.octet_length("word").cast("long") + 16)).collect())
     while sum(size for _, size in bands) > max_bytes:
         bands.pop(0)
     return counts.where(F.col("band").isin([band for band, _ in bands])).select("word")
 
 
-def _encode_once(words: DataFrame, ranks: Ranks) -> pa.RecordBatch:
+def _encode_once(words: DataFrame, ranks: Ranks) -> list[pa.RecordBatch]:
     """The words with their ``ids``, in order of their ``hash``. The empty word keeps the table from being empty."""
     spark = words.sparkSession
     hashed = words.union(spark.sql("SELECT ''")).withColumn("hash", F.xxhash64("word"))
     in_order = hashed.repartitionByRange(spark.sparkContext.defaultParallelism, "hash").sortWithinPartitions("hash")
-    return pa.concat_batches(in_order.withColumn("ids", word_ids(F.col("word"), ranks)).toArrow().to_batches())
+    return in_order.withColumn("ids", word_ids(F.col("word"), ranks)).toArrow().to_batches()
 
 
 def _fill_in(known: pa.RecordBatch, documents: pa.Array) -> pa.Array:
@@ -139,7 +149,7 @@ def encode(
     ranks: Ranks,
     text_col: str = "text",
     pattern: str = SPLIT_PATTERN,
-    max_broadcast_bytes: int = 64 * 2**20,
+    max_broadcast_bytes: int = 80 * 2**20,
 ) -> DataFrame:
     """Add ``token_ids`` to every row. A null or empty text gets an empty list.
 
@@ -150,10 +160,12 @@ def encode(
     words = F.regexp_extract_all(text_of(text_col), F.lit(f"(?U){pattern}"), 0)
     frequent = _frequent_words(docs.select(F.explode(words).alias("word")), max_broadcast_bytes)
     known = docs.sparkSession.sparkContext.broadcast(_encode_once(frequent, ranks))
+    pa.default_memory_pool().release_unused()
     prefer_small_batches(docs.sparkSession)
 
     def fill_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return held_back(_fill_in(known.value, documents) for documents in batches)
+        table = pa.concat_batches(known.value)
+        return held_back(_fill_in(table, documents) for documents in batches)
 
     def completed(run: Column, word: Column) -> Column:
         return F.when(word.isNull(), run).otherwise(F.concat(run, word_ids(word, ranks)))
