@@ -64,7 +64,7 @@ class Database:
         writer.options(**self.properties).save(dbtable=table)
 
     def execute(self, spark: SparkSession, statement: str) -> None:
-        """Run one statement that returns no rows. Spark must have loaded the JDBC driver by a read or write."""
+        """Run one statement that returns no rows. A read or write must have loaded the JDBC classes before."""
         login = spark._jvm.java.util.Properties()
         login.update(self.properties)
         connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, login)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from linkmeter.plans import billing, history, inventory, mib
+from linkmeter.plans import billing, history, inventory, mib, traffic
 from linkmeter.sources.snapshots import SnapshotStore
 from linkmeter.sources.tables import Locations
 from tests.support import handmade
@@ -81,6 +81,12 @@ def test_rebilling_follows_every_change_of_speed_and_group(spark, tmp_path):
     ]
 
 
+def test_unbilled_volume_tells_zero_readings_wraps_and_resets_apart(spark, tmp_path):
+    counters = [100, 0, 160, 2**64 - 5, 20, 500, 7]
+    source = add_tables(tmp_path, counter_samples=[sample(1, 300 * n, octets) for n, octets in enumerate(counters)])
+    assert tuples(traffic.unbilled_volume(spark, source), "after_zero", "after_wrap", "after_reset") == [(60, 25, 7)]
+
+
 def snapshot(objects: dict) -> list[dict]:
     def value(content) -> dict:
         return {"type_tag": 4, "raw_bytes": content} if isinstance(content, bytes) else {"type_tag": 2, "num": content}
