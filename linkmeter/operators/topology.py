@@ -107,7 +107,7 @@ def _distances(links: DataFrame, core: DataFrame) -> DataFrame:
         candidates = levels.read([hops - 2, hops - 1]).union(offers.select("routerip", "next_hop", F.lit(hops)))
         nearest = candidates.groupBy("routerip").agg(F.min("next_hop").alias("next_hop"), F.min("hops").alias("hops"))
         levels.append(nearest.where(F.col("hops") == hops))
-        if len(levels.folders()) == hops:
+        if str(hops) not in levels.folders():
             return levels.read()
         if hops % _HOPS_PER_SHRINK == 0:
             passed = levels.read(range(hops - _HOPS_PER_SHRINK, hops))
