@@ -30,9 +30,9 @@ from linkmeter.scratch import materialize
 # How the published 50k rank files expect a text to be split into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECES_PER_BUCKET = 8
-# A single byte's symbol is the code point of its value, and a longer piece's is its rank above this one.
-_MERGED = 0x10000
+_PIECES_PER_BUCKET = 3
+# A single byte's symbol is the code point of its value. Longer pieces follow by rank, around the surrogates.
+_BYTES, _SURROGATES = 256, range(0xD800, 0xE000)
 
 Ranks = Mapping[bytes, int]
 
@@ -41,7 +41,7 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """A ``.tiktoken`` file: a piece in base 64 and its rank, which is also its id, on each line."""
     lines = filter(None, map(bytes.split, read_vocabulary(spark, path).splitlines()))
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
-    if any(bytes([value]) not in ranks for value in range(256)):
+    if any(bytes([value]) not in ranks for value in range(_BYTES)):
         raise ValueError(f"{path} lacks a rank for some single byte")
     return ranks
 
@@ -55,21 +55,32 @@ def _halves(piece: bytes, ranks: Ranks) -> list[bytes]:
     return parts
 
 
-def _merge_lookup(ranks: Ranks) -> Callable[[Column], Column]:
-    """From two adjacent symbols to the symbol that they merge into followed by themselves, or to null.
+def _symbol(rank: int) -> str:
+    return chr(_BYTES + rank + len(_SURROGATES) * (_BYTES + rank >= _SURROGATES.start))
 
-    These values sort by rank. Spark searches a map entry by entry, so the literal is an array of small
-    maps chosen by a hash. It is written as JSON, which the optimizer parses once into a constant.
+
+def _rank_map(ranks: Ranks, unranked: str) -> Callable[[Column], Column]:
+    """From two adjacent symbols to the symbol of their merge, which sorts by rank, or else to ``unranked``.
+
+    The literal is a hash map whose buckets are texts of entries ``unranked, left, right, merged``. A literal
+    of Spark's map type would be searched entry by entry, and weigh megabytes in every plan and task.
     """
-    symbols = {piece: chr(piece[0] if len(piece) == 1 else _MERGED + rank) for piece, rank in ranks.items()}
-    buckets: list[dict[str, str]] = [{} for _ in range(len(ranks) // _PIECES_PER_BUCKET + 1)]
+    symbols = {piece: chr(piece[0]) if len(piece) == 1 else _symbol(rank) for piece, rank in ranks.items()}
+    buckets = [""] * (len(ranks) // _PIECES_PER_BUCKET + 1)
     for piece, merged in symbols.items():
         pair = "".join(symbols.get(half, "") for half in _halves(piece, ranks))
         if len(pair) == 2:
-            buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = merged + pair
-    written = json.dumps(buckets, ensure_ascii=False, separators=(",", ":"))
-    table = F.from_json(F.lit(written), "array<map<string,string>>")
-    return lambda pair: table[(F.crc32(pair.cast("binary")) % len(buckets)).cast("int")][pair]
+            buckets[zlib.crc32(pair.encode()) % len(buckets)] += unranked + pair + merged
+    written = json.dumps([bucket or unranked for bucket in buckets], ensure_ascii=False, separators=(",", ":"))
+    table = F.from_json(F.lit(written), "array<string>")
+
+    def look_up(pair: Column) -> Column:
+        bucket = table[(F.crc32(pair.cast("binary")) % len(buckets)).cast("int")]
+        # What follows the pair or, if it is not there, the whole bucket.
+        rest = F.call_function("substring_index", bucket, F.concat(F.lit(unranked), pair), F.lit(-1))
+        return F.substring(rest, 1, 1)
+
+    return look_up
 
 
 def word_ids(word: Column, ranks: Ranks) -> Column:
@@ -79,32 +90,36 @@ def word_ids(word: Column, ranks: Ranks) -> Column:
     pair of lowest rank and joins it wherever it occurs, from the left, so even a very long run of one
     character takes few steps. That is the usual result for a vocabulary ranked in the order of training.
     """
-    merge_of = _merge_lookup(ranks)
-    byte_ids = F.lit(np.array([ranks[bytes([value])] for value in range(256)], np.int32))
+    unranked = _symbol(max(ranks.values()) + 1)
+    merge_of = _rank_map(ranks, unranked)
+    byte_ids = F.lit(np.array([ranks[bytes([value])] for value in range(_BYTES)], np.int32))
     # A fold cannot stop early. Two nested ones skip the unneeded steps a whole inner fold at a time.
     steps = F.sequence(F.lit(0), F.sqrt(F.least(F.octet_length(word), F.lit(len(ranks)))).cast("int"))
 
-    def state(symbols: Column, done: Column) -> Column:
-        return F.struct(symbols.alias("symbols"), done.alias("done"))
+    def state(symbols: Column, done: bool) -> Column:
+        return F.struct(symbols.alias("symbols"), F.lit(done).alias("done"))
 
     def repeat(start: Column, step: Callable[[Column], Column]) -> Column:
         return F.aggregate(steps, start, lambda now, _: F.when(now["done"], now).otherwise(step(now)))
 
     def merge_best(now: Column) -> Column:
         symbols = now["symbols"]
-        best = F.array_min(F.transform(F.regexp_extract_all(symbols, F.lit("(?s)(?=(..))."), 1), merge_of))
+        pairs = F.regexp_extract_all(symbols, F.lit("(?s)(?=(..))."), 1)
+        best = F.array_min(F.transform(pairs, lambda pair: F.concat(merge_of(pair), pair)))
 
         def apply(merge: Column) -> Column:
             merged = F.replace(symbols, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
-            return state(F.coalesce(merged, symbols), merge.isNull())
+            return F.when(merge < unranked, state(merged, False)).otherwise(state(symbols, True))
 
         # As the element of an array, the best merge is looked for once and not for each of its uses.
         return F.transform(F.array(best), apply)[0]
 
     def id_of(symbol: Column) -> Column:
-        return F.coalesce(F.get(byte_ids, F.ascii(symbol)), F.ascii(symbol) - _MERGED)
+        code = F.ascii(symbol)
+        rank = code - F.when(code < _SURROGATES.start, _BYTES).otherwise(_BYTES + len(_SURROGATES))
+        return F.coalesce(F.get(byte_ids, code), rank)
 
-    start = state(F.decode(word.cast("binary"), "ISO-8859-1"), F.lit(False))
+    start = state(F.decode(word.cast("binary"), "ISO-8859-1"), False)
     final = repeat(start, lambda now: repeat(now, merge_best))
     return F.transform(F.regexp_extract_all(final["symbols"], F.lit("(?s)."), 0), id_of)
 
@@ -180,5 +195,5 @@ def decode(token_ids: ColumnOrName, ranks: Ranks) -> Column:
     for piece, rank in ranks.items():
         pieces[rank] = base64.b64encode(piece).decode()
     # Casts between bytes and text leave the bytes alone, and only texts can be joined in linear time.
-    table = F.from_json(F.lit(json.dumps(pieces)), "array<binary>").cast("array<string>")
+    table = F.from_json(F.lit(json.dumps(pieces, separators=(",", ":"))), "array<binary>").cast("array<string>")
     return F.array_join(F.transform(token_ids, lambda token: F.get(table, token)), "", "�").cast("binary")

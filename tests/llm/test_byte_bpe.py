@@ -34,10 +34,10 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spread_spark, tokeni
 
 
 def test_the_lowest_rank_merges_first_and_ties_go_to_the_left(spark):
-    ranks = SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"abc": 259}
+    ranks = SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"abc": 99_999}
     words = documents(spark, ["abc", "abd", "aaa", "aaaab", "z", ""])
     ids = column(words.select(byte_bpe.word_ids(F.col("text"), ranks).alias("ids")), "ids")
-    assert ids == [[259], [257, 100], [258, 97], [258, 97, 257], [122], []]
+    assert ids == [[99_999], [257, 100], [258, 97], [258, 97, 257], [122], []]
 
 
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
