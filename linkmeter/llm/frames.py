@@ -62,5 +62,6 @@ def with_results(rows: DataFrame, key: Column, results: DataFrame, how: str = "l
 
 def rows_for(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One of the rows for each row of ``wanted``, with its other columns. Repeated rows count as one."""
-    held = unused_name()
+    # With the very type that stored keys have, the join can reuse the shuffle that merges the repeats.
+    held, key = unused_name(), key.cast(wanted.schema["key"].dataType)
     return with_results(rows.withColumn(held, key).dropDuplicates([held]), F.col(held), wanted, "inner").drop(held)
