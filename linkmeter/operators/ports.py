@@ -15,7 +15,7 @@ from linkmeter.functions.columns import holds, or_zero
 from linkmeter.functions.counters import exceeds, octet_total, peak
 from linkmeter.functions.slots import SLOT_SECONDS, day_of, from_epoch, month_allowance, month_of, slot_of
 from linkmeter.operators.samples import counter_shift, guarded_delta, slot_span
-from linkmeter.operators.skew import join_lookup
+from linkmeter.operators.skew import join_lookup, row_bytes
 from linkmeter.operators.state import blank_state, month_so_far, opening_balance, period_end_states, same_month
 from linkmeter.sources.schemas import PORT_STATE
 
@@ -139,13 +139,13 @@ def possibly_new(
     are looked up only among the keys further behind, and those before the earliest stop are not read.
     """
     stop = F.coalesce(F.unix_seconds("changed_mod"), F.lit(_NEVER))
-    earliest, usual = stops.agg(F.min(stop), F.percentile_approx(stop, 0.5, 100)).first()
+    earliest, usual, size = stops.agg(F.min(stop), F.percentile_approx(stop, 0.5, 100), F.sum(row_bytes(key))).first()
     if usual is None or usual == _NEVER:
         return readings
     if earliest != _NEVER:
         readings = readings.where(F.col("poll_ts") > from_epoch(earliest))
     behind = stops.where(stop < usual).select(key, F.lit(True).alias("behind")).distinct()
-    looked_up = join_lookup(readings, behind, [key], salt_by, "left")
+    looked_up = join_lookup(readings, behind, [key], salt_by, "left", at_most=size)
     return looked_up.where((F.col("poll_ts") > from_epoch(usual)) | F.col("behind")).select(*readings.columns)
 
 

@@ -109,14 +109,23 @@ def over_all_rows(
     return salted.join(merged, [*keys, "_salt"]).select(*rows.columns, *totals)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str, how: str = "inner") -> DataFrame:
+def row_bytes(*columns: str) -> Column:
+    """A generous measure of what a row of these columns takes in a broadcast."""
+    return F.octet_length(F.struct(*columns).cast("string")) + _ROW_OVERHEAD_BYTES
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str, how: str = "inner", at_most: int | None = None
+) -> DataFrame:
     """Join rows to a much shorter table with one row per key.
 
-    The table is measured, and broadcast if it is small enough. Otherwise each key's rows are
-    salted by a column that varies among them, and every salt gets its own copy of the table.
+    The table is measured, unless its ``row_bytes`` are known to add up to a small ``at_most``, and broadcast
+    if it is small enough. Otherwise each key's rows are salted by a column that varies among them, and
+    every salt gets its own copy of the table.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    lookup, size = materialize_counted(lookup, row_bytes)
+    size = at_most
+    if size is None or size > _MAX_BROADCAST_BYTES:
+        lookup, size = materialize_counted(lookup, row_bytes("*"))
     if size <= _MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1))))
