@@ -16,15 +16,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmeter.llm.batches import (
     bounds_of,
     bytes_of,
+    hashes_of,
+    held_back,
     lists_of,
     over_texts,
+    prefer_small_batches,
     runs,
     scramble,
     slice_bounds,
@@ -74,9 +76,8 @@ class _Grams(NamedTuple):
 def _grams(texts: pa.Array, order: int) -> _Grams:
     """Keys are even for single tokens and odd otherwise. An end token also opens the next text."""
     words = words_of(pc.ascii_lower(texts))
-    spellings = [*words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False), _END]
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)) << 1
-    tokens = hashes[np.insert(words.codes, np.cumsum(words.sizes), len(spellings) - 1)]
+    hashes = np.append(hashes_of(words.distinct), hashes_of(pa.array([_END]))).view(np.uint64) << 1
+    tokens = hashes[np.insert(words.codes, np.cumsum(words.sizes), len(words.distinct))]
     grams = [tokens]
     for _ in range(1, order):
         grams.append(scramble(scramble(np.roll(grams[-1], 1)) + tokens) | 1)
@@ -100,10 +101,23 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _by_shard(grams: _Grams, n_shards: int) -> pa.RecordBatch:
     shards, sizes = np.unique(_shard_of(grams.keys, n_shards), return_counts=True)
-    keys, counts = (_packed(values, bounds_of(sizes)) for values in (grams.keys, grams.counts))
+    keys, counts = (_packed(values, bounds_of(sizes)) for values in (grams.keys, grams.counts.astype(np.uint32)))
     return pa.record_batch({"shard": shards, "keys": keys, "counts": counts})
 
 
+def _sum_counts(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a shard in order, with their total counts, merged in one batch at a time."""
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for batch in batches:
+        arrived, codes = np.unique(np.frombuffer(bytes_of(batch["keys"]), np.uint64), return_inverse=True)
+        added = np.bincount(codes, np.frombuffer(bytes_of(batch["counts"]), np.uint32)).astype(np.int64)
+        at = np.searchsorted(keys, arrived)
+        is_new = at == np.searchsorted(keys, arrived, "right")
+        counts[at[~is_new]] += added[~is_new]
+        keys, counts = np.insert(keys, at[is_new], arrived[is_new]), np.insert(counts, at[is_new], added[is_new])
+    return keys, counts
+
+
 def fit_language_model(
     docs: DataFrame,
     text_col: str = "text",
@@ -117,22 +131,17 @@ def fit_language_model(
     corpus while each task's share stays the same. A repeated row counts again. A model of no rows
     knows no token.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(text_of(text_col).alias("text"))
     (text_bytes,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
     n_shards = math.ceil((text_bytes or 1) * order / shard_text_bytes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                yield _by_shard(_grams(part, order), n_shards)
+        parts = (part for batch in batches for part in text_slices(batch["text"]))
+        return held_back(_by_shard(_grams(part, order), n_shards) for part in parts)
 
     def build(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            keys = np.append(keys, np.frombuffer(bytes_of(batch["keys"]), np.uint64))
-            counts = np.append(counts, np.frombuffer(bytes_of(batch["counts"]), np.int64))
-            keys, codes = np.unique(keys, return_inverse=True)
-            counts = np.bincount(codes, counts).astype(np.int64)
+        keys, counts = _sum_counts(batches)
         is_word = keys & 1 == 0
         shard = {
             "shard": group[0].as_py(),
@@ -174,8 +183,10 @@ def _look_up(keys: np.ndarray, loaded: Mapping[str, np.ndarray], code: LogFreque
     """For each key, its count by the filter and, if it is a single token, its exact count."""
     shards = _shard_of(keys, len(loaded["sizes"]))
     estimates = code.read(keys, loaded["data"], loaded["starts"][shards], loaded["sizes"][shards])
-    found = np.searchsorted(loaded["words"], keys)
-    return np.column_stack([estimates, np.where(loaded["words"][found] == keys, loaded["counts"][found], 0)])
+    exact, singles = np.zeros(len(keys)), np.flatnonzero(keys & 1 == 0)
+    found = np.searchsorted(loaded["words"], keys[singles])
+    exact[singles] = np.where(loaded["words"][found] == keys[singles], loaded["counts"][found], 0)
+    return np.column_stack([estimates, exact])
 
 
 def _scores(grams: _Grams, answers: np.ndarray, unigram_mass: float) -> pa.StructArray:
@@ -278,6 +289,7 @@ def score_texts(
     The model is broadcast if its measured size allows. A larger one stays in its table and the
     probes travel to it instead; the scores are the same.
     """
+    prefer_small_batches(docs.sparkSession)
     text = text_of(text_col)
     if model.n_bytes <= max_broadcast_bytes:
         return with_fields(docs, _score_by_broadcast(text, model))
