@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkmeter.functions.columns import or_zero
+from linkmeter.functions.columns import holds, or_zero
 from linkmeter.llm.batches import prefer_small_batches
 from linkmeter.llm.frames import row_key, text_of, unused_name, with_results, word_count
 from linkmeter.llm.text_counts import text_counts
@@ -23,10 +23,11 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 
 @dataclass(frozen=True)
 class Limits:
-    """A line goes if it is in more than ``line_documents`` and more than ``line_share`` of its host's documents.
+    """A line goes if it is in more than ``line_documents`` of its host's documents, however large the host.
 
-    The count protects small hosts and the share large ones, where short sentences recur by chance. A
-    document needs ``min_words`` before and after, must keep ``min_kept_share`` of its words, and may have
+    Short lines recur by chance, so they must also be in more than ``line_share`` of them. A line is long from
+    ``long_line_words`` words that are not all numbers or, as some scripts have no blanks, from ``long_line_letters``
+    letters. A document needs ``min_words`` before and after, must keep ``min_kept_share`` of its words, and may have
     at most ``max_repeat_percent`` of them in repeated windows.
     """
 
@@ -35,6 +36,11 @@ class Limits:
     min_words: int = 10
     min_kept_share: float = 0.2
     max_repeat_percent: int = 20
+    long_line_words: int = 5
+    long_line_letters: int = 30
+
+    def words_needed(self, n_words: Column) -> Column:
+        return F.greatest(F.lit(self.min_words), self.min_kept_share * n_words)
 
 
 def normalised_line(line: Column) -> Column:
@@ -42,29 +48,77 @@ def normalised_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", ""), r"\p{N}+", "0")
 
 
+def _is_long(line: Column, limits: Limits) -> Column:
+    letter, word = r"\P{L}*+\p{L}", r"[^\p{L}\p{N}]*+[\p{L}\p{N}]\S*+"
+    many_words = f"^(?={letter})(?:{word}){{{limits.long_line_words}}}"
+    return line.rlike(many_words) | line.rlike(f"^(?:{letter}){{{limits.long_line_letters}}}")
+
+
+def _words_in(lines: Column) -> Column:
+    return F.aggregate(lines["words"], F.lit(0).cast("long"), lambda total, more: total + more)
+
+
 def _frequent_lines(docs: DataFrame, key: Column, host: Column, text: Column, limits: Limits) -> DataFrame:
-    """For each ``key`` with boilerplate: the ``numbers`` of those lines, from 0, and their ``words``."""
+    """Each ``key`` with frequent ``lines``: its ``host``, its ``size`` in words, and the words ``shared`` in them."""
 
     def describe(line: Column, number: Column) -> Column:
-        digest = F.xxhash64(normalised_line(line))
-        return F.struct(number.alias("number"), digest.alias("line"), word_count(line).cast("int").alias("words"))
+        return F.struct(
+            number.alias("number"),
+            F.xxhash64(normalised_line(line)).alias("line"),
+            word_count(line).cast("int").alias("words"),
+            _is_long(line, limits).alias("long"),
+        )
 
     with_content = F.filter(
         F.transform(F.split(text, "\n"), describe), lambda one: one["line"] != F.xxhash64(F.lit(""))
     )
-    profiles = materialize(docs.select(key.alias("key"), F.xxhash64(host).alias("host"), with_content.alias("lines")))
-    lines = profiles.select("key", "host", F.inline("lines"))
+    profiles = docs.select(key.alias("key"), F.xxhash64(host).alias("host"), with_content.alias("lines"))
+    profiles = materialize(profiles.withColumn("size", _words_in(F.col("lines"))))
+    lines = profiles.select("key", "host", "size", F.inline("lines"))
     host_sizes = profiles.groupBy("host").agg(F.count_distinct("key.digest").alias("host_documents"))
-    shared = lines.groupBy("host", "line").agg(F.count_distinct("key.digest").alias("documents"))
+    shared = lines.groupBy("host", "line").agg(
+        F.count_distinct("key.digest").alias("documents"), (2 * F.count_if("long") >= F.count("*")).alias("long")
+    )
     frequent = (
         join_lookup(shared.where(F.col("documents") > limits.line_documents), host_sizes, ["host"], "line")
-        .where(F.col("documents") > limits.line_share * F.col("host_documents"))
+        .where(F.col("long") | (F.col("documents") > limits.line_share * F.col("host_documents")))
         .select("host", "line")
     )
-    removed = F.sort_array(F.collect_set(F.struct("number", "words")))
-    words = F.aggregate(removed["words"], F.lit(0).cast("long"), lambda total, more: total + more)
     found = join_lookup(lines, frequent, ["host", "line"], "key", "left_semi")
-    return found.groupBy("key").agg(removed["number"].alias("numbers"), words.alias("words"))
+    found = found.groupBy("key", "host", "size").agg(F.collect_set(F.struct("number", "line", "words")).alias("lines"))
+    once_each = F.array_distinct(F.transform("lines", lambda one: one.dropFields("number")))
+    return materialize(found.withColumn("shared", _words_in(once_each)))
+
+
+def _keepers(frequent: DataFrame, limits: Limits) -> DataFrame:
+    """For each line that only near copies make frequent, the digest of the text that is its ``keeper``.
+
+    All lines rank their documents alike, so the fullest member of a group keeps all of its text. A near copy of
+    it consists mostly of frequent lines and is hardly longer than what that member shares.
+    """
+    holders = frequent.select("key", "host", "size", "shared", F.explode("lines.line").alias("line"))
+    size, shared = F.col("size"), F.col("shared")
+    fullest = holders.groupBy("host", "line").agg(F.min(F.struct(-shared, size, "key", shared)).alias("fullest"))
+    is_copy = (2 * shared > size) & (size - F.col("fullest.shared") < limits.words_needed(size))
+    return (
+        join_lookup(holders, fullest, ["host", "line"], "key")
+        .groupBy("host", "line", F.col("fullest.key.digest").alias("keeper"))
+        .agg(F.count_distinct(F.when(~is_copy, F.col("key.digest"))).alias("others"))
+        .where(F.col("others") + 1 <= limits.line_documents)
+        .drop("others")
+    )
+
+
+def _removals(frequent: DataFrame, limits: Limits) -> DataFrame:
+    """For each ``key`` that loses lines: their ``numbers``, from 0, and their ``words``."""
+    lines = frequent.select("key", "host", F.inline("lines"))
+    removed = F.sort_array(F.collect_list(F.struct("number", "words")))
+    return (
+        join_lookup(lines, _keepers(frequent, limits), ["host", "line"], "key", "left")
+        .where(~holds(F.col("keeper") == F.col("key.digest")))
+        .groupBy("key")
+        .agg(removed["number"].alias("numbers"), _words_in(removed).alias("words"))
+    )
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -85,11 +139,12 @@ def apply_quality_rules(
     little, and ``kept`` one that is neither. A null or empty text is too short.
 
     Documents with the same text count as one, so exact copies and repeated rows do not turn each other
-    into boilerplate. Null is a host like any other. Lines without letters or digits always stay.
+    into boilerplate. Lines that are frequent only through a group of near copies stay in one of its texts.
+    Null is a host like any other. Lines without letters or digits always stay.
     """
     text, host = text_of(text_col), F.col(host_col)
     key, counts, found = row_key(id_col, host, text), unused_name(), unused_name()
-    boilerplate = _frequent_lines(docs, key, host, text, limits).select(
+    boilerplate = _removals(_frequent_lines(docs, key, host, text, limits), limits).select(
         "key", F.struct("numbers", "words").alias(found)
     )
 
@@ -97,8 +152,7 @@ def apply_quality_rules(
     base_failed = (n_words < limits.min_words) | (
         100 * F.col(counts)["n_repeat_words"] > limits.max_repeat_percent * n_words
     )
-    needed = F.greatest(F.lit(limits.min_words), limits.min_kept_share * n_words)
-    depleted = (removed > 0) & (n_words - removed < needed)
+    depleted = (removed > 0) & (n_words - removed < limits.words_needed(n_words))
     results = {name: F.col(counts)[name] for name in BASE_COUNTS} | {
         "clean_text": _without_lines(text, F.col(found)["numbers"]),
         "n_removed_lines": or_zero(F.array_size(F.col(found)["numbers"])).cast("long"),

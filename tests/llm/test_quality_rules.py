@@ -59,5 +59,30 @@ def test_in_a_large_host_a_line_must_also_exceed_a_share(spark):
     assert sorted(cleaned) == sorted(text.replace("\nCommon", "") for text in texts)
 
 
+def test_long_lines_go_from_a_hot_host_far_below_the_share(spread_spark):
+    # The notices are made up for the test.
+    notices = "Sign up for our newsletter\nPublished under licence version 2.1\n" + "無断転載を禁じます" * 4
+    bodies = [prose(seed, 24) + "\nThank you.\n1 2 3 4 5" * (seed < 8) for seed in range(1000)]
+    texts = [f"{body}\n{notices}" for body in bodies[:6]] + bodies[6:] + [notices]
+    rows = rows_of(apply_quality_rules(documents(spread_spark, texts), "source").orderBy("doc_id"))
+    assert [(row["clean_text"], row["kept"]) for row in rows] == [(body, True) for body in bodies] + [("", False)]
+
+
+def test_one_of_many_near_copies_stays_whole_but_for_its_boilerplate(spread_spark):
+    original, footer = prose(0, 120), "\nSign up for our newsletter"
+    copies = [original.replace(line, f"{line} edited") for line in original.split("\n")]
+    others = [prose(seed, 120) for seed in range(1, 7)]
+    texts = [text + footer for text in [f"{original}\n{original}", *copies, original, *others]]
+    kept = apply_quality_rules(documents(spread_spark, texts), "source").where("kept")
+    assert sorted(column(kept, "clean_text")) == sorted([original, *others])
+
+
+def test_pages_with_more_template_than_text_are_not_near_copies(spark):
+    template, bodies = prose(0, 96), [prose(seed, 48) for seed in range(1, 9)]
+    texts = [template, *(f"{template}\n{body}" for body in bodies)]
+    kept = apply_quality_rules(documents(spark, texts), "source").where("kept")
+    assert sorted(column(kept, "clean_text")) == sorted(bodies)
+
+
 def test_no_documents(spark):
     assert rows_of(apply_quality_rules(documents(spark, []), "source")) == []
