@@ -114,7 +114,7 @@ def _findings(model: ToxicityModel, text: Column) -> Column:
     return over_texts(find, f"n_words long, evidence double, matches {_MATCHES}", text)
 
 
-def _telling_words(examples: DataFrame, max_terms: int, min_surprise: float, min_odds_ratio: float) -> dict[str, float]:
+def _telling_words(examples: DataFrame, min_surprise: float, min_odds_ratio: float) -> dict[str, float]:
     """The words that toxic texts have far more often than chance allows, each with its share of toxic texts.
 
     A word counts for no more toxic texts than it has different neighbours in them. Otherwise every
@@ -145,23 +145,21 @@ def _telling_words(examples: DataFrame, max_terms: int, min_surprise: float, min
     )
     odds_ratio = (toxic + 0.5) / (clean + 0.5) * (all_clean / all_toxic)
     telling = frequencies.join(variety, "word").where((surprise >= min_surprise) & (odds_ratio >= min_odds_ratio))
-    best = telling.orderBy(surprise.desc(), "word").limit(max_terms)
-    return dict(best.select("word", toxic / (toxic + clean + 1)).collect())
+    ranked = sorted(telling.select(-surprise, "word", toxic / (toxic + clean + 1)).collect())
+    return {word: weight for _, word, weight in ranked}
 
 
-def _judge_spellings(model: ToxicityModel, examples: DataFrame, max_harmless: int) -> ToxicityModel:
+def _judge_spellings(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Exempt the near spellings that mostly clean texts have, and doubt unseen ones of the same terms."""
     found = examples.select("toxic", F.inline(_findings(model, F.col("text"))["matches"])).where("edits > 0")
     is_harmless = F.avg(F.col("toxic").cast("int")) <= 0.5
-    spellings = materialize(
-        found.groupBy("term", "spelling").agg(is_harmless.alias("harmless"), F.count("*").alias("n"))
-    )
+    spellings = materialize(found.groupBy("term", "spelling").agg(is_harmless.alias("harmless")))
     trust = dict(spellings.groupBy("term").agg(1 - F.count_if("harmless") / (F.count("*") + 1)).collect())
-    harmless = spellings.where("harmless").orderBy(F.desc("n"), "spelling").limit(max_harmless).select("spelling")
+    harmless = spellings.where("harmless").select("spelling")
     return replace(
         model,
         misspelled_weights=[weight * trust.get(term, 1) for term, weight in zip(model.terms, model.misspelled_weights)],
-        harmless=[spelling for (spelling,) in harmless.collect()],
+        harmless=sorted(spelling for (spelling,) in harmless.collect()),
     )
 
 
@@ -192,8 +190,6 @@ def fit_toxicity(
     text_col: str = "text",
     known_terms: Sequence[str] = (),
     max_edits: int = 1,
-    max_terms: int = 5000,
-    max_harmless: int = 100_000,
     min_surprise: float = 8.0,
     min_odds_ratio: float = 10.0,
 ) -> ToxicityModel:
@@ -201,17 +197,17 @@ def fit_toxicity(
 
     A word becomes a term if its log-likelihood ratio reaches ``min_surprise`` and its odds of being
     in a toxic text are ``min_odds_ratio`` times the usual ones. ``known_terms`` are added with full
-    weight. ``max_terms`` and ``max_harmless`` bound the model that tasks receive, the best-attested
-    entries first. Without both kinds of label no term is learned.
+    weight. The model that tasks receive holds every such term and every harmless spelling.
+    Without both kinds of label no term is learned.
     """
     prefer_small_batches(labelled.sparkSession)
     examples = labelled.select(text_of(text_col).alias("text"), (F.col(label_col).cast("int") == 1).alias("toxic"))
     examples = materialize(examples.dropna())
-    lexicon = _telling_words(examples, max_terms, min_surprise, min_odds_ratio)
+    lexicon = _telling_words(examples, min_surprise, min_odds_ratio)
     lexicon |= {term.lower(): 1.0 for term in known_terms}
     weights = list(lexicon.values())
     model = ToxicityModel(list(lexicon), weights, [_MISSPELLED_FACTOR * w for w in weights], max_edits=max_edits)
-    return _fit_curve(_judge_spellings(model, examples, max_harmless), examples)
+    return _fit_curve(_judge_spellings(model, examples), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

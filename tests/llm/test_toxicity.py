@@ -1,5 +1,6 @@
 """All insults and messages here are made up for the tests."""
 
+import itertools
 import random
 
 import pyarrow as pa
@@ -90,3 +91,12 @@ def test_without_labels_only_known_terms_count(spark):
     caught, passed = column(score_toxicity(documents(spark, ["what an idiiot", "what a moron"]), model), "score")
     assert caught > 0.7 > passed
     assert rows_of(score_toxicity(unlabelled, fit_toxicity(unlabelled))) == []
+
+
+def test_a_large_lexicon_keeps_every_term_and_harmless_spelling(spark):
+    terms = [*map("".join, itertools.product("abcdefghijklmnopqr", repeat=3)), "idiot"]
+    spellings = ["idiot"[:at] + chr(0x4E00 + n) + "idiot"[at + 1 :] for at in range(5) for n in range(20_001)]
+    toxic = [" ".join(random.Random(seed).sample(terms, len(terms))) for seed in range(10)]
+    model = fit_toxicity(documents(spark, [*toxic, " ".join(spellings)], toxic=pa.array([1] * 10 + [0])))
+    assert (len(model.terms), len(model.harmless)) == (5833, 100_005)
+    assert set(model.terms) == set(terms) and set(model.harmless) == set(spellings)
