@@ -20,7 +20,7 @@ from linkmeter.llm.quality_classifier import fit_quality_classifier, score_quali
 from linkmeter.llm.quality_rules import BASE_COUNTS, apply_quality_rules
 from linkmeter.llm.simhash import simhash_groups
 from linkmeter.llm.token_counts import count_tokens
-from linkmeter.llm.toxicity import fit_toxicity, score_toxicity
+from linkmeter.llm.toxicity import GENERAL_TERMS, fit_toxicity, score_toxicity
 from linkmeter.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from linkmeter.llm.vocabularies import vocabulary_path
 from linkmeter.operators.skew import join_lookup
@@ -103,9 +103,10 @@ def token_counts(spark: SparkSession, source: str, tokenizer_dir: str | None = N
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """How likely each document is to be toxic, by a lexicon learned from two thirds of the labels."""
+    """How likely each document is to be toxic, by common insults and terms learned from two thirds of the labels."""
     docs, labels = read_corpus(spark, source, "documents"), read_corpus(spark, source, "labels")
-    scored = score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels, "toxic", TOXICITY_FOLD)))
+    model = fit_toxicity(labelled_texts(docs, labels, "toxic", TOXICITY_FOLD), known_terms=GENERAL_TERMS)
+    scored = score_toxicity(docs, model)
     return _predictions(scored, TOXICITY_FOLD, F.size("matches").alias("n_matches"))
 
 

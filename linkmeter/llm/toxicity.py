@@ -21,6 +21,14 @@ from linkmeter.llm.frames import text_of, with_fields
 from linkmeter.llm.levenshtein import LexiconAutomaton
 from linkmeter.scratch import materialize
 
+# Common insults in English, German, Spanish and French, to start from where labels are few.
+GENERAL_TERMS = tuple(
+    """asshole bastard bitch cretin dumbass idiot imbecile jackass loser moron scum scumbag stupid
+    abschaum arschloch dummkopf trottel vollidiot
+    cabrón estúpido gilipollas idiota imbécil pendejo
+    abruti connard connasse crétin imbécile salaud""".split()
+)
+
 _SEPARATORS = r"[-,.:;?/()\[\]]"
 _QUOTES = "\"'`«»‘’‚“”„"
 _TRIMMED = string.punctuation + _QUOTES + "¡¿…"
@@ -29,6 +37,7 @@ _REPORTING = ("called", "means", "quote", "quoted", "reported", "said", "says",
 _ADDRESSING = ("you", "you're", "your", "yourself")
 _QUOTED_FACTOR, _REPORTED_FACTOR, _ADDRESSED_FACTOR, _MISSPELLED_FACTOR = 0.2, 0.4, 1.5, 0.8
 _CUE_REACH, _QUOTE_REACH = 4, 24
+_STEM_LENGTHS = range(5, 9)
 
 _MATCHES = "array<struct<position int, spelling string, term string, edits int, weight double>>"
 # The curve before any label is seen, as weights of 1, log(1 + evidence) and log(words / typical words).
@@ -118,10 +127,11 @@ def _telling_words(examples: DataFrame, min_surprise: float, min_odds_ratio: flo
     """The words that toxic texts have far more often than chance allows, each with its share of toxic texts.
 
     A word counts for no more toxic texts than it has different neighbours in them. Otherwise every
-    rare word of a much-copied toxic text would look like a term.
+    rare word of a much-copied toxic text would look like a term. Words too rare to tell alone pool their
+    counts with all that start alike, if that stem is in more than one toxic text.
     """
     words = over_texts(_plain_words, "array<string>", F.col("text"), bulky=True)
-    texts = examples.select("toxic", words.alias("words"))
+    texts = examples.select("toxic", F.xxhash64("text").alias("digest"), words.alias("words"))
     frequencies = materialize(
         texts.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
         .where(F.col("word") != "")
@@ -134,17 +144,27 @@ def _telling_words(examples: DataFrame, min_surprise: float, min_odds_ratio: flo
     neighbours = F.xxhash64(F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1))
     variety = (
         texts.where("toxic")
-        .select("words", F.posexplode_outer("words").alias("at", "word"))
+        .select("digest", "words", F.posexplode_outer("words").alias("at", "word"))
         .groupBy("word")
-        .agg(F.count_distinct(neighbours).alias("variety"))
+        .agg(F.count_distinct(neighbours).alias("variety"), F.min("digest").alias("low"), F.max("digest").alias("high"))
     )
-    toxic, clean, chance = F.least("toxic", "variety"), F.col("clean"), all_toxic / (all_toxic + all_clean)
+    counts = materialize(frequencies.join(variety, "word", "left").withColumn("toxic", F.least("toxic", "variety")))
+    toxic, clean, chance = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
     surprise = sum(
         F.when(count > 0, count * F.log(count / ((toxic + clean) * expected))).otherwise(0)
         for count, expected in ((toxic, chance), (clean, 1 - chance))
     )
-    odds_ratio = (toxic + 0.5) / (clean + 0.5) * (all_clean / all_toxic)
-    telling = frequencies.join(variety, "word").where((surprise >= min_surprise) & (odds_ratio >= min_odds_ratio))
+    leans_toxic = (toxic + 0.5) / (clean + 0.5) * (all_clean / all_toxic) >= min_odds_ratio
+    is_telling = (surprise >= min_surprise) & leans_toxic
+
+    stems = F.array_distinct(F.array(*(F.substring("word", 1, length) for length in _STEM_LENGTHS)))
+    stemmed = counts.where(F.length("word") >= min(_STEM_LENGTHS)).withColumn("stem", F.explode(stems))
+    pooled = stemmed.groupBy("stem").agg(
+        F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), (F.min("low") < F.max("high")).alias("several_texts")
+    )
+    telling_stems = pooled.where(is_telling & F.col("several_texts")).select("stem")
+    by_stem = stemmed.where((toxic > 0) & leans_toxic).join(telling_stems, "stem", "left_semi").drop("stem")
+    telling = counts.where(is_telling).unionByName(by_stem).distinct()
     ranked = sorted(telling.select(-surprise, "word", toxic / (toxic + clean + 1)).collect())
     return {word: weight for _, word, weight in ranked}
 
@@ -196,9 +216,9 @@ def fit_toxicity(
     """Learn lexicon and curve from all rows with a label, 1 for toxic. Repeated rows count again.
 
     A word becomes a term if its log-likelihood ratio reaches ``min_surprise`` and its odds of being
-    in a toxic text are ``min_odds_ratio`` times the usual ones. ``known_terms`` are added with full
-    weight. The model that tasks receive holds every such term and every harmless spelling.
-    Without both kinds of label no term is learned.
+    in a toxic text are ``min_odds_ratio`` times the usual ones; the ratio may be that of its stem.
+    ``known_terms`` are added with full weight. The model that tasks receive holds every such term and
+    every harmless spelling. Without both kinds of label no term is learned.
     """
     prefer_small_batches(labelled.sparkSession)
     examples = labelled.select(text_of(text_col).alias("text"), (F.col(label_col).cast("int") == 1).alias("toxic"))

@@ -4,11 +4,13 @@ import itertools
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkmeter.llm.levenshtein import LexiconAutomaton
+from linkmeter.llm.queries import toxicity_scores
 from linkmeter.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import checked_rows, documents, odd_documents, plan_of, prose
 from tests.support.tables import column, rows_of
@@ -100,3 +102,18 @@ def test_a_large_lexicon_keeps_every_term_and_harmless_spelling(spark):
     model = fit_toxicity(documents(spark, [*toxic, " ".join(spellings)], toxic=pa.array([1] * 10 + [0])))
     assert (len(model.terms), len(model.harmless)) == (5833, 100_005)
     assert set(model.terms) == set(terms) and set(model.harmless) == set(spellings)
+
+
+def test_rare_terms_are_learned_by_their_stem_unless_one_text_or_clean_ones_hold_it(spark):
+    endings = ["ado", "ette", "ismo", "ung", "ible", "esque"]
+    toxic = [with_words(seed, f"grobn{ending}", f"plant{ending}") for seed, ending in enumerate(endings)]
+    toxic += [with_words(9, *(f"melon{ending}" for ending in endings))]
+    clean = [with_words(seed, "plants") for seed in range(100, 200)]
+    model = fit_toxicity(documents(spark, toxic + clean, toxic=pa.array([1] * len(toxic) + [0] * len(clean))))
+    assert sorted(model.terms) == sorted(f"grobn{ending}" for ending in endings)
+
+
+def test_the_job_finds_common_insults_that_no_label_shows(spark, tmp_path):
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": ["you moron", "hello"]}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": [2], "toxic": [0]}), tmp_path / "labels.parquet")
+    assert column(toxicity_scores(spark, str(tmp_path)).orderBy("doc_id"), "predicted") == [1, 0]
