@@ -91,7 +91,8 @@ def stream_poll_service(
     A cycle is posted ``lateness`` seconds after its end. A reading that comes later still is set
     aside under ``late``; counters run on, so its traffic is counted with the port's next sample.
     Time counts as passed only when ``quorum_percent`` of the inventory's routers say so, which keeps a
-    wrong clock from closing cycles early. Replies from other senders are ignored.
+    wrong clock from closing cycles early. Replies from other senders are ignored. A final run also posts
+    the cycles without a quorum that follow on without a far jump in time, and reports what it leaves.
     Returns the state of every port, and the months that were closed.
     """
     run = StreamRun(spark, source, output, pace)
@@ -102,8 +103,13 @@ def stream_poll_service(
         samples = replies.counter_pairs(readings, read_port_index(spark, source))
         books.post_cycles(books.current(PORTS, ports), books.current(GROUPS, groups), samples, poll_cycles(readings))
 
+    def accounted_through() -> int | None:
+        (ports,) = read_tables(spark, source, "port_sources")
+        # The median, so that a few ports with a wrong date vouch for nothing.
+        return ports.agg(F.median(F.unix_seconds("changed_mod")).cast("long")).first()[0]
+
     routers = partial(read_port_index, spark, source)
-    settlement = QuorumSettlement(run, _READING_LAYOUT, lateness, post, routers, quorum_percent)
+    settlement = QuorumSettlement(run, _READING_LAYOUT, lateness, post, routers, quorum_percent, accounted_through)
     _follow_readings(run, settlement.take)
     settlement.finish()
     return books.statement(PORTS)

@@ -12,6 +12,7 @@ would vanish. Here only the open slots are ever held, and every late row is kept
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -78,7 +79,7 @@ class Settlement:
         """At the end of all input, settle the slots that are still open."""
         if self._run.final and self._held.has("readings"):
             held, slot = self._held.read("readings"), F.unix_seconds("slot")
-            (newest,) = held.where(self._is_credible(slot)).agg(F.max(slot)).first()
+            newest = self._last_credible(sorted(at for (at,) in held.select(slot).dropna().distinct().collect()))
             if newest is not None:
                 with scratch_scope(self._run.spark):
                     self._settle(held.where(slot <= newest))
@@ -87,8 +88,8 @@ class Settlement:
     def _now(self, readings: DataFrame) -> Column:
         return readings.agg(F.max(self._layout.arrived)).scalar()
 
-    def _is_credible(self, slot: Column) -> Column:
-        return F.lit(True)
+    def _last_credible(self, slots: list[int]) -> int | None:
+        return max(slots, default=None)
 
     def _merged(self, readings: DataFrame) -> DataFrame:
         layout = self._layout
@@ -118,7 +119,10 @@ class QuorumSettlement(Settlement):
 
     Only the known ``routers`` count, and time moves on only with a slot in which ``percent`` of them were
     heard, and at least two if there are two. A reading dated ahead of that waits until the others get
-    there, even past the end of the input. While too few routers answer, slots wait; none is lost.
+    there. While too few routers answer, slots wait; none is lost.
+
+    At the end of the input, slots need no quorum if they follow on without a far jump from the settled time
+    or from ``accounted_through``, the time in seconds that the accounts had reached before.
     """
 
     def __init__(
@@ -129,21 +133,42 @@ class QuorumSettlement(Settlement):
         settle: Settle,
         routers: Callable[[], DataFrame],
         percent: int,
+        accounted_through: Callable[[], int | None],
     ):
         super().__init__(run, layout, lateness, settle)
         self._routers, self._percent, self._quorum = routers, percent, 0
+        self._accounted_through = accounted_through
 
     def take(self, readings: DataFrame, batch_id: int) -> None:
         routers, count = materialize_counted(self._routers().select("routerip").distinct())
         self._quorum = max(min(count, 2), math.ceil(count * self._percent / 100))
         super().take(join_lookup(readings, routers, ["routerip"], self._layout.identity[0], "left_semi"), batch_id)
 
+    def finish(self) -> None:
+        """Also warn of readings beyond a far jump, or fail if they are the whole input and not just one stray poll."""
+        super().finish()
+        if self._run.final and self._held.has("readings"):
+            left, polls = self._held.read("readings").agg(F.count("*"), F.count_distinct("routerip", "slot")).first()
+            message = f"{left} readings are left unposted under {self._run.output}/held: no quorum confirms their time"
+            if polls > 1 and self._settled_through is None:
+                raise RuntimeError(message)
+            if left:
+                warnings.warn(message, RuntimeWarning, stacklevel=2)
+
     def _now(self, readings: DataFrame) -> Column:
         slots = readings.groupBy("slot").agg(
             F.count_distinct("routerip").alias("routers"), F.max(self._layout.arrived).alias("newest")
         )
         return slots.where(F.col("routers") >= self._quorum).agg(F.max("newest")).scalar()
 
-    def _is_credible(self, slot: Column) -> Column:
-        """A reading may be as far ahead of the confirmed time as it may be behind."""
-        return slot <= F.lit(self._settled_through) + 2 * (self._lateness + SLOT_SECONDS)
+    def _last_credible(self, slots: list[int]) -> int | None:
+        """A reading may be as far ahead of the confirmed time as it may be behind, and then confirms its own."""
+        known = [time for time in (self._settled_through, self._accounted_through()) if time is not None]
+        if not known:
+            return None
+        confirmed, newest = max(known), None
+        for slot in slots:
+            if slot > confirmed + 2 * (self._lateness + SLOT_SECONDS):
+                break
+            confirmed, newest = max(confirmed, slot), slot
+        return newest
