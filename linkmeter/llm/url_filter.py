@@ -52,6 +52,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return ascii_lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
 
 
+def _address(url: Column) -> Column:
+    """What the models read: the host and all that follows it, query and fragment included."""
+    host, _ = host_and_path(url)
+    return F.concat(host, F.regexp_extract(url, r"(?s)://[^/?#]*(.*)", 1)).alias("address")
+
+
 def apply_rules(urls: DataFrame, rules: Sequence[Rule], url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, and the longest fitting ``rule`` with its ``verdict``, or nulls.
 
@@ -137,14 +143,14 @@ def _calibrate(scored: DataFrame) -> tuple[float, float]:
     return slope, math.log(n_block / n_allow) - slope * (mean_allow + mean_block) / 2
 
 
-def fit_url_model(examples: DataFrame, order: int = 4, min_context_count: int = 3) -> UrlModel:
-    """Count both models on all distinct rows of ``host``, ``path`` and ``verdict``.
+def fit_url_model(examples: DataFrame, order: int = 4, min_context_count: int = 3, url_col: str = "url") -> UrlModel:
+    """Count both models on all distinct pairs of a URL's whole address and its ``verdict``.
 
     The calibration comes from scoring a fifth of the addresses with the counts of the others. If
     that fifth has under two of either class or does not tell them apart, scores stay as they are.
     """
     addresses = examples.where(F.col("verdict").isin(*VERDICTS))
-    addresses = addresses.select(F.concat_ws("", "host", "path").alias("address"), "verdict").distinct()
+    addresses = addresses.select(_address(text_of(url_col)), "verdict").distinct()
     addresses = materialize(addresses.withColumn("aside", F.xxhash64("address") % _CALIBRATION_FOLDS == 0))
     window_counts = materialize(
         addresses.select("verdict", "aside", _windows(order))
@@ -171,9 +177,9 @@ def filter_urls(
     a tie is allowed. Without a ``model``, one is fitted on the URLs that the rules decide; if they
     decide none, all are allowed. A null or unparsable URL is judged as the empty address.
     """
-    model = model or fit_url_model(apply_rules(urls, rules, url_col))
+    model = model or fit_url_model(apply_rules(urls, rules, url_col), url_col=url_col)
     key = row_key(id_col, text_of(url_col))
-    addresses = urls.select(key.alias("key"), F.concat(*host_and_path(text_of(url_col))).alias("address"))
+    addresses = urls.select(key.alias("key"), _address(text_of(url_col)))
     log_odds = model.slope * F.col("log_ratio") + model.intercept
     scores = _log_ratios(addresses, model.contexts, model.order)
     scores = scores.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))

@@ -36,6 +36,10 @@ def pages(spark, urls, ids=None):
     return with_clashing_columns(spark.createDataFrame(pa.table({"page_id": ids, "url": pa.array(urls, pa.string())})))
 
 
+def address_of(row: dict) -> str:
+    return row["host"] + (row["url"] or "").partition("://")[2][len(row["host"]) :]
+
+
 def windows(address: str) -> list[str]:
     padded = "\x02" * 4 + re.sub("[^ -~]", "\x1a", address) + "\x03"
     return [padded[at : at + 5] for at in range(len(padded) - 4)]
@@ -80,11 +84,11 @@ def test_urls_without_a_rule_are_judged_by_their_likeness_to_the_ruled_ones(spre
     rows = checked_rows(judged, given, *ADDED)
 
     allow, block = (
-        witten_bell({row["host"] + row["path"] for row in rows if row["rule"] == f"{verdict}.test/"})
+        witten_bell({address_of(row) for row in rows if row["rule"] == f"{verdict}.test/"})
         for verdict in topics
     )
     for row in rows:
-        seen = Counter(windows(row["host"] + row["path"]))
+        seen = Counter(windows(address_of(row)))
         expected = sum(count * (block(window) - allow(window)) for window, count in seen.items()) / seen.total()
         assert row["log_ratio"] == pytest.approx(expected)
         by_model = BLOCK if row["block_probability"] > 0.5 else ALLOW
@@ -92,6 +96,15 @@ def test_urls_without_a_rule_are_judged_by_their_likeness_to_the_ruled_ones(spre
         assert row["verdict"] == unruled.get(row["url"], row["verdict"])
 
 
+def test_telling_text_in_the_query_or_fragment_decides(spark):
+    endings = {"?q=library": ALLOW, "#history": ALLOW, "?q=jackpot": BLOCK, "#free-spins": BLOCK}
+    ruled = [f"http://{verdict}.test/{n}{ending}" for ending, verdict in endings.items() for n in range(30)]
+    unruled = {f"http://site.test/1{ending}": verdict for ending, verdict in endings.items()}
+    rules = [Rule(verdict, f"{verdict}.test", "/") for verdict in (ALLOW, BLOCK)]
+    judged = filter_urls(pages(spark, [*ruled, *unruled]), rules).where("rule is null")
+    assert {row["url"]: row["verdict"] for row in rows_of(judged)} == unruled
+
+
 @pytest.mark.parametrize("urls", [[], ["http://a.test/", None]], ids=["no_pages", "no_rule_fits"])
 def test_with_nothing_to_learn_from_everything_is_allowed(spark, urls):
     assert column(filter_urls(pages(spark, urls), URL_RULES), "verdict") == [ALLOW] * len(urls)
