@@ -6,6 +6,8 @@ Members are summed per group and slot before any window, so the size of a group
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from linkmeter.sources.schemas import GROUP_STATE
 
 # Some ten years. Beyond that there are enough days to spread a join over.
 _MAX_BROADCAST_CYCLES = 2**20
+_GROUP_CYCLES_PER_TASK = 2**18
 
 
 def without_state(groups: DataFrame) -> DataFrame:
@@ -44,9 +47,9 @@ def _replacing(way: str, new: Column, old: Column) -> list[Column]:
     ]
 
 
-def _due_cycles(groups: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Each group with the cycles after its last update, matched up by day."""
-    cycles, count = materialize_counted(cycles.withColumn("day", day_of("slot")))
+def _due_cycles(groups: DataFrame, cycles: DataFrame, count: int) -> DataFrame:
+    """Each group with those of the ``count`` cycles that follow its last update, matched up by day."""
+    cycles = cycles.withColumn("day", day_of("slot"))
     span = cycles.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
     spans = groups.select("group_id", "last_upd", span.alias("span"))
     first, last = F.greatest("span.first", day_of("last_upd")), F.col("span.last")
@@ -68,15 +71,28 @@ def _with_speeds(sums: DataFrame) -> DataFrame:
     )
 
 
-def speeds_from_steps(steps: DataFrame, groups: DataFrame, cycles: DataFrame) -> DataFrame:
-    """The groups' speeds at their due cycles, from the steps by which their sums change in each ``slot``."""
-    steps = in_a_group(steps).unionByName(_due_cycles(in_a_group(groups), cycles), allowMissingColumns=True)
+def _summed_by_slot(steps: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in steps.drop("group_id", "slot").columns)
+    return steps.groupBy("group_id", "slot").agg(*totals)
+
+
+def speeds_from_steps(steps: DataFrame, groups: DataFrame, cycles: DataFrame) -> DataFrame:
+    """The groups' speeds at their due cycles, from the steps by which their sums change in each ``slot``.
+
+    Groups and cycles are two short tables with a long product, which Spark would leave to one task.
+    So both are counted, and the groups are dealt out to as many tasks as that product needs.
+    """
+    groups, group_count = materialize_counted(in_a_group(groups).drop("last_speed"))
+    cycles, cycle_count = materialize_counted(cycles)
+    cores = groups.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(group_count * cycle_count / _GROUP_CYCLES_PER_TASK))
+    calendar = _due_cycles(groups.repartition(tasks, "group_id"), cycles, cycle_count)
+    steps = _summed_by_slot(in_a_group(steps)).unionByName(calendar, allowMissingColumns=True)
     so_far = Window.partitionBy("group_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.sum(name).over(so_far) for name in ("in_sum", "out_sum", "in_members", "out_members", "sampled")}
-    due = steps.groupBy("group_id", "slot").agg(*totals).withColumns(running).where(F.col("due") > 0)
+    due = _summed_by_slot(steps.repartition(tasks, "group_id")).withColumns(running).where(F.col("due") > 0)
     known = {f"{way}_sum": F.when(F.col(f"{way}_members") > 0, F.col(f"{way}_sum")) for way in DIRECTIONS}
-    return _with_speeds(due.join(groups.drop("last_speed"), "group_id").withColumns(known))
+    return _with_speeds(due.join(groups, "group_id").withColumns(known))
 
 
 def group_speed(
