@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from linkmeter.operators import groups
 from linkmeter.plans import billing
-from tests.support.handmade import port, sample
-from tests.support.tables import add_tables, column, tuples
+from tests.support.handmade import DAY, port, sample
+from tests.support.tables import add_tables, at, column, tuples
 
 GROUPS, CYCLES, PER_TASK = 400, 40, 500
+BALANCE_IF_ALWAYS_CHARGED = 31 * 4320 - (CYCLES - 1) * 300
 
 
 @pytest.fixture
@@ -41,3 +42,10 @@ def test_groups_are_dealt_out_before_they_meet_their_cycles(spark, many_groups):
         (160, 0, GROUPS + CYCLES - 2),
         (160, 1, (GROUPS - 1) * (CYCLES - 2)),
     ]
+
+
+def test_group_budgets_are_traced_in_tasks_of_bounded_size(spark, many_groups):
+    budgets = billing.group_burst_budget(spark, many_groups)
+    assert max(rows_per_task(budgets.where("contract_remain > 0"))) <= 2 * PER_TASK
+    last = budgets.where(F.col("slot") == at(DAY, 300 * (CYCLES - 1)))
+    assert column(last, "contract_remain") == [BALANCE_IF_ALWAYS_CHARGED] * GROUPS
