@@ -1,12 +1,14 @@
 """Many groups over many cycles: no task holds more than a fixed share of their product."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkmeter.operators import groups
 from linkmeter.plans import billing
+from linkmeter.streaming.samples import stream_group_accounting
 from tests.support.handmade import DAY, port, sample
 from tests.support.tables import add_tables, at, column, tuples
 
@@ -49,3 +51,16 @@ def test_group_budgets_are_traced_in_tasks_of_bounded_size(spark, many_groups):
     assert max(rows_per_task(budgets.where("contract_remain > 0"))) <= 2 * PER_TASK
     last = budgets.where(F.col("slot") == at(DAY, 300 * (CYCLES - 1)))
     assert column(last, "contract_remain") == [BALANCE_IF_ALWAYS_CHARGED] * GROUPS
+
+
+def test_a_backlog_of_group_cycles_is_settled_in_tasks_of_bounded_size(spark, many_groups):
+    advance, sizes = groups.advance_groups, []
+
+    def measuring(speeds, contracts):
+        sizes.extend(rows_per_task(speeds))
+        return advance(speeds, contracts)
+
+    with mock.patch.object(groups, "advance_groups", measuring):
+        accounts = stream_group_accounting(spark, many_groups)
+    assert sum(sizes) == GROUPS * CYCLES and max(sizes) <= 2 * PER_TASK
+    assert column(accounts, "contract_remain") == [BALANCE_IF_ALWAYS_CHARGED] * GROUPS
