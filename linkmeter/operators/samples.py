@@ -61,14 +61,17 @@ def poll_cycles(samples: DataFrame) -> DataFrame:
     return samples.select("slot").distinct()
 
 
-def counter_shift(samples: DataFrame, before_first: Mapping[str, str] | None = None) -> DataFrame:
+def counter_shift(
+    samples: DataFrame, before_first: Mapping[str, str] | None = None, series: WindowSpec | None = None
+) -> DataFrame:
     """Pair each sample with the port's previous one, however long ago, and subtract.
 
     Adds ``prev_slot``, ``prev_in``, ``prev_out`` and the signed ``in_delta`` and ``out_delta``.
     ``before_first`` maps the first three to columns that stand in for them in a port's first row.
+    ``series`` replaces ``by_port``, for a table that holds other rows between the samples.
     """
     previous = {"prev_slot": "slot", "prev_in": "in_octets", "prev_out": "out_octets"}
-    shifted = {name: F.lag(source).over(by_port()) for name, source in previous.items()}
+    shifted = {name: F.lag(source).over(series or by_port()) for name, source in previous.items()}
     for name, stand_in in (before_first or {}).items():
         shifted[name] = F.coalesce(shifted[name], stand_in)
     deltas = {f"{way}_delta": F.col(f"{way}_octets") - F.col(f"prev_{way}") for way in DIRECTIONS}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkmeter.functions.counters import DIRECTIONS, exceeds, peak
 from linkmeter.functions.slots import SLOT_SECONDS, month_allowance, month_of
 from linkmeter.operators.groups import group_burst_budget, speeds_from_steps, without_state
-from linkmeter.operators.samples import counter_shift, slot_span
+from linkmeter.operators.samples import COUNTERS, counter_shift, slot_span
 from linkmeter.operators.state import same_month
 
 
@@ -21,22 +21,44 @@ def todays_terms(ports: DataFrame) -> DataFrame:
     return ports.select("port_name", F.lit(None).cast("timestamp").alias("valid_from"), "contract_speed", "group_id")
 
 
+def _latest_terms() -> Column:
+    return F.max(F.struct("valid_from", "contract_speed", "group_id")).dropFields("valid_from")
+
+
 def timeline(samples: DataFrame, terms: DataFrame) -> DataFrame:
     """Each port's samples and changes of terms in order, with what holds ``before`` and ``after`` each.
 
     Terms take effect with the first slot that begins under them. Of several for one slot the latest
-    count, and of those for one moment the greatest.
+    count, and of those for one moment the greatest. Samples and terms share one shuffle by port.
     """
     micros = F.unix_micros("valid_from")
     first_slot = F.timestamp_micros(micros + F.pmod(-micros, F.lit(SLOT_SECONDS * 1_000_000))).alias("slot")
-    latest = F.max(F.struct("valid_from", "contract_speed", "group_id")).alias("terms")
-    sampled = counter_shift(samples).select(
-        "port_name", "slot", F.struct("prev_slot", "in_delta", "out_delta").alias("sample")
+    changes = terms.groupBy("port_name", first_slot).agg(_latest_terms().alias("terms"))
+    events = (
+        samples.select("port_name", "slot", *COUNTERS)
+        .unionByName(changes, allowMissingColumns=True)
+        .repartition("port_name")
+        .withColumn("is_sample", F.col("terms").isNull())
     )
-    events = sampled.unionByName(terms.groupBy("port_name", first_slot).agg(latest), allowMissingColumns=True)
-    in_order = Window.partitionBy("port_name").orderBy("slot", F.col("sample").isNotNull())
+    in_order = Window.partitionBy("port_name").orderBy("slot", "is_sample")
     after = F.struct(*(F.last(name, ignorenulls=True).over(in_order).alias(name) for name in ("terms", "sample")))
-    return events.withColumn("after", after).withColumn("before", F.lag("after").over(in_order)).drop("terms")
+    return (
+        counter_shift(events, series=Window.partitionBy("port_name", "is_sample").orderBy("slot"))
+        .withColumn("sample", F.when(F.col("is_sample"), F.struct("in_delta", "out_delta")))
+        .select("port_name", "slot", "is_sample", "prev_slot", after.alias("after"))
+        .withColumn("before", F.lag("after").over(in_order))
+    )
+
+
+def with_todays_terms(events: DataFrame, ports: DataFrame) -> DataFrame:
+    """The ``timeline`` of the inventory's ports, each with the terms that it has ``today``."""
+    return events.join(todays_terms(ports).groupBy("port_name").agg(_latest_terms().alias("today")), "port_name")
+
+
+def never_changed(events: DataFrame) -> DataFrame:
+    """From a timeline ``with_todays_terms``, the one in which those terms have always held."""
+    states = {name: F.col(name).withField("terms", F.col("today")) for name in ("before", "after")}
+    return events.where("is_sample").withColumns(states)
 
 
 def _contribution(state: Column, sign: int) -> Column:
@@ -54,10 +76,8 @@ def monthly_balances(events: DataFrame, groups: DataFrame, cycles: DataFrame, tz
     A member brings its latest deltas along to a new group. A group skips the cycles at which none of its
     members has been sampled yet. Changing terms resets no balance.
     """
-    bursting = exceeds(peak("sample.in_delta", "sample.out_delta"), "after.terms.contract_speed")
-    ports = events.where("sample is not null").withColumn(
-        "charged", same_month("sample.prev_slot", "slot", tz) & bursting
-    )
+    bursting = exceeds(peak("after.sample.in_delta", "after.sample.out_delta"), "after.terms.contract_speed")
+    ports = events.where("is_sample").withColumn("charged", same_month("prev_slot", "slot", tz) & bursting)
     moves = F.inline(F.array(_contribution(F.col("before"), -1), _contribution(F.col("after"), 1)))
     speeds = speeds_from_steps(events.select("slot", moves), without_state(groups), cycles)
     budgets = group_burst_budget(speeds.where("sampled > 0"), tz)

@@ -9,7 +9,7 @@ from linkmeter.concurrency import together
 from linkmeter.functions.columns import holds
 from linkmeter.functions.slots import DAY_SECONDS, Moment, fetch_time, floor_time, instant
 from linkmeter.operators import bursts, groups, percentiles, ports, samples, volumes
-from linkmeter.operators.terms import monthly_balances, timeline, todays_terms
+from linkmeter.operators.terms import monthly_balances, never_changed, timeline, todays_terms, with_todays_terms
 from linkmeter.plans.inputs import read_loads, read_samples, read_volumes
 from linkmeter.scratch import discards_scratch, materialize, new_folder
 from linkmeter.sources.partitioned import store, store_periods
@@ -172,14 +172,18 @@ def contract_change_rebill(
     """
     inventory, contracts = read_tables(spark, source, "port_sources", "group_contracts", verify=True)
     terms = read_table(spark, source, "port_terms", verify=True) if terms is None else terms
-    today, kept = todays_terms(inventory), materialize(read_samples(spark, source, verify=True))
-    billed = kept.join(inventory, "port_name", "left_semi")
-
-    def balances(log: DataFrame) -> DataFrame:
-        return monthly_balances(materialize(timeline(billed, log)), contracts, samples.poll_cycles(kept), tz)
-
+    today, kept = todays_terms(inventory), read_samples(spark, source, verify=True)
     logged = terms.select(*today.columns).union(today.join(terms, "port_name", "left_anti"))
-    rebilled, unchanged = together(spark, lambda: balances(logged), lambda: balances(today))
+    events, cycles = together(
+        spark,
+        lambda: materialize(with_todays_terms(timeline(kept, logged), inventory)),
+        lambda: materialize(samples.poll_cycles(kept)),
+    )
+    rebilled, unchanged = together(
+        spark,
+        lambda: monthly_balances(events, contracts, cycles, tz),
+        lambda: monthly_balances(never_changed(events), contracts, cycles, tz),
+    )
     key = ["kind", "account", "month_start"]
     both = rebilled.join(unchanged.select(*key, F.col("contract_remain").alias("remain_today")), key, "left")
     return store_periods(both, f"{output or new_folder(spark)}/rebilled", "month_start")
