@@ -36,7 +36,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
         elif isinstance(default, tuple):
             parser.add_argument(flag, type=int, nargs="+", **common)
-        elif name not in ("handler", "terms"):
+        elif name not in ("handler", "terms", "rates"):
             parser.add_argument(flag, type=int if isinstance(default, int) else str, **common)
 
 

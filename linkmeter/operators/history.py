@@ -24,7 +24,7 @@ def rate_resample(rates: DataFrame, resolutions: Sequence[int]) -> DataFrame:
     """Mean and number of the known rates per port and bucket, at each resolution in seconds.
 
     The slots are summed once into the largest step that divides all resolutions, and only those
-    sums are repeated for each of them.
+    sums are repeated for each of them, after a port's have been brought together.
     """
     if not resolutions or any(seconds <= 0 or seconds % SLOT_SECONDS for seconds in resolutions):
         raise ValueError(f"resolutions must be positive multiples of {SLOT_SECONDS} seconds")
@@ -33,7 +33,8 @@ def rate_resample(rates: DataFrame, resolutions: Sequence[int]) -> DataFrame:
         *(F.count(f"{way}_measured").alias(f"{way}_slots") for way in DIRECTIONS),
     )
     return (
-        steps.withColumn("resolution_s", F.explode(F.lit(sorted(set(resolutions)))))
+        steps.repartition("port_name")
+        .withColumn("resolution_s", F.explode(F.lit(sorted(set(resolutions)))))
         .groupBy("port_name", "resolution_s", floor_time("step", F.col("resolution_s")).alias("bucket"))
         .agg(
             *(_mean_rate(F.sum(f"{way}_octets"), F.sum(f"{way}_slots")).alias(f"{way}_avg") for way in DIRECTIONS),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkmeter.functions.columns import reusable
 from linkmeter.functions.counters import DIRECTIONS, bit_rate, counted_volume, exceeds, peak
-from linkmeter.functions.slots import SLOT_SECONDS, seconds_between, slot_of
+from linkmeter.functions.slots import SLOT_SECONDS, add_seconds, day_of, seconds_between, slot_of
 
 COUNTERS = ["in_octets", "out_octets"]
 
@@ -122,9 +122,24 @@ def measured_rates(shifted: DataFrame) -> DataFrame:
         )
         for way in DIRECTIONS
     }
-    return shifted.withColumns(measured).withColumns(
-        {f"{way}_bps": bit_rate(f"{way}_measured") for way in DIRECTIONS}
-    )
+    return with_bit_rates(shifted.withColumns(measured))
+
+
+def measured_rates_by_day(samples: DataFrame) -> DataFrame:
+    """The samples' ``measured_rates`` in the order of their UTC days, so that storing them by day needs no shuffle.
+
+    A rate depends only on the slot before it, so each day is lent the last slot of the day before.
+    """
+    days = F.array_distinct(F.array(day_of("slot"), day_of(add_seconds("slot", SLOT_SECONDS))))
+    dated = samples.select("port_name", "slot", *COUNTERS, F.explode(days).alias("day"))
+    series = Window.partitionBy("day", "port_name").orderBy("slot")
+    shifted = counter_shift(dated.repartitionByRange("day", "port_name"), series=series)
+    return measured_rates(shifted.where(F.col("day") == day_of("slot")).drop("day"))
+
+
+def with_bit_rates(measured: DataFrame) -> DataFrame:
+    """Add ``in_bps`` and ``out_bps``, the rates of the octets ``in_measured`` and ``out_measured``."""
+    return measured.withColumns({f"{way}_bps": bit_rate(f"{way}_measured") for way in DIRECTIONS})
 
 
 def slot_loads(rates: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmeter.concurrency import together
 from linkmeter.functions.slots import HOUR_SECONDS, SLOT_SECONDS, Moment, fetch_time, from_epoch, instant
 from linkmeter.operators import history, samples
 from linkmeter.plans.inputs import read_rates
 from linkmeter.plans.rate_store import RateStore
-from linkmeter.scratch import discards_scratch, materialize, new_folder
+from linkmeter.scratch import discards_scratch, materialize, new_folder, scratch_scope
 from linkmeter.sources.exports import export_tab_separated
 from linkmeter.sources.tables import Source, locations_of, read_table
 
@@ -32,6 +33,11 @@ _SLOT = timedelta(seconds=SLOT_SECONDS)
 _DAY = timedelta(days=1)
 
 
+def _rates_by_day(spark: SparkSession, source: Source) -> DataFrame:
+    readings = read_table(spark, source, "counter_samples", verify=True)
+    return samples.measured_rates_by_day(samples.slot_samples(readings))
+
+
 def _history(readings: DataFrame) -> DataFrame:
     return history.history_rows(samples.measured_rates(samples.counter_shift(samples.slot_samples(readings))))
 
@@ -83,10 +89,15 @@ def sample_compact(
     return spark.table(table)
 
 
-def rate_history_write(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the rates of all days in the archive over those days of ``history``, and return the store."""
+def rate_history_write(
+    spark: SparkSession, source: Source, output: str | None = None, rates: DataFrame | None = None
+) -> DataFrame:
+    """Write the rates of all days in the archive over those days of ``history``, and return the store.
+
+    ``rates`` are the source's ``measured_rates_by_day``, if they have been worked out already.
+    """
     store = RateStore(spark, output or new_folder(spark))
-    store.replace_days(_history(read_table(spark, source, "counter_samples", verify=True)))
+    store.replace_days(history.history_rows(_rates_by_day(spark, source) if rates is None else rates))
     return store.history.read()
 
 
@@ -113,16 +124,33 @@ def rate_history_store(spark: SparkSession, source: Source, output: str | None =
 
 
 def rate_resample(
-    spark: SparkSession, source: Source, output: str | None = None, resolutions: tuple[int, ...] = (1800, 7200, 86400)
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    resolutions: tuple[int, ...] = (1800, 7200, 86400),
+    rates: DataFrame | None = None,
 ) -> DataFrame:
     """Half-hour, two-hour and daily average rates, written to ``archives`` by resolution and day.
 
     The days of the source are replaced as a whole, and older ones are kept. Returns all archives.
+    ``rates`` are the source's measured rates, if they have been worked out already.
     """
-    averages = history.rate_resample(read_rates(spark, source), resolutions)
+    averages = history.rate_resample(read_rates(spark, source) if rates is None else rates, resolutions)
     return RateStore(spark, output or new_folder(spark)).replace_averages(averages)
 
 
+def fill_rate_store(spark: SparkSession, source: Source, output: str) -> None:
+    """Write both ``history`` and ``archives``, from one pass over the samples."""
+    with scratch_scope(spark):
+        measured = _rates_by_day(spark, source).select("port_name", "slot", "in_measured", "out_measured")
+        rates = samples.with_bit_rates(materialize(measured))
+        together(
+            spark,
+            lambda: rate_history_write(spark, source, output, rates=rates),
+            lambda: rate_resample(spark, source, output, rates=rates),
+        )
+
+
 def recent_history(
     spark: SparkSession,
     source: Source,

@@ -47,8 +47,11 @@ class RateStore:
         self._ports.publish(ports=known.groupBy("port_name").agg(F.max("slot").alias("slot")))
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
-        """Replace the days that the rows fall into or, if given, exactly ``days``."""
-        self.history.replace(rows.hint("rebalance", "slot_date"), covering=[[day] for day in days or ()])
+        """Replace the days that the rows fall into or, if given, exactly ``days``.
+
+        Each task writes a file for every day that it holds, so rows of many days should come in their order.
+        """
+        self.history.replace(rows, covering=[[day] for day in days or ()])
         self._list_ports(self.history.read(days))
 
     def add(self, rows: DataFrame) -> None:
