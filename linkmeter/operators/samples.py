@@ -1,7 +1,8 @@
 """From raw counter readings to differences, volumes and rates.
 
 ``slot_samples`` comes first everywhere. It merges repeats before anything is shuffled and leaves
-a port at most 288 rows a day, which is what makes the later windows by port safe.
+a port at most 288 rows a day, which is what makes the later windows by port safe. Given
+``readings_by_port``, it shares one shuffle with those windows, in tasks of a bounded size.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from linkmeter.functions.columns import reusable
 from linkmeter.functions.counters import DIRECTIONS, bit_rate, counted_volume, exceeds, peak
 from linkmeter.functions.slots import SLOT_SECONDS, add_seconds, day_of, seconds_between, slot_of
+from linkmeter.operators.skew import deal_out_repeated
 
 COUNTERS = ["in_octets", "out_octets"]
 
@@ -33,10 +35,20 @@ def _last_reading(*carry: str) -> Column:
     return F.max(F.struct("poll_ts", "sample_id", *COUNTERS, *carry)).alias("last")
 
 
+def _last_per_slot(readings: DataFrame, *carry: str) -> DataFrame:
+    per_slot = complete_samples(readings).groupBy("port_name", slot_of("poll_ts").alias("slot"))
+    return per_slot.agg(_last_reading(*carry)).select("port_name", "slot", "last.*")
+
+
 def slot_samples(readings: DataFrame, *carry: str) -> DataFrame:
     """The last complete reading of each port and slot, with its ``poll_ts`` and ``carry`` columns."""
-    per_slot = complete_samples(readings).groupBy("port_name", slot_of("poll_ts").alias("slot"))
-    return per_slot.agg(_last_reading(*carry)).select("port_name", "slot", "last.*").drop("sample_id")
+    return _last_per_slot(readings, *carry).drop("sample_id")
+
+
+def readings_by_port(readings: DataFrame, *carry: str) -> DataFrame:
+    """What ``slot_samples`` needs of the readings, dealt out by port to as many tasks as their count calls for."""
+    needed = readings.select("port_name", "poll_ts", "sample_id", *COUNTERS, *carry)
+    return deal_out_repeated(needed, ["port_name"], lambda crowded: _last_per_slot(crowded, *carry))
 
 
 def slot_samples_since(readings: DataFrame, first_slot: datetime) -> DataFrame:

@@ -47,10 +47,10 @@ def _ledger(spark: SparkSession, source: Source, tz: str) -> DataFrame:
 
 def _group_speeds(spark: SparkSession, source: Source) -> DataFrame:
     contracts = groups.without_state(read_table(spark, source, "group_contracts"))
-    kept, blank = read_samples(spark, source), _blank_ports(spark, source)
-    return groups.group_speed(
-        ports.port_ledger(kept, blank), blank, contracts, samples.poll_cycles(kept), await_first_sample=True
-    )
+    kept, blank = read_samples(spark, source, by_port=True), _blank_ports(spark, source)
+    # Listing the cycles needs no shuffle by port.
+    cycles = samples.poll_cycles(read_samples(spark, source))
+    return groups.group_speed(ports.port_ledger(kept, blank), blank, contracts, cycles, await_first_sample=True)
 
 
 @discards_scratch

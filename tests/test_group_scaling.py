@@ -1,4 +1,4 @@
-"""Many groups over many cycles: no task holds more than a fixed share of their product."""
+"""Many groups over many cycles: no task holds more than a fixed share of their product, or of the samples."""
 
 import re
 from unittest import mock
@@ -6,14 +6,15 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from linkmeter.operators import groups
-from linkmeter.plans import billing
+from linkmeter.operators import groups, ports, samples, skew
+from linkmeter.plans import billing, billing_sql
 from linkmeter.streaming.samples import stream_group_accounting
 from tests.support.handmade import DAY, port, sample
-from tests.support.tables import add_tables, at, column, tuples
+from tests.support.tables import add_tables, assert_same_rows, at, column, frame, sql_rows, tuples
 
 GROUPS, CYCLES, PER_TASK = 400, 40, 500
 BALANCE_IF_ALWAYS_CHARGED = 31 * 4320 - (CYCLES - 1) * 300
+PORTS, POLLS, SAMPLES_PER_TASK = 1000, 4, 100
 
 
 @pytest.fixture
@@ -30,6 +31,38 @@ def many_groups(spark, tmp_path, monkeypatch) -> str:
     )
 
 
+@pytest.fixture
+def many_readings(monkeypatch) -> list[dict]:
+    """Forty tasks' worth of readings, of ports that each run at 160 bit/s."""
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", SAMPLES_PER_TASK, raising=False)
+    return [sample(number, 300 * poll, 1 + 6000 * poll) for number in range(PORTS) for poll in range(POLLS)]
+
+
+@pytest.fixture
+def many_ports(spark, tmp_path, many_readings) -> str:
+    """All ports share one group, which runs at exactly its contract speed. One reading is stored 2,001 times."""
+    return add_tables(
+        tmp_path,
+        port_sources=[port(number) for number in range(PORTS)],
+        group_contracts=[{"group_id": 1, "contract_speed": 160 * PORTS}],
+        counter_samples=many_readings + many_readings[:1] * 2000,
+    )
+
+
+@pytest.fixture
+def ledger_tasks(monkeypatch) -> list[int]:
+    """Gathers how many rows each task of a ledger has."""
+    port_ledger, sizes = ports.port_ledger, []
+
+    def measuring(*args):
+        ledger = port_ledger(*args)
+        sizes.extend(rows_per_task(ledger.where("prev_slot is null or prev_slot < slot")))
+        return ledger
+
+    monkeypatch.setattr(ports, "port_ledger", measuring)
+    return sizes
+
+
 def rows_per_task(rows) -> list[int]:
     return column(rows.groupBy(F.spark_partition_id()).count(), "count")
 
@@ -64,3 +97,30 @@ def test_a_backlog_of_group_cycles_is_settled_in_tasks_of_bounded_size(spark, ma
         accounts = stream_group_accounting(spark, many_groups)
     assert sum(sizes) == GROUPS * CYCLES and max(sizes) <= 2 * PER_TASK
     assert column(accounts, "contract_remain") == [BALANCE_IF_ALWAYS_CHARGED] * GROUPS
+
+
+def test_the_samples_behind_group_budgets_are_paired_in_tasks_of_bounded_size(spark, many_ports, ledger_tasks):
+    budgets = billing.group_burst_budget(spark, many_ports)
+    assert sum(ledger_tasks) == PORTS * POLLS and max(ledger_tasks) <= 2 * SAMPLES_PER_TASK
+    assert column(budgets.orderBy("slot"), "contract_remain") == [31 * 4320 - 300 * poll for poll in range(POLLS)]
+
+
+def test_readings_are_dealt_out_once_and_sorted_only_afterwards(spark, many_readings):
+    dealt = samples.readings_by_port(frame(spark, "counter_samples", many_readings))
+    plan = samples.counter_shift(samples.slot_samples(dealt))._jdf.queryExecution().simpleString()
+    after_shuffle, before_shuffle = plan.split("Exchange")
+    assert "Sort" in after_shuffle and "Sort" not in before_shuffle
+
+
+def test_a_port_with_a_flood_of_readings_fills_no_task(spark, many_readings):
+    flood = [sample(0, 7, number) | {"sample_id": 10**6 + number} for number in range(2000)]
+    incomplete = sample(0, 8, 0) | {"sample_id": 10**7, "out_octets": None}
+    readings = frame(spark, "counter_samples", [*many_readings, *flood, *flood, incomplete])
+    dealt = samples.readings_by_port(readings)
+    assert max(rows_per_task(dealt)) <= 2 * SAMPLES_PER_TASK
+    assert_same_rows(samples.slot_samples(dealt), samples.slot_samples(readings))
+
+
+def test_group_budgets_of_crowded_ports_with_odd_rows_stay_right(spread_spark, awkward, monkeypatch):
+    monkeypatch.setattr(skew, "_CROWDED_KEYS_PER_TASK", skew._ROWS_PER_TASK // 20)
+    assert_same_rows(billing.group_burst_budget(spread_spark, awkward), sql_rows(awkward, billing_sql.GROUP_BALANCES))
