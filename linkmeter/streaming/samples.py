@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkmeter.functions.slots import HOUR_SECONDS, SLOT_SECONDS, add_seconds, day_of, hour_of, month_of
 from linkmeter.operators import groups, history, ports, samples
 from linkmeter.operators.replies import slot_align
+from linkmeter.operators.skew import deal_out
 from linkmeter.operators.state import period_end_states
 from linkmeter.plans.books import GROUPS, PORTS, Books, Posting
 from linkmeter.scratch import materialize
@@ -44,6 +45,11 @@ def _current_ports(run: StreamRun, books: Books) -> DataFrame:
     return books.current(PORTS, ports.without_state(read_table(run.spark, run.source, "port_sources")))
 
 
+def _ledger(settled: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ports' ledger in tasks of a bounded size, since a backlog of any length is settled at once."""
+    return ports.port_ledger(deal_out(settled, ["port_name"], settled.count()), accounts)
+
+
 def stream_port_accounting(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = DRAIN, lateness: int = HOUR_SECONDS
 ) -> DataFrame:
@@ -58,7 +64,7 @@ def stream_port_accounting(
 
     def settle(settled: DataFrame) -> None:
         accounts = _current_ports(run, books)
-        states = ports.day_end_states(ports.port_ledger(settled, accounts), accounts)
+        states = ports.day_end_states(_ledger(settled, accounts), accounts)
         day_ends = materialize(period_end_states(accounts, states, "port_name", "changed_mod", day_of))
         finished = day_ends.where("closed").withColumn("slot_date", day_of("changed_mod"))
         days.insert_new(finished, ["port_name", "slot_date"])
@@ -98,7 +104,7 @@ def stream_group_accounting(
     def settle(settled: DataFrame) -> None:
         members = _current_ports(run, books)
         contracts = books.current(GROUPS, groups.without_state(read_table(spark, source, "group_contracts")))
-        ledger = ports.port_ledger(settled, members)
+        ledger = _ledger(settled, members)
         speeds = groups.group_speed(ledger, members, contracts, samples.poll_cycles(settled), await_first_sample=True)
         books.post(
             Posting(PORTS, members, ports.advance_ports(ledger, members)),
@@ -127,7 +133,7 @@ def stream_budget_alerts(
 
     def settle(settled: DataFrame) -> None:
         accounts = _current_ports(run, books)
-        ledger = ports.port_ledger(settled, accounts)
+        ledger = _ledger(settled, accounts)
         books.post(
             Posting(PORTS, accounts, ports.advance_ports(ledger, accounts)),
             alongside=[lambda: alerts.insert_new(ports.budget_alerts(ledger, percents), _ALERT_KEY)],

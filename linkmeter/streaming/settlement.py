@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from linkmeter.concurrency import together
 from linkmeter.functions.columns import holds
 from linkmeter.functions.slots import SLOT_SECONDS, add_seconds, day_of
-from linkmeter.operators.skew import join_lookup
+from linkmeter.operators.skew import deal_out_repeated, join_lookup
 from linkmeter.scratch import materialize, materialize_counted, scratch_scope
 from linkmeter.sources.partitioned import PartitionedTable
 from linkmeter.sources.snapshots import SnapshotStore
@@ -97,7 +97,11 @@ class Settlement:
         fields = list(dict.fromkeys(["poll_ts", *layout.identity, *layout.values, layout.arrived]))
         usable = readings.dropna(subset=list(layout.values)).select(*group, *fields)
         known = usable.union(self._held.read("readings", usable.schema))
-        return known.groupBy(*group).agg(F.max(F.struct(*fields)).alias("last")).select(*group, "last.*")
+
+        def last_per_slot(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*group).agg(F.max(F.struct(*fields)).alias("last")).select(*group, "last.*")
+
+        return last_per_slot(deal_out_repeated(known, layout.keys, last_per_slot))
 
     def _set_aside(self, late: DataFrame) -> None:
         dated, count = materialize_counted(late.distinct().withColumn("slot_date", day_of("slot")))

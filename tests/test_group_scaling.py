@@ -10,6 +10,7 @@ from linkmeter.operators import groups, ports, samples, skew
 from linkmeter.plans import billing, billing_sql
 from linkmeter.streaming.samples import stream_group_accounting
 from tests.support.handmade import DAY, port, sample
+from tests.support.plans import written_plans
 from tests.support.tables import add_tables, assert_same_rows, at, column, frame, sql_rows, tuples
 
 GROUPS, CYCLES, PER_TASK = 400, 40, 500
@@ -124,3 +125,12 @@ def test_a_port_with_a_flood_of_readings_fills_no_task(spark, many_readings):
 def test_group_budgets_of_crowded_ports_with_odd_rows_stay_right(spread_spark, awkward, monkeypatch):
     monkeypatch.setattr(skew, "_CROWDED_KEYS_PER_TASK", skew._ROWS_PER_TASK // 20)
     assert_same_rows(billing.group_burst_budget(spread_spark, awkward), sql_rows(awkward, billing_sql.GROUP_BALANCES))
+
+
+def test_a_backlog_of_samples_is_merged_and_paired_in_tasks_of_bounded_size(spark, many_ports, ledger_tasks):
+    with written_plans() as plans:
+        accounts = stream_group_accounting(spark, many_ports)
+    assert sum(ledger_tasks) == PORTS * POLLS and max(ledger_tasks) <= 2 * SAMPLES_PER_TASK
+    (merging,) = (plan for plan in plans if "partial_max(struct(poll_ts" in plan)
+    assert re.search(r"hashpartitioning\(port_name#\d+, 60\), REPARTITION", merging)
+    assert tuples(accounts, "last_speed", "contract_remain") == [(160 * PORTS, 31 * 4320 - 300 * (POLLS - 1))]
